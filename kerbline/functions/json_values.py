@@ -1,0 +1,27 @@
+"""Strict JSON. `from_json` forgives too much to tell a good document from a damaged one."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def parse_document(text: Column | str) -> Column:
+    """Text that is exactly one JSON value, as a variant; else null.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed
+    as the first element of an array whose second is the text's own hash: that hash comes out
+    in second place only if the text was one whole value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    intact = F.try_variant_get(sealed, "$[1]", "string") == seal
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+
+
+def json_type(value: Column) -> Column:
+    """A variant's JSON type: string, number, boolean, array, object or the word null."""
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return (
+        F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+        .when(kind == "VOID", "null")
+        .when(kind.isNotNull(), "number")
+    )
