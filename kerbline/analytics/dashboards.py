@@ -10,6 +10,7 @@ from kerbline.models.staging import located, with_location
 from kerbline.operators.distributions import exact_percentiles
 from kerbline.operators.intervals import hourly_concurrency
 from kerbline.operators.ranking import rank_by_count, top_per_key
+from kerbline.sources.values import literal_frame
 
 ALL = "ALL"
 UNKNOWN_MONTH = "UNKNOWN"
@@ -59,6 +60,7 @@ def week_profile(current: DataFrame) -> DataFrame:
 
 def monthly_summary(current: DataFrame) -> DataFrame:
     """Incidents, reports and distinct locations by month and area, with subtotals named ALL."""
+    groups = ["start_month", "area"]
     month = F.coalesce(utc_month("start_ts"), F.lit(UNKNOWN_MONTH))
     # The cube copies its input four times, so it runs on cells rather than on incidents.
     cells = (
@@ -66,15 +68,14 @@ def monthly_summary(current: DataFrame) -> DataFrame:
         .groupBy(month.alias("start_month"), area().alias("area"), "location_key")
         .agg(F.count("*").alias("incidents"), _reports().alias("total_count"))
     )
-    return (
-        cells.cube("start_month", "area")
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.sum("total_count").alias("total_count"),
-            F.count_distinct("location_key").alias("locations"),
-        )
-        .fillna(ALL)
+    totals = cells.cube(*groups).agg(
+        F.sum("incidents").alias("incidents"),
+        F.sum("total_count").alias("total_count"),
+        F.count_distinct("location_key").alias("locations"),
     )
+    # Spark's cube of no rows has no grand total, so a row of zeros is added to that one.
+    zeros = literal_frame(current.sparkSession, [(None, None, 0, 0, 0)], totals.schema)
+    return totals.union(zeros).groupBy(*groups).sum().toDF(*totals.columns).fillna(ALL)
 
 
 def busiest_cells(current: DataFrame, limit: int = 10) -> DataFrame:

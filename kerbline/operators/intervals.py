@@ -56,6 +56,7 @@ def hourly_concurrency(
             F.when(is_quiet, at_end).otherwise(carried_in + F.col("begun")).alias("open"),
             F.when(is_quiet, at_end).otherwise(peak).alias("peak"),
         )
+        .where(F.col("open") > 0)
     )
 
 

@@ -1,30 +1,24 @@
 """The named queries stated a second time, in plain DuckDB SQL, for the tests to compare with.
 
 Each file is one SELECT, named for what it computes and written to be obviously right rather than
-fast. A first line `-- uses: a, b` names other files that it reads as relations. The session's
-time zone must be UTC.
+fast. `$name` stands for the SELECT of another file; a WITH clause around it can give that other
+input. The session's time zone must be UTC.
+
+A file has a query's name only if it gives exactly that query's rows. Where a query draws a
+snapshot id, its SQL has another name and ends the id in `xxxxxx`.
 """
 
 import re
 from importlib.resources import files
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
-def statements() -> dict[str, str]:
-    """Each file's SELECT by name, preceded by a WITH clause for all that it uses."""
-    texts = {
-        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for path in files(__name__).iterdir()
-        if path.name.endswith(".sql")
-    }
+def statement(name: str) -> str:
+    """The SELECT of that name, with those that it refers to filled in."""
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{statement(used[1])})", text)
 
-    def in_order(name: str) -> list[str]:
-        used = [each for line in _USES.findall(texts[name]) for each in line.split(", ")]
-        return list(dict.fromkeys([*(part for each in used for part in in_order(each)), name]))
 
-    def whole(name: str) -> str:
-        parts = ",\n".join(f'"{part}" AS (\n{texts[part]})' for part in in_order(name))
-        return f'WITH {parts}\nSELECT * FROM "{name}"'
-
-    return {name: whole(name) for name in sorted(texts)}
+def statements() -> dict[str, str]:
+    """Every SELECT by name."""
+    paths = sorted(path.name for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    return {name: statement(name) for name in (path.removesuffix(".sql") for path in paths)}
