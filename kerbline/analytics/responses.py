@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.json_values import json_type
 from kerbline.functions.times import parse_instant
+from kerbline.sources.json_documents import json_type
 from kerbline.sources.pages import MEMBERS, RunPages
 
 

@@ -12,12 +12,12 @@ _DOUBLE = rf"(?i:(?:[+-](?=nan))?({_DECIMAL}|[+-]?inf(?:inity)?|nan))"
 
 def parse_double(text: Column | str) -> Column:
     """A decimal number, `nan`, `inf` or `infinity` as a double; null for any other text."""
-    return match_whole(text, _DOUBLE).cast("double")
+    return match_whole(text, _DOUBLE).try_cast("double")
 
 
 def parse_whole(text: Column | str) -> Column:
     """A decimal number cut toward zero; null for other text and beyond 64 bits."""
-    number = match_whole(text, f"({_DECIMAL})").cast("double")
+    number = match_whole(text, f"({_DECIMAL})").try_cast("double")
     return F.when(number < 2.0**63, number.try_cast("long"))
 
 

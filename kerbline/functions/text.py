@@ -34,9 +34,9 @@ def is_blank(text: Column | str) -> Column:
 
 
 def match_whole(text: Column | str, pattern: str, group: int = 1) -> Column:
-    """A non-empty group of `pattern`, if that spans the text but for outer white space."""
+    """A group of `pattern` if that spans the text but for outer white space, else empty text."""
     whole = rf"\A{_SPACE}*+(?:{pattern}){_SPACE}*+\z"
-    return F.nullif(F.regexp_extract(text, whole, group), F.lit(""))
+    return F.regexp_extract(text, whole, group)
 
 
 def raised_flags(flags: Mapping[str, Column]) -> Column:

@@ -24,7 +24,9 @@ def parse_instant(text: Column | str) -> Column:
     and `12:30:00`), follows the session's zone, and refuses offsets beyond 18 hours.
     """
     wall_clock = match_whole(text, _INSTANT, 1).try_cast("timestamp_ntz")
-    offset = match_whole(text, _INSTANT, 2).cast("interval hour to minute")
+    # Only the few texts with a sign after their date pay for matching a second time.
+    is_signed = F.contains(text, F.lit("+")) | (F.locate("-", text, len("yyyy-MM-ddT")) > 0)
+    offset = F.when(is_signed, match_whole(text, _INSTANT, 2)).try_cast("interval hour to minute")
     no_offset = F.expr("interval 0 minutes")
     elapsed = wall_clock - F.expr("timestamp_ntz '1970-01-01'") - F.coalesce(offset, no_offset)
     return F.timestamp_micros(F.call_function("div", elapsed, F.expr("interval 1 microsecond")))

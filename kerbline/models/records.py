@@ -7,6 +7,7 @@ from kerbline.functions.geo import is_on_earth
 from kerbline.functions.numbers import parse_double, parse_whole
 from kerbline.functions.text import is_blank, raised_flags, squeeze, strip
 from kerbline.functions.times import parse_instant
+from kerbline.operators.projection import with_computed_once
 
 # Raw time fields and the record columns that they become.
 TIME_FIELDS = {
@@ -57,9 +58,7 @@ def with_typed(records: DataFrame) -> DataFrame:
         "source_updated_at": parse_instant("sys_updated_at"),
     }
     typed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    # Exploding one element parses each field once. After a plain projection, Catalyst would
-    # copy the parsing into every filter that looks at the result.
-    return records.withColumn(TYPED, F.explode(F.array(typed)))
+    return with_computed_once(records, TYPED, typed)
 
 
 def is_malformed(field: str, parsed: Column) -> Column:

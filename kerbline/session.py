@@ -9,6 +9,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets methods beyond this size; Spark then splits its generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # An object that repeats a member is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping spares every executor seconds of loading ICU tables.
@@ -18,6 +20,8 @@ RUNTIME_DEFAULTS = {
 SINGLE_MACHINE_DEFAULTS = {
     # On a local disk, a job that lists day folders costs more than listing them in turn.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Tasks start at once here, so even a small shuffle is worth sharing among all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -1,11 +1,13 @@
 """Strict JSON. `from_json` forgives too much to tell a good document from a damaged one."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.projection import with_computed_once
 
-def parse_document(text: Column | str) -> Column:
-    """Text that is exactly one JSON value, as a variant; else null.
+
+def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the column `text` as a variant; null unless it is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     as the first element of an array whose second is the text's own hash: that hash comes out
@@ -13,8 +15,9 @@ def parse_document(text: Column | str) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+    intact = F.try_variant_get("_sealed", "$[1]", "string") == seal
+    document = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    return with_computed_once(rows, "_sealed", sealed).withColumn(name, document).drop("_sealed")
 
 
 def json_type(value: Column) -> Column:

@@ -1,28 +1,33 @@
 """Strict loading of NDJSON log files: a closed schema, and each file wholly or not at all.
 
 Spark's JSON reader lets unknown members, missing required ones and numbers in place of text
-pass even in FAILFAST mode, so every line is checked here as a variant instead.
+pass even in FAILFAST mode, so every line is first checked as a variant.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from kerbline import schemas
-from kerbline.functions.json_values import parse_document
 from kerbline.functions.text import is_blank
 from kerbline.functions.times import parse_instant
+from kerbline.operators.projection import with_computed_once
+from kerbline.sources.json_documents import with_document
 from kerbline.sources.values import literal_frame
 
-# For each column type, how the variant types that it takes begin.
+# For each column type, the variant types that it takes.
 _ACCEPTED_TYPES = {
-    schemas.TEXT: ("STRING",),
-    schemas.INSTANT: ("STRING",),
-    schemas.DOUBLE: ("BIGINT", "DECIMAL", "DOUBLE"),
-    schemas.LONG: ("BIGINT",),
+    schemas.TEXT: "STRING",
+    schemas.INSTANT: "STRING",
+    schemas.DOUBLE: r"DECIMAL\([0-9,]+\)|BIGINT|DOUBLE",
+    schemas.LONG: "BIGINT",
 }
+_TIME_COLUMNS = [field.name for field in schemas.LOG if field.dataType == schemas.INSTANT]
+_TIMES_AS_TEXT = schemas.schema_of(
+    **{field.name: field.dataType for field in schemas.LOG}
+    | dict.fromkeys(_TIME_COLUMNS, schemas.TEXT)
+)
 
 
 def lines_of_bodies(files: DataFrame) -> DataFrame:
@@ -55,18 +60,19 @@ def lines_of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace each `line` by the log's columns and `good`, which is null for a blank line."""
-    names = schemas.LOG.names
-    members = parse_document("line").try_cast("map<string, variant>")
-    # Exploding one element parses each line once, whatever is done with the result.
-    parsed = lines.withColumn("_members", F.explode(F.array(members)))
-    typed = parsed.select("*", *(_value(field).alias(field.name) for field in schemas.LOG))
-    good = F.size(F.array_except(F.map_keys("_members"), F.lit(names))) == 0
-    for name in names:
-        # A value of the wrong type was read as null, which only an optional null may be.
-        omitted = _member(name).isNull() | F.is_variant_null(_member(name))
-        good &= F.isnotnull(name) if name in schemas.LOG_REQUIRED else F.isnotnull(name) | omitted
-    verdict = F.when(~is_blank("line"), F.coalesce(good, F.lit(False)))
-    return typed.select("file_path", "block", "position", verdict.alias("good"), *names)
+    fits = F.schema_of_variant("_document").rlike(_shape_pattern())
+    row = F.when(fits, F.from_json("line", _TIMES_AS_TEXT))
+    values = {name: F.col(f"_row.{name}") for name in schemas.LOG.names}
+    instants = {name: parse_instant(values[name]) for name in _TIME_COLUMNS}
+    good = F.isnotnull("_row")
+    for name in _TIME_COLUMNS:
+        good &= F.isnotnull(name) | values[name].isNull()
+    return (
+        with_computed_once(with_document(lines, "_document", "line"), "_row", row)
+        .withColumns(values | instants)
+        .withColumn("good", F.when(~is_blank("line"), good))
+        .select("file_path", "block", "position", "good", *values)
+    )
 
 
 def audit(parsed: DataFrame) -> DataFrame:
@@ -103,15 +109,13 @@ def accepted_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     return rows.join(refused.select("file_path"), "file_path", "left_anti")
 
 
-def _member(name: str) -> Column:
-    return F.col("_members")[name]
-
-
-def _value(field: StructField) -> Column:
-    """A member as its column's type; null if it is absent, null or of another JSON type."""
-    member = _member(field.name)
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    fitting = F.when(kind.isin(*_ACCEPTED_TYPES[field.dataType]), member)
-    if field.dataType == schemas.INSTANT:
-        return parse_instant(fitting.cast("string"))
-    return fitting.cast(field.dataType)
+def _shape_pattern() -> str:
+    """What `schema_of_variant` prints for a good line: `OBJECT<name: TYPE, ...>`, sorted by name."""
+    members = []
+    for name in sorted(schemas.LOG.names):
+        kinds = _ACCEPTED_TYPES[schemas.LOG[name].dataType]
+        if name in schemas.LOG_REQUIRED:
+            members.append(f"{name}: (?:{kinds})(?:, )?")
+        else:
+            members.append(f"(?:{name}: (?:{kinds}|VOID)(?:, )?)?")
+    return rf"\AOBJECT<{''.join(members)}>\z"

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kerbline import schemas
-from kerbline.functions.json_values import parse_document
 from kerbline.functions.numbers import parse_double
+from kerbline.operators.projection import with_computed_once
+from kerbline.sources.json_documents import with_document
 from kerbline.sources.scratch import Scratch
 
 # The members of a record in a page, and the raw record's columns that they stand for.
@@ -79,8 +80,7 @@ class RunPages:
         )
         parsed = F.from_json("record_json", _ELEMENT, {"columnNameOfCorruptRecord": _MISFIT})
         return (
-            self.elements()
-            .withColumn("_record", parsed)
+            with_computed_once(self.elements(), "_record", parsed)
             .withColumns({column: record[name] for name, column in MEMBERS.items()})
             .withColumn("point", point)
             .drop("_record")
@@ -89,25 +89,21 @@ class RunPages:
 
 def _with_elements(pages: DataFrame) -> DataFrame:
     """Add `elements`: those of a bare array or of the member `data`; null for any other body."""
-    wrapped = F.when(F.col("body").rlike(r"\A\s*\["), F.concat(F.lit('{"data":'), "body", F.lit("}")))
-    document = F.col("_document")
-    data = F.coalesce(
-        F.try_variant_get(document, "$.data", "variant"),
-        F.when(~F.is_variant_null(document), document),
-    )
-    # A variant tells types apart but respells numbers; `from_json` keeps numbers but drops the
-    # quotes of a string. So objects, which are nearly all elements, take their text from it.
+    is_bare = F.col("body").rlike(r"\A\s*\[")
+    member = F.try_variant_get("_document", "$.data", "variant")
+    wrapped = F.when(is_bare, F.concat(F.lit('{"data":'), "body", F.lit("}")))
     texts = F.from_json(F.coalesce(wrapped, "body"), "data array<string>")["data"]
-    elements = F.zip_with(
-        F.col("_data").try_cast("array<variant>"),
-        texts,
-        lambda value, text: F.when(value.try_cast("struct<>").isNotNull(), text).otherwise(
-            F.to_json(value)
-        ),
+
+    def as_json(value: Column, text: Column) -> Column:
+        # A variant turns 46.0 into 46, while `from_json` drops the quotes of a string element.
+        is_object = value.try_cast("struct<>").isNotNull()
+        return F.when(is_object, text).otherwise(F.to_json(value))
+
+    elements = F.when(F.is_variant_null("_data"), F.array().cast("array<string>")).otherwise(
+        F.zip_with(F.col("_data").try_cast("array<variant>"), texts, as_json)
     )
-    no_elements = F.array().cast("array<string>")
     return (
-        pages.withColumn("_document", F.explode(F.array(parse_document("body"))))
-        .withColumn("_data", data)
-        .withColumn("elements", F.when(F.is_variant_null("_data"), no_elements).otherwise(elements))
+        with_document(pages, "_document", "body")
+        .withColumn("_data", F.when(is_bare, F.col("_document")).otherwise(member))
+        .withColumn("elements", elements)
     )
