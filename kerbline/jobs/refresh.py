@@ -51,10 +51,7 @@ def build_marts(
     """
     if unknown := set(marts) - set(MARTS):
         raise ValueError(f"Unknown marts {sorted(unknown)}; choose from {list(MARTS)}.")
-    star = warehouse.star_schema(built_at)
-    for name in MARTS:
-        if name not in marts and (table := warehouse.table(name)).exists():
-            setattr(star, name, table.read())
+    star = warehouse.star_schema(built_at, derive=marts)
 
     def replace(name: str) -> None:
         setattr(star, name, warehouse.table(name).replace(getattr(star, name)))

@@ -1,6 +1,6 @@
 """A warehouse: the stored tables under one root folder, and how each is laid out."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -92,9 +92,15 @@ class Warehouse:
         """Where each source's next pull resumes."""
         return self.table(dataset.WATERMARKS)
 
-    def star_schema(self, built_at: datetime | None = None) -> StarSchema:
-        """The marts as the log and the current table now imply them."""
-        return StarSchema(self.log.read(), self.current.read(), built_at)
+    def star_schema(
+        self, built_at: datetime | None = None, derive: Collection[str] = ()
+    ) -> StarSchema:
+        """The marts as stored. Those in `derive`, and those without a table, are derived anew."""
+        star = StarSchema(self.log.read(), self.current.read(), built_at)
+        for name in MARTS:
+            if name not in derive and (table := self.table(name)).exists():
+                setattr(star, name, table.read())
+        return star
 
     def create_views(self) -> list[str]:
         """Make every existing table a temporary view for Spark SQL, and return their names."""

@@ -34,6 +34,7 @@ class HotKeys:
     keys: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    slices: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], *times: str) -> "HotKeys":
@@ -49,6 +50,7 @@ class HotKeys:
         if total < 2 * slice_rows:
             return cls(tuple(keys))
 
+        # About SAMPLES_PER_SLICE * MAX_SLICES times at most, whatever the size of the table.
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *times).sample(stride / slice_rows, seed=0)
         ordered = F.sort_array(F.collect_list("_time"))
@@ -61,8 +63,9 @@ class HotKeys:
         table = found.toArrow()
         if table.num_rows == 0:
             return cls(tuple(keys))
-        most_cuts = max(len(cuts) for cuts in table[_CUTS])
-        return cls(tuple(keys), F.broadcast(spark.createDataFrame(table, found.schema)), most_cuts)
+        counts = [len(cuts) for cuts in table[_CUTS]]
+        cuts = F.broadcast(spark.createDataFrame(table, found.schema))
+        return cls(tuple(keys), cuts, most_cuts=max(counts), slices=sum(counts) + len(counts))
 
     def __bool__(self) -> bool:
         return self.cuts is not None

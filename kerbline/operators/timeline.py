@@ -23,6 +23,8 @@ class Timeline:
     time: str
     ordinary: DataFrame
     hot: DataFrame | None
+    # How many tasks the hot rows are still to be spread over; 0 once they are.
+    pending_tasks: int = 0
 
     @classmethod
     def of(
@@ -41,15 +43,20 @@ class Timeline:
         if hot_keys is None:
             hot_keys = HotKeys.find(rows, keys, time)
         ordinary = (hot_keys.ordinary_rows(rows) if hot_keys else rows).repartition(*keys)
-        hot = hot_keys.hot_rows(rows, time) if hot_keys else None
-        timeline = cls(tuple(keys), time, ordinary, hot)
-        if not prefer:
-            return timeline
-        return timeline._map(lambda part: first_per_key(part, [*keys, time], prefer))
+        if prefer:
+            ordinary = first_per_key(ordinary, [*keys, time], prefer)
+        if not hot_keys:
+            return cls(tuple(keys), time, ordinary, None)
+        hot = hot_keys.hot_rows(rows, time)
+        if prefer:
+            # Copies collapse before any shuffle. Time leads, as it tells these rows apart.
+            hot = first_per_key(hot, [time, *keys], prefer)
+        return cls(tuple(keys), time, ordinary, hot, hot_keys.slices)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows; later steps see only those."""
-        return self._map(lambda part: part.where(condition))
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """The rows of all keys, as a plain DataFrame."""
@@ -98,10 +105,6 @@ class Timeline:
             combine=F.least,
         )
 
-    def _map(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
-        hot = None if self.hot is None else step(self.hot)
-        return replace(self, ordinary=step(self.ordinary), hot=hot)
-
     def _with_context(
         self,
         name: str,
@@ -122,13 +125,16 @@ class Timeline:
             .agg(summary.alias("_summary"))
             .select(*slice_keys, look(F.col("_summary"), by_key, SLICE).alias("_beyond"))
         )
+        # A hot key's rows compress so well that Spark would coalesce its slices if left to choose.
+        tasks = self.pending_tasks
+        hot = self.hot.repartition(tasks, *slice_keys) if tasks else self.hot
         hot = (
-            self.hot.withColumn("_within", look(value, Window.partitionBy(*slice_keys), self.time))
+            hot.withColumn("_within", look(value, Window.partitionBy(*slice_keys), self.time))
             .join(F.broadcast(beyond), slice_keys, "left")
             .withColumn(name, combine(F.col("_within"), F.col("_beyond")))
             .drop("_within", "_beyond")
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, pending_tasks=0)
 
 
 def _past(window: WindowSpec, order: Column) -> WindowSpec:

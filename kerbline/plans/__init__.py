@@ -3,3 +3,22 @@
 `data_dir` is a folder of input tables (see `sources.dataset`), which no query changes. Those
 that write do so in a trial warehouse in scratch space, and return what they stored there.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every named query of this package, by name."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -24,9 +24,9 @@ def _build(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
 
 def _inventory(warehouse: Warehouse, mart: str) -> DataFrame:
     day_of = MARTS[mart].day_of
-    # The calendar bounds the set of days; a second distinct count would double the rows read.
-    days = F.size(F.collect_set(utc_day(day_of))) if day_of else F.lit(None)
-    return warehouse.table(mart).read().select(
+    days = F.count_distinct(utc_day(day_of)) if day_of else F.lit(None)
+    rows = warehouse.table(mart).read()
+    return rows.select(
         F.lit(mart).alias("mart"),
         F.count("*").alias("row_count"),
         F.count_distinct(_ID_COLUMNS.get(mart, "incident_id")).alias("id_count"),

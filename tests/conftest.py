@@ -8,6 +8,7 @@ import pytest
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.operators.hot_keys import MIN_SLICE_ROWS_SETTING
 from kerbline.session import build_session
+from tests.support import settings
 
 
 def pytest_addoption(parser):
@@ -46,9 +47,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def tiny_slices(spark):
     """Make a handful of rows enough for a key to count as hot."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
+        yield
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -100,6 +101,22 @@ def tuples(result, *columns):
     return [tuple(row.values()) for row in dicts(chosen.orderBy(*chosen.columns))]
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
