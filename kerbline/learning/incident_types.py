@@ -1,8 +1,7 @@
 """Grouping free-text descriptions into incident types, since the source has no category."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,70 +10,67 @@ from kerbline.sources.scratch import materialize
 
 MAX_TYPES = 20
 VOCABULARY_SIZE = 2000
+# A word tells what happened if at least this share of its uses is in opening sentences.
+MIN_OPENING_SHARE = 0.9
 LABEL_WORDS = 3
 UNKNOWN_TYPE = "unknown"
 
 # English function words, which say nothing about what happened.
-_FUNCTION_WORDS = (
-    "a an and are as at by for from in is its of off on out the to under with".split()
-)
+_FUNCTION_WORDS = "a an and are as at by for from in is its of off on out the to under with".split()
 
 
 def incident_types(current: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
     """Each incident's `type_id`, and a `type_label` made of that type's leading words.
 
     A description says what happened, then which lanes are shut and how the work goes. The later
-    parts are alike across types, so every word is weighted by how often it is found in opening
-    sentences. Distinct descriptions are then clustered by k-means, each weighted by its number
-    of incidents. One without telling words gets a null id and the label `unknown`.
+    parts are alike across types, so only words that are typical of opening sentences count,
+    wherever they stand. Their distinct sets are clustered by k-means, weighted by incidents.
+    A description without such words gets a null id and the label `unknown`.
     """
     texts = materialize(
         current.groupBy("description")
         .agg(F.count("*").alias("incidents"))
-        .withColumn("words", F.array_except(words("description"), F.lit(_FUNCTION_WORDS)))
+        .withColumn("words", words("description"))
     )
-    weights = _word_weights(texts)
     incidents = current.select("incident_id", "description")
-    if weights:
-        typed = incidents.join(_cluster(texts, weights, max_types), "description", "left")
+    if vocabulary := _telling_words(texts):
+        telling = F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "words")
+        texts = texts.withColumn("words", telling).where(F.size("words") > 0)
+        types = texts.join(_cluster(texts, vocabulary, max_types), "words")
+        typed = incidents.join(types, "description", "left")
     else:
         typed = incidents.withColumns({"type_id": F.lit(None), "type_label": F.lit(None)})
     label = F.coalesce("type_label", F.lit(UNKNOWN_TYPE)).alias("type_label")
     return typed.select("incident_id", F.col("type_id").cast("int"), label)
 
 
-def _word_weights(texts: DataFrame) -> dict[str, float]:
-    """The commonest words of opening sentences, and the share of their uses that are there."""
-    opening = words(F.regexp_extract("description", r"[^.!?\n]*\p{L}[^.!?\n]*", 0))
-    uses = texts.select("incidents", opening.alias("opening"), F.explode("words").alias("word"))
-    leading = F.when(F.array_contains("opening", F.col("word")), F.col("incidents"))
-    vocabulary = (
-        uses.groupBy("word")
-        .agg(F.sum(leading).alias("leading"), F.sum("incidents").alias("anywhere"))
-        .where(F.col("leading") > 0)
-        .orderBy(F.desc("leading"), "word")
+def _telling_words(texts: DataFrame) -> list[str]:
+    opening = words(F.regexp_extract("description", r"\p{L}[^.!?\n]*", 0))
+    uses = texts.select("incidents", opening.alias("opening"), "words")
+    in_opening = F.when(F.array_contains("opening", F.col("word")), F.col("incidents"))
+    commonest = (
+        uses.withColumn("word", F.explode("words"))
+        .where(~F.col("word").isin(_FUNCTION_WORDS))
+        .groupBy("word")
+        .agg(F.sum(in_opening).alias("in_openings"), F.sum("incidents").alias("anywhere"))
+        .where(F.col("in_openings") >= F.col("anywhere") * MIN_OPENING_SHARE)
+        .orderBy(F.desc("in_openings"), "word")
         .limit(VOCABULARY_SIZE)
     )
-    return {row.word: row.leading / row.anywhere for row in vocabulary.collect()}
+    return [row.word for row in commonest.collect()]
 
 
-def _cluster(texts: DataFrame, weights: dict[str, float], max_types: int) -> DataFrame:
-    vocabulary = list(weights)
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    vectors = texts.where(F.arrays_overlap("words", known))
-    for step in (
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "present"),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="scaled"
-        ),
-        Normalizer(inputCol="scaled", outputCol="features"),
-    ):
-        vectors = step.transform(vectors)
-    kmeans = KMeans(k=max_types, weightCol="incidents", predictionCol="type_id", maxIter=10, seed=0)
-    model = kmeans.fit(vectors)
+def _cluster(texts: DataFrame, vocabulary: list[str], max_types: int) -> DataFrame:
+    """The type of each distinct set of `words`."""
+    word_sets = texts.groupBy("words").agg(F.sum("incidents").alias("incidents"))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
+    normalizer = Normalizer(inputCol="present", outputCol="features")
+    vectors = normalizer.transform(counter.transform(word_sets))
+    kmeans = KMeans(k=max_types, weightCol="incidents", maxIter=10, seed=0, solver="row")
+    model = kmeans.setPredictionCol("type_id").fit(vectors)
     labels = [
-        " ".join(vocabulary[at] for at in (-centre).argsort()[:LABEL_WORDS] if centre[at] > 0)
+        " ".join(vocabulary[at] for at in (-centre).argsort()[:LABEL_WORDS] if centre[at] > 0.01)
         for centre in model.clusterCenters()
     ]
     label = F.get(F.lit(labels), F.col("type_id")).alias("type_label")
-    return model.transform(vectors).select("description", "type_id", label)
+    return model.transform(vectors).select("words", "type_id", label)

@@ -23,7 +23,8 @@ def response_zones(current: DataFrame, zones: int = ZONES) -> DataFrame:
     centres = [(0.0, 0.0)]
     if not rows.isEmpty():
         vectors = rows.select(array_to_vector(F.array("latitude", "longitude")).alias("features"))
-        model = KMeans(k=zones, maxIter=12, seed=0).fit(vectors)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=zones, maxIter=12, seed=0, solver="row").fit(vectors)
         centres = _settle(rows, [tuple(map(float, c)) for c in model.clusterCenters()], zones)
     return rows.select("incident_id", F.inline(F.array(_nearest(centres)))).drop("cost")
 
