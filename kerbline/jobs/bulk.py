@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.clock import month_range, utc
 from kerbline.functions.times import utc_month
+from kerbline.jobs.merge import merge_candidates
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.models.current import merge_snapshots
+from kerbline.models.current import survivors
 from kerbline.models.extracts import Extract
 from kerbline.models.records import TYPED, is_valid, validate
 from kerbline.models.snapshots import BACKFILL, PULL, Snapshot
@@ -67,7 +68,7 @@ def backfill_months(
         if snapshots:
             lineage = literal_frame(warehouse.spark, snapshots, _MONTH_SNAPSHOTS)
             appended = warehouse.log.append(rows.join(lineage, "backfill_month"))
-            _merge(warehouse, appended, started_at)
+            merge_candidates(warehouse, survivors(appended), started_at)
     report = [
         (month, status, *counts[month], counts[month][0] if status == "loaded" else 0)
         for month, status in statuses.items()
@@ -94,7 +95,8 @@ def ingest_runs(
         written = rows.join(outcomes.where(F.col("rows_written") > 0), "run_id")
         warehouse.landing("runs").append(written)
         warehouse.log.append(written.where(F.col("rows_loaded") > 0))
-        _merge(warehouse, written.where(F.col("status") == "merged"), utc(loaded_at))
+        to_merge = written.where(F.col("status") == "merged")
+        merge_candidates(warehouse, survivors(to_merge), loaded_at)
     return outcomes.select("run_id", "status", "rows_written", "rows_loaded", "watermark_after")
 
 
@@ -149,7 +151,3 @@ def _run_outcomes(runs: DataFrame, tallies: DataFrame, bad_pages: DataFrame) ->
             F.when(is_backfill, BACKFILL.query_name).otherwise(PULL.query_name).alias("query_name"),
         )
     )
-
-
-def _merge(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime) -> None:
-    warehouse.current.replace(merge_snapshots(warehouse.current.read(), rows, loaded_at))

@@ -1,7 +1,7 @@
 """Updating day-partitioned marts in place of rebuilding them. Only touched days are rewritten."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def update_enriched(table: Table, star: StarSchema, lookback: timedelta = LOOKBA
     An empty table gets all facts. Older rows keep their attributes even if late versions have
     since changed the history; `analytics.reconcile.stale_facts` finds those.
     """
-    since = lookback_start(table.read(), lookback) if table.exists() else None
+    since = lookback_start(table.read_newest(), lookback) if table.exists() else None
     fresh = star.enriched(keyed_snapshot_fact(star.bronze_incidents, since), since)
     if since is None:
         return table.replace(fresh)

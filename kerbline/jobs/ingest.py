@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.errors import EmptyBackfill, InvalidRecords, MissingWatermark, RunRefused
+from kerbline.jobs.merge import merge_candidates
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import records as rules
 from kerbline.models import watermarks
-from kerbline.models.current import merge_snapshot
+from kerbline.models.current import newest_rows
 from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.snapshots import Snapshot
 from kerbline.sources.values import measure
@@ -158,7 +159,6 @@ def _run(
     appended = warehouse.log.append(landed)
     on_step(APPENDED)
     if merge:
-        current = warehouse.current
-        current.replace(merge_snapshot(current.read(), appended, snapshot.snapshot_ts))
+        merge_candidates(warehouse, newest_rows(appended), snapshot.snapshot_ts)
         on_step(MERGED)
     return replace(summary, rows_loaded=appended.count(), merged=merge)

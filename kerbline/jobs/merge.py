@@ -2,17 +2,47 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.clock import utc
+from kerbline.functions.times import utc_day
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import current
-from kerbline.models.snapshots import around_snapshots, snapshot_rows
+from kerbline.models.snapshots import around_snapshots, newest_snapshot_id, snapshot_rows
+from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import measure
 
 
+def merge_candidates(
+    warehouse: Warehouse,
+    candidates: DataFrame,
+    loaded_at: datetime | None = None,
+    guard: Column | None = None,
+    token: str = "",
+) -> None:
+    """Write the candidates that are new or pass `guard`, by default `current.is_update`.
+
+    The table is partitioned by the day on which each row was last written, and only the days
+    that gain or lose a row are rewritten. Incidents are edited for a few weeks at most, so that
+    part stays the same size however many years the table holds.
+    """
+    table, loaded_at = warehouse.current, utc(loaded_at)
+    incoming = candidates.withColumn("loaded_at", F.lit(loaded_at))
+    if not table.exists():
+        table.replace(incoming, token, one_day=True)
+        return
+    guard = current.is_update() if guard is None else guard
+    with Scratch(warehouse.spark) as scratch:
+        written = scratch.keep(
+            winning_rows(table.read(), incoming, current.KEY, guard, report=["loaded_at"])
+        )
+        vacated = measure(written, days=F.collect_set(utc_day("replaced_loaded_at"))).days
+        days = {*vacated, loaded_at.date()}
+        table.replace_days(upsert(table.read_days(days), written, current.KEY), days, token)
+
+
 def merge_one(
     warehouse: Warehouse, snapshot_id: str | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -20,9 +50,11 @@ def merge_one(
 
     Raises `EmptyLog` if there is no newest snapshot.
     """
+    if snapshot_id is None:
+        snapshot_id = newest_snapshot_id(warehouse.log.read_newest())
     rows = snapshot_rows(warehouse.log.read(), snapshot_id)
-    table = warehouse.current
-    return table.replace(current.merge_snapshot(table.read(), rows, utc(loaded_at)))
+    merge_candidates(warehouse, current.newest_rows(rows), loaded_at)
+    return warehouse.current.read()
 
 
 def merge_pending(warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
@@ -31,16 +63,19 @@ def merge_pending(warehouse: Warehouse, loaded_at: datetime | None = None) -> Da
     The outcome is that of merging them one by one, but the table is written once. So a stop
     leaves all of them pending.
     """
-    stored, log = warehouse.current.read(), warehouse.log.read()
-    merged_until = measure(stored, time=F.max("last_snapshot_ts")).time
-    is_later = F.lit(True) if merged_until is None else F.col("snapshot_ts") > merged_until
+    merged_until = measure(warehouse.current.read(), time=F.max("last_snapshot_ts")).time
+    later = warehouse.log.read_since(merged_until)
+    if merged_until is not None:
+        later = later.where(F.col("snapshot_ts") > merged_until)
     with Scratch(warehouse.spark) as scratch:
-        pending = log.where(is_later).groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("due"))
-        rows = around_snapshots(log, is_later).join(scratch.keep(pending), "snapshot_id")
-        merged = current.merge_snapshots(stored, rows, utc(loaded_at), merged_by="due")
-        return warehouse.current.replace(merged)
+        pending = scratch.keep(later.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("due")))
+        rows = around_snapshots(warehouse.log.read(), pending).join(pending, "snapshot_id")
+        merge_candidates(warehouse, current.survivors(rows, merged_by="due"), loaded_at)
+    return warehouse.current.read()
 
 
 def rebuild(warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
     """Replace the current table by what the whole log implies, and return it as stored."""
-    return warehouse.current.replace(current.rebuild(warehouse.log.read(), utc(loaded_at)))
+    newest = current.newest_rows(warehouse.log.read())
+    stamped = newest.withColumn("loaded_at", F.lit(utc(loaded_at)))
+    return warehouse.current.replace(stamped, one_day=True)

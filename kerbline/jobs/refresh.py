@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from kerbline.models.marts import StarSchema
 from kerbline.operators.scd2 import repair_periods
 from kerbline.quality.rules import MAX_AGE
 from kerbline.quality.suite import check_report
+from kerbline.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -56,12 +55,8 @@ def build_marts(
     def replace(name: str) -> None:
         setattr(star, name, warehouse.table(name).replace(getattr(star, name)))
 
-    # Only the enriched fact reads other marts, so the rest can share the cluster at once.
-    with ThreadPoolExecutor(len(MARTS)) as pool:
-        in_session = inheritable_thread_target(warehouse.spark)
-        writes = [pool.submit(in_session(replace), name) for name in marts if name != ENRICHED]
-        for write in writes:
-            write.result()
+    # Only the enriched fact reads other marts.
+    side_by_side(warehouse.spark, replace, [name for name in marts if name != ENRICHED])
     if ENRICHED in marts:
         if full_refresh or not warehouse.table(ENRICHED).exists():
             replace(ENRICHED)

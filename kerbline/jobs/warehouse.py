@@ -35,7 +35,9 @@ LAYOUTS = {
     dataset.LOG: Layout(
         schemas.LOG, "snapshot_ts", "snapshot_date", ("run_type", "quadrant", "incident_id")
     ),
-    dataset.CURRENT: Layout(schemas.CURRENT, cluster_by=("incident_id", "quadrant")),
+    dataset.CURRENT: Layout(
+        schemas.CURRENT, "loaded_at", "loaded_date", ("incident_id", "quadrant")
+    ),
     dataset.WATERMARKS: Layout(schemas.WATERMARKS),
     dataset.LANDED_FILES: Layout(schemas.LANDED_FILES),
     **MARTS,

@@ -1,13 +1,10 @@
 """The current table: one row per incident, in which older data never overwrites newer."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.operators.ranking import first_per_key, greatest_first
-from kerbline.operators.upsert import guarded_upsert
 
 KEY = ["incident_id"]
 # What makes one row of an incident newer than another. Versions compare as text.
@@ -38,57 +35,41 @@ def newest_per_snapshot(log: DataFrame) -> DataFrame:
     )
 
 
-def rebuild(log: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The current table that the whole log implies."""
-    return newest_rows(log).withColumn("loaded_at", F.lit(loaded_at))
-
-
-def merge_snapshot(current: DataFrame, rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The current table after merging the log rows of one snapshot into it."""
-    return _merge_candidates(current, newest_rows(rows), loaded_at)
-
-
-def merge_snapshots(
-    current: DataFrame, rows: DataFrame, loaded_at: datetime, merged_by: str = "snapshot_ts"
-) -> DataFrame:
-    """The current table after merging many snapshots one by one, in a single pass.
+def survivors(log: DataFrame, merged_by: str = "snapshot_ts") -> DataFrame:
+    """The candidates whose merge has the same outcome as merging many snapshots one by one.
 
     Snapshots take their turns by the time column `merged_by`, then by id. Only one row per
     incident can be left standing, and it can be told in advance. Among dated rows it is the
     newest, from the first snapshot to offer it, since an equal row replaces nothing. If no row
     is dated, each snapshot replaces the one before, so it is the last snapshot's.
     """
-    undated = F.isnull("source_updated_at")
     turn = F.struct(merged_by, "snapshot_id")
     survivor_first = [
         F.desc_nulls_last("source_updated_at"),
-        F.when(undated, turn).desc(),
+        F.when(F.isnull("source_updated_at"), turn).desc(),
         F.desc("snapshot_ts"),
         F.asc(merged_by),
         F.asc("snapshot_id"),
         *greatest_first("source_version", "source_row_id"),
     ]
-    survivors = first_per_key(rows, KEY, survivor_first)
-    return _merge_candidates(current, as_candidates(survivors), loaded_at)
+    return as_candidates(first_per_key(log, KEY, survivor_first))
 
 
-def merge_in_any_order(current: DataFrame, rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The current table after folding in any log rows, of any snapshots.
+def is_update() -> Column:
+    """The guard for snapshots: whether the `incoming` row replaces the `stored` one.
 
-    Rows compare by all of `NEWNESS`, so the outcome depends on neither order nor repeats.
+    An undated stored row always yields. A dated one yields to a later update, or to the same
+    update seen by a later snapshot.
     """
+    stored, offered = F.col("stored.source_updated_at"), F.col("incoming.source_updated_at")
+    seen_later = F.col("incoming.last_snapshot_ts") > F.col("stored.last_snapshot_ts")
+    return F.when(offered == stored, seen_later).otherwise(stored.isNull() | (offered > stored))
 
-    def newness(side: str) -> Column:
-        return F.struct(*(f"{side}.{_AS_LAST.get(name, name)}" for name in NEWNESS))
 
-    is_newer = newness("incoming") > newness("stored")
-    return guarded_upsert(current, rebuild(rows, loaded_at), KEY, is_newer)
+def is_newer() -> Column:
+    """The guard for rows that come in any order: they compare by all of `NEWNESS`."""
 
+    def newness(side: str) -> Column:
+        return F.struct(*(f"{side}.{_AS_LAST.get(name, name)}" for name in NEWNESS))
 
-def _merge_candidates(current: DataFrame, candidates: DataFrame, loaded_at: datetime) -> DataFrame:
-    """An undated stored row always yields; a dated one to a later update or a later sighting."""
-    stored, offered = F.col("stored.source_updated_at"), F.col("incoming.source_updated_at")
-    seen_later = F.col("incoming.last_snapshot_ts") > F.col("stored.last_snapshot_ts")
-    replaces = F.when(offered == stored, seen_later).otherwise(stored.isNull() | (offered > stored))
-    incoming = candidates.withColumn("loaded_at", F.lit(loaded_at))
-    return guarded_upsert(current, incoming, KEY, replaces)
+    return newness("incoming") > newness("stored")

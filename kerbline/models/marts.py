@@ -53,7 +53,7 @@ def keyed_snapshot_fact(log: DataFrame, since: datetime | None = None) -> DataFr
     With `since`, only the facts with a snapshot time at or after it.
     """
     recent = F.lit(True) if since is None else F.col("snapshot_ts") >= since
-    rows = log if since is None else around_snapshots(log, recent)
+    rows = log if since is None else around_snapshots(log, log.where(recent))
     newest = first_per_key(rows, ["snapshot_id", *KEY], greatest_first(*NEWNESS))
     return snapshot_fact(newest.where(recent))
 

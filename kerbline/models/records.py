@@ -1,5 +1,7 @@
 """The record rules: what makes a raw record valid, and how it becomes a typed one."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,27 +42,6 @@ def clean_count() -> Column:
     return parse_whole(F.coalesce("count", F.lit(str(DEFAULT_COUNT))))
 
 
-def with_typed(records: DataFrame) -> DataFrame:
-    """Add the struct `typed`: the thirteen record columns, null where a field is unusable."""
-    columns = {
-        "incident_id": F.col("id"),
-        "incident_info": clean_place(),
-        "description": F.col("description"),
-        "start_ts": parse_instant("start_dt"),
-        "modified_ts": parse_instant("modified_dt"),
-        "quadrant": clean_quadrant(),
-        "longitude": parse_double("longitude"),
-        "latitude": parse_double("latitude"),
-        "count": clean_count(),
-        "source_row_id": F.col("sys_id"),
-        "source_version": F.col("sys_version"),
-        "source_created_at": parse_instant("sys_created_at"),
-        "source_updated_at": parse_instant("sys_updated_at"),
-    }
-    typed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return with_computed_once(records, TYPED, typed)
-
-
 def is_malformed(field: str, parsed: Column) -> Column:
     """Whether a time field holds text that is neither blank nor an instant."""
     return parsed.isNull() & ~is_blank(field)
@@ -86,19 +67,7 @@ def point_verdict(longitude: Column, latitude: Column) -> Column:
 
 def validate(records: DataFrame) -> DataFrame:
     """Add `typed` and `faulty_fields`, which names a record's faults and is empty if none."""
-    typed = F.col(TYPED)
-    verdict = point_verdict(typed["longitude"], typed["latitude"])
-    faults = {
-        "id": F.isnull("id"),
-        "incident_info": typed["incident_info"].isNull(),
-        "start_dt": typed["start_ts"].isNull(),
-        "modified_dt": is_malformed("modified_dt", typed["modified_ts"]),
-        **{field: typed[field].isNull() for field in NUMBER_FIELDS},
-        "point": ~verdict.isin("ok", "absent"),
-        "sys_created_at": is_malformed("sys_created_at", typed["source_created_at"]),
-        "sys_updated_at": is_malformed("sys_updated_at", typed["source_updated_at"]),
-    }
-    return with_typed(records).withColumn(FAULTS, raised_flags(faults))
+    return with_computed_once(records, TYPED, _typed()).withColumn(FAULTS, _faults())
 
 
 def is_valid() -> Column:
@@ -126,3 +95,42 @@ def number_report(records: DataFrame) -> DataFrame:
     return parsed.withColumn(
         "bad_fields", raised_flags({field: F.isnull(field) for field in NUMBER_FIELDS})
     )
+
+
+# Building these two takes hundreds of calls into the JVM, and a stream needs them for each batch.
+@cache
+def _typed() -> Column:
+    """A struct of the thirteen record columns, null where a field is unusable."""
+    columns = {
+        "incident_id": F.col("id"),
+        "incident_info": clean_place(),
+        "description": F.col("description"),
+        "start_ts": parse_instant("start_dt"),
+        "modified_ts": parse_instant("modified_dt"),
+        "quadrant": clean_quadrant(),
+        "longitude": parse_double("longitude"),
+        "latitude": parse_double("latitude"),
+        "count": clean_count(),
+        "source_row_id": F.col("sys_id"),
+        "source_version": F.col("sys_version"),
+        "source_created_at": parse_instant("sys_created_at"),
+        "source_updated_at": parse_instant("sys_updated_at"),
+    }
+    return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+
+@cache
+def _faults() -> Column:
+    typed = F.col(TYPED)
+    verdict = point_verdict(typed["longitude"], typed["latitude"])
+    faults = {
+        "id": F.isnull("id"),
+        "incident_info": typed["incident_info"].isNull(),
+        "start_dt": typed["start_ts"].isNull(),
+        "modified_dt": is_malformed("modified_dt", typed["modified_ts"]),
+        **{field: typed[field].isNull() for field in NUMBER_FIELDS},
+        "point": ~verdict.isin("ok", "absent"),
+        "sys_created_at": is_malformed("sys_created_at", typed["source_created_at"]),
+        "sys_updated_at": is_malformed("sys_updated_at", typed["source_updated_at"]),
+    }
+    return raised_flags(faults)

@@ -58,23 +58,27 @@ def newest_snapshot(log: DataFrame) -> DataFrame:
     return log.select("snapshot_id", "snapshot_ts").orderBy(*order).limit(1)
 
 
+def newest_snapshot_id(log: DataFrame) -> str:
+    """The id of `newest_snapshot`. Raises `EmptyLog` if there is none."""
+    newest = newest_snapshot(log).first()
+    if newest is None:
+        raise EmptyLog("The log holds no snapshot.")
+    return newest.snapshot_id
+
+
 def snapshot_rows(log: DataFrame, snapshot_id: str | None = None) -> DataFrame:
     """The rows of one snapshot, by default the newest."""
-    if snapshot_id is None:
-        newest = newest_snapshot(log).first()
-        if newest is None:
-            raise EmptyLog("The log holds no snapshot.")
-        snapshot_id = newest.snapshot_id
-    return log.where(F.col("snapshot_id") == snapshot_id)
+    wanted = newest_snapshot_id(log) if snapshot_id is None else snapshot_id
+    return log.where(F.col("snapshot_id") == wanted)
 
 
-def around_snapshots(log: DataFrame, condition: Column) -> DataFrame:
-    """A part of the log that holds, whole, every snapshot with a row that meets `condition`.
+def around_snapshots(log: DataFrame, named: DataFrame) -> DataFrame:
+    """A part of the log that holds, whole, every snapshot whose id occurs in `named`.
 
     Ids begin with their run's time, so for recent snapshots this is a narrow range of ids, and
     Parquet statistics skip the rest of the log.
     """
-    ids = measure(log.where(condition), low=F.min("snapshot_id"), high=F.max("snapshot_id"))
+    ids = measure(named, low=F.min("snapshot_id"), high=F.max("snapshot_id"))
     return log.where(F.col("snapshot_id").between(ids.low, ids.high))
 
 

@@ -1,6 +1,8 @@
 """The light cleanup and the location key that every mart starts from."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import cell_centre, cell_key, is_located
@@ -16,12 +18,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def with_location(rows: DataFrame) -> DataFrame:
     """Add the coordinates rounded to a cell and `location_key`, null if a row is not located."""
-    key = cell_key(F.upper("quadrant"), F.col("latitude_bucket"), F.col("longitude_bucket"))
-    return rows.withColumns(
-        {"latitude_bucket": cell_centre("latitude"), "longitude_bucket": cell_centre("longitude")}
-    ).withColumn("location_key", F.when(is_located(), key))
+    cell, key = _location_columns()
+    return rows.withColumns(cell).withColumn("location_key", key)
 
 
 def located(rows: DataFrame) -> DataFrame:
     """Only the located rows, with their cell and key."""
     return with_location(rows.where(is_located()))
+
+
+@cache
+def _location_columns() -> tuple[dict[str, Column], Column]:
+    cell = {f"{name}_bucket": cell_centre(name) for name in ("latitude", "longitude")}
+    return cell, F.when(is_located(), cell_key(F.upper("quadrant"), *map(F.col, cell)))

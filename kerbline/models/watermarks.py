@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
-from kerbline.operators.upsert import guarded_upsert, upsert
+from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.sources.values import literal_frame, measure
 
 ROAD_FEED = "road_feed"
@@ -33,7 +33,7 @@ def advance(
     if mark is None:
         return watermarks
     row = literal_frame(watermarks.sparkSession, [(source, mark, stored_at)], schemas.WATERMARKS)
-    if allow_rewind:
-        return upsert(watermarks, row, ["source_name"])
-    is_later = F.isnull(f"stored.{MARK}") | (F.col(f"incoming.{MARK}") > F.col(f"stored.{MARK}"))
-    return guarded_upsert(watermarks, row, ["source_name"], is_later)
+    if not allow_rewind:
+        stored = F.col(f"stored.{MARK}")
+        row = winning_rows(watermarks, row, ["source_name"], stored.isNull() | (stored < mark))
+    return upsert(watermarks, row, ["source_name"])

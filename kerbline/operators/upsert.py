@@ -7,26 +7,33 @@ from pyspark.sql import functions as F
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
+    """The incoming rows, and the stored rows whose key is not among them.
+
+    Unlike an outer join, this anti join lets the wide stored rows stream past a small incoming
+    side without being shuffled.
+    """
     kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming).select(*stored.columns)
+    return incoming.select(*stored.columns).unionByName(kept)
 
 
-def guarded_upsert(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], replaces: Column
+def winning_rows(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    replaces: Column,
+    report: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert new keys, and replace a stored row as a whole where `replaces` is true.
+    """The incoming rows that a guarded upsert writes: new keys, and those where `replaces` holds.
 
     Both sides have one row per key. `replaces` names their columns as `stored.x` and
-    `incoming.x`; where it is null the stored row stays.
-
-    Two anti joins do this instead of one outer join, which could never be broadcast. When the
-    incoming side is small the wide stored rows stream past it, and only their key and the
-    columns of the guard are shuffled.
+    `incoming.x`; where it is null the stored row stays. Each stored column in `report` is added
+    as `replaced_x`. No other stored column is read.
     """
-    old, new = stored.alias("stored"), incoming.alias("incoming")
     same_key = [F.col(f"stored.{key}") == F.col(f"incoming.{key}") for key in keys]
-    wins = F.coalesce(replaces, F.lit(False))
-    kept = old.join(new, [*same_key, wins], "left_anti")
-    written = new.join(old, [*same_key, ~wins], "left_anti")
-    return kept.unionByName(written)
+    replaced = (F.col(f"stored.{name}").alias(f"replaced_{name}") for name in report)
+    return (
+        incoming.alias("incoming")
+        .join(stored.alias("stored"), same_key, "left")
+        .where(F.isnull(f"stored.{keys[0]}") | replaces)
+        .select("incoming.*", *replaced)
+    )

@@ -26,9 +26,8 @@ def run_check_suite(spark: SparkSession, data_dir: str, now: datetime = CHECK_RU
     """All 44 checks on the log, the current table and the marts; the report as stored."""
     data = Dataset(spark, data_dir)
     star = _star(data)
-    # These two are costly and read by several checks; the other marts are cheap to derive again.
+    # The history is costly and read by several checks; the other marts are cheap to derive again.
     star.dim_incident_history = materialize(star.dim_incident_history)
-    star.fact_snapshot_enriched = materialize(star.fact_snapshot_enriched)
     return run_checks(Warehouse.over(data), star, now).report
 
 

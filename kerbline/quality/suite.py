@@ -1,18 +1,22 @@
 """All checks of the warehouse as one report."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.functions.geo import QUADRANTS
 from kerbline.models.marts import StarSchema
 from kerbline.operators import checks
 from kerbline.quality import rules
+from kerbline.session import side_by_side
+from kerbline.sources.values import literal_frame
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,10 @@ def check_report(
     for check in [*_column_checks(star), *_table_checks(now, max_age)]:
         if models is None or check.model in models:
             passes[check.model, check.offenders].append(check)
-    results = []
-    for (model, offenders), group in passes.items():
-        rows = getattr(star, model)
-        results.append(_evaluate(offenders(rows) if offenders else rows, group))
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("violations") == 0)
+    spark = star.bronze_incidents.sparkSession
+    tables = {model: getattr(star, model) for model, _ in passes}
+    results = side_by_side(spark, partial(_evaluate, tables), passes.values())
+    return literal_frame(spark, chain(*results), schemas.CHECK_REPORT).coalesce(1)
 
 
 def _column_checks(star: StarSchema) -> Iterator[Check]:
@@ -85,14 +88,11 @@ def _table_checks(now: datetime, max_age: timedelta) -> list[Check]:
     ]
 
 
-def _evaluate(rows: DataFrame, group: Sequence[Check]) -> DataFrame:
-    results = (
-        F.struct(
-            F.lit(check.model).alias("model"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.subject).alias("subject"),
-            check.violations.cast("long").alias("violations"),
-        )
-        for check in group
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _evaluate(tables: Mapping[str, DataFrame], group: Sequence[Check]) -> list[tuple]:
+    """The report's rows for checks that share their table and their `offenders`."""
+    rows, offenders = tables[group[0].model], group[0].offenders
+    counts = (offenders(rows) if offenders else rows).agg(*(c.violations for c in group)).first()
+    return [
+        (check.model, check.name, check.subject, int(count), not count)
+        for check, count in zip(group, counts, strict=True)
+    ]

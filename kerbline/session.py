@@ -1,9 +1,17 @@
-"""Spark settings that the jobs count on, and a session that has them."""
+"""The Spark session: the settings that the jobs count on, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
 RUNTIME_DEFAULTS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -54,3 +62,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """`job(item)` for independent items, sharing the cluster so that none leaves it idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Wrapped once per item: threads must not share one copy of the job group's properties.
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [each.result() for each in running]

@@ -6,12 +6,14 @@ it writes the next state of it, and a job that stops midway leaves the earlier s
 A table takes one writer at a time.
 """
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -31,7 +33,8 @@ _FORMAT_OPTIONS = {
     },
 }
 _REPLACE, _APPEND, _DAYS = "replace", "append", "days"
-_DAY_LIST = "_DAYS"
+# The file in which a write of some days names what it keeps of the table before it.
+_KEPT = "_KEPT"
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class Layout:
 
     schema: StructType
     day_of: str | None = None
-    day_name: str = "snapshot_date"
+    day_name: str = "day"
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
@@ -64,6 +67,14 @@ class _Write(NamedTuple):
         return f"write={self.number:06d}_{self.kind}" + (f"_{self.token}" if self.token else "")
 
 
+class _Content(NamedTuple):
+    """The folders that hold a table's rows, and the days of its origin that no longer count."""
+
+    folders: list[str]
+    has_origin: bool
+    replaced_days: list[str]
+
+
 class Table:
     """A table under `path`.
 
@@ -81,54 +92,65 @@ class Table:
         self._origin = origin
         self.path = self._folder.path
 
+    def exists(self) -> bool:
+        """Whether the table has an origin or a complete write."""
+        return bool(self._origin or self._complete_writes())
+
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._read_with_day().select(*self.layout.schema.names)
+        return self._read(self._content())
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some day partitions."""
-        rows = self._read_with_day().where(F.col(self.layout.day_name).isin(*days))
-        return rows.select(*self.layout.schema.names)
+        return self._read(self._content(), self._is_on(days))
 
-    def read_since(self, instant: datetime | None) -> DataFrame:
+    def read_since(self, instant: datetime | str | None) -> DataFrame:
         """The rows whose partition time is at or after `instant`; all if that is None."""
         if instant is None:
             return self.read()
-        rows = self._read_with_day().where(
-            (F.col(self.layout.day_name) >= utc(instant).date())
-            & (F.col(self.layout.day_of) >= utc(instant))
-        )
-        return rows.select(*self.layout.schema.names)
+        on_later_days = F.col(self.layout.day_name) >= utc(instant).date()
+        rows = self._read(self._content(), on_later_days)
+        return rows.where(F.col(self.layout.day_of) >= utc(instant))
 
-    def exists(self) -> bool:
-        """Whether the table has an origin or a complete write."""
-        return bool(self._origin or self._complete_writes())
+    def read_newest(self) -> DataFrame:
+        """The rows from the last day partition on, among which is the newest of all."""
+        return self.read_since(max(map(_day_in, self._partitions(self._content())), default=None))
+
+    def replace(self, rows: DataFrame, token: str = "", one_day: bool = False) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
 
-    def replace(self, rows: DataFrame, token: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(rows, _REPLACE, token)
+        Saying that they all lie on `one_day` spares the shuffle that gathers each day's rows.
+        """
+        return self._read_folder(self._write(self._arrange(rows, one_day), _REPLACE, token))
 
     def append(self, rows: DataFrame, token: str = "") -> DataFrame:
         """Add `rows` to the table, and return the added rows as stored."""
-        return self._write(rows, _APPEND, token)
+        return self._read_folder(self._write(self._arrange(rows), _APPEND, token))
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+    def replace_days(self, rows: DataFrame, days: Collection[date], token: str = "") -> None:
         """Make `rows` the content of the partitions `days`, in which they must all lie."""
-        return self._write(rows, _DAYS, "", days)
+        content, replaced = self._content(), set(map(str, days))
+        kept = content._replace(
+            folders=[each for each in self._partitions(content) if _day_in(each) not in replaced],
+            replaced_days=sorted(replaced.union(content.replaced_days)),
+        )
+        self._write(self._arrange(rows), _DAYS, token, kept)
 
     def live_folders(self) -> list[str]:
         """The folders under the table's path that hold its rows now, for other readers."""
-        return [f"{self.path}/{folder}" for folder in self._resolve()[0]]
+        return [f"{self.path}/{folder}" for folder in self._content().folders]
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes, for the storage's retention to remove."""
-        complete = self._complete_writes()
-        live = self._since_last_replace(complete)
-        return [
-            f"{self.path}/{write.folder}"
-            for write in self._started_writes()
-            if complete and write < complete[-1] and write not in live
-        ]
+        """The replaced days and the replaced or abandoned writes, for a retention to remove."""
+        live = set(self._content().folders)
+        in_use = set(map(_Write.at, live))
+        unused = []
+        for write in self._started_writes():
+            if write.folder in live or not in_use or write > max(in_use):
+                continue
+            parts = self._day_folders(write.folder) if write in in_use else [write.folder]
+            unused += [f"{self.path}/{part}" for part in parts if part not in live]
+        return unused
 
     def _started_writes(self) -> list[_Write]:
         return sorted(map(_Write.at, self._folder.find("write=*")))
@@ -136,75 +158,82 @@ class Table:
     def _complete_writes(self) -> list[_Write]:
         return sorted(map(_Write.at, self._folder.find("write=*/_SUCCESS")))
 
-    @staticmethod
-    def _since_last_replace(writes: list[_Write]) -> list[_Write]:
-        replaces = [place for place, write in enumerate(writes) if write.kind == _REPLACE]
-        return writes[max(replaces, default=0) :]
-
-    def _resolve(self) -> tuple[list[str], set[str] | None]:
-        """The folders to read, and the days to leave out of the origin (None: all of it)."""
-        writes = self._since_last_replace(self._complete_writes())
-        folders: list[str] = []
-        rewritten: set[str] = set()
-        for write in reversed(writes):
-            if rewritten:
-                partitions = self._folder.find(f"{write.folder}/{self.layout.day_name}=*")
-                folders += [p for p in partitions if p.rpartition("=")[2] not in rewritten]
-            else:
-                folders.append(write.folder)
+    def _content(self) -> _Content:
+        """What the last write that was no append left or kept, and every append since."""
+        kept, added = _Content([], True, []), []
+        for write in reversed(self._complete_writes()):
+            added.append(write.folder)
+            if write.kind == _REPLACE:
+                return _Content(added, False, [])
             if write.kind == _DAYS:
-                rewritten.update(self._folder.read_text(f"{write.folder}/{_DAY_LIST}").split())
-        replaced = bool(writes) and writes[0].kind == _REPLACE
-        return folders, None if replaced else rewritten
+                kept = _Content(**json.loads(self._folder.read_text(f"{write.folder}/{_KEPT}")))
+                break
+        return kept._replace(folders=kept.folders + added)
 
-    def _read_with_day(self) -> DataFrame:
-        layout = self.layout
-        folders, rewritten = self._resolve()
-        if self._origin is None or rewritten is None:
-            return self._load(folders)
-        rows = self.spark.read.schema(layout.schema).parquet(self._origin)
-        rows = rows.select(*layout.schema.names)
-        if layout.day_of:
-            rows = rows.withColumn(layout.day_name, utc_day(layout.day_of))
-        if rewritten:
-            rows = rows.where(~F.col(layout.day_name).isin(*map(date.fromisoformat, rewritten)))
-        return rows.unionByName(self._load(folders)) if folders else rows
+    def _partitions(self, content: _Content) -> list[str]:
+        return [day for folder in content.folders for day in self._day_folders(folder)]
+
+    def _day_folders(self, folder: str) -> list[str]:
+        if "/" in folder:
+            return [folder]
+        return self._folder.find(f"{folder}/{self.layout.day_name}=*")
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _is_on(self, days: Collection[date | str]) -> Column:
+        listed = ", ".join(f"date '{day}'" for day in days)
+        return F.expr(f"{self.layout.day_name} IN ({listed})" if days else "false")
+
+    def _read(self, content: _Content, day_filter: Column | None = None) -> DataFrame:
         layout = self.layout
         day = [StructField(layout.day_name, DateType())] if layout.day_of else []
         schema = StructType([*layout.schema, *day])
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[layout.file_format])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, layout.file_format, schema).select(*schema.names)
-
-    def _write(
-        self, rows: DataFrame, kind: str, token: str, days: Collection[date] = ()
-    ) -> DataFrame:
-        repeats = [w for w in self._complete_writes() if w.token == token] if token else []
-        if repeats:
-            write = repeats[0]
-        else:
-            number = max((w.number for w in self._started_writes()), default=0) + 1
-            write = _Write(number, kind, token)
-            if kind == _DAYS:
-                # Listed apart from the data, since a day that lost all its rows gets no folder.
-                self._folder.write_text(f"{write.folder}/{_DAY_LIST}", "\n".join(map(str, days)))
-            self._save(rows, f"{self.path}/{write.folder}")
-        return self._load([write.folder]).select(*self.layout.schema.names)
+        parts = []
+        if content.folders:
+            paths = [f"{self.path}/{folder}" for folder in content.folders]
+            options = _FORMAT_OPTIONS[layout.file_format] | {"basePath": self.path}
+            parts.append(self.spark.read.load(paths, layout.file_format, schema, **options))
+        if self._origin and content.has_origin:
+            origin = self.spark.read.schema(layout.schema).parquet(self._origin)
+            if layout.day_of:
+                origin = origin.withColumn(layout.day_name, utc_day(layout.day_of))
+                origin = origin.where(~self._is_on(content.replaced_days))
+            parts.append(origin)
+        if day_filter is not None:
+            parts = [part.where(day_filter) for part in parts]
+        parts = [part.drop("write", *(column.name for column in day)) for part in parts]
+        return reduce(DataFrame.union, parts or [literal_frame(self.spark, [], layout.schema)])
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        return self._read(_Content([folder], has_origin=False, replaced_days=[]))
+
+    def _arrange(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
+        layout = self.layout
+        rows, order = rows.select(*layout.schema.names), layout.cluster_by
+        if layout.day_of:
+            rows = rows.withColumn(layout.day_name, utc_day(layout.day_of))
+            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
+            rows = rows if one_day else rows.hint("rebalance", layout.day_name)
+            order = (layout.day_name, *order)
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _write(self, rows: DataFrame, kind: str, token: str, kept: _Content | None = None) -> str:
+        """Write to a new folder and return its name, or that of the write with the same token."""
+        for write in self._complete_writes() if token else ():
+            if write.token == token:
+                return write.folder
+        number = max((write.number for write in self._started_writes()), default=0) + 1
+        folder = _Write(number, kind, token).folder
+        if kept:
+            self._folder.write_text(f"{folder}/{_KEPT}", json.dumps(kept._asdict()))
+        self._save(rows, f"{self.path}/{folder}")
+        return folder
 
     def _save(self, rows: DataFrame, path: str) -> None:
         layout = self.layout
-        rows = rows.select(*layout.schema.names)
-        partitions = [layout.day_name] if layout.day_of else []
-        if partitions:
-            # Rebalancing gathers each day into few files, yet splits a day too large for a task.
-            rows = rows.withColumn(layout.day_name, utc_day(layout.day_of))
-            rows = rows.hint("rebalance", layout.day_name)
-        if layout.cluster_by:
-            rows = rows.sortWithinPartitions(*partitions, *layout.cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer = writer.options(**_FORMAT_OPTIONS[layout.file_format])
-        writer.save(path, layout.file_format, mode="append", partitionBy=partitions or None)
+        writer = rows.write.options(**_FORMAT_OPTIONS[layout.file_format])
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        partition = layout.day_name if layout.day_of else None
+        writer.save(path, layout.file_format, mode="append", partitionBy=partition)
+
+
+def _day_in(partition: str) -> str:
+    return partition.rpartition("=")[2]

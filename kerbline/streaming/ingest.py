@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.clock import utc
 from kerbline.jobs.files import load_lines
 from kerbline.jobs.ingest import quarantine_invalid
+from kerbline.jobs.merge import merge_candidates
 from kerbline.jobs.refresh import refresh
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.models.current import merge_snapshot
+from kerbline.models.current import newest_rows
 from kerbline.models.records import validate
 from kerbline.models.snapshots import PULL, Snapshot
 from kerbline.sources import ndjson
@@ -40,8 +41,7 @@ def ingest_records(
         finally:
             validated.unpersist()
         if not appended.isEmpty():
-            current = warehouse.current
-            current.replace(merge_snapshot(current.read(), appended, snapshot.snapshot_ts), token)
+            merge_candidates(warehouse, newest_rows(appended), snapshot.snapshot_ts, token=token)
             refresh(warehouse, built_at=clock())
 
     return for_each_batch(records, warehouse, "ingest_records", handle, every)

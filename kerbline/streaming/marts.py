@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline import schemas
-from kerbline.clock import utc
 from kerbline.jobs.incremental import update_history
+from kerbline.jobs.merge import merge_candidates
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import history
-from kerbline.models.current import merge_in_any_order
+from kerbline.models.current import is_newer, newest_rows
 from kerbline.models.marts import enrich, snapshot_fact
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
@@ -30,8 +30,7 @@ def maintain_current(
     """Upsert each batch into the current table. A late old version never overwrites a newer one."""
 
     def handle(batch: DataFrame, token: str) -> None:
-        table = warehouse.current
-        table.replace(merge_in_any_order(table.read(), batch, utc()), token)
+        merge_candidates(warehouse, newest_rows(batch), guard=is_newer(), token=token)
 
     return for_each_batch(log, warehouse, "maintain_current", handle, every)
 

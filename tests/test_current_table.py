@@ -6,7 +6,7 @@ import pytest
 
 from kerbline.errors import EmptyLog
 from kerbline.jobs import merge
-from kerbline.models.current import merge_in_any_order, merge_snapshot, merge_snapshots, rebuild
+from kerbline.models.current import is_newer, newest_rows, survivors
 from tests import awkward_data
 from tests.support import (
     assert_same_rows,
@@ -37,12 +37,20 @@ GUARD_CASES = [
 ]
 
 
-def test_older_data_never_overwrites_newer(spark):
+def merged(warehouse, stored, *candidates, guard=None):
+    """The current table after starting with the rows `stored` and merging candidates in turn."""
+    warehouse.current.replace(current_of(warehouse.spark, *stored))
+    for batch in candidates:
+        merge.merge_candidates(warehouse, batch, NOW, guard)
+    return warehouse.current.read()
+
+
+def test_older_data_never_overwrites_newer(spark, warehouse):
     cases = {f"{number:02d}": case for number, case in enumerate(GUARD_CASES)}
     stored = [current_row(key, *old) for key, (old, _, _) in cases.items() if old]
     offered = [log_row(key, *new, description=None) for key, (_, new, _) in cases.items() if new]
-    merged = merge_snapshot(current_of(spark, *stored), log_of(spark, *offered), NOW)
-    assert tuples(merged, "incident_id", "description", "loaded_at") == [
+    table = merged(warehouse, stored, newest_rows(log_of(spark, *offered)))
+    assert tuples(table, "incident_id", "description", "loaded_at") == [
         (key, None, NOW) if written else (key, "Stalled van", at(0))
         for key, (_, _, written) in cases.items()
     ]
@@ -50,11 +58,23 @@ def test_older_data_never_overwrites_newer(spark):
 
 def test_versions_break_ties_as_text(spark):
     rows = [log_row(source_version=version) for version in ("v10", "v9", None)]
-    merged = merge_snapshot(current_of(spark), log_of(spark, *rows), NOW)
-    assert tuples(merged, "source_version") == [("v9",)]
+    assert tuples(newest_rows(log_of(spark, *rows)), "source_version") == [("v9",)]
+
+
+def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(spark, warehouse):
+    written_at = {"untouched": 0, "not replaced": 24, "replaced": 48, "neighbour": 49}
+    stored = [current_row(name, updated=2, loaded_at=at(h)) for name, h in written_at.items()]
+    offered = log_of(spark, log_row("not replaced", updated=1), log_row("replaced", updated=3))
+    files = merged(warehouse, stored, newest_rows(offered)).inputFiles()
+    assert sorted(file.split("/")[-3:-1] for file in files) == [
+        ["write=000001_replace", "loaded_date=2026-01-10"],
+        ["write=000001_replace", "loaded_date=2026-01-11"],
+        ["write=000002_days", "loaded_date=2026-01-12"],
+        ["write=000002_days", "loaded_date=2026-01-14"],
+    ]
 
 
-def test_many_snapshots_at_once_equal_one_after_another(spark):
+def test_many_snapshots_at_once_equal_one_after_another(spark, warehouse):
     draw = random.Random(1)
     snapshots = {"a": 5, "b": 5, "c": 6, "d": 7, "e": 7}
     rows = [
@@ -67,20 +87,17 @@ def test_many_snapshots_at_once_equal_one_after_another(spark):
         current_row(str(key), draw.choice([None, 1, 2]), draw.choice([None, 5, 6]))
         for key in range(100)
     ]
-    expected = stored
-    for name in snapshots:
-        batch = log_of(spark, *(row for row in rows if row["snapshot_id"] == name))
-        expected = dicts(merge_snapshot(current_of(spark, *expected), batch, NOW))
-    at_once = merge_snapshots(current_of(spark, *stored), log_of(spark, *rows), NOW)
-    assert_same_rows(dicts(at_once), expected)
+    log = log_of(spark, *rows)
+    in_turn = [newest_rows(log.where(log.snapshot_id == name)) for name in snapshots]
+    expected = dicts(merged(warehouse, stored, *in_turn))
+    assert_same_rows(dicts(merged(warehouse, stored, survivors(log))), expected)
 
 
-def test_folding_in_any_order_equals_a_rebuild(spark):
+def test_folding_in_any_order_equals_a_rebuild(spark, warehouse):
     rows = awkward_data.log_rows()
-    table = []
-    for batch in (rows[300:], rows[:200], rows[100:350]):
-        table = dicts(merge_in_any_order(current_of(spark, *table), log_of(spark, *batch), NOW))
-    assert_same_rows(table, dicts(rebuild(log_of(spark, *rows), NOW)))
+    batches = [newest_rows(log_of(spark, *part)) for part in (rows[300:], rows[:200], rows[99:350])]
+    table = merged(warehouse, [], *batches, guard=is_newer()).drop("loaded_at")
+    assert_same_rows(dicts(table), dicts(newest_rows(log_of(spark, *rows))))
 
 
 def test_a_merge_takes_the_named_snapshot_or_else_the_newest(spark, warehouse):

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from kerbline.models.current import merge_snapshot, newest_rows
+from kerbline.models.current import KEY, is_update, newest_rows
 from kerbline.models.history import build_history
 from kerbline.models.marts import StarSchema, location_dimension
 from kerbline.models.snapshots import snapshot_rows
+from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.plans import cleansing, dashboards, landing
 from kerbline.sources.dataset import Dataset
-from tests.support import at, log_of, log_row, plan_of, settings
+from tests.support import current_of, current_row, plan_of, settings
 
 
 @pytest.fixture
@@ -41,9 +42,10 @@ def test_the_newest_rows_are_chosen_before_the_shuffle(data):
 
 
 def test_a_small_merge_does_not_shuffle_the_wide_current_rows(spark, data):
+    offered = current_of(spark, current_row())
+    assert "description:" not in plan_of(winning_rows(data.current, offered, KEY, is_update()))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        plan = plan_of(merge_snapshot(data.current, log_of(spark, log_row()), at(0)))
-    assert re.search(r"BroadcastHashJoin .* LeftAnti.*\n.*FileScan .*description", plan)
+        assert shuffles(plan_of(upsert(data.current, offered, KEY))) == []
 
 
 def test_filters_and_projections_reach_the_scan(data):

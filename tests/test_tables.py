@@ -70,6 +70,10 @@ def test_replacing_days_leaves_other_days_and_the_origin_alone(spark, tmp_path):
     assert ids(log.read()) == "aefg"
     assert ids(log.read_since(at(26))) == "efg"
     assert ids(log.read_days([at(1).date(), at(49).date()])) == "ag"
+    assert ids(log.read_newest()) == "e"
+    assert [folder[-10:] for folder in log.superseded_folders()] == ["2026-01-11", "2026-01-12"]
+    log.replace_days(log_of(spark), [at(1).date(), at(73).date()])
+    assert ids(log.read()) == "fg"
     assert origin.read_bytes() == before
 
 
@@ -86,6 +90,14 @@ def test_files_are_partitioned_by_utc_day_and_clustered(spark, warehouse):
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(warehouse.log.read_since(at(24)))
 
 
+@pytest.mark.parametrize("one_day", [False, True])
+def test_rows_stamped_with_one_time_are_clustered_too(spark, warehouse, one_day):
+    rows = log_of(spark, *map(log_row, "cab")).coalesce(1).withColumn("snapshot_ts", F.lit(at(0)))
+    warehouse.log.replace(rows, one_day=one_day)
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["incident_id"].to_pylist() == ["a", "b", "c"]
+
+
 def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
     warehouse.log.append(log_of(spark, log_row("a")))
     assert warehouse.create_views() == ["bronze_incidents"]
