@@ -66,7 +66,7 @@ def transitions(log: DataFrame) -> DataFrame:
 
 
 def then_and_now(star: StarSchema) -> DataFrame:
-    """Per snapshot day and run type, the incidents that read or lay differently than they do now."""
+    """Per snapshot day and run type, the incidents that read or lay differently than now."""
     groups = ["snapshot_day", "run_type"]
     readings = star.fact_snapshot_enriched.select(
         utc_day("snapshot_ts").alias("snapshot_day"),

@@ -49,19 +49,18 @@ def identity_groups(log: DataFrame) -> DataFrame:
         log.where(F.col("incident_id") != "").select("incident_id", "source_row_id").distinct()
     )
     # Linking each incident to the least one of its row joins the same groups as all pairs would.
-    shared_rows = (
+    shared_rows = materialize(
         sightings.where(F.col("source_row_id") != "")
         .groupBy("source_row_id")
         .agg(F.min("incident_id").alias("b"), F.count("*").alias("incidents"))
         .where(F.col("incidents") > 1)
     )
     edges = sightings.join(shared_rows, "source_row_id").withColumnRenamed("incident_id", "a")
-    members = connected_components(edges).toDF("incident_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    members = connected_components(edges).toDF("incident_id", "group_id", "group_size")
     return (
         sightings.select("incident_id")
         .distinct()
-        .join(members.join(sizes, "group_id"), "incident_id", "left")
+        .join(members, "incident_id", "left")
         .select(
             "incident_id",
             F.coalesce("group_id", "incident_id").alias("group_id"),
@@ -87,14 +86,14 @@ def hotspots(current: DataFrame, min_incidents: int = DENSE_CELL_INCIDENTS) -> D
     edges = dense.select(F.col("node").alias("a"), F.explode(ahead).alias("b")).join(
         dense.select(F.col("node").alias("b")), "b", "left_semi"
     )
-    cells = dense.join(connected_components(edges), "node")
+    cells = dense.join(connected_components(edges).drop("size"), "node")
     zones = cells.groupBy("component").agg(
         F.min_by("lat_cell", "node").alias("zone_lat_cell"),
         F.min_by("lon_cell", "node").alias("zone_lon_cell"),
         F.count("*").alias("zone_cells"),
         F.sum("incidents").alias("zone_incidents"),
     )
-    return cells.join(zones, "component").drop("node", "component")
+    return cells.join(materialize(zones), "component").drop("node", "component")
 
 
 def _events(current: DataFrame) -> DataFrame:

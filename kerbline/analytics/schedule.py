@@ -94,7 +94,7 @@ def out_of_window(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def missed_days(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """The stretches of days on which no daily run reached the log, and the attempts made on them."""
+    """The stretches of days on which no daily run reached the log, and the attempts on them."""
     day = day_number("snapshot_ts").alias("day")
     is_daily = F.col("run_type") == PULL.run_type
     span = runs.select(day).agg(F.sequence(F.min("day"), F.max("day")).alias("days"))

@@ -1,5 +1,7 @@
 """Strict timestamp parsing and the UTC calendar."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,19 @@ def parse_instant(text: Column | str) -> Column:
     return F.timestamp_micros(F.call_function("div", elapsed, F.expr("interval 1 microsecond")))
 
 
+def may_be_between(text: str, start: datetime, end: datetime | None = None) -> Column:
+    """A test on unparsed text that every instant from `start` to `end` passes.
+
+    It compares the leading date as text, allowing a day for the offset, so Parquet can answer
+    it from statistics. Text that begins with white space sorts outside the digits, and passes.
+    """
+    column, day = F.col(text), timedelta(days=1)
+    late_enough = (column >= (start - day).date().isoformat()) | (column < "0")
+    if end is None:
+        return late_enough
+    return late_enough & ((column < (end + 2 * day).date().isoformat()) | (column >= ":"))
+
+
 def day_number(instant: Column | str) -> Column:
     """Whole UTC days since 1970."""
     return floor_div(F.unix_micros(instant), MICROS_PER_DAY).cast("int")

@@ -88,7 +88,7 @@ def ingest_runs(
     """
     with Scratch(warehouse.spark) as scratch:
         read = RunPages.read(runs, pages, scratch)
-        bad_pages = report_bad_pages(warehouse, read)
+        bad_pages = warehouse.report("bad_pages", read.bad)
         rows = scratch.keep(_flatten(validate(read.records()), "run_id"))
         outcomes = materialize(_run_outcomes(runs, _tally(rows, "run_id"), bad_pages))
 
@@ -100,13 +100,6 @@ def ingest_runs(
     return outcomes.select("run_id", "status", "rows_written", "rows_loaded", "watermark_after")
 
 
-def report_bad_pages(warehouse: Warehouse, pages: RunPages) -> DataFrame:
-    """Record the runs that met a bad page, with that page's number, and return them."""
-    table = warehouse.table("bad_pages")
-    logger.info("Runs that met a bad page are listed in %s.", table.path)
-    return table.append(pages.bad)
-
-
 def _flatten(validated: DataFrame, run: Column | str) -> DataFrame:
     return validated.select(run, is_valid().alias("is_valid"), f"{TYPED}.*")
 

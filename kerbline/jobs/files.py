@@ -37,10 +37,10 @@ def load_lines(
     """
     parsed = (scratch or Scratch(warehouse.spark)).keep(ndjson.parse_lines(lines))
     unsound = ndjson.audit(parsed).where(F.col("verdict") != "accepted")
-    refused = warehouse.table("refused_files").append(unsound, token)
+    refused = warehouse.report("refused_files", unsound, token)
     rows = ndjson.accepted_rows(parsed, refused)
     result = LoadResult(rows, warehouse.log.append(rows, token).count(), refused)
-    logger.info("Loaded %d rows; refused files are listed in refused_files.", result.rows_loaded)
+    logger.info("Loaded %d rows into the log.", result.rows_loaded)
     return result
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import AmbiguousUpsert
 from kerbline.functions.times import utc_day
 from kerbline.models import history
-from kerbline.models.marts import LOOKBACK, StarSchema, keyed_snapshot_fact
+from kerbline.models.marts import LOOKBACK, StarSchema, enrich_batch, keyed_snapshot_fact
 from kerbline.operators import changes
 from kerbline.operators.upsert import upsert
 from kerbline.sources.scratch import Scratch
@@ -31,9 +31,10 @@ def upsert_by_day(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         new = measure(rows, low=F.min(keys[0]), high=F.max(keys[0]), days=days)
         if not new.days:
             return
+        in_range = table.read().where(F.col(keys[0]).between(new.low, new.high))
+        places = in_range.select(*keys, table.layout.day_of).distinct()
         offers = rows.groupBy(*keys).agg(F.count("*").alias("_offers"))
-        matched = table.read().where(F.col(keys[0]).between(new.low, new.high))
-        old = measure(matched.join(offers, list(keys)), offers=F.max("_offers"), days=days)
+        old = measure(places.join(offers, list(keys)), offers=F.max("_offers"), days=days)
         if old.days and old.offers > 1:
             raise AmbiguousUpsert(f"Up to {old.offers} rows match one row of {table.path}.")
         touched = {*new.days, *old.days}
@@ -53,24 +54,27 @@ def update_enriched(table: Table, star: StarSchema, lookback: timedelta = LOOKBA
     since changed the history; `analytics.reconcile.stale_facts` finds those.
     """
     since = lookback_start(table.read_newest(), lookback) if table.exists() else None
-    fresh = star.enriched(keyed_snapshot_fact(star.bronze_incidents, since), since)
+    facts = keyed_snapshot_fact(star.bronze_incidents, since)
     if since is None:
-        return table.replace(fresh)
-    upsert_by_day(table, fresh, ["snapshot_id", "incident_id"])
+        return table.replace(star.enriched(facts))
+    with Scratch(table.spark) as scratch:
+        dimensions = star.dim_incident_history, star.dim_incident
+        fresh = enrich_batch(facts, *dimensions, scratch, star.hot_incidents)
+        upsert_by_day(table, fresh, ["snapshot_id", "incident_id"])
     return table.read()
 
 
-def update_history(table: Table, log: DataFrame, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
+def update_history(
+    table: Table, log: DataFrame, arrivals: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Bring a stored history up to date with `arrivals`, the rows that are new in `log`.
 
     Only their incidents are reworked, each from the last version before its earliest new row.
     Returns the changes, readable as long as `scratch` lasts. Repeating the update finds none.
     """
     key, updated = history.KEY, history.UPDATED
-    stored = table.read()
-    points = scratch.keep(
-        changes.rework_points(history.dated(arrivals), updated, stored, "valid_from", key)
-    )
+    arrivals = history.dated(arrivals)
+    points = changes.rework_points(arrivals, updated, table.read(), "valid_from", key, scratch)
     earliest = measure(points, time=F.min(changes.REWORK_FROM)).time
     recent = log.where(F.col(updated) >= earliest).select(*history.SOURCE_COLUMNS)
     rows = scratch.keep(changes.from_rework_points(recent, updated, points, key))

@@ -1,9 +1,10 @@
 """A warehouse: the stored tables under one root folder, and how each is laid out."""
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
 from kerbline.models.marts import StarSchema
@@ -12,6 +13,9 @@ from kerbline.sources import dataset
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
 
+logger = logging.getLogger(__name__)
+
+_LOGGED_FINDINGS = 3
 _BY_INCIDENT = ("incident_id",)
 _BY_INCIDENT_AND_CELL = ("incident_id", "location_key")
 
@@ -94,6 +98,14 @@ class Warehouse:
         """Where each source's next pull resumes."""
         return self.table(dataset.WATERMARKS)
 
+    def report(self, name: str, findings: DataFrame, token: str = "") -> DataFrame:
+        """Append findings to the table `name`, warn of the first few, and return them as stored."""
+        table = self.table(name)
+        stored = table.append(findings, token)
+        if examples := stored.head(_LOGGED_FINDINGS):
+            logger.warning("New rows in %s, such as %s", table.path, examples)
+        return stored
+
     def star_schema(
         self, built_at: datetime | None = None, derive: Collection[str] = ()
     ) -> StarSchema:

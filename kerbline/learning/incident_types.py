@@ -36,7 +36,7 @@ def incident_types(current: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
     if vocabulary := _telling_words(texts):
         telling = F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "words")
         texts = texts.withColumn("words", telling).where(F.size("words") > 0)
-        types = texts.join(_cluster(texts, vocabulary, max_types), "words")
+        types = texts.join(materialize(_cluster(texts, vocabulary, max_types)), "words")
         typed = incidents.join(types, "description", "left")
     else:
         typed = incidents.withColumns({"type_id": F.lit(None), "type_label": F.lit(None)})

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -27,15 +28,17 @@ def score_long_incidents(
     rows = current.where(F.col("modified_ts") >= F.col("start_ts")).select(
         "incident_id", "start_ts", is_long.alias("is_long"), _clues().alias("clues")
     )
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**13, binary=True)
-    rows = hashing.transform(rows).withColumn("label", F.col("is_long").cast("double"))
-    training = rows.where(F.col("start_ts") < score_from)
+    past = rows.where(F.col("start_ts") < score_from)
     scored = rows.where(F.col("start_ts") >= score_from)
-    if training.isEmpty():
+    if past.isEmpty():
         return scored.select("incident_id", "is_long", F.lit(0.5).alias("long_score"))
-    regression = LogisticRegression(family="binomial", regParam=0.02, maxIter=15, tol=1e-4)
+    # Descriptions come from templates, so weighted distinct rows are far fewer than incidents.
+    training = past.groupBy("clues", F.col("is_long").cast("double").alias("label")).count()
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**13, binary=True)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.02, maxIter=15)
+    model = Pipeline(stages=[hashing, regression]).fit(training)
     chance = vector_to_array(F.col("probability"))[1].alias("long_score")
-    return regression.fit(training).transform(scored).select("incident_id", "is_long", chance)
+    return model.transform(scored).select("incident_id", "is_long", chance)
 
 
 def _clues() -> Column:

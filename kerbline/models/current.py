@@ -9,6 +9,9 @@ from kerbline.operators.ranking import first_per_key, greatest_first
 KEY = ["incident_id"]
 # What makes one row of an incident newer than another. Versions compare as text.
 NEWNESS = ("source_updated_at", "snapshot_ts", "source_version", "source_row_id", "snapshot_id")
+LOCATION = ("quadrant", "longitude", "latitude")
+# Content settles what ties remain, so that no result depends on the order of the input.
+_RANKING = tuple(dict.fromkeys([*NEWNESS, *LOCATION, *schemas.RECORD_COLUMNS[1:]]))
 
 _AS_LAST = {name: f"last_{name}" for name in schemas.SNAPSHOT_COLUMNS}
 
@@ -20,16 +23,16 @@ def as_candidates(log: DataFrame) -> DataFrame:
 
 def newest_rows(log: DataFrame) -> DataFrame:
     """Each incident's newest log row, as a candidate."""
-    return as_candidates(first_per_key(log, KEY, greatest_first(*NEWNESS)))
+    return as_candidates(first_per_key(log, KEY, greatest_first(*_RANKING)))
 
 
 def newest_per_snapshot(log: DataFrame) -> DataFrame:
     """Each incident's newest row within each snapshot, and `rows_seen`, how many it had there."""
     grain = ["snapshot_id", *KEY]
-    row = F.struct(*(name for name in log.columns if name not in grain))
+    row = F.struct(*dict.fromkeys(name for name in [*_RANKING, *log.columns] if name not in grain))
     return (
         log.groupBy(*grain)
-        .agg(F.max_by(row, F.struct(*NEWNESS)).alias("_row"), F.count("*").alias("rows_seen"))
+        .agg(F.max(row).alias("_row"), F.count("*").alias("rows_seen"))
         .select(*grain, "_row.*", "rows_seen")
         .select(*log.columns, "rows_seen")
     )
@@ -50,7 +53,7 @@ def survivors(log: DataFrame, merged_by: str = "snapshot_ts") -> DataFrame:
         F.desc("snapshot_ts"),
         F.asc(merged_by),
         F.asc("snapshot_id"),
-        *greatest_first("source_version", "source_row_id"),
+        *greatest_first(*_RANKING),
     ]
     return as_candidates(first_per_key(log, KEY, survivor_first))
 
@@ -67,9 +70,9 @@ def is_update() -> Column:
 
 
 def is_newer() -> Column:
-    """The guard for rows that come in any order: they compare by all of `NEWNESS`."""
+    """The guard for rows that come in any order: they compare as in `newest_rows`."""
 
     def newness(side: str) -> Column:
-        return F.struct(*(f"{side}.{_AS_LAST.get(name, name)}" for name in NEWNESS))
+        return F.struct(*(f"{side}.{_AS_LAST.get(name, name)}" for name in _RANKING))
 
     return newness("incoming") > newness("stored")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.clock import month_span, utc
-from kerbline.functions.times import parse_instant
+from kerbline.functions.times import may_be_between, parse_instant
 from kerbline.models.snapshots import BACKFILL, PULL, RunKind
 
 # How far a pull reaches back behind the point where the one before it ended.
@@ -53,8 +53,11 @@ class Extract:
 
         With `limit`, only the earliest of them.
         """
-        taken = records.withColumn("order_ts", parse_instant(self.field))
-        taken = taken.where(F.col("order_ts") >= self.start)
+        taken = (
+            records.where(may_be_between(self.field, self.start, self.end))
+            .withColumn("order_ts", parse_instant(self.field))
+            .where(F.col("order_ts") >= self.start)
+        )
         if self.end is not None:
             taken = taken.where(F.col("order_ts") < self.end)
         if limit is None:

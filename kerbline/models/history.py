@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
@@ -30,12 +30,12 @@ def dated(log: DataFrame) -> DataFrame:
 
 def last_deliveries(log: DataFrame) -> DataFrame:
     """One row per incident and update time, however often the version was delivered."""
-    return first_per_key(dated(log), [*KEY, UPDATED], greatest_first(*DELIVERY))
+    return first_per_key(dated(log), [*KEY, UPDATED], _last_delivery_first(log))
 
 
 def version_timeline(log: DataFrame, hot_keys: HotKeys | None = None) -> Timeline:
     """The rows of `last_deliveries`, in order of update time."""
-    return Timeline.of(dated(log), KEY, UPDATED, greatest_first(*DELIVERY), hot_keys)
+    return Timeline.of(dated(log), KEY, UPDATED, _last_delivery_first(log), hot_keys)
 
 
 def attribute_changes(log: DataFrame, hot_keys: HotKeys | None = None) -> Timeline:
@@ -91,3 +91,9 @@ def state_at(log: DataFrame, instant: datetime) -> DataFrame:
         & F.equal_null("description", "known_description")
     )
     return today.join(then, KEY, "left").withColumn("restated", ~same)
+
+
+def _last_delivery_first(log: DataFrame) -> list[Column]:
+    """Content settles what ties remain, so that two builds never differ by chance."""
+    content = [name for name in schemas.RECORD_COLUMNS if name in log.columns]
+    return greatest_first(*dict.fromkeys([*DELIVERY, *content]))

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.clock import utc
 from kerbline.functions.geo import cell_centre, cell_key, is_located
-from kerbline.models.current import NEWNESS
+from kerbline.models.current import LOCATION, NEWNESS
 from kerbline.models.history import KEY, TRACKED, UPDATED, build_history
 from kerbline.models.snapshots import around_snapshots
 from kerbline.models.staging import located, stage, with_location
 from kerbline.operators.as_of import as_of_join
 from kerbline.operators.hot_keys import HotKeys
 from kerbline.operators.ranking import first_per_key, greatest_first
+from kerbline.sources.scratch import Scratch
+from kerbline.sources.values import measure
 
 # How far behind its newest row the enriched fact is recomputed, to take in late versions.
 LOOKBACK = timedelta(days=2)
@@ -54,7 +56,7 @@ def keyed_snapshot_fact(log: DataFrame, since: datetime | None = None) -> DataFr
     """
     recent = F.lit(True) if since is None else F.col("snapshot_ts") >= since
     rows = log if since is None else around_snapshots(log, log.where(recent))
-    newest = first_per_key(rows, ["snapshot_id", *KEY], greatest_first(*NEWNESS))
+    newest = first_per_key(rows, ["snapshot_id", *KEY], greatest_first(*NEWNESS, *LOCATION))
     return snapshot_fact(newest.where(recent))
 
 
@@ -80,6 +82,21 @@ def enrich(
     )
 
 
+def enrich_batch(
+    facts: DataFrame,
+    history: DataFrame,
+    incidents: DataFrame,
+    scratch: Scratch,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """As `enrich`, for a few of all facts: only their incidents' recent versions take part."""
+    wanted = scratch.keep(facts.groupBy(*KEY).agg(F.min("snapshot_ts").alias("earliest")))
+    earliest = measure(wanted, time=F.min("earliest")).time
+    recent = history.where(F.isnull("valid_to") | (F.col("valid_to") > earliest))
+    versions, today = (rows.join(wanted, KEY, "left_semi") for rows in (recent, incidents))
+    return enrich(facts, versions, today, hot_keys)
+
+
 def run_summaries(log: DataFrame, built_at: datetime) -> DataFrame:
     """One row per snapshot: its labels, volume, distinct incidents and span of update times."""
     labels = schemas.SNAPSHOT_COLUMNS[1:]
@@ -149,9 +166,6 @@ class StarSchema:
     def run_log(self) -> DataFrame:
         return run_summaries(self.bronze_incidents, self._built_at)
 
-    def enriched(self, facts: DataFrame, since: datetime | None = None) -> DataFrame:
-        """Enrich facts against these dimensions. If none precedes `since`, say so."""
-        history = self.dim_incident_history
-        if since is not None:
-            history = history.where(F.isnull("valid_to") | (F.col("valid_to") > since))
-        return enrich(facts, history, self.dim_incident, self.hot_incidents)
+    def enriched(self, facts: DataFrame) -> DataFrame:
+        """Facts of this log, enriched against these dimensions."""
+        return enrich(facts, self.dim_incident_history, self.dim_incident, self.hot_incidents)

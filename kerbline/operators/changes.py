@@ -5,29 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.sources.scratch import Scratch
+
 CHANGE_TYPE = "change_type"
 ADDED, CHANGED, REMOVED = "added", "changed", "removed"
 REWORK_FROM = "rework_from"
 
 
 def rework_points(
-    arrivals: DataFrame, time: str, periods: DataFrame, start: str, keys: Sequence[str]
+    arrivals: DataFrame,
+    time: str,
+    periods: DataFrame,
+    start: str,
+    keys: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
     """For each key with arrivals, the instant `rework_from` before which no period can change.
 
     That is the last stored start before the key's earliest arrival, or else that arrival. So a
     key with a long past pays for how late its rows are, not for how much past it has.
     """
-    earliest = arrivals.groupBy(*keys).agg(F.min(time).alias("_arrival"))
-    before = F.when(F.col("_start") < F.col("_arrival"), F.col("_start"))
-    return (
-        periods.select(*keys, F.col(start).alias("_start"))
-        .unionByName(earliest.withColumnRenamed("_arrival", "_start"))
-        # An inner join, so that Spark can split the side with a hot key's many periods.
-        .join(earliest, list(keys))
+    earliest = scratch.keep(arrivals.groupBy(*keys).agg(F.min(time).alias(REWORK_FROM)))
+    last_starts = (
+        periods.join(earliest, list(keys))
+        .where(F.col(start) < F.col(REWORK_FROM))
         .groupBy(*keys)
-        .agg(F.coalesce(F.max(before), F.min("_arrival")).alias(REWORK_FROM))
+        .agg(F.max(start).alias(REWORK_FROM))
     )
+    points = earliest.union(last_starts).groupBy(*keys).agg(F.min(REWORK_FROM).alias(REWORK_FROM))
+    return scratch.keep(points)
 
 
 def from_rework_points(

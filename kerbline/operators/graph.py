@@ -16,7 +16,7 @@ BATCHES_IN_MEMORY = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` of the undirected edges (a, b), its `component`, named by its least node.
+    """For each `node` of the undirected edges (a, b): its `component`'s least node and `size`.
 
     In each pass every task joins up the edges that it happens to hold, and each node merges
     into the first, in a random order, of all the nodes it was joined with. That contracts the
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(scratch.keep(merge))
             edges = scratch.keep(_contract(stars, merges[-1]))
         labels = reduce(lambda later, earlier: _compose(earlier, later), reversed(merges))
-        names = labels.groupBy("into").agg(F.min("node").alias("component"))
-        return materialize(labels.join(names, "into").select("node", "component"))
+        summary = F.min("node").alias("component"), F.count("*").alias("size")
+        components = scratch.keep(labels.groupBy("into").agg(*summary))
+        return materialize(labels.join(components, "into").drop("into"))
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 
 def _join_up_locally(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace the edges in each task by stars: (node, hub) for the lowest-ranked node it reaches."""
+    """Replace each task's edges by stars: every node, and as its hub the lowest it reaches."""
 
     def stars(batches):
         while chunk := list(islice(batches, BATCHES_IN_MEMORY)):

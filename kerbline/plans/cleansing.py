@@ -46,6 +46,6 @@ def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each record's point: its type, shape, range and match with the flat columns."""
+    """The verdict on each record's point: type, shape, range and match with the flat columns."""
     verdict = records.point_verdict(parse_double("longitude"), parse_double("latitude"))
     return Dataset(spark, data_dir).records.select("record_no", verdict.alias("verdict"))

@@ -17,7 +17,9 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.newest_snapshot(Dataset(spark, data_dir).log)
 
 
-def select_snapshot(spark: SparkSession, data_dir: str, snapshot_id: str | None = None) -> DataFrame:
+def select_snapshot(
+    spark: SparkSession, data_dir: str, snapshot_id: str | None = None
+) -> DataFrame:
     """All rows of one snapshot, by default the newest, in the shape of the current table."""
     return current.as_candidates(snapshots.snapshot_rows(Dataset(spark, data_dir).log, snapshot_id))
 

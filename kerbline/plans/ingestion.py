@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline import schemas
 from kerbline.errors import RunFailed
 from kerbline.jobs import bulk, drill, ingest, scheduled
 from kerbline.jobs.warehouse import Warehouse

@@ -23,7 +23,7 @@ def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the pages that each run reads. Runs that met a bad page are reported."""
     data = Dataset(spark, data_dir)
     pages = _read_pages(data)
-    bulk.report_bad_pages(Warehouse.over(data), pages)
+    Warehouse.over(data).report("bad_pages", pages.bad)
     return pages.records().select(
         "run_id",
         "page_number",

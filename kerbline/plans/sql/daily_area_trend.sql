@@ -1,5 +1,6 @@
-WITH used AS (SELECT *, start_ts::date AS start_day FROM $incidents_by_area WHERE start_ts IS NOT NULL),
-days AS (
+WITH used AS (
+  SELECT *, start_ts::date AS start_day FROM $incidents_by_area WHERE start_ts IS NOT NULL
+), days AS (
   SELECT unnest(generate_series(min(start_day), max(start_day), INTERVAL 1 DAY))::date AS start_day
   FROM used
 )

@@ -1,5 +1,6 @@
 WITH RECURSIVE parents AS (
-  SELECT second_id AS incident_id, first(first_id ORDER BY start_ts DESC, first_id DESC) AS parent_id
+  SELECT second_id AS incident_id,
+    first(first_id ORDER BY start_ts DESC, first_id DESC) AS parent_id
   FROM $nearby_incident_pairs JOIN silver_incidents ON incident_id = first_id
   GROUP BY second_id
 ), walks AS (

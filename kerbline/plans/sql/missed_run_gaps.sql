@@ -1,6 +1,6 @@
 WITH days AS (
-  SELECT unnest(generate_series(min(snapshot_ts)::date, max(snapshot_ts)::date, INTERVAL 1 DAY))::date
-    AS d
+  SELECT unnest(
+    generate_series(min(snapshot_ts)::date, max(snapshot_ts)::date, INTERVAL 1 DAY))::date AS d
   FROM snapshot_runs
 ), marked AS (
   SELECT d,

@@ -4,7 +4,8 @@ WITH marks AS (
     WHERE b.snapshot_id = r.snapshot_id AND r.query_name = 'incremental') AS mark
   FROM snapshot_runs r
 ), held AS (
-  SELECT *, last_value(mark IGNORE NULLS) OVER (ORDER BY snapshot_ts, snapshot_id) AS watermark_after
+  SELECT *,
+    last_value(mark IGNORE NULLS) OVER (ORDER BY snapshot_ts, snapshot_id) AS watermark_after
   FROM marks
 )
 SELECT snapshot_id, lag(watermark_after) OVER turns AS watermark_before, watermark_after,

@@ -24,7 +24,7 @@ def _logged_before(data: Dataset, instant: datetime) -> DataFrame:
 
 def dedup_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per incident and update time, free of overlaps, retries and backfills."""
-    return stage(history.last_deliveries(Dataset(spark, data_dir).log))
+    return history.last_deliveries(stage(Dataset(spark, data_dir).log))
 
 
 def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,9 @@ def update_history_incremental(
     return incremental.update_history(table, data.log, arrivals, Scratch(spark))
 
 
-def lookback_slice(spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD) -> DataFrame:
+def lookback_slice(
+    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+) -> DataFrame:
     """The snapshot facts that the next build recomputes, after a build at the given time."""
     data = Dataset(spark, data_dir)
     since = incremental.lookback_start(snapshot_fact(_logged_before(data, built_at)))
@@ -84,7 +86,9 @@ def merge_enriched_incremental(
     return incremental.update_enriched(table, StarSchema(data.log, data.current))
 
 
-def enriched_drift(spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD) -> DataFrame:
+def enriched_drift(
+    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+) -> DataFrame:
     """The enriched facts that the lookback left stale, compared with a full rebuild."""
     data = Dataset(spark, data_dir)
     rebuilt = StarSchema(data.log, data.current).enriched(keyed_snapshot_fact(data.log))

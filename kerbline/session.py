@@ -57,6 +57,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Recording a Python call site per column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One refresh generates more classes than the default 100, and a stream repeats it.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     if master:

@@ -110,7 +110,7 @@ def accepted_rows(parsed: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def _shape_pattern() -> str:
-    """What `schema_of_variant` prints for a good line: `OBJECT<name: TYPE, ...>`, sorted by name."""
+    """What `schema_of_variant` prints for a good line: `OBJECT<name: TYPE, ...>`, sorted."""
     members = []
     for name in sorted(schemas.LOG.names):
         kinds = _ACCEPTED_TYPES[schemas.LOG[name].dataType]

@@ -49,7 +49,7 @@ class RunPages:
             .distinct()
         )
         parsed = scratch.keep(_with_elements(allowed).select("run_id", "page_number", "elements"))
-        stops = (
+        stops = scratch.keep(
             parsed.where(F.isnull("elements") | (F.size("elements") == 0))
             .groupBy("run_id")
             .agg(

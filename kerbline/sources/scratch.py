@@ -2,6 +2,9 @@
 
 A written table cuts lineage and survives the loss of any executor. Unlike a checkpoint it also
 gives the planner a true size, so Spark broadcasts it only when it really is small.
+
+Keep a per-key summary here before joining it back to its rows. Spark splits a skewed join only if
+both sides come straight from a shuffle, which an aggregate on the join key does not.
 """
 
 import tempfile

@@ -1,7 +1,6 @@
 """Streams that keep tables up to date from log rows arriving in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline import schemas
@@ -10,10 +9,10 @@ from kerbline.jobs.merge import merge_candidates
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import history
 from kerbline.models.current import is_newer, newest_rows
-from kerbline.models.marts import enrich, snapshot_fact
+from kerbline.models.marts import enrich_batch, snapshot_fact
+from kerbline.models.staging import stage
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
-from kerbline.sources.values import measure
 from kerbline.streaming.batches import append_unseen, for_each_batch
 
 _BY_UPDATE = (history.UPDATED,)
@@ -54,7 +53,7 @@ def maintain_history(
         with Scratch(warehouse.spark) as scratch:
             update_history(table, deliveries.read(), arrivals, scratch)
 
-    rows = history.dated(log).select(*history.SOURCE_COLUMNS)
+    rows = stage(history.dated(log)).select(*history.SOURCE_COLUMNS)
     return for_each_batch(rows, warehouse, "maintain_history", handle, every)
 
 
@@ -64,14 +63,11 @@ def enrich_arrivals(
     """Append each batch's facts to the enriched fact, against the warehouse's stored dimensions."""
 
     def handle(batch: DataFrame, token: str) -> None:
-        span = measure(batch, low=F.min("snapshot_ts"), high=F.max("snapshot_ts"))
         versions = warehouse.table("dim_incident_history").read()
-        in_reach = versions.where(
-            (F.col("valid_from") <= span.high)
-            & (F.isnull("valid_to") | (F.col("valid_to") > span.low))
-        )
-        enriched = enrich(batch, in_reach, warehouse.table("dim_incident").read())
-        warehouse.table("fact_snapshot_enriched").append(enriched, token)
+        today = warehouse.table("dim_incident").read()
+        with Scratch(warehouse.spark) as scratch:
+            enriched = enrich_batch(batch, versions, today, scratch)
+            warehouse.table("fact_snapshot_enriched").append(enriched, token)
 
     facts = snapshot_fact(log).select(*schemas.SNAPSHOT_COLUMNS, "incident_id", "location_key")
     return for_each_batch(facts, warehouse, "enrich_arrivals", handle, every)

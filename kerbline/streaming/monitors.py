@@ -119,7 +119,7 @@ def track_bursts(
             return
         with Scratch(warehouse.spark) as scratch:
             old = table.read()
-            points = scratch.keep(changes.rework_points(fresh, "start_ts", old, "first_start", key))
+            points = changes.rework_points(fresh, "start_ts", old, "first_start", key, scratch)
             rows = scratch.keep(changes.from_rework_points(seen.read(), "start_ts", points, key))
             outdated = changes.from_rework_points(old, "first_start", points, key)
             kept = old.join(outdated, [*key, "first_start"], "left_anti")

@@ -1,7 +1,7 @@
 """A small dataset, made up for the tests, that is far dirtier than real data.
 
-A third of the log is one incident. Times tie, snapshots have rows with differing times, whole
-rows repeat, and every column that may be null often is. Damaged JSON is made up as well.
+A third of the log is one incident. Times tie, snapshots have rows with differing times, rows
+repeat wholly or nearly, and nullable columns are often null. Damaged JSON is made up as well.
 """
 
 import json
@@ -14,8 +14,7 @@ from kerbline.sources.dataset import SCHEMAS
 from tests.support import write_parquet
 
 _RUN_DAYS = ["01-14", "01-15", "01-16", "02-01", "02-11", "02-13", "02-14", "02-15", "02-28"]
-_NO_BREAK = chr(0xA0)
-_PLACES = ["Mill Road and Ash Way", f"{_NO_BREAK}Mill Road and Ash Way\t", "ASH  WAY near Quay", " "]
+_PLACES = ["Mill Road and Ash Way", "\xa0Mill Road and Ash Way\t", "ASH  WAY near Quay", " "]
 _DESCRIPTIONS = ["Crash.", "Crash.", "CRASH.", "Ice.\nSlow", "", 'Say "when" \U0001f6a7']
 _QUADRANTS = ["NW", "NW", "nw", "SE", " NE ", "XX", ""]
 
@@ -73,7 +72,6 @@ class _Maker(random.Random):
         }
         return {
             "incident_id": self.incident_id() if incident_id is None else incident_id,
-            # Unique, so that only identical rows tie and every result is determined.
             "source_version": f"v{next(self.versions)}",
             **{name: self.maybe(value) for name, value in fields.items()},
         }
@@ -82,7 +80,8 @@ class _Maker(random.Random):
         rows = [self.choice(self.runs[1:]) | self.record() for _ in range(400)]
         for row in self.sample(rows, 8):
             row["snapshot_ts"] -= timedelta(days=self.choice([1, 4]))
-        return rows + self.sample(rows, 40)
+        blanked = [row | {self.choice(schemas.BUSINESS_COLUMNS): None} for row in rows[::20]]
+        return rows + self.sample(rows, 20) + blanked
 
     def current(self, incident_id):
         run = self.choice(self.runs[:8])

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -72,7 +71,8 @@ def test_borders_are_learned_and_held_out_labels_are_not(spark):
 
 def test_long_incidents_outscore_short_ones(spark, data_dir):
     rows = tuples(predictions.learn_long_incidents(spark, data_dir), "is_long", "long_score")
-    long, short = (np.array([s for is_long, s in rows if is_long == kind]) for kind in (True, False))
+    long = np.array([score for is_long, score in rows if is_long])
+    short = np.array([score for is_long, score in rows if not is_long])
     assert all(0 <= score <= 1 for _, score in rows)
     assert (np.sign(long[:, None] - short).mean() + 1) / 2 >= 0.8
 
@@ -102,7 +102,7 @@ def test_a_forecast_follows_the_week_and_ignores_the_future(spark):
 
 def test_the_forecast_of_the_sample_tables_beats_any_flat_one(spark, data_dir):
     rows = tuples(predictions.forecast_hourly_incidents(spark, data_dir))
-    actual, forecast = (np.array([row[at] for row in rows]).reshape(5, 336) for at in (2, 3))
+    actual, forecast = (np.array([row[n] for row in rows]).reshape(5, 336) for n in (2, 3))
     assert forecast.min() >= 0
     assert ((actual - forecast) ** 2).mean() < actual.var(axis=1).mean()
 
@@ -130,7 +130,8 @@ def test_response_zones_are_compact(spark, data_dir):
 
 def test_eight_positions_give_eight_zones_even_if_one_has_nearly_all_rows(spark):
     offsets = [0] * 500 + [10**-power for power in range(1, 8)]
-    current = current_of(spark, *(current_row(str(n), latitude=46 + d) for n, d in enumerate(offsets)))
+    rows = [current_row(str(number), latitude=46 + each) for number, each in enumerate(offsets)]
+    current = current_of(spark, *rows)
     assert_compact_zones(response_zones(current), current)
 
 
@@ -171,7 +172,7 @@ def test_types_of_the_sample_tables_keep_equal_openings_together(spark, data_dir
 def test_models_cope_with_next_to_no_training_data(spark, past_rows):
     blank = dict.fromkeys(["description", "incident_info", "count"])
     rows = [
-        current_row(str(hour), start_ts=at(hour), modified_ts=at(hour) + timedelta(hours=2), **blank)
+        current_row(str(hour), start_ts=at(hour), modified_ts=at(hour + 2), **blank)
         for hour in range(1 - past_rows, 2)
     ]
     current = current_of(spark, *rows)

@@ -41,6 +41,12 @@ def test_the_last_delivery_of_a_version_counts(spark):
     assert tuples(build_history(log), "description") == [("late",)]
 
 
+def test_deliveries_that_tie_give_one_history_in_any_order(spark):
+    rows = [log_row(description="a"), log_row(description="b")]
+    for order in (rows, rows[::-1]):
+        assert tuples(build_history(log_of(spark, *order)), "description") == [("b",)]
+
+
 def test_fallback_is_per_attribute_but_flagged_per_row(spark, any_slicing):
     sightings = [*(log_row(seen=hour) for hour in (0, 1, 4, 6, 9)), log_row("Z", seen=9)]
     enriched = enrich(

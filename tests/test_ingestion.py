@@ -10,7 +10,7 @@ import pytest
 from kerbline import errors, schemas
 from kerbline.clock import month_range, utc
 from kerbline.jobs import bulk, ingest, scheduled
-from kerbline.models.extracts import PageLimit
+from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.watermarks import stored_watermark
 from kerbline.sources.values import literal_frame
 from tests.support import at, raw_record, records_of, tuples
@@ -33,7 +33,7 @@ def state(warehouse):
 
 def test_a_pull_overlaps_the_watermark_by_five_minutes(spark, warehouse):
     store_watermark(warehouse, 12)
-    records = records_of(spark, updated("out", 11.9), updated("in", 12 - 5 / 60), updated("new", 13))
+    records = records_of(spark, *(updated(f"{hour}", hour) for hour in (11.9, 12 - 5 / 60, 13)))
     summary = ingest.pull(warehouse, records, started_at=at(24))
     assert re.fullmatch(r"20260111000000_daily_incremental_[a-z0-9]{6}", summary.snapshot_id)
     assert (summary.rows_written, summary.rows_loaded, summary.merged) == (2, 2, True)
@@ -105,6 +105,14 @@ def test_a_backfill_takes_a_utc_month_and_leaves_the_watermark(spark, warehouse)
     assert state(warehouse) == (2, 2, at(1))
 
 
+def test_an_extract_goes_by_the_instant_however_it_is_spelled(spark):
+    inside = ["2025-11-30T00:01-23:59", "2026-01-01T23:58+23:59", "\t2025-12-05", "\xa02025-12-05"]
+    outside = ["2025-12-01T00:00+00:01", " 2026-01-01", "2025-12-32", "December", None]
+    records = records_of(spark, *(raw_record(start_dt=text) for text in inside + outside))
+    taken = Extract.started_in("2025-12").take(records)
+    assert tuples(taken, "start_dt") == [(text,) for text in sorted(inside)]
+
+
 def test_a_range_of_months_merges_in_month_order_and_skips_bad_months(spark, warehouse):
     records = records_of(
         spark,

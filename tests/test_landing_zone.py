@@ -40,7 +40,8 @@ def landed(spark, bodies_by_run, **switches_by_run):
         for run, bodies in bodies_by_run.items()
         for number, body in enumerate(bodies, 1)
     ]
-    return frame(spark, schemas.LANDED_RUNS, runs), literal_frame(spark, pages, schemas.LANDED_PAGES)
+    runs_table = frame(spark, schemas.LANDED_RUNS, runs)
+    return runs_table, literal_frame(spark, pages, schemas.LANDED_PAGES)
 
 
 def test_a_run_reads_until_its_first_empty_or_bad_page(spark):

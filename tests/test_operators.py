@@ -112,7 +112,7 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, draw):
     # Without coalescing, no task ever sees a whole component, so several passes are needed.
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         actual = connected_components(literal_frame(spark, edges, schema_of(a=LONG, b=LONG)))
-    assert tuples(actual) == sorted((node, min(group)) for node, group in groups.items())
+    assert tuples(actual) == sorted((n, min(group), len(group)) for n, group in groups.items())
 
 
 def test_roots_of_deep_and_bushy_trees(spark, draw):

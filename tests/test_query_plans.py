@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kerbline.models.current import KEY, is_update, newest_rows
+from kerbline.models.extracts import Extract
 from kerbline.models.history import build_history
 from kerbline.models.marts import StarSchema, location_dimension
 from kerbline.models.snapshots import snapshot_rows
@@ -49,6 +50,8 @@ def test_a_small_merge_does_not_shuffle_the_wide_current_rows(spark, data):
 
 
 def test_filters_and_projections_reach_the_scan(data):
+    pulled = Extract.updated_since("2026-02-15").take(data.records)
+    assert "GreaterThanOrEqual(sys_updated_at,2026-02-14)" in plan_of(pulled)
     assert "EqualTo(snapshot_id,wanted)" in plan_of(snapshot_rows(data.log, "wanted"))
     columns = "ReadSchema: struct<quadrant:string,longitude:double,latitude:double>"
     assert columns in plan_of(location_dimension(data.current))

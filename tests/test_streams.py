@@ -110,7 +110,8 @@ def test_each_file_loads_exactly_once(folder, warehouse, deliver):
     deliver(ingest.load_landed_files, LANDED_FILES)
     loaded = run_sql(folder, statement("load_landed_files")).drop_columns("file_path")
     assert_same_table(warehouse.log.read().toArrow(), loaded)
-    refused = run_sql(folder, f"FROM ({statement('audit_landed_files')}) WHERE verdict <> 'accepted'")
+    audit = statement("audit_landed_files")
+    refused = run_sql(folder, f"FROM ({audit}) WHERE verdict <> 'accepted'")
     assert_same_table(warehouse.table("refused_files").read().toArrow(), refused)
 
 
