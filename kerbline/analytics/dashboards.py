@@ -10,6 +10,7 @@ from kerbline.models.staging import located, with_location
 from kerbline.operators.distributions import exact_percentiles
 from kerbline.operators.intervals import hourly_concurrency
 from kerbline.operators.ranking import rank_by_count, top_per_key
+from kerbline.sources.scratch import materialize
 from kerbline.sources.values import literal_frame
 
 ALL = "ALL"
@@ -18,22 +19,15 @@ UNKNOWN_MONTH = "UNKNOWN"
 
 def daily_trend(current: DataFrame) -> DataFrame:
     """Incidents per area and start day, with empty days filled in and a seven-day mean."""
-    counts = (
+    # One scan; all that follows works on a row per area and day.
+    counts = materialize(
         _started(current)
         .groupBy(area().alias("area"), utc_day("start_ts").alias("start_day"))
         .agg(F.count("*").alias("incidents"), _reports().alias("total_count"))
     )
-    # From here on there is one row per area and day, however many incidents there are.
-    everything = Window.partitionBy()
-    calendar = (
-        counts.select(
-            "area",
-            F.min("start_day").over(everything).alias("first"),
-            F.max("start_day").over(everything).alias("last"),
-        )
-        .distinct()
-        .select("area", F.explode(F.sequence("first", "last")).alias("start_day"))
-    )
+    days = counts.agg(F.sequence(F.min("start_day"), F.max("start_day"))).scalar()
+    areas = counts.select("area").distinct().withColumn("days", days)
+    calendar = areas.select("area", F.explode("days").alias("start_day"))
     week = Window.partitionBy("area").orderBy("start_day").rowsBetween(-6, 0)
     return (
         calendar.join(counts, ["area", "start_day"], "left")
@@ -105,7 +99,7 @@ def ranked_roads(current: DataFrame) -> DataFrame:
         .groupBy(road.alias("road"))
         .agg(F.count("*").alias("incidents"), F.max("start_ts").alias("last_start_ts"))
     )
-    return rank_by_count(roads, "incidents", "place")
+    return rank_by_count(materialize(roads), "incidents", "place")
 
 
 def durations(current: DataFrame) -> DataFrame:

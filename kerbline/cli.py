@@ -6,24 +6,39 @@ Each command prints one JSON summary. It exits with 1 if a run, a file or a chec
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from kerbline.clock import utc
+from kerbline.clock import month_span, utc
 from kerbline.errors import KerblineError
 from kerbline.jobs import bulk, files, ingest, merge, refresh, scheduled
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.extracts import PageLimit
 from kerbline.plans import named_queries
 from kerbline.session import build_session
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import LANDED_FILES, LOG, RECORDS, Dataset
+from kerbline.streaming import marts, monitors
+from kerbline.streaming.ingest import ingest_records, load_landed_files
 
 Summary = dict[str, Any]
 
+# Each streaming job, and the table that it reads.
+_STREAMS = {
+    "records": (ingest_records, RECORDS),
+    "files": (load_landed_files, LANDED_FILES),
+    "current": (marts.maintain_current, LOG),
+    "history": (marts.maintain_history, LOG),
+    "enriched": (marts.enrich_arrivals, LOG),
+    "versions": (marts.announce_versions, LOG),
+    "run-health": (monitors.monitor_runs, LOG),
+    "hourly": (monitors.count_hourly, LOG),
+    "bursts": (monitors.track_bursts, LOG),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -109,6 +124,18 @@ def _expire(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Su
     return {name: value for name, value in vars(result).items() if name != "actions"}
 
 
+def _stream(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
+    """Run a streaming job, resuming where it last stopped."""
+    job, source = _STREAMS[options.name]
+    if source == LOG:
+        rows = warehouse.log.stream(options.files_per_batch)
+    else:
+        rows = data.stream(source, options.files_per_batch)
+    query = job(warehouse, rows, options.every)
+    query.awaitTermination()
+    return {"query_id": query.id}
+
+
 def _query(_: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
     """Run a named query on the input tables, and write its result to a new Parquet folder."""
     named_queries()[options.name](data.spark, data.folder).write.parquet(options.out)
@@ -136,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, writes: bool = True) -> argparse.ArgumentParser:
+    def month(text: str) -> str:
+        return f"{month_span(text)[0]:%Y-%m}"
+
+    def command(name: str, run: Callable, writes: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, warehouse=None)
         sub.add_argument("--data", required=True, help="folder of input tables; never changed")
@@ -146,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pull, backfill = command("pull", _pull), command("backfill", _backfill)
     pull.add_argument("--since", type=utc, help="ISO 8601 time; replaces the stored watermark")
-    backfill.add_argument("--month", required=True, help="yyyy-MM")
+    backfill.add_argument("--month", type=month, required=True, help="yyyy-MM")
     for sub in (pull, backfill):
         sub.add_argument("--out", help="folder for the NDJSON files")
         sub.add_argument("--load", action="store_true", help="append the rows to the log")
@@ -155,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--page-size", type=int, default=PageLimit.page_size)
 
     sub = command("backfill-range", _backfill_range)
-    sub.add_argument("first", help="yyyy-MM")
-    sub.add_argument("last", help="yyyy-MM")
+    sub.add_argument("first", type=month, help="yyyy-MM")
+    sub.add_argument("last", type=month, help="yyyy-MM")
     command("landed-runs", _landed_runs)
     command("load", _load).add_argument("paths", nargs="+", help="files or folders")
 
@@ -177,6 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", type=float, default=files.Retention.keep_for.days)
     sub.add_argument("--dry-run", action="store_true", help="report, but change nothing")
 
+    sub = command("stream", _stream)
+    sub.add_argument("name", choices=list(_STREAMS))
+    sub.add_argument("--every", help='such as "1 minute"; by default it catches up and stops')
+    sub.add_argument("--files-per-batch", type=int)
+
     sub = command("query", _query, writes=False)
     sub.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
     sub.add_argument("--out", required=True)

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.clock import EPOCH, utc
@@ -16,6 +16,8 @@ HOURS_PER_WEEK = 168
 # as the city's weekly rhythm.
 PRIOR_INCIDENTS = 200.0
 
+_AREAS = [*QUADRANTS, OTHER_AREA]
+
 
 def forecast_hours(
     current: DataFrame, start: datetime, hours: int = 2 * HOURS_PER_WEEK
@@ -33,7 +35,7 @@ def forecast_hours(
         .groupBy(area().alias("area"), hour_number("start_ts").alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
-    areas = F.explode(F.lit([*QUADRANTS, OTHER_AREA])).alias("area")
+    areas = F.explode(F.lit(_AREAS)).alias("area")
     horizon = current.sparkSession.range(first, first + hours, numPartitions=1).toDF("hour")
     return (
         horizon.select(areas, "hour", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
@@ -52,22 +54,22 @@ def _weekly_rates(past: DataFrame) -> DataFrame:
         .groupBy(F.pmod("day", F.lit(7)).alias("weekday"))
         .agg(F.count_distinct("day").alias("days"))
     )
-    areas = [*QUADRANTS, OTHER_AREA]
     seen = (
         past.groupBy(F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
-        .pivot("area", areas)
+        .pivot("area", _AREAS)
         .sum("actual")
-        .unpivot("slot", areas, "area", "seen")
+        .unpivot("slot", _AREAS, "area", "seen")
         .fillna(0)
     )
 
-    def total(*keys: str) -> Column:
-        return F.sum("seen").over(Window.partitionBy(*keys))
-
-    expected = total("slot") * (total("area") / total())
+    by_area, by_slot = Window.partitionBy("area"), Window.partitionBy("slot")
+    # Every slot has a row for every area, so its areas' totals add up to the city's.
+    share = F.col("area_total") / F.sum("area_total").over(by_slot)
+    expected = F.sum("seen").over(by_slot) * share
     departure = (F.col("seen") + PRIOR_INCIDENTS) / (expected + PRIOR_INCIDENTS)
     return (
-        seen.withColumn("weekday", floor_div(F.col("slot"), 24))
+        seen.withColumn("area_total", F.sum("seen").over(by_area))
+        .withColumn("weekday", floor_div(F.col("slot"), 24))
         .join(days, "weekday")
         .select("area", "slot", (expected * departure / F.col("days")).alias("forecast"))
     )

@@ -3,10 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from kerbline import schemas
 from kerbline.session import configure
+from kerbline.sources.file_streams import stream_parquet
 from kerbline.sources.filesystem import Folder
 
 LOG = "bronze_incidents"
@@ -28,20 +28,6 @@ SCHEMAS = {
 }
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at `path`, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored once it is a week older than the newest one seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # A stream wants a folder or a pattern; as a pattern, the path may also be a single file.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}").select(*schema.names)
-
-
 class Dataset:
     """Read-only access to the input tables in `folder`."""
 

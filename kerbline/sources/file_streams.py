@@ -1,0 +1,23 @@
+"""Parquet files as a streaming source."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_OPTIONS = {
+    # By default a file is ignored once it is a week older than the newest one seen.
+    "maxFileAge": "36500d",
+    # Day folders may appear after the start, and must not become a column halfway through.
+    "recursiveFileLookup": "true",
+}
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files at `path`, present and future, which is a file, a folder or a pattern."""
+    reader = spark.readStream.schema(schema).options(**_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark takes a single file only in the form of a pattern.
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from kerbline.clock import utc
 from kerbline.functions.times import utc_day
+from kerbline.sources.file_streams import stream_parquet
 from kerbline.sources.filesystem import Folder
 from kerbline.sources.values import literal_frame
 
@@ -41,8 +42,8 @@ _KEPT = "_KEPT"
 class Layout:
     """How a table is stored.
 
-    With `day_of`, rows are partitioned by the UTC day of that timestamp column, in folders
-    named after `day_name`. Each file is sorted by `cluster_by`, so that scans can skip rows.
+    With `day_of`, a timestamp column that is never null, rows are partitioned by its UTC day in
+    folders named after `day_name`. Each file is sorted by `cluster_by`, so scans can skip rows.
     """
 
     schema: StructType
@@ -116,6 +117,15 @@ class Table:
         """The rows from the last day partition on, among which is the newest of all."""
         return self.read_since(max(map(_day_in, self._partitions(self._content())), default=None))
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The origin's rows and all appended ones, present and future, as a stream.
+
+        It goes by files, so it can also deliver part of an append that died while committing.
+        """
+        paths = filter(None, [self._origin, f"{self.path}/write=*_{_APPEND}*"])
+        parts = (stream_parquet(self.spark, p, self.layout.schema, files_per_batch) for p in paths)
+        return reduce(DataFrame.union, parts)
+
     def replace(self, rows: DataFrame, token: str = "", one_day: bool = False) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
@@ -224,15 +234,15 @@ class Table:
         folder = _Write(number, kind, token).folder
         if kept:
             self._folder.write_text(f"{folder}/{_KEPT}", json.dumps(kept._asdict()))
-        self._save(rows, f"{self.path}/{folder}")
+        self._save(rows, f"{self.path}/{folder}", "append" if kept else "errorifexists")
         return folder
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
         layout = self.layout
         writer = rows.write.options(**_FORMAT_OPTIONS[layout.file_format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         partition = layout.day_name if layout.day_of else None
-        writer.save(path, layout.file_format, mode="append", partitionBy=partition)
+        writer.save(path, layout.file_format, mode, partitionBy=partition)
 
 
 def _day_in(partition: str) -> str:

@@ -12,11 +12,21 @@ from kerbline.jobs.refresh import build_marts
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.sql import statement
 from kerbline.plans.streams import stream_new_versions
-from kerbline.sources.dataset import LANDED_FILES, LOG, SCHEMAS, Dataset, stream_parquet
+from kerbline.sources.dataset import LANDED_FILES, LOG, SCHEMAS, Dataset
+from kerbline.sources.file_streams import stream_parquet
 from kerbline.sources.tables import Table
 from kerbline.streaming import ingest, marts, monitors
 from tests import awkward_data
-from tests.support import assert_same_table, at, log_row, raw_record, run_sql, tuples, write_parquet
+from tests.support import (
+    assert_same_table,
+    at,
+    log_of,
+    log_row,
+    raw_record,
+    run_sql,
+    tuples,
+    write_parquet,
+)
 
 
 @pytest.fixture(scope="module")
@@ -131,6 +141,20 @@ def test_the_version_feed_of_the_sample_tables(spark, data_dir):
     assert_each_version_once(stream_new_versions(spark, data_dir), Dataset(spark, data_dir).log)
 
 
+def test_a_stream_follows_the_stored_log_through_appends_and_compaction(spark, tmp_path):
+    write_parquet(tmp_path / "old.parquet", schemas.LOG, [log_row()])
+    warehouse = Warehouse(spark, tmp_path / "warehouse", {LOG: str(tmp_path / "old.parquet")})
+
+    def rows_seen():
+        monitors.monitor_runs(warehouse, warehouse.log.stream()).awaitTermination()
+        return tuples(monitors.run_health(warehouse).read(), "rows_loaded")
+
+    assert rows_seen() == [(1,)]
+    warehouse.log.append(log_of(spark, log_row("B"), log_row("C")))
+    warehouse.log.replace(warehouse.log.read())
+    assert rows_seen() == [(3,)]
+
+
 def test_a_late_row_joins_two_bursts_in_a_running_stream(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
