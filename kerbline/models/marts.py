@@ -93,6 +93,9 @@ def enrich_batch(
     wanted = scratch.keep(facts.groupBy(*KEY).agg(F.min("snapshot_ts").alias("earliest")))
     earliest = measure(wanted, time=F.min("earliest")).time
     recent = history.where(F.isnull("valid_to") | (F.col("valid_to") > earliest))
+    if hot_keys is None:
+        events = facts.select(*KEY, "snapshot_ts").union(recent.select(*KEY, "valid_from"))
+        hot_keys = HotKeys.find(events, KEY, "snapshot_ts")
     versions, today = (rows.join(wanted, KEY, "left_semi") for rows in (recent, incidents))
     return enrich(facts, versions, today, hot_keys)
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.projection import with_computed_once
+
 SLICE = "_slice"
 # A slice is never planned smaller than this; below it, a further task costs more than it saves.
 MIN_SLICE_ROWS_SETTING = "spark.kerbline.minSliceRows"
@@ -38,7 +40,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], *times: str) -> "HotKeys":
-        """Find the keys with more than a slice of rows, and cut them along the columns `times`.
+        """Find the keys with over two slices of rows, and cut them along the columns `times`.
 
         Counts and samples `rows`, so pass a plain scan rather than the result of a shuffle.
         """
@@ -58,7 +60,7 @@ class HotKeys:
             sample.select(*keys, F.explode(F.array(*times)).alias("_time"))
             .groupBy(*keys)
             .agg(F.filter(ordered, lambda _, at: (at > 0) & (at % stride == 0)).alias(_CUTS))
-            .where(F.size(_CUTS) > 0)
+            .where(F.size(_CUTS) >= 2 * len(times))
         )
         table = found.toArrow()
         if table.num_rows == 0:
@@ -108,8 +110,9 @@ class HotKeys:
         """Add the number of cuts before (or at) `time`, by a binary search in generated code."""
         rows = rows.withColumn(name, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(name) + (1 << bit)
-            cut = F.get(_CUTS, further - 1)
+            step = 1 << bit
+            cut = F.get(_CUTS, F.col(name) + (step - 1))
             passed = cut <= time if inclusive else cut < time
-            rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return rows
+            rows = rows.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
+        # Left open to the optimizer, the steps would be nested into an exponential expression.
+        return with_computed_once(rows, name, F.col(name))

@@ -4,6 +4,7 @@ Spark's JSON reader lets unknown members, missing required ones and numbers in p
 pass even in FAILFAST mode, so every line is first checked as a variant.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,10 +53,9 @@ def lines_of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     # An empty file yields no line, so each listed file gets a blank one after its end.
     listed = [(path,) for path in text.inputFiles()]
-    ends = literal_frame(spark, listed, schemas.schema_of(file_path=schemas.TEXT)).select(
-        F.regexp_replace("file_path", r"^(\w+):///", "$1:/"), F.lit(2**63 - 1), F.lit(0), F.lit("")
-    )
-    return lines.union(ends)
+    files = literal_frame(spark, listed, schemas.schema_of(file_path=schemas.TEXT))
+    spelled_as_scanned = F.regexp_replace("file_path", r"^(\w+):///", "$1:/")
+    return lines.union(files.select(spelled_as_scanned, F.lit(sys.maxsize), F.lit(0), F.lit("")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Properties of physical plans that decide whether a query survives a large table."""
 
 import re
+import time
+from dataclasses import replace
 
 import pytest
 
@@ -9,6 +11,7 @@ from kerbline.models.extracts import Extract
 from kerbline.models.history import build_history
 from kerbline.models.marts import StarSchema, location_dimension
 from kerbline.models.snapshots import snapshot_rows
+from kerbline.operators.hot_keys import MAX_SLICES
 from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.plans import cleansing, dashboards, landing
 from kerbline.sources.dataset import Dataset
@@ -37,6 +40,15 @@ def test_hot_incidents_are_shuffled_by_slice(data, tiny_slices):
     assert shuffles(enrichment)[0] == "incident_id, _slice"
 
 
+def test_planning_stays_quick_with_the_most_slices(data, tiny_slices):
+    star = StarSchema(data.log, data.current)
+    star.hot_incidents = replace(star.hot_incidents, most_cuts=MAX_SLICES)
+    started = time.monotonic()
+    plan_of(star.fact_snapshot_enriched)
+    # It takes a few seconds; with the search over the cuts nested, minutes.
+    assert time.monotonic() - started < 60
+
+
 def test_the_newest_rows_are_chosen_before_the_shuffle(data):
     _, before_shuffle = plan_of(newest_rows(data.log)).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
