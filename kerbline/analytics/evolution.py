@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.geo import great_circle_m, has_position
 from kerbline.functions.times import MICROS_PER_SECOND, micros_between, utc_day
-from kerbline.models.history import KEY, UPDATED, attribute_changes
+from kerbline.models.history import DELIVERY, KEY, UPDATED, attribute_changes, version_timeline
 from kerbline.models.marts import StarSchema
 from kerbline.models.staging import with_location
 
@@ -65,6 +66,26 @@ def transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def relocations(log: DataFrame) -> DataFrame:
+    """The updates that put an incident somewhere other than its last known position."""
+    here, before = F.struct("latitude", "longitude"), F.col("before")
+    return (
+        version_timeline(log.select(*KEY, UPDATED, *DELIVERY, "longitude", "latitude"))
+        .where(has_position())
+        .with_previous("before", here)
+        .where(before != here)
+        .select(
+            *KEY,
+            UPDATED,
+            before["latitude"].alias("from_latitude"),
+            before["longitude"].alias("from_longitude"),
+            "latitude",
+            "longitude",
+            great_circle_m(before, here).alias("distance_m"),
+        )
+    )
+
+
 def then_and_now(star: StarSchema) -> DataFrame:
     """Per snapshot day and run type, the incidents that read or lay differently than now."""
     groups = ["snapshot_day", "run_type"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.clock import utc
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.sources import dataset, ndjson
-from kerbline.sources.scratch import Scratch
+from kerbline.sources.scratch import Scratch, materialize
 from kerbline.sources.values import measure
 
 logger = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def expire_files(
     table = warehouse.table(dataset.LANDED_FILES)
     files = table.read().withColumn("action", retention.action(utc(now)))
     size = F.octet_length("body").cast("long")
-    actions = files.select("file_path", "action", size.alias("size_bytes"))
+    actions = materialize(files.select("file_path", "action", size.alias("size_bytes")))
     expired = F.col("action") == "expired"
     totals = measure(
         actions,

@@ -117,8 +117,9 @@ def run_summaries(log: DataFrame, built_at: datetime) -> DataFrame:
         )
     )
     incidents = log.groupBy("snapshot_id").agg(F.count_distinct(*KEY).alias("distinct_incidents"))
+    # As an outer join, it is dropped from the plan of a reader that does not need this count.
     return (
-        volumes.join(incidents, "snapshot_id")
+        volumes.join(incidents, "snapshot_id", "left")
         .withColumn("loaded_at", F.lit(built_at))
         .select(*schemas.RUN_LOG.names)
     )

@@ -20,6 +20,7 @@ MIN_SLICE_ROWS_SETTING = "spark.kerbline.minSliceRows"
 MIN_SLICE_ROWS = 100_000
 # Bounds the slices of all hot keys together, and so everything that is broadcast about them.
 MAX_SLICES = 20_000
+SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 100
 
 _CUTS = "_cuts"
@@ -46,13 +47,14 @@ class HotKeys:
         """
         spark = rows.sparkSession
         total = rows.count()
-        slices = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES // len(times))
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, total * len(times) // slices + 1)
+        slice_rows = max(smallest, total // slices + 1)
         if total < 2 * slice_rows:
             return cls(tuple(keys))
 
-        # About SAMPLES_PER_SLICE * MAX_SLICES times at most, whatever the size of the table.
+        # The sample holds at most about two million times, whatever the size of the table.
         stride = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, *times).sample(stride / slice_rows, seed=0)
         ordered = F.sort_array(F.collect_list("_time"))

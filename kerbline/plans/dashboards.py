@@ -52,6 +52,11 @@ def description_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.transitions(Dataset(spark, data_dir).log)
 
 
+def incident_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and how far incidents were moved, which is what leaves old facts without a location."""
+    return evolution.relocations(Dataset(spark, data_dir).log)
+
+
 def asof_versus_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot day, how many incidents read or lay differently then than they do now."""
     data = Dataset(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import replay, schedule, sketches
+from kerbline.analytics import feed_quality, replay, schedule, sketches
 from kerbline.sources.dataset import Dataset
 
 
@@ -45,6 +45,16 @@ def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.volume_anomalies(Dataset(spark, data_dir).log)
 
 
+def fault_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the source are faulty in which months, and so stand in a backfill's way."""
+    return feed_quality.faults_by_month(Dataset(spark, data_dir).records)
+
+
+def null_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log column's daily share of nulls, to notice when the source stops filling one."""
+    return feed_quality.nulls_by_day(Dataset(spark, data_dir).log)
+
+
 def approx_active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct incidents seen per day and in the trailing 7 and 28 days."""
     return sketches.active_incidents(Dataset(spark, data_dir).log)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns that must never be null.
 REQUIRED_COLUMNS = {
     "bronze_incidents": ("snapshot_id", "incident_id", "source_updated_at"),
     "silver_incidents": ("incident_id", "source_updated_at"),
@@ -31,6 +32,7 @@ REQUIRED_COLUMNS = {
     ),
 }
 
+# The column that identifies a row.
 UNIQUE_COLUMNS = {
     "silver_incidents": "incident_id",
     "dim_incident": "incident_id",
@@ -38,6 +40,7 @@ UNIQUE_COLUMNS = {
     "run_log": "snapshot_id",
 }
 
+# The columns that together identify a row.
 GRAINS = {
     "fact_snapshot_enriched": ("incident_id", "snapshot_id"),
     "dim_incident_history": ("incident_id", "valid_from"),
@@ -50,6 +53,7 @@ FOREIGN_KEYS = (
     ("fact_incident_snapshot", "location_key", "dim_location"),
 )
 
+# The share of facts that may lack a version, and how old the newest snapshot may be.
 MAX_FALLBACK_SHARE = 0.05
 MAX_AGE = timedelta(hours=36)
 

@@ -1,4 +1,4 @@
-"""The record rules, one change to a valid record at a time."""
+"""The record rules, one change to a valid record at a time. All bad values are made up."""
 
 import math
 import sys
