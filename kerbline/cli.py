@@ -21,6 +21,7 @@ from kerbline.models.extracts import PageLimit
 from kerbline.plans import named_queries
 from kerbline.session import build_session
 from kerbline.sources.dataset import LANDED_FILES, LOG, RECORDS, Dataset
+from kerbline.sources.file_streams import FILES_PER_BATCH
 from kerbline.streaming import marts, monitors
 from kerbline.streaming.ingest import ingest_records, load_landed_files
 
@@ -210,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("stream", _stream)
     sub.add_argument("name", choices=list(_STREAMS))
     sub.add_argument("--every", help='such as "1 minute"; by default it catches up and stops')
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     sub = command("query", _query, writes=False)
     sub.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")

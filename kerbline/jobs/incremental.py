@@ -1,4 +1,4 @@
-"""Updating day-partitioned marts in place of rebuilding them. Only touched days are rewritten."""
+"""Updating day-partitioned marts instead of rebuilding them. Only touched days are rewritten."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta

@@ -54,8 +54,7 @@ def build_session(
     builder = (
         SparkSession.builder.appName("kerbline")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording a Python call site per column expression triples the time to build a plan.
+        # Recording a Python call site for every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One refresh generates more classes than the default 100, and a stream repeats it.
         .config("spark.sql.codegen.cache.maxEntries", "1000")

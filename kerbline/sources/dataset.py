@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
 from kerbline.session import configure
-from kerbline.sources.file_streams import stream_parquet
+from kerbline.sources.file_streams import FILES_PER_BATCH, stream_parquet
 from kerbline.sources.filesystem import Folder
 
 LOG = "bronze_incidents"
@@ -48,7 +48,7 @@ class Dataset:
         """A table under its fixed schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of its files."""
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name], files_per_batch)
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A stream with a long backlog catches up in steps, so that a failure repeats only the last one.
+FILES_PER_BATCH = 10_000
+
 _OPTIONS = {
     # By default a file is ignored once it is a week older than the newest one seen.
     "maxFileAge": "36500d",
@@ -12,12 +15,10 @@ _OPTIONS = {
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The files at `path`, present and future, which is a file, a folder or a pattern."""
-    reader = spark.readStream.schema(schema).options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **_OPTIONS)
     # Spark takes a single file only in the form of a pattern.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from kerbline.clock import utc
 from kerbline.functions.times import utc_day
-from kerbline.sources.file_streams import stream_parquet
+from kerbline.sources.file_streams import FILES_PER_BATCH, stream_parquet
 from kerbline.sources.filesystem import Folder
 from kerbline.sources.values import literal_frame
 
@@ -117,7 +117,7 @@ class Table:
         """The rows from the last day partition on, among which is the newest of all."""
         return self.read_since(max(map(_day_in, self._partitions(self._content())), default=None))
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The origin's rows and all appended ones, present and future, as a stream.
 
         It goes by files, so it can also deliver part of an append that died while committing.
