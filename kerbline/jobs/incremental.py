@@ -1,6 +1,6 @@
 """Updating day-partitioned marts instead of rebuilding them. Only touched days are rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,6 @@ from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Table
 from kerbline.sources.values import measure
 
-_VERSION_KEY = (*history.KEY, "valid_from")
-
 
 def upsert_by_day(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows that share a key with one of `rows`, and insert the others.
@@ -64,24 +62,38 @@ def update_enriched(table: Table, star: StarSchema, lookback: timedelta = LOOKBA
     return table.read()
 
 
-def update_history(
-    table: Table, log: DataFrame, arrivals: DataFrame, scratch: Scratch
+def rework_periods(
+    table: Table,
+    build: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    time: str,
+    rows: DataFrame,
+    arrivals: DataFrame,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Bring a stored history up to date with `arrivals`, the rows that are new in `log`.
+    """Make a table of periods equal `build(rows)` again, after `arrivals` were added to `rows`.
 
-    Only their incidents are reworked, each from the last version before its earliest new row.
-    Returns the changes, readable as long as `scratch` lasts. Repeating the update finds none.
+    The table is partitioned by its periods' starts. Only keys with arrivals are reworked, each
+    from the last period that began before its earliest one. Returns the changes, readable as
+    long as `scratch` lasts; repeating the call finds none.
     """
-    key, updated = history.KEY, history.UPDATED
-    arrivals = history.dated(arrivals)
-    points = changes.rework_points(arrivals, updated, table.read(), "valid_from", key, scratch)
+    start = table.layout.day_of
+    points = changes.rework_points(arrivals, time, table.read(), start, keys, scratch)
     earliest = measure(points, time=F.min(changes.REWORK_FROM)).time
-    recent = log.where(F.col(updated) >= earliest).select(*history.SOURCE_COLUMNS)
-    rows = scratch.keep(changes.from_rework_points(recent, updated, points, key))
-    old = changes.from_rework_points(table.read_since(earliest), "valid_from", points, key)
-    delta = scratch.keep(changes.differences(old, history.build_history(rows), _VERSION_KEY))
-    if days := measure(delta, days=F.collect_set(utc_day("valid_from"))).days:
-        table.replace_days(
-            changes.apply_differences(table.read_days(days), delta, _VERSION_KEY), days
-        )
+    recent = changes.from_rework_points(rows.where(F.col(time) >= earliest), time, points, keys)
+    old = changes.from_rework_points(table.read_since(earliest), start, points, keys)
+    delta = scratch.keep(changes.differences(old, build(scratch.keep(recent)), [*keys, start]))
+    if days := measure(delta, days=F.collect_set(utc_day(start))).days:
+        updated = changes.apply_differences(table.read_days(days), delta, [*keys, start])
+        table.replace_days(updated, days)
     return delta
+
+
+def update_history(
+    table: Table, log: DataFrame, arrivals: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Apply `arrivals`, the rows that are new in `log`, to a stored history; return the changes."""
+    rows, arrivals = log.select(*history.SOURCE_COLUMNS), history.dated(arrivals)
+    return rework_periods(
+        table, history.build_history, history.KEY, history.UPDATED, rows, arrivals, scratch
+    )

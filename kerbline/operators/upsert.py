@@ -29,11 +29,13 @@ def winning_rows(
     `incoming.x`; where it is null the stored row stays. Each stored column in `report` is added
     as `replaced_x`. No other stored column is read.
     """
+    # An outer join cannot broadcast its small left side, but this semi join can.
+    matched = stored.join(incoming.select(*keys), list(keys), "left_semi")
     same_key = [F.col(f"stored.{key}") == F.col(f"incoming.{key}") for key in keys]
     replaced = (F.col(f"stored.{name}").alias(f"replaced_{name}") for name in report)
     return (
         incoming.alias("incoming")
-        .join(stored.alias("stored"), same_key, "left")
+        .join(matched.alias("stored"), same_key, "left")
         .where(F.isnull(f"stored.{keys[0]}") | replaces)
         .select("incoming.*", *replaced)
     )

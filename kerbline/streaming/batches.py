@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.jobs.warehouse import Warehouse
+from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Table
 from kerbline.sources.values import measure
 
@@ -48,9 +49,13 @@ def append_unseen(
     The table is the memory of what has been seen, so it can outgrow any state store. `time` is
     one of the keys; only the batch's range of it is looked at.
     """
-    fresh = batch.dropDuplicates(list(keys))
-    if table.exists():
-        span = measure(batch, low=F.min(time), high=F.max(time))
-        seen = table.read().where(F.col(time).between(span.low, span.high))
-        fresh = fresh.join(seen, list(keys), "left_anti")
-    return table.append(fresh, token)
+    distinct = batch.dropDuplicates(list(keys))
+    if not table.exists():
+        return table.append(distinct, token)
+    with Scratch(table.spark) as scratch:
+        distinct = scratch.keep(distinct)
+        span = measure(distinct, low=F.min(time), high=F.max(time))
+        in_span = table.read().where(F.col(time).between(span.low, span.high))
+        # An anti join cannot broadcast its small left side, but this semi join can.
+        seen = in_span.join(distinct, list(keys), "left_semi")
+        return table.append(distinct.join(seen, list(keys), "left_anti"), token)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.geo import QUADRANTS, area, is_located
 from kerbline.functions.times import hour_number, hour_start
+from kerbline.jobs.incremental import rework_periods
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models.staging import located
-from kerbline.operators import changes
 from kerbline.operators.intervals import bursts
 from kerbline.operators.upsert import upsert
 from kerbline.schemas import INSTANT, LONG, TEXT, schema_of
@@ -36,7 +36,8 @@ _HOURLY_SIGHTINGS = Layout(
     schema_of(area=TEXT, hour_start=INSTANT, incident_id=TEXT), cluster_by=("hour_start",)
 )
 _BURSTS = Layout(
-    schema_of(location_key=TEXT, first_start=INSTANT, last_start=INSTANT, incidents=LONG)
+    schema_of(location_key=TEXT, first_start=INSTANT, last_start=INSTANT, incidents=LONG),
+    day_of="first_start",
 )
 _LOCATED_STARTS = Layout(
     schema_of(location_key=TEXT, start_ts=INSTANT, incident_id=TEXT), cluster_by=("start_ts",)
@@ -115,14 +116,9 @@ def track_bursts(
     def handle(batch: DataFrame, token: str) -> None:
         fresh = append_unseen(seen, batch, batch.columns, "start_ts", token)
         if not table.exists():
-            table.replace(find(seen.read()), token)
+            table.replace(find(seen.read()))
             return
         with Scratch(warehouse.spark) as scratch:
-            old = table.read()
-            points = changes.rework_points(fresh, "start_ts", old, "first_start", key, scratch)
-            rows = scratch.keep(changes.from_rework_points(seen.read(), "start_ts", points, key))
-            outdated = changes.from_rework_points(old, "first_start", points, key)
-            kept = old.join(outdated, [*key, "first_start"], "left_anti")
-            table.replace(kept.unionByName(find(rows)), token)
+            rework_periods(table, find, key, "start_ts", seen.read(), fresh, scratch)
 
     return for_each_batch(starts, warehouse, "track_bursts", handle, every)

@@ -54,10 +54,11 @@ def test_the_newest_rows_are_chosen_before_the_shuffle(data):
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
 
 
-def test_a_small_merge_does_not_shuffle_the_wide_current_rows(spark, data):
+def test_a_small_merge_does_not_shuffle_the_current_table(spark, data):
     offered = current_of(spark, current_row())
-    assert "description:" not in plan_of(winning_rows(data.current, offered, KEY, is_update()))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        guard = plan_of(winning_rows(data.current, offered, KEY, is_update()))
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", guard) and "description:" not in guard
         assert shuffles(plan_of(upsert(data.current, offered, KEY))) == []
 
 
