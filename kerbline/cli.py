@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.clock import month_span, utc
 from kerbline.errors import KerblineError
-from kerbline.jobs import bulk, files, ingest, merge, refresh, scheduled
+from kerbline.jobs import bulk, catch_up, files, ingest, merge, refresh, scheduled
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.extracts import PageLimit
 from kerbline.plans import named_queries
@@ -102,6 +102,11 @@ def _refresh(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> S
     return _checked(refresh.refresh(warehouse, options.mart, full_refresh=options.full_refresh))
 
 
+def _catch_up(warehouse: Warehouse, *_: object) -> Summary:
+    """Rework the marts only where the log has grown, and check them."""
+    return _checked(catch_up.catch_up(warehouse))
+
+
 def _check(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Summary:
     """Run the data checks on the tables as they are stored."""
     max_age = timedelta(hours=options.freshness_hours)
@@ -109,12 +114,12 @@ def _check(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Sum
 
 
 def _daily(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
-    """Pull the previous day's changes, then build and check the marts."""
+    """Pull the previous day's changes, then update and check the marts."""
     return _job(scheduled.daily_job(warehouse, data.records, options.scheduled_at))
 
 
 def _monthly(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
-    """Backfill the previous month, then build and check the marts."""
+    """Backfill the previous month, then update and check the marts."""
     return _job(scheduled.monthly_job(warehouse, data.records, options.scheduled_at))
 
 
@@ -199,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("refresh", _refresh)
     sub.add_argument("--mart", action="append", choices=list(MARTS), help="may be repeated")
     sub.add_argument("--full-refresh", action="store_true", help="rebuild the enriched fact too")
+    command("catch-up", _catch_up)
     command("check", _check).add_argument("--freshness-hours", type=float, default=36)
 
     for name, run in (("daily", _daily), ("monthly", _monthly)):

@@ -25,7 +25,8 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Text with each run of white space turned into one space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    # A lone plain space is not matched, so most texts need no replacement at all.
+    return F.trim(F.regexp_replace(text, f"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import AmbiguousUpsert
 from kerbline.functions.times import utc_day
-from kerbline.models import history
-from kerbline.models.marts import LOOKBACK, StarSchema, enrich_batch, keyed_snapshot_fact
+from kerbline.models import history, marts
+from kerbline.models.marts import LOOKBACK, StarSchema
+from kerbline.models.snapshots import around_snapshots
 from kerbline.operators import changes
 from kerbline.operators.upsert import upsert
 from kerbline.sources.scratch import Scratch
@@ -45,23 +46,36 @@ def lookback_start(enriched: DataFrame, lookback: timedelta = LOOKBACK) -> datet
     return None if newest is None else newest - lookback
 
 
-def update_enriched(table: Table, star: StarSchema, lookback: timedelta = LOOKBACK) -> DataFrame:
+def update_enriched(
+    table: Table, star: StarSchema, lookback: timedelta = LOOKBACK, back_to: datetime | None = None
+) -> DataFrame:
     """Upsert the facts from `lookback` before the newest stored one on; return the table.
 
-    An empty table gets all facts. Older rows keep their attributes even if late versions have
-    since changed the history; `analytics.reconcile.stale_facts` finds those.
+    An earlier `back_to` reaches further, and an empty table gets all facts. Older rows keep
+    their attributes even if late versions have since changed the history;
+    `analytics.reconcile.stale_facts` finds those.
     """
+    log = star.bronze_incidents
     since = lookback_start(table.read_newest(), lookback) if table.exists() else None
-    facts = keyed_snapshot_fact(star.bronze_incidents, since)
     if since is None:
-        return table.replace(star.enriched(facts))
+        return table.replace(star.enriched(marts.keyed_snapshot_fact(log)))
+    since = min(since, back_to or since)
+    facts = marts.keyed_snapshot_fact(log, since)
+    hot_keys = marts.find_hot_incidents(log.where(F.col("snapshot_ts") >= since))
     with Scratch(table.spark) as scratch:
         dimensions = star.dim_incident_history, star.dim_incident
-        fresh = enrich_batch(facts, *dimensions, scratch, star.hot_incidents)
+        fresh = marts.enrich_batch(scratch.keep(facts), *dimensions, scratch, hot_keys)
         upsert_by_day(table, fresh, ["snapshot_id", "incident_id"])
     return table.read()
 
 
+def update_run_log(table: Table, log: DataFrame, arrivals: DataFrame, built_at: datetime) -> None:
+    """Sum up anew the snapshots that have rows among `arrivals`, and keep the other summaries."""
+    fresh = marts.run_summaries(around_snapshots(log, arrivals), built_at)
+    stored = table.read().withColumn("loaded_at", F.lit(built_at))
+    table.replace(upsert(stored, fresh, ["snapshot_id"]))
+
+
 def rework_periods(
     table: Table,
     build: Callable[[DataFrame], DataFrame],

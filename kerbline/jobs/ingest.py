@@ -21,6 +21,7 @@ from kerbline.models import watermarks
 from kerbline.models.current import newest_rows
 from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.snapshots import Snapshot
+from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import measure
 
 logger = logging.getLogger(__name__)
@@ -108,10 +109,26 @@ def backfill(
     return summary
 
 
-def quarantine_invalid(warehouse: Warehouse, validated: DataFrame, token: str = "") -> DataFrame:
-    """Store the invalid records with their raw values and faults, and return the valid ones."""
-    warehouse.table("quarantined_records").append(validated.where(~rules.is_valid()), token)
-    return validated.where(rules.is_valid())
+def quarantine_invalid(
+    warehouse: Warehouse, records: DataFrame, scratch: Scratch, token: str = ""
+) -> DataFrame:
+    """Store the invalid records with their raw values and faults, and return the valid ones.
+
+    Those come as `record_no` and `typed`, and can be read as long as `scratch` lasts.
+    """
+    valid = rules.is_valid()
+    # Validation is the costly part. It runs once, and each record keeps only the side it needs.
+    outcomes = scratch.keep(
+        rules.validate(records).select(
+            "record_no",
+            rules.FAULTS,
+            F.when(valid, F.col(rules.TYPED)).alias(rules.TYPED),
+            F.when(~valid, F.struct(*records.columns)).alias("raw"),
+        )
+    )
+    rejects = outcomes.where(~valid).select("raw.*", rules.FAULTS)
+    warehouse.table("quarantined_records").append(rejects, token)
+    return outcomes.where(valid).select("record_no", rules.TYPED)
 
 
 def _check_switches(load: bool, merge: bool) -> None:

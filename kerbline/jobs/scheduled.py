@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from kerbline.clock import utc
 from kerbline.errors import KerblineError
+from kerbline.jobs.catch_up import catch_up
 from kerbline.jobs.ingest import RunSummary, backfill, pull
-from kerbline.jobs.refresh import CheckResult, refresh
+from kerbline.jobs.refresh import CheckResult
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models.extracts import OVERLAP
 
@@ -62,7 +63,7 @@ def daily_job(
     scheduled_at: datetime,
     clock: Callable[[], datetime] = utc,
 ) -> JobSummary:
-    """Pull the changes of the day before `scheduled_at`, then rebuild and check the marts."""
+    """Pull the changes of the day before `scheduled_at`, then update and check the marts."""
     since = daily_since(scheduled_at)
     summary = with_retries(lambda: pull(warehouse, records, since=since, started_at=clock()))
     return _refresh_if_loaded(warehouse, summary, clock())
@@ -74,7 +75,7 @@ def monthly_job(
     scheduled_at: datetime,
     clock: Callable[[], datetime] = utc,
 ) -> JobSummary:
-    """Backfill the month before `scheduled_at`, then rebuild and check the marts."""
+    """Backfill the month before `scheduled_at`, then update and check the marts."""
     month = previous_month(scheduled_at)
     summary = with_retries(lambda: backfill(warehouse, records, month, started_at=clock()))
     return _refresh_if_loaded(warehouse, summary, clock())
@@ -84,6 +85,6 @@ def _refresh_if_loaded(warehouse: Warehouse, summary: RunSummary, now: datetime)
     if not summary.rows_loaded:
         logger.info("Nothing was loaded, so marts and checks are skipped.")
         return JobSummary(summary, None)
-    checks = refresh(warehouse, built_at=now)
+    checks = catch_up(warehouse, now)
     logger.info("Job finished with %d failed checks: %s", len(checks.failures), summary)
     return JobSummary(summary, checks)

@@ -45,6 +45,7 @@ LAYOUTS = {
     dataset.WATERMARKS: Layout(schemas.WATERMARKS),
     dataset.LANDED_FILES: Layout(schemas.LANDED_FILES),
     **MARTS,
+    "refreshed_days": Layout(schemas.DAY_SIZES),
     "check_report": Layout(schemas.CHECK_REPORT),
     "quarantined_records": Layout(schemas.QUARANTINED_RECORDS),
     "refused_files": Layout(schemas.FILE_AUDIT),

@@ -60,6 +60,11 @@ def keyed_snapshot_fact(log: DataFrame, since: datetime | None = None) -> DataFr
     return snapshot_fact(newest.where(recent))
 
 
+def find_hot_incidents(log: DataFrame) -> HotKeys:
+    """The incidents that dominate the log, cut for both the history and the enrichment."""
+    return HotKeys.find(log, KEY, UPDATED, "snapshot_ts")
+
+
 def enrich(
     facts: DataFrame, history: DataFrame, incidents: DataFrame, hot_keys: HotKeys | None = None
 ) -> DataFrame:
@@ -139,8 +144,7 @@ class StarSchema:
 
     @cached_property
     def hot_incidents(self) -> HotKeys:
-        """The incidents that dominate the log, cut for both the history and the enrichment."""
-        return HotKeys.find(self.bronze_incidents, KEY, UPDATED, "snapshot_ts")
+        return find_hot_incidents(self.bronze_incidents)
 
     @cached_property
     def dim_incident(self) -> DataFrame:

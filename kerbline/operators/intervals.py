@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import hour_number, hour_start, micros_between
+from kerbline.functions.numbers import floor_div
+from kerbline.functions.times import MICROS_PER_SECOND, hour_number, hour_start, micros_between
 from kerbline.operators.timeline import Timeline
 
+# The stretch of time whose instants one task sweeps. It must divide an hour.
+_SWEEP_MICROS = 10 * MICROS_PER_SECOND
+
 
 def hourly_concurrency(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str
@@ -16,27 +20,27 @@ def hourly_concurrency(
     """Per key and hour, how many intervals were `open` in it and the `peak` open at once.
 
     Intervals include their start and exclude their end, which must be later. Hours with none
-    open are left out. This is a sweep in two levels: first over the instants within each hour,
-    then over the hours, so the work does not depend on how long an interval is.
+    open are left out. The sweep goes over the instants of a few seconds, then over those
+    stretches within an hour, then over the hours. So the clock bounds what one task sees, even
+    if most intervals begin in the same hour, and their length costs nothing.
     """
     steps = F.array(
         F.struct(F.col(start).alias("instant"), F.lit(1).alias("step")),
         F.struct(F.col(end).alias("instant"), F.lit(-1).alias("step")),
     )
+    on_the_hour = F.col("instant") == hour_start(hour_number("instant"))
     instants = (
         intervals.select(*keys, F.inline(steps))
         .groupBy(*keys, "instant")
-        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("begun"))
-        .withColumn("hour", hour_number("instant"))
-        .withColumn("rise", F.sum("net").over(Window.partitionBy(*keys, "hour").orderBy("instant")))
-    )
-    on_the_hour = F.col("instant") == hour_start(F.col("hour"))
-    hours = instants.groupBy(*keys, "hour").agg(
-        F.sum("net").alias("net"),
-        F.sum("begun").alias("begun"),
-        F.max("rise").alias("rise"),
-        F.sum(F.when(on_the_hour, F.col("begun") - F.col("net")).otherwise(0)).alias("just_ended"),
+        .agg(
+            F.sum("step").alias("net"),
+            F.sum("step").alias("rise"),
+            F.count_if(F.col("step") > 0).alias("begun"),
+            F.count_if((F.col("step") < 0) & on_the_hour).alias("just_ended"),
+        )
     )
+    stretch = floor_div(F.unix_micros("instant"), _SWEEP_MICROS)
+    hours = _sweep(_sweep(instants, keys, "stretch", stretch), keys, "hour", hour_number("instant"))
 
     along = Window.partitionBy(*keys).orderBy("hour")
     at_end, at_start = F.col("level"), F.col("level") - F.col("net")
@@ -80,3 +84,18 @@ def bursts(
         .groupBy(*keys, "first")
         .agg(F.max(time).alias("last"), F.count_distinct(member).alias("members"))
     )
+
+
+def _sweep(parts: DataFrame, keys: Sequence[str], name: str, span: Column) -> DataFrame:
+    """Fold the parts of each `span` into one; `rise` is its highest level above its start."""
+    so_far = Window.partitionBy(*keys, name).orderBy("instant")
+    return (
+        parts.withColumn(name, span)
+        .withColumn("rise", F.sum("net").over(so_far) - F.col("net") + F.col("rise"))
+        .groupBy(*keys, name)
+        .agg(
+            F.min("instant").alias("instant"),
+            F.max("rise").alias("rise"),
+            *(F.sum(count).alias(count) for count in ("net", "begun", "just_ended")),
+        )
+    )

@@ -11,12 +11,13 @@ from kerbline.models import records
 from kerbline.models.snapshots import PULL, Snapshot
 from kerbline.plans.calendar import DAILY_RUN
 from kerbline.sources.dataset import Dataset
+from kerbline.sources.scratch import Scratch
 
 
 def cleanse_records(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
     """The valid records as typed log rows of one snapshot. The others are quarantined."""
     data = Dataset(spark, data_dir)
-    valid = quarantine_invalid(Warehouse.over(data), records.validate(data.records))
+    valid = quarantine_invalid(Warehouse.over(data), data.records, Scratch(spark))
     return Snapshot.draw(PULL, now).stamp(valid, "record_no")
 
 

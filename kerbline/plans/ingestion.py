@@ -58,6 +58,21 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str, now: datetime = DAIL
     return warehouse.table("fact_snapshot_enriched").read()
 
 
+def scheduled_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first of a month from end to end; the history, which is empty if nothing was loaded.
+
+    The daily job builds the marts. The monthly job then backfills the previous month and
+    reworks only what its rows touch.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.over(data)
+    with _reporting_failure():
+        scheduled.daily_job(warehouse, data.records, DAILY_RUN, clock=lambda: DAILY_RUN)
+    with _reporting_failure():
+        scheduled.monthly_job(warehouse, data.records, MONTHLY_RUN, clock=lambda: MONTHLY_RUN)
+    return warehouse.table("dim_incident_history").read()
+
+
 def ingest_retry_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a pull between append and merge, then retry it; the tables' figures at each stage."""
     data = Dataset(spark, data_dir)

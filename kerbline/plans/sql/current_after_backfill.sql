@@ -1,9 +1,3 @@
-WITH taken AS (
-  SELECT * REPLACE (
-    '20260301001000_monthly_backfill_xxxxxx' AS snapshot_id,
-    timestamptz '2026-03-01 00:10:00+00' AS snapshot_ts,
-    'monthly' AS run_type, 'backfill' AS query_name)
-  FROM $stamped_records WHERE strftime(start_ts, '%Y-%m') = '2026-02'
-), batch AS $sound_batch
+WITH batch AS $monthly_batch
 SELECT * REPLACE (if(last_snapshot_id LIKE '%xxxxxx', last_snapshot_ts, loaded_at) AS loaded_at)
 FROM $batch_merged

@@ -1,5 +1,4 @@
-WITH taken AS (FROM $stamped_records WHERE source_updated_at >= '2026-02-27 23:55:00+00'),
-batch AS $sound_batch,
+WITH batch AS $daily_batch,
 new_log AS (FROM bronze_incidents UNION ALL FROM batch),
 new_current AS $batch_merged
 FROM (

@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 TEXT = T.StringType()
 INSTANT = T.TimestampType()
+DATE = T.DateType()
 DOUBLE = T.DoubleType()
 LONG = T.LongType()
 INT = T.IntegerType()
@@ -157,4 +158,5 @@ RUN_LOG = schema_of(
     max_source_updated_at=INSTANT,
     loaded_at=INSTANT,
 )
+DAY_SIZES = schema_of(day=DATE, row_count=LONG)
 CHECK_REPORT = schema_of(model=TEXT, check_name=TEXT, subject=TEXT, violations=LONG, passed=FLAG)

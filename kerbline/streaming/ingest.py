@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.clock import utc
+from kerbline.jobs.catch_up import catch_up
 from kerbline.jobs.files import load_lines
 from kerbline.jobs.ingest import quarantine_invalid
 from kerbline.jobs.merge import merge_candidates
-from kerbline.jobs.refresh import refresh
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models.current import newest_rows
-from kerbline.models.records import validate
 from kerbline.models.snapshots import PULL, Snapshot
 from kerbline.sources import ndjson
 from kerbline.sources.scratch import Scratch
@@ -34,15 +33,12 @@ def ingest_records(
 
     def handle(batch: DataFrame, token: str) -> None:
         snapshot = Snapshot.draw(PULL, clock())
-        validated = validate(batch).persist()
-        try:
-            valid = quarantine_invalid(warehouse, validated, token)
+        with Scratch(warehouse.spark) as scratch:
+            valid = quarantine_invalid(warehouse, batch, scratch, token)
             appended = warehouse.log.append(snapshot.stamp(valid), token)
-        finally:
-            validated.unpersist()
         if not appended.isEmpty():
             merge_candidates(warehouse, newest_rows(appended), snapshot.snapshot_ts, token=token)
-            refresh(warehouse, built_at=clock())
+            catch_up(warehouse, clock())
 
     return for_each_batch(records, warehouse, "ingest_records", handle, every)
 

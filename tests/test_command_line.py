@@ -38,6 +38,7 @@ def test_from_nothing_but_a_source_to_checked_marts(run, tmp_path):
     assert (landed["rows_written"], landed["rows_loaded"]) == (2, 0)
     assert run("load", landed["output_path"]) == {"ok": True, "rows_loaded": 2, "files": {}}
     assert run("merge", "--pending")["current_rows"] == 2
+    assert run("catch-up") == {"ok": True, "failed_checks": []}
     assert run("refresh") == {"ok": True, "failed_checks": []}
     assert run("check", "--freshness-hours", "0")["failed_checks"] == [
         "fact_incident_snapshot.freshness()",

@@ -177,6 +177,14 @@ def test_hourly_concurrency_equals_counting_every_quarter_hour(spark, draw):
     assert tuples(hourly_concurrency(table, ["key"], "start", "end")) == expected
 
 
+def test_the_peak_of_one_crowded_hour_equals_counting_at_every_start(spark, draw):
+    starts = [at(0) + timedelta(seconds=draw.randrange(600) / 4) for _ in range(300)]
+    rows = [("key", start, start + timedelta(seconds=draw.randrange(1, 25))) for start in starts]
+    peak = max(sum(start <= moment < end for _, start, end in rows) for moment in starts)
+    table = literal_frame(spark, rows, schema_of(key=TEXT, start=INSTANT, end=INSTANT))
+    assert tuples(hourly_concurrency(table, ["key"], "start", "end")) == [("key", at(0), 300, peak)]
+
+
 def test_a_gap_of_exactly_the_limit_continues_a_burst(spark, any_slicing):
     hours = [*range(0, 40, 2), 38, 40.001, 41, 41]
     rows = [("key", at(hour), f"member {number % 7}") for number, hour in enumerate(hours)] * 2
