@@ -38,9 +38,9 @@ def chains(
 ) -> DataFrame:
     """For each knock-on incident, its latest close predecessor and the start of that chain."""
     links = latest_nearby(_events(current), radius_m, max_gap).select(
-        F.col("second.id").alias("node"), F.col("first.id").alias("parent")
+        F.col("second.id").alias("node"), F.col("first.id").alias("parent"), "second.time"
     )
-    return trace_roots(links).toDF("incident_id", "parent_id", "root_id", "depth")
+    return trace_roots(links, "time").toDF("incident_id", "parent_id", "root_id", "depth")
 
 
 def identity_groups(log: DataFrame) -> DataFrame:

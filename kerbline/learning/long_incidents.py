@@ -26,23 +26,26 @@ def score_long_incidents(
     """
     is_long = micros_between("start_ts", "modified_ts") > long_after // timedelta(microseconds=1)
     rows = current.where(F.col("modified_ts") >= F.col("start_ts")).select(
-        "incident_id", "start_ts", is_long.alias("is_long"), _clues().alias("clues")
+        "incident_id", "start_ts", "description", is_long.alias("is_long"), _facts().alias("facts")
     )
     past = rows.where(F.col("start_ts") < score_from)
     scored = rows.where(F.col("start_ts") >= score_from)
     if past.isEmpty():
         return scored.select("incident_id", "is_long", F.lit(0.5).alias("long_score"))
     # Descriptions come from templates, so weighted distinct rows are far fewer than incidents.
-    training = past.groupBy("clues", F.col("is_long").cast("double").alias("label")).count()
+    label = F.col("is_long").cast("double").alias("label")
+    training = past.groupBy("description", "facts", label).count()
+    clues = F.concat(words("description"), F.split("facts", " "))
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**13, binary=True)
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.02, maxIter=15)
-    model = Pipeline(stages=[hashing, regression]).fit(training)
+    model = Pipeline(stages=[hashing, regression]).fit(training.withColumn("clues", clues))
     chance = vector_to_array(F.col("probability"))[1].alias("long_score")
-    return model.transform(scored).select("incident_id", "is_long", chance)
+    predictions = model.transform(scored.withColumn("clues", clues))
+    return predictions.select("incident_id", "is_long", chance)
 
 
-def _clues() -> Column:
-    """The description's words, and tokens for the area, time of week and number of reports."""
+def _facts() -> Column:
+    """Tokens for the area, time of week and number of reports, joined by spaces."""
     facts = {
         "area": area(),
         "hour": F.pmod(hour_number("start_ts"), F.lit(24)),
@@ -50,4 +53,4 @@ def _clues() -> Column:
         "several_reports": F.col("count") > 1,
     }
     tokens = (F.concat_ws("=", F.lit(name), fact.cast("string")) for name, fact in facts.items())
-    return F.concat(words("description"), F.array(*tokens))
+    return F.concat_ws(" ", *tokens)

@@ -36,14 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels.join(components, "into").drop("into"))
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
-    """Add `root` and `depth` to the links (node, parent) of a forest, by pointer jumping.
+def trace_roots(links: DataFrame, order: str = "node") -> DataFrame:
+    """The links (node, parent) of a forest with each node's `root` and `depth`.
 
-    Each pass doubles how far an unfinished node has looked, and only those are written again.
+    Every task first follows the links that it holds, which gets far if the column `order` sorts
+    nodes close to their parents. Each pass of pointer jumping then doubles how many tasks an
+    unfinished node has looked across, and only those nodes are written again.
     """
     scratch = Scratch(links.sparkSession)
-    start = {"root": F.col("parent"), "depth": F.lit(1).cast("long"), "done": F.lit(False)}
-    unfinished = scratch.keep(links.withColumns(start))
+    # Kept first, because sorting reads its input twice.
+    followed = _follow_locally(scratch.keep(links).orderBy(order).select("node", "parent"))
+    unfinished = scratch.keep(followed.withColumn("done", F.lit(False)))
     finished = unfinished.limit(0)
     while not unfinished.isEmpty():
         onward = finished.union(unfinished).select(
@@ -62,6 +65,24 @@ def trace_roots(links: DataFrame) -> DataFrame:
     return finished.drop("done")
 
 
+def _follow_locally(links: DataFrame) -> DataFrame:
+    """Add the furthest ancestor that a task's own links lead to, as `root`, and its `depth`."""
+
+    def follow(batches):
+        while chunk := list(islice(batches, BATCHES_IN_MEMORY)):
+            table = pa.Table.from_batches(chunk)
+            parent_row = pc.index_in(table["parent"], table["node"]).fill_null(-1).to_numpy()
+            top_row = np.where(parent_row >= 0, parent_row, np.arange(len(table)))
+            steps = (parent_row >= 0).astype(np.int64)
+            while (top_row[top_row] != top_row).any():
+                steps, top_row = steps + steps[top_row], top_row[top_row]
+            table = table.append_column("root", table["parent"].take(top_row))
+            yield from table.append_column("depth", pa.array(steps + 1)).to_batches()
+
+    node = links.schema["node"].dataType.simpleString()
+    return links.mapInArrow(follow, f"node {node}, parent {node}, root {node}, depth long")
+
+
 def _join_up_locally(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each task's edges by stars: every node, and as its hub the lowest it reaches."""
 

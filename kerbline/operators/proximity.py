@@ -18,9 +18,14 @@ from kerbline.operators.as_of import as_of_join
 from kerbline.operators.hot_keys import HotKeys
 from kerbline.operators.ranking import first_per_key
 from kerbline.operators.timeline import Timeline
+from kerbline.sources.scratch import materialize
+
+# More events than this in one cell and time slot are a crowd, which is never paired up.
+CROWD_SIZE = 32
 
 # Relative allowance for rounding at cell borders.
 _SLACK = 1e-6
+_BUCKET = ["cell", "slot"]
 
 
 def nearby_pairs(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataFrame:
@@ -28,32 +33,56 @@ def nearby_pairs(events: DataFrame, radius_m: float, max_gap: timedelta) -> Data
 
     An equi-join on cell and time slot finds the candidates, about ten for each true pair.
     """
-    side_m = 2 * radius_m
-    slot = floor_div(F.unix_micros("time"), max(_micros(max_gap), 1))
-    firsts = _in_own_cell(events, side_m).select(
-        "cell", F.explode(F.array(slot, slot + 1)).alias("slot"), _event().alias("first")
-    )
-    seconds = _in_cells_within(events, side_m, radius_m).select(
-        "cell", slot.alias("slot"), _event().alias("second")
-    )
-    pairs = firsts.join(seconds, ["cell", "slot"])
-    return pairs.where(_are_near(radius_m, max_gap)).select("first", "second")
+    return _with_all_later(_in_buckets(events, radius_m, max_gap), events, radius_m, max_gap)
 
 
 def latest_nearby(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataFrame:
     """Of the `nearby_pairs` of each `second`, the one with the latest `first`.
 
-    The pairs of a crowd are quadratic; this is linear. Cells are so small that any two events
-    in one are near. So an event can be the latest predecessor of only one event per cell, the
-    next to happen there, and a point-in-time join finds that one.
+    This is linear in the events. Where they are sparse, each has few pairs to choose from. The
+    pairs of a crowd would be quadratic, so its events meet only those that come next.
     """
-    side_m = radius_m / math.sqrt(2) * (1 - _SLACK)
-    order = F.struct("time", "id").alias("order")
-    offers = _in_cells_within(events, side_m, radius_m).select(
-        "cell", order, "latitude", "longitude"
+    firsts = _in_buckets(events, radius_m, max_gap)
+    crowds = materialize(firsts.groupBy(*_BUCKET).count().where(F.col("count") > CROWD_SIZE))
+    pairs = _with_all_later(firsts.join(crowds, _BUCKET, "left_anti"), events, radius_m, max_gap)
+    if not crowds.isEmpty():
+        crowded = firsts.join(crowds, _BUCKET, "left_semi")
+        pairs = pairs.union(_with_next_per_cell(crowded, events, radius_m, max_gap))
+    pairs = pairs.withColumn("id", F.col("second.id"))
+    return first_per_key(pairs, ["id"], [F.desc("first")]).drop("id")
+
+
+def _in_buckets(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataFrame:
+    return _in_own_cell(events, 2 * radius_m).withColumn("slot", _slot(max_gap))
+
+
+def _with_all_later(
+    bucketed: DataFrame, events: DataFrame, radius_m: float, max_gap: timedelta
+) -> DataFrame:
+    """Pair each event from `_in_buckets` with all later `events` that are near it."""
+    slots = F.explode(F.array("slot", F.col("slot") + 1))
+    firsts = bucketed.select("cell", slots.alias("slot"), _event().alias("first"))
+    seconds = _in_cells_within(events, 2 * radius_m, radius_m).select(
+        "cell", _slot(max_gap).alias("slot"), _event().alias("second")
     )
-    hot_cells = HotKeys.find(offers, ["cell"], "order")
-    arrivals = _in_own_cell(events, side_m).select("cell", order, "latitude", "longitude")
+    # Spark's size estimate ignores the copies, so it must not decide on a broadcast.
+    pairs = firsts.hint("merge").join(seconds, _BUCKET)
+    return pairs.where(_are_near(radius_m, max_gap)).select("first", "second")
+
+
+def _with_next_per_cell(
+    firsts: DataFrame, events: DataFrame, radius_m: float, max_gap: timedelta
+) -> DataFrame:
+    """Pair each of `firsts` with the next of `events` in every small cell around it, if near.
+
+    The cells are so small that any two events in one are near. So an event can be the latest
+    predecessor of only the next one to happen there, which a point-in-time join finds.
+    """
+    side_m = radius_m / math.sqrt(2) * (1 - _SLACK)
+    columns = "cell", F.struct("time", "id").alias("order"), "latitude", "longitude"
+    offers = _in_cells_within(firsts, side_m, radius_m).select(*columns)
+    arrivals = _in_own_cell(events, side_m).select(*columns)
+    hot_cells = HotKeys.find(offers.union(arrivals), ["cell"], "order")
     waits = (
         Timeline.of(arrivals, ["cell"], "order", hot_keys=hot_cells)
         .with_previous("valid_from", F.col("order"))
@@ -63,8 +92,11 @@ def latest_nearby(events: DataFrame, radius_m: float, max_gap: timedelta) -> Dat
         F.struct("order.*", "latitude", "longitude").alias("first"),
         F.struct("next.valid_to.*", "next.latitude", "next.longitude").alias("second"),
     )
-    near = pairs.where(_are_near(radius_m, max_gap)).withColumn("id", F.col("second.id"))
-    return first_per_key(near, ["id"], [F.desc("first")]).drop("id")
+    return pairs.where(_are_near(radius_m, max_gap))
+
+
+def _slot(max_gap: timedelta) -> Column:
+    return floor_div(F.unix_micros("time"), max(_micros(max_gap), 1))
 
 
 def _event() -> Column:

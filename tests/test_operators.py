@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators import proximity
 from kerbline.operators.as_of import as_of_join
 from kerbline.operators.distributions import exact_percentiles, heavy_hitters
 from kerbline.operators.graph import connected_components, trace_roots
@@ -115,7 +116,8 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, draw):
     assert tuples(actual) == sorted((n, min(group), len(group)) for n, group in groups.items())
 
 
-def test_roots_of_deep_and_bushy_trees(spark, draw):
+@pytest.mark.parametrize("order", ["node", "scattered"])
+def test_roots_of_deep_and_bushy_trees(spark, draw, order):
     parents = {node: node - 1 for node in range(1, 70)}
     parents |= {node: draw.randrange(-3, node) for node in range(100, 400)}
 
@@ -123,7 +125,9 @@ def test_roots_of_deep_and_bushy_trees(spark, draw):
         return walk(parents[node], depth + 1) if node in parents else (node, depth)
 
     links = literal_frame(spark, parents.items(), schema_of(node=LONG, parent=LONG))
-    assert tuples(trace_roots(links)) == [(n, parent, *walk(n)) for n, parent in parents.items()]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        traced = trace_roots(links.withColumn("scattered", F.xxhash64("node")), order)
+    assert tuples(traced) == [(n, parent, *walk(n)) for n, parent in parents.items()]
 
 
 def metres(one, other):
@@ -134,7 +138,12 @@ def metres(one, other):
     return 2 * 6_371_000 * math.asin(math.dist(on_sphere(*one), on_sphere(*other)) / 2)
 
 
-def test_nearby_events_in_crowds_at_poles_and_across_the_date_line(spark, draw, any_slicing):
+@pytest.mark.parametrize("crowd_size", [0, 3, proximity.CROWD_SIZE])
+def test_nearby_events_in_crowds_at_poles_and_across_the_date_line(
+    spark, draw, any_slicing, monkeypatch, crowd_size
+):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", crowd_size)
+
     def position():
         north, east = draw.uniform(-0.004, 0.004), draw.uniform(-0.004, 0.004)
         return draw.choice(
