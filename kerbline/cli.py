@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from kerbline.clock import month_span, utc
 from kerbline.errors import KerblineError
 from kerbline.jobs import bulk, catch_up, files, ingest, merge, refresh, scheduled
-from kerbline.jobs.warehouse import MARTS, Warehouse
+from kerbline.jobs.warehouse import LAYOUTS, MARTS, Warehouse
 from kerbline.models.extracts import PageLimit
 from kerbline.plans import named_queries
 from kerbline.session import build_session
 from kerbline.sources.dataset import LANDED_FILES, LOG, RECORDS, Dataset
-from kerbline.sources.file_streams import FILES_PER_BATCH
+from kerbline.sources.parquet_files import FILES_PER_BATCH
 from kerbline.streaming import marts, monitors
 from kerbline.streaming.ingest import ingest_records, load_landed_files
 
@@ -130,6 +130,13 @@ def _expire(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Su
     return {name: value for name, value in vars(result).items() if name != "actions"}
 
 
+def _compact(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Summary:
+    """Gather a table's small appends into larger files, and list the folders no longer read."""
+    table = warehouse.table(options.table)
+    table.compact()
+    return {"superseded_folders": table.superseded_folders()}
+
+
 def _stream(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
     """Run a streaming job, resuming where it last stopped."""
     job, source = _STREAMS[options.name]
@@ -142,15 +149,17 @@ def _stream(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) ->
     return {"query_id": query.id}
 
 
-def _query(_: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
-    """Run a named query on the input tables, and write its result to a new Parquet folder."""
-    named_queries()[options.name](data.spark, data.folder).write.parquet(options.out)
+def _query(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
+    """Run a named query, changing no table, and write its result to a new Parquet folder."""
+    result = named_queries()[options.name](data.spark, warehouse.as_dataset(data))
+    result.write.parquet(options.out)
     return {"output_path": options.out}
 
 
 def _switches(options: argparse.Namespace) -> dict[str, Any]:
     limit = None if options.max_pages is None else PageLimit(options.page_size, options.max_pages)
-    return {"out": options.out, "load": options.load, "merge": options.merge, "limit": limit}
+    chosen = {"out": options.out, "load": options.load, "merge": options.merge}
+    return chosen | {"limit": limit, "note_attempt": True}
 
 
 def _tally(rows: DataFrame, label: str) -> dict[str, int]:
@@ -174,10 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, writes: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, warehouse=None)
+        sub.set_defaults(run=run)
         sub.add_argument("--data", required=True, help="folder of input tables; never changed")
-        if writes:
-            sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
+        sub.add_argument("--warehouse", required=writes, help="folder of the stored tables")
         return sub
 
     pull, backfill = command("pull", _pull), command("backfill", _backfill)
@@ -214,6 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", type=float, default=files.Retention.keep_for.days)
     sub.add_argument("--dry-run", action="store_true", help="report, but change nothing")
 
+    sub = command("compact", _compact)
+    sub.add_argument("table", choices=list(LAYOUTS), metavar="TABLE", help="%(choices)s")
+
     sub = command("stream", _stream)
     sub.add_argument("name", choices=list(_STREAMS))
     sub.add_argument("--every", help='such as "1 minute"; by default it catches up and stops')

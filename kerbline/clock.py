@@ -1,6 +1,6 @@
 """Instants and months as job arguments. A time without a zone means UTC."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -16,6 +16,11 @@ def utc(moment: datetime | str | None = None) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC day begins."""
+    return datetime.combine(day, time(), timezone.utc)
+
+
 def month_span(month: str) -> tuple[datetime, datetime]:
     """The first instant of a yyyy-MM month and that of the month after it."""
     start = utc(datetime.strptime(month, "%Y-%m"))

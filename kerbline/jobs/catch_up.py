@@ -12,11 +12,11 @@ from datetime import date, datetime
 from functools import partial
 
 from kerbline import schemas
-from kerbline.clock import utc
+from kerbline.clock import midnight, utc
 from kerbline.functions.times import utc_day
 from kerbline.jobs.incremental import update_enriched, update_history, update_run_log
 from kerbline.jobs.refresh import ENRICHED, CheckResult, build_marts, run_checks
-from kerbline.jobs.warehouse import Warehouse
+from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.marts import StarSchema, snapshot_fact
 from kerbline.session import side_by_side
 from kerbline.sources.scratch import Scratch
@@ -44,7 +44,8 @@ def update_marts(warehouse: Warehouse, built_at: datetime | None = None) -> Star
     # Both have one row per calendar day.
     known = dict(progress.read().collect())
     sizes = dict(warehouse.log.read().groupBy(utc_day("snapshot_ts")).count().collect())
-    if known and all(sizes.get(day, 0) >= rows for day, rows in known.items()):
+    are_built = progress.exists() and all(warehouse.table(name).exists() for name in MARTS)
+    if are_built and all(sizes.get(day, 0) >= rows for day, rows in known.items()):
         grown = [day for day, rows in sizes.items() if rows != known.get(day)]
         logger.info("Reworking the marts for %d of the log's %d days.", len(grown), len(sizes))
         star = _rework(warehouse, grown, built_at)
@@ -67,6 +68,6 @@ def _rework(warehouse: Warehouse, days: Collection[date], built_at: datetime) ->
             partial(update_run_log, table("run_log"), log, arrivals, built_at),
         ]
         side_by_side(warehouse.spark, operator.call, steps)
-    star, first_day = warehouse.star_schema(built_at), utc(min(days).isoformat())
+    star, first_day = warehouse.star_schema(built_at), midnight(min(days))
     star.fact_snapshot_enriched = update_enriched(table(ENRICHED), star, back_to=first_day)
     return star

@@ -7,7 +7,7 @@ again. The log then holds them twice, which the merge and the history absorb.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,8 +21,9 @@ from kerbline.models import watermarks
 from kerbline.models.current import newest_rows
 from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.snapshots import Snapshot
+from kerbline.sources.dataset import RUNS
 from kerbline.sources.scratch import Scratch
-from kerbline.sources.values import measure
+from kerbline.sources.values import literal_frame, measure
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +54,7 @@ def pull(
     limit: PageLimit | None = None,
     source: str = watermarks.ROAD_FEED,
     allow_rewind: bool = True,
+    note_attempt: bool = False,
     started_at: datetime | None = None,
     on_step: Callable[[str], None] = logger.debug,
 ) -> RunSummary:
@@ -60,7 +62,8 @@ def pull(
 
     The records land as NDJSON in `out`. `load` appends them to the log and stores the new
     watermark; `merge` also updates the current table. `on_step` hears of each finished step.
-    A pull that finds nothing changes nothing.
+    A pull that finds nothing changes nothing. `note_attempt` lists the run in `snapshot_runs`
+    whatever becomes of it, for the reports on missed and late runs.
     """
     _check_switches(load, merge)
     if since is not None:
@@ -71,6 +74,8 @@ def pull(
         raise MissingWatermark(f"Source {source} has no watermark, so the pull needs `since`.")
 
     snapshot = Snapshot.draw(extract.kind, started_at)
+    if note_attempt:
+        _note_attempt(warehouse, snapshot, since=extract.start)
     summary = _run(warehouse, extract.take(records, limit), snapshot, out, load, merge, on_step)
     if summary.rows_loaded and summary.watermark_after:
         table = warehouse.watermarks
@@ -90,6 +95,7 @@ def backfill(
     load: bool = True,
     merge: bool = True,
     limit: PageLimit | None = None,
+    note_attempt: bool = False,
     started_at: datetime | None = None,
     on_step: Callable[[str], None] = logger.debug,
 ) -> RunSummary:
@@ -101,6 +107,8 @@ def backfill(
     _check_switches(load, merge)
     extract = Extract.started_in(month)
     snapshot = Snapshot.draw(extract.kind, started_at)
+    if note_attempt:
+        _note_attempt(warehouse, snapshot, month=month)
     summary = _run(warehouse, extract.take(records, limit), snapshot, out, load, merge, on_step)
     if not summary.rows_written:
         raise EmptyBackfill(f"No incident began in {month}.")
@@ -136,6 +144,16 @@ def _check_switches(load: bool, merge: bool) -> None:
         raise RunRefused("A run cannot merge rows that it does not load.")
 
 
+def _note_attempt(
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    since: datetime | None = None,
+    month: str | None = None,
+) -> None:
+    table, row = warehouse.table(RUNS), (*astuple(snapshot), since, month)
+    table.append(literal_frame(warehouse.spark, [row], table.layout.schema))
+
+
 def _run(
     warehouse: Warehouse,
     taken: DataFrame,

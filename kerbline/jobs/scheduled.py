@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -64,9 +65,8 @@ def daily_job(
     clock: Callable[[], datetime] = utc,
 ) -> JobSummary:
     """Pull the changes of the day before `scheduled_at`, then update and check the marts."""
-    since = daily_since(scheduled_at)
-    summary = with_retries(lambda: pull(warehouse, records, since=since, started_at=clock()))
-    return _refresh_if_loaded(warehouse, summary, clock())
+    ingestion = partial(pull, warehouse, records, since=daily_since(scheduled_at))
+    return _ingest_and_refresh(warehouse, ingestion, clock)
 
 
 def monthly_job(
@@ -76,15 +76,17 @@ def monthly_job(
     clock: Callable[[], datetime] = utc,
 ) -> JobSummary:
     """Backfill the month before `scheduled_at`, then update and check the marts."""
-    month = previous_month(scheduled_at)
-    summary = with_retries(lambda: backfill(warehouse, records, month, started_at=clock()))
-    return _refresh_if_loaded(warehouse, summary, clock())
+    ingestion = partial(backfill, warehouse, records, previous_month(scheduled_at))
+    return _ingest_and_refresh(warehouse, ingestion, clock)
 
 
-def _refresh_if_loaded(warehouse: Warehouse, summary: RunSummary, now: datetime) -> JobSummary:
+def _ingest_and_refresh(
+    warehouse: Warehouse, ingestion: Callable[..., RunSummary], clock: Callable[[], datetime]
+) -> JobSummary:
+    summary = with_retries(lambda: ingestion(started_at=clock(), note_attempt=True))
     if not summary.rows_loaded:
         logger.info("Nothing was loaded, so marts and checks are skipped.")
         return JobSummary(summary, None)
-    checks = catch_up(warehouse, now)
+    checks = catch_up(warehouse, clock())
     logger.info("Job finished with %d failed checks: %s", len(checks.failures), summary)
     return JobSummary(summary, checks)

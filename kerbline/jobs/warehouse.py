@@ -10,6 +10,7 @@ from kerbline import schemas
 from kerbline.models.marts import StarSchema
 from kerbline.session import configure
 from kerbline.sources import dataset
+from kerbline.sources.parquet_files import Readable
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
 
@@ -44,6 +45,7 @@ LAYOUTS = {
     ),
     dataset.WATERMARKS: Layout(schemas.WATERMARKS),
     dataset.LANDED_FILES: Layout(schemas.LANDED_FILES),
+    dataset.RUNS: Layout(schemas.SNAPSHOT_RUNS),
     **MARTS,
     "refreshed_days": Layout(schemas.DAY_SIZES),
     "check_report": Layout(schemas.CHECK_REPORT),
@@ -58,9 +60,11 @@ LANDING = Layout(schemas.LOG, file_format="json")
 
 
 class Warehouse:
-    """The tables under `root`. `origins` names existing files that some of them start out with."""
+    """The tables under `root`. `origins` has existing rows that some of them start out with."""
 
-    def __init__(self, spark: SparkSession, root: str, origins: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, origins: Mapping[str, Readable] | None = None
+    ):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self._origins = dict(origins or {})
@@ -72,9 +76,15 @@ class Warehouse:
         Without `root` it lies in scratch space, for a trial that lasts as long as the session.
         """
         adopted = [name for name in data.names() if name in LAYOUTS]
-        origins = {name: data.path(name) for name in adopted}
+        origins = {name: data.source(name) for name in adopted}
         return cls(data.spark, root or Scratch(data.spark).path, origins)
 
+    def as_dataset(self, data: dataset.Dataset) -> dataset.Dataset:
+        """`data` with this warehouse's tables in place of its own, for the named queries."""
+        tables = {name: self.table(name) for name in LAYOUTS if name in dataset.SCHEMAS}
+        stored = {name: table for name, table in tables.items() if table.exists()}
+        return dataset.Dataset(self.spark, data.folder, stored)
+
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the tables in `LAYOUTS`, or a further one with a layout of its own."""
         path = f"{self.root}/{name}"

@@ -1,7 +1,8 @@
-"""Named queries: functions of (spark, data_dir) that apply a job or report to a dataset.
+"""Named queries: functions of (spark, inputs) that apply a job or report to a dataset.
 
-`data_dir` is a folder of input tables (see `sources.dataset`), which no query changes. Those
-that write do so in a trial warehouse in scratch space, and return what they stored there.
+`inputs` is a folder of input tables, or a `Dataset` such as `Warehouse.as_dataset` gives. No
+query changes them. Those that write do so in a trial warehouse in scratch space, and return what
+they stored there.
 """
 
 import importlib
@@ -20,5 +21,5 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "inputs"]
     }

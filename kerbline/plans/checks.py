@@ -12,7 +12,7 @@ from kerbline.models.marts import StarSchema, location_dimension, run_summaries,
 from kerbline.operators import checks
 from kerbline.plans.calendar import CHECK_RUN, DAILY_RUN, FRESHNESS_RUNS
 from kerbline.quality import details, rules
-from kerbline.sources.dataset import RECORDS, Dataset
+from kerbline.sources.dataset import RECORDS, Dataset, Input
 from kerbline.sources.scratch import materialize
 
 _ARCHIVE = "archived_history"
@@ -22,70 +22,70 @@ def _star(data: Dataset) -> StarSchema:
     return StarSchema(data.log, data.current, DAILY_RUN)
 
 
-def run_check_suite(spark: SparkSession, data_dir: str, now: datetime = CHECK_RUN) -> DataFrame:
+def run_check_suite(spark: SparkSession, inputs: Input, now: datetime = CHECK_RUN) -> DataFrame:
     """All 44 checks on the log, the current table and the marts; the report as stored."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     star = _star(data)
     # The history is costly and read by several checks; the other marts are cheap to derive again.
     star.dim_incident_history = materialize(star.dim_incident_history)
     return run_checks(Warehouse.over(data), star, now).report
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Input) -> DataFrame:
     """The number of nulls in each of the 27 required columns."""
-    return details.missing_values(_star(Dataset(spark, data_dir)))
+    return details.missing_values(_star(Dataset.of(spark, inputs)))
 
 
-def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_values(spark: SparkSession, inputs: Input) -> DataFrame:
     """Values that repeat in columns meant to be keys, in the marts and at the source."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return details.repeated_values(_star(data), {RECORDS: (data.records, "id")})
 
 
-def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_grain(spark: SparkSession, inputs: Input) -> DataFrame:
     """Composite keys that repeat in the enriched fact, the history and the archived history."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     archive = (data.table(_ARCHIVE), rules.GRAINS["dim_incident_history"])
     return details.repeated_grains(_star(data), {_ARCHIVE: archive})
 
 
-def check_accepted_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_quadrants(spark: SparkSession, inputs: Input) -> DataFrame:
     """The quadrants of the location dimension that are not one of the four."""
-    locations = location_dimension(Dataset(spark, data_dir).current)
+    locations = location_dimension(Dataset.of(spark, inputs).current)
     strangers = checks.unaccepted_values(locations, "quadrant", QUADRANTS)
     return strangers.withColumnRenamed(checks.ROW_COUNT, "location_rows")
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, inputs: Input) -> DataFrame:
     """Fact keys without a row in their dimension, such as old cells of incidents that moved."""
-    return details.orphaned_values(_star(Dataset(spark, data_dir)))
+    return details.orphaned_values(_star(Dataset.of(spark, inputs)))
 
 
-def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_one_current_version(spark: SparkSession, inputs: Input) -> DataFrame:
     """Incidents with more than one current row in the archived history."""
-    offenders = checks.several_current(Dataset(spark, data_dir).table(_ARCHIVE), ["incident_id"])
+    offenders = checks.several_current(Dataset.of(spark, inputs).table(_ARCHIVE), ["incident_id"])
     return offenders.withColumnRenamed(checks.ROW_COUNT, "current_rows")
 
 
-def check_validity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_validity_windows(spark: SparkSession, inputs: Input) -> DataFrame:
     """Versions of the archived history whose period is empty or runs backward."""
-    return Dataset(spark, data_dir).table(_ARCHIVE).where(checks.has_empty_period())
+    return Dataset.of(spark, inputs).table(_ARCHIVE).where(checks.has_empty_period())
 
 
-def check_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fallback_rate(spark: SparkSession, inputs: Input) -> DataFrame:
     """Whether at most 5% of the enriched facts found no version."""
-    return details.fallback_rate(_star(Dataset(spark, data_dir)).fact_snapshot_enriched)
+    return details.fallback_rate(_star(Dataset.of(spark, inputs)).fact_snapshot_enriched)
 
 
-def check_asof_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_asof_attributes(spark: SparkSession, inputs: Input) -> DataFrame:
     """Enriched facts that lack a place or a description even after the fallback."""
-    enriched = _star(Dataset(spark, data_dir)).fact_snapshot_enriched
+    enriched = _star(Dataset.of(spark, inputs)).fact_snapshot_enriched
     return enriched.where(rules.lacks_attributes()).select("snapshot_id", "incident_id")
 
 
 def check_freshness(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = FRESHNESS_RUNS
+    spark: SparkSession, inputs: Input, moments: Sequence[datetime] = FRESHNESS_RUNS
 ) -> DataFrame:
     """Whether, at each moment, the snapshot fact and the run log are at most 36 hours old."""
-    log = Dataset(spark, data_dir).log
+    log = Dataset.of(spark, inputs).log
     return details.freshness(snapshot_fact(log), run_summaries(log, DAILY_RUN), moments)

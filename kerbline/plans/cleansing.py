@@ -10,43 +10,43 @@ from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import records
 from kerbline.models.snapshots import PULL, Snapshot
 from kerbline.plans.calendar import DAILY_RUN
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 from kerbline.sources.scratch import Scratch
 
 
-def cleanse_records(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def cleanse_records(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """The valid records as typed log rows of one snapshot. The others are quarantined."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     valid = quarantine_invalid(Warehouse.over(data), data.records, Scratch(spark))
     return Snapshot.draw(PULL, now).stamp(valid, "record_no")
 
 
-def reject_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_invalid_records(spark: SparkSession, inputs: Input) -> DataFrame:
     """Every record that breaks the rules, with the names of all its faulty fields."""
-    validated = records.validate(Dataset(spark, data_dir).records)
+    validated = records.validate(Dataset.of(spark, inputs).records)
     return validated.where(~records.is_valid()).select("record_no", "id", records.FAULTS)
 
 
-def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_text(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each record's place and quadrant in their normal form; null where nothing is left."""
-    return Dataset(spark, data_dir).records.select(
+    return Dataset.of(spark, inputs).records.select(
         "record_no",
         records.clean_place().alias("incident_info"),
         records.clean_quadrant().alias("quadrant"),
     )
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timestamps(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each record's four times as UTC instants, and which of them are malformed."""
-    return records.time_report(Dataset(spark, data_dir).records)
+    return records.time_report(Dataset.of(spark, inputs).records)
 
 
-def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_numbers(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each record's coordinates and count as numbers, and which of them are bad."""
-    return records.number_report(Dataset(spark, data_dir).records)
+    return records.number_report(Dataset.of(spark, inputs).records)
 
 
-def validate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_points(spark: SparkSession, inputs: Input) -> DataFrame:
     """The verdict on each record's point: type, shape, range and match with the flat columns."""
     verdict = records.point_verdict(parse_double("longitude"), parse_double("latitude"))
-    return Dataset(spark, data_dir).records.select("record_no", verdict.alias("verdict"))
+    return Dataset.of(spark, inputs).records.select("record_no", verdict.alias("verdict"))

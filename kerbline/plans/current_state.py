@@ -9,57 +9,58 @@ from kerbline.jobs import merge
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import current, snapshots
 from kerbline.plans.calendar import DAILY_RUN
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:
     """The id and time of the log's newest snapshot, which a merge takes by default."""
-    return snapshots.newest_snapshot(Dataset(spark, data_dir).log)
+    return snapshots.newest_snapshot(Dataset.of(spark, inputs).log)
 
 
 def select_snapshot(
-    spark: SparkSession, data_dir: str, snapshot_id: str | None = None
+    spark: SparkSession, inputs: Input, snapshot_id: str | None = None
 ) -> DataFrame:
     """All rows of one snapshot, by default the newest, in the shape of the current table."""
-    return current.as_candidates(snapshots.snapshot_rows(Dataset(spark, data_dir).log, snapshot_id))
+    rows = snapshots.snapshot_rows(Dataset.of(spark, inputs).log, snapshot_id)
+    return current.as_candidates(rows)
 
 
-def latest_per_key(spark: SparkSession, data_dir: str, snapshot_id: str | None = None) -> DataFrame:
+def latest_per_key(spark: SparkSession, inputs: Input, snapshot_id: str | None = None) -> DataFrame:
     """What one snapshot, by default the newest, offers to a merge: one row per incident."""
-    return current.newest_rows(snapshots.snapshot_rows(Dataset(spark, data_dir).log, snapshot_id))
+    return current.newest_rows(snapshots.snapshot_rows(Dataset.of(spark, inputs).log, snapshot_id))
 
 
-def latest_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:
     """The log at its declared grain: the newest row of each incident within each snapshot."""
-    return current.newest_per_snapshot(Dataset(spark, data_dir).log)
+    return current.newest_per_snapshot(Dataset.of(spark, inputs).log)
 
 
 def merge_latest_snapshot(
-    spark: SparkSession, data_dir: str, snapshot_id: str | None = None, now: datetime = DAILY_RUN
+    spark: SparkSession, inputs: Input, snapshot_id: str | None = None, now: datetime = DAILY_RUN
 ) -> DataFrame:
     """Merge one snapshot, by default the newest; the current table as stored afterwards."""
-    return merge.merge_one(Warehouse.over(Dataset(spark, data_dir)), snapshot_id, now)
+    return merge.merge_one(Warehouse.over(Dataset.of(spark, inputs)), snapshot_id, now)
 
 
 def merge_pending_snapshots(
-    spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN
+    spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN
 ) -> DataFrame:
     """Catch up on every snapshot loaded since the last merge; the current table afterwards."""
-    return merge.merge_pending(Warehouse.over(Dataset(spark, data_dir)), now)
+    return merge.merge_pending(Warehouse.over(Dataset.of(spark, inputs)), now)
 
 
-def rebuild_current(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def rebuild_current(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """Rebuild the current table from the whole log, as after losing it."""
-    return merge.rebuild(Warehouse.over(Dataset(spark, data_dir)), now)
+    return merge.rebuild(Warehouse.over(Dataset.of(spark, inputs)), now)
 
 
-def reconcile_current_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_current_with_log(spark: SparkSession, inputs: Input) -> DataFrame:
     """The incidents on which the current table and the log disagree, and how."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return reconcile.current_against_log(data.current, data.log)
 
 
-def reconcile_source_with_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_source_with_current(spark: SparkSession, inputs: Input) -> DataFrame:
     """The incidents on which the source and the current table disagree, and how."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return reconcile.source_against_current(data.records, data.current)

@@ -4,86 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import dashboards, evolution, linkage
 from kerbline.models.marts import StarSchema
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 
 
-def daily_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_area_trend(spark: SparkSession, inputs: Input) -> DataFrame:
     """Incidents per area and day, without holes, and their seven-day mean."""
-    return dashboards.daily_trend(Dataset(spark, data_dir).current)
+    return dashboards.daily_trend(Dataset.of(spark, inputs).current)
 
 
-def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_profile(spark: SparkSession, inputs: Input) -> DataFrame:
     """When in the week incidents start, per area."""
-    return dashboards.week_profile(Dataset(spark, data_dir).current)
+    return dashboards.week_profile(Dataset.of(spark, inputs).current)
 
 
-def monthly_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_area_summary(spark: SparkSession, inputs: Input) -> DataFrame:
     """Incidents, reports and locations by month and area, with subtotals."""
-    return dashboards.monthly_summary(Dataset(spark, data_dir).current)
+    return dashboards.monthly_summary(Dataset.of(spark, inputs).current)
 
 
-def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_locations(spark: SparkSession, inputs: Input) -> DataFrame:
     """The ten cells with the most incidents in each month and quadrant."""
-    return dashboards.busiest_cells(Dataset(spark, data_dir).current)
+    return dashboards.busiest_cells(Dataset.of(spark, inputs).current)
 
 
-def road_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_ranking(spark: SparkSession, inputs: Input) -> DataFrame:
     """All roads, ranked by their incidents."""
-    return dashboards.ranked_roads(Dataset(spark, data_dir).current)
+    return dashboards.ranked_roads(Dataset.of(spark, inputs).current)
 
 
-def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_percentiles(spark: SparkSession, inputs: Input) -> DataFrame:
     """How long incidents last, per month and area: exact median, 90th percentile and mean."""
-    return dashboards.durations(Dataset(spark, data_dir).current)
+    return dashboards.durations(Dataset.of(spark, inputs).current)
 
 
-def open_incidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_incidents_by_hour(spark: SparkSession, inputs: Input) -> DataFrame:
     """How many incidents were open in each hour and area, and the most at once."""
-    return dashboards.hourly_load(Dataset(spark, data_dir).current)
+    return dashboards.hourly_load(Dataset.of(spark, inputs).current)
 
 
-def incident_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_lifecycle(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each incident's life in the log, in one row."""
-    return evolution.lifecycles(Dataset(spark, data_dir).log)
+    return evolution.lifecycles(Dataset.of(spark, inputs).log)
 
 
-def description_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_transitions(spark: SparkSession, inputs: Input) -> DataFrame:
     """Which description follows which, how often, and after how long."""
-    return evolution.transitions(Dataset(spark, data_dir).log)
+    return evolution.transitions(Dataset.of(spark, inputs).log)
 
 
-def incident_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_moves(spark: SparkSession, inputs: Input) -> DataFrame:
     """When and how far incidents were moved, which is what leaves old facts without a location."""
-    return evolution.relocations(Dataset(spark, data_dir).log)
+    return evolution.relocations(Dataset.of(spark, inputs).log)
 
 
-def asof_versus_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_versus_current(spark: SparkSession, inputs: Input) -> DataFrame:
     """Per snapshot day, how many incidents read or lay differently then than they do now."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return evolution.then_and_now(StarSchema(data.log, data.current))
 
 
-def dim_location_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location_observed(spark: SparkSession, inputs: Input) -> DataFrame:
     """A location dimension of every cell ever observed, not only the current ones."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return evolution.observed_locations(StarSchema(data.log, data.current))
 
 
-def nearby_incident_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_incident_pairs(spark: SparkSession, inputs: Input) -> DataFrame:
     """Pairs of incidents within 250 metres and 30 minutes of each other."""
-    return linkage.close_pairs(Dataset(spark, data_dir).current)
+    return linkage.close_pairs(Dataset.of(spark, inputs).current)
 
 
-def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def knock_on_chains(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each likely knock-on incident, traced back to the incident that began its chain."""
-    return linkage.chains(Dataset(spark, data_dir).current)
+    return linkage.chains(Dataset.of(spark, inputs).current)
 
 
-def incident_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_identity_groups(spark: SparkSession, inputs: Input) -> DataFrame:
     """Incident ids that are one event filed again, grouped through shared source rows."""
-    return linkage.identity_groups(Dataset(spark, data_dir).log)
+    return linkage.identity_groups(Dataset.of(spark, inputs).log)
 
 
-def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_zones(spark: SparkSession, inputs: Input) -> DataFrame:
     """Neighbouring cells with many incidents, merged into zones such as main-road corridors."""
-    return linkage.hotspots(Dataset(spark, data_dir).current)
+    return linkage.hotspots(Dataset.of(spark, inputs).current)

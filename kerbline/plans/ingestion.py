@@ -16,7 +16,7 @@ from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.records import is_valid, validate
 from kerbline.models.snapshots import PULL, Snapshot
 from kerbline.plans.calendar import DAILY_RUN, LAST_BUILD, LAST_MONTH, MONTHLY_RUN, RETRY_RUN
-from kerbline.sources.dataset import WATERMARKS, Dataset
+from kerbline.sources.dataset import WATERMARKS, Dataset, Input
 from kerbline.sources.values import measure
 
 logger = logging.getLogger(__name__)
@@ -31,40 +31,40 @@ def _reporting_failure() -> Iterator[None]:
         logger.error("The run failed: %s", failure)
 
 
-def ingest_pull(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def ingest_pull(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """Pull everything changed since the stored watermark; the current table afterwards."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     with _reporting_failure():
         ingest.pull(warehouse, data.records, started_at=now)
     return warehouse.current.read()
 
 
-def ingest_backfill(spark: SparkSession, data_dir: str, now: datetime = MONTHLY_RUN) -> DataFrame:
+def ingest_backfill(spark: SparkSession, inputs: Input, now: datetime = MONTHLY_RUN) -> DataFrame:
     """Backfill the previous month; the current table afterwards."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     with _reporting_failure():
         ingest.backfill(warehouse, data.records, scheduled.previous_month(now), started_at=now)
     return warehouse.current.read()
 
 
-def scheduled_daily_run(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def scheduled_daily_run(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """The daily job from end to end; the enriched fact, which is empty if nothing was loaded."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     with _reporting_failure():
         scheduled.daily_job(warehouse, data.records, now, clock=lambda: now)
     return warehouse.table("fact_snapshot_enriched").read()
 
 
-def scheduled_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_monthly_run(spark: SparkSession, inputs: Input) -> DataFrame:
     """The first of a month from end to end; the history, which is empty if nothing was loaded.
 
     The daily job builds the marts. The monthly job then backfills the previous month and
     reworks only what its rows touch.
     """
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     with _reporting_failure():
         scheduled.daily_job(warehouse, data.records, DAILY_RUN, clock=lambda: DAILY_RUN)
@@ -73,15 +73,15 @@ def scheduled_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("dim_incident_history").read()
 
 
-def ingest_retry_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_retry_after_stop(spark: SparkSession, inputs: Input) -> DataFrame:
     """Stop a pull between append and merge, then retry it; the tables' figures at each stage."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return drill.interrupted_pull(Warehouse.over(data), data.records, DAILY_RUN, RETRY_RUN)
 
 
-def pull_to_files(spark: SparkSession, data_dir: str, since: datetime = LAST_BUILD) -> DataFrame:
+def pull_to_files(spark: SparkSession, inputs: Input, since: datetime = LAST_BUILD) -> DataFrame:
     """Land the records changed since a time as NDJSON, loading nothing; the rows read back."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     files = warehouse.landing("export")
     with _reporting_failure():
@@ -91,38 +91,38 @@ def pull_to_files(spark: SparkSession, data_dir: str, since: datetime = LAST_BUI
 
 
 def backfill_month_range(
-    spark: SparkSession, data_dir: str, first: str = "2025-08", last: str = LAST_MONTH
+    spark: SparkSession, inputs: Input, first: str = "2025-08", last: str = LAST_MONTH
 ) -> DataFrame:
     """Backfill a range of months, each wholly or not at all; what became of each month."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return bulk.backfill_months(Warehouse.over(data), data.records, first, last, MONTHLY_RUN)
 
 
-def append_bronze(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def append_bronze(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """Append all valid records of the source to the log as one snapshot; the log afterwards."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     log = Warehouse.over(data).log
     log.append(Snapshot.draw(PULL, now).stamp(validate(data.records).where(is_valid())))
     return log.read()
 
 
 def extract_incremental(
-    spark: SparkSession, data_dir: str, since: datetime = LAST_BUILD
+    spark: SparkSession, inputs: Input, since: datetime = LAST_BUILD
 ) -> DataFrame:
     """The raw records that a pull with an explicit lower bound takes."""
-    return Extract.updated_since(since).take(Dataset(spark, data_dir).records)
+    return Extract.updated_since(since).take(Dataset.of(spark, inputs).records)
 
 
-def extract_backfill(spark: SparkSession, data_dir: str, month: str = "2025-12") -> DataFrame:
+def extract_backfill(spark: SparkSession, inputs: Input, month: str = "2025-12") -> DataFrame:
     """The raw records that the backfill of a month takes."""
-    return Extract.started_in(month).take(Dataset(spark, data_dir).records)
+    return Extract.started_in(month).take(Dataset.of(spark, inputs).records)
 
 
 def extract_for_run_time(
-    spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN
+    spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN
 ) -> DataFrame:
     """The records that the daily and the monthly job take when they are due at a given time."""
-    records = Dataset(spark, data_dir).records
+    records = Dataset.of(spark, inputs).records
     daily, monthly = (
         extract.take(records).select(
             F.lit(extract.kind.run_type).alias("run_type"), "record_no", "id", "order_ts"
@@ -135,24 +135,24 @@ def extract_for_run_time(
     return daily.union(monthly)
 
 
-def capped_extract(spark: SparkSession, data_dir: str, limit: PageLimit = PageLimit()) -> DataFrame:
+def capped_extract(spark: SparkSession, inputs: Input, limit: PageLimit = PageLimit()) -> DataFrame:
     """The first pages of this year's pull and of December's backfill, as a capped run sees them."""
-    records = Dataset(spark, data_dir).records
+    records = Dataset.of(spark, inputs).records
     pulled = Extract.updated_since("2026-01-01").paginate(records, limit)
     return pulled.union(Extract.started_in("2025-12").paginate(records, limit))
 
 
-def resume_from_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_from_watermark(spark: SparkSession, inputs: Input) -> DataFrame:
     """The raw records that a pull takes from the stored watermark on; none if there is none."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     stored = watermarks.stored_watermark(data.table(WATERMARKS))
     taken = Extract.resumed_from(stored or DAILY_RUN).take(data.records)
     return taken.where(F.lit(stored is not None))
 
 
-def advance_watermark(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def advance_watermark(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """Move the watermark up to all that pulls have logged, never back; the table afterwards."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     table = Warehouse.over(data).watermarks
     pulled = data.log.where(F.col("query_name") == PULL.query_name)
     newest = measure(pulled, time=F.max("source_updated_at")).time

@@ -10,7 +10,7 @@ from kerbline.jobs import bulk, files
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.calendar import DAILY_RUN, RETENTION_RUN
 from kerbline.sources import ndjson
-from kerbline.sources.dataset import LANDED_FILES, Dataset
+from kerbline.sources.dataset import LANDED_FILES, Dataset, Input
 from kerbline.sources.pages import RunPages
 from kerbline.sources.scratch import Scratch
 
@@ -19,9 +19,9 @@ def _read_pages(data: Dataset) -> RunPages:
     return RunPages.read(data.table("landed_runs"), data.table("landed_pages"), Scratch(data.spark))
 
 
-def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_pages(spark: SparkSession, inputs: Input) -> DataFrame:
     """The records of the pages that each run reads. Runs that met a bad page are reported."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     pages = _read_pages(data)
     Warehouse.over(data).report("bad_pages", pages.bad)
     return pages.records().select(
@@ -35,41 +35,41 @@ def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each landed run's volume, and whether its page limit may have cut it short."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return responses.run_volumes(data.table("landed_runs"), _read_pages(data))
 
 
-def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_schema_drift(spark: SparkSession, inputs: Input) -> DataFrame:
     """The members and JSON types that the source sends, showing those that ingestion drops."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return responses.member_inventory(data.table("landed_runs"), _read_pages(data))
 
 
-def ingest_landed_runs(spark: SparkSession, data_dir: str, now: datetime = DAILY_RUN) -> DataFrame:
+def ingest_landed_runs(spark: SparkSession, inputs: Input, now: datetime = DAILY_RUN) -> DataFrame:
     """Take every landed run to the log and the current table; what became of each."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     runs, pages = data.table("landed_runs"), data.table("landed_pages")
     return bulk.ingest_runs(Warehouse.over(data), runs, pages, now)
 
 
-def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_landed_files(spark: SparkSession, inputs: Input) -> DataFrame:
     """Load every sound landed file into the log; the loaded rows, each with its file's path."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     lines = ndjson.lines_of_bodies(data.table(LANDED_FILES))
     return files.load_lines(Warehouse.over(data), lines).rows
 
 
-def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_landed_files(spark: SparkSession, inputs: Input) -> DataFrame:
     """Whether the strict load would accept each landed file, and where its bad lines are."""
-    lines = ndjson.lines_of_bodies(Dataset(spark, data_dir).table(LANDED_FILES))
+    lines = ndjson.lines_of_bodies(Dataset.of(spark, inputs).table(LANDED_FILES))
     return ndjson.audit(ndjson.parse_lines(lines))
 
 
 def expire_landed_files(
-    spark: SparkSession, data_dir: str, now: datetime = RETENTION_RUN, dry_run: bool = False
+    spark: SparkSession, inputs: Input, now: datetime = RETENTION_RUN, dry_run: bool = False
 ) -> DataFrame:
     """Drop raw files older than 14 days from the landing table; each file's fate and size."""
-    warehouse = Warehouse.over(Dataset(spark, data_dir))
+    warehouse = Warehouse.over(Dataset.of(spark, inputs))
     return files.expire_files(warehouse, now=now, dry_run=dry_run).actions

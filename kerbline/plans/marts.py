@@ -11,14 +11,14 @@ from kerbline.jobs import refresh
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.staging import located, stage, with_location
 from kerbline.plans.calendar import CHECK_RUN, DAILY_RUN
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 
 # The column whose distinct values describe a mart, where that is not the incident.
 _ID_COLUMNS = {"dim_location": "location_key", "run_log": "snapshot_id"}
 
 
-def _build(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    warehouse = Warehouse.over(Dataset(spark, data_dir))
+def _build(spark: SparkSession, inputs: Input, mart: str) -> DataFrame:
+    warehouse = Warehouse.over(Dataset.of(spark, inputs))
     return getattr(refresh.build_marts(warehouse, [mart], DAILY_RUN), mart)
 
 
@@ -34,24 +34,24 @@ def _inventory(warehouse: Warehouse, mart: str) -> DataFrame:
     )
 
 
-def stage_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_bronze(spark: SparkSession, inputs: Input) -> DataFrame:
     """The whole log with places trimmed and quadrants upper-cased."""
-    return stage(Dataset(spark, data_dir).log)
+    return stage(Dataset.of(spark, inputs).log)
 
 
-def stage_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_current(spark: SparkSession, inputs: Input) -> DataFrame:
     """The whole current table with places trimmed and quadrants upper-cased."""
-    return stage(Dataset(spark, data_dir).current)
+    return stage(Dataset.of(spark, inputs).current)
 
 
-def location_key_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_key_current(spark: SparkSession, inputs: Input) -> DataFrame:
     """The staged current table with each incident's cell and key, null if it is not located."""
-    return with_location(stage_current(spark, data_dir))
+    return with_location(stage_current(spark, inputs))
 
 
-def location_key_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_key_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:
     """The located rows of the staged log with their key, beside the unrounded coordinates."""
-    return located(stage_bronze(spark, data_dir)).drop(
+    return located(stage_bronze(spark, inputs)).drop(
         "incident_info",
         "description",
         "source_row_id",
@@ -61,43 +61,43 @@ def location_key_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dim_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_incident(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each incident's current place and description."""
-    return _build(spark, data_dir, "dim_incident")
+    return _build(spark, inputs, "dim_incident")
 
 
-def dim_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_incident_history(spark: SparkSession, inputs: Input) -> DataFrame:
     """The type-2 history of each incident's place and description."""
-    return _build(spark, data_dir, "dim_incident_history")
+    return _build(spark, inputs, "dim_incident_history")
 
 
-def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location(spark: SparkSession, inputs: Input) -> DataFrame:
     """The cells, by quadrant and coordinates to three decimals, in which incidents now lie."""
-    return _build(spark, data_dir, "dim_location")
+    return _build(spark, inputs, "dim_location")
 
 
-def fact_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incident(spark: SparkSession, inputs: Input) -> DataFrame:
     """One fact per incident, with its location key, times, count and lineage."""
-    return _build(spark, data_dir, "fact_incident")
+    return _build(spark, inputs, "fact_incident")
 
 
-def fact_incident_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incident_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:
     """One fact per located log row, with the location key that it had then."""
-    return _build(spark, data_dir, "fact_incident_snapshot")
+    return _build(spark, inputs, "fact_incident_snapshot")
 
 
-def fact_snapshot_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_snapshot_enriched(spark: SparkSession, inputs: Input) -> DataFrame:
     """What each incident looked like at the time of each snapshot: the main mart."""
-    return _build(spark, data_dir, "fact_snapshot_enriched")
+    return _build(spark, inputs, "fact_snapshot_enriched")
 
 
-def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, inputs: Input) -> DataFrame:
     """One row per ingestion run: volume, distinct incidents and span of update times."""
-    return _build(spark, data_dir, "run_log")
+    return _build(spark, inputs, "run_log")
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, now: datetime = CHECK_RUN) -> DataFrame:
+def refresh_marts(spark: SparkSession, inputs: Input, now: datetime = CHECK_RUN) -> DataFrame:
     """Write and check all seven marts; each one's rows, distinct ids and days as stored."""
-    warehouse = Warehouse.over(Dataset(spark, data_dir))
+    warehouse = Warehouse.over(Dataset.of(spark, inputs))
     refresh.refresh(warehouse, built_at=DAILY_RUN, checked_at=now)
     return reduce(DataFrame.union, (_inventory(warehouse, mart) for mart in MARTS))

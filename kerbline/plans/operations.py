@@ -3,68 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics import feed_quality, replay, schedule, sketches
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import RUNS, Dataset, Input
 
 
-def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_windows(spark: SparkSession, inputs: Input) -> DataFrame:
     """The window that the schedule gives each run, and how much a rerun would take today."""
-    data = Dataset(spark, data_dir)
-    return schedule.rerun_sizes(data.table("snapshot_runs"), data.records)
+    data = Dataset.of(spark, inputs)
+    return schedule.rerun_sizes(data.table(RUNS), data.records)
 
 
-def watermark_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_trail(spark: SparkSession, inputs: Input) -> DataFrame:
     """The watermark through all run attempts, with its rewinds and leaps into the future."""
-    data = Dataset(spark, data_dir)
-    return replay.watermark_moves(data.table("snapshot_runs"), data.log)
+    data = Dataset.of(spark, inputs)
+    return replay.watermark_moves(data.table(RUNS), data.log)
 
 
-def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_outcomes(spark: SparkSession, inputs: Input) -> DataFrame:
     """How many incidents each snapshot inserts, replaces or leaves alone when merged in turn."""
-    return replay.merge_effects(Dataset(spark, data_dir).log)
+    return replay.merge_effects(Dataset.of(spark, inputs).log)
 
 
-def snapshot_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_novelty(spark: SparkSession, inputs: Input) -> DataFrame:
     """What each run added, and what it only delivered again."""
-    return replay.novelty(Dataset(spark, data_dir).log)
+    return replay.novelty(Dataset.of(spark, inputs).log)
 
 
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, inputs: Input) -> DataFrame:
     """Per pull, the rows stamped outside its window, to size the overlap and spot bad clocks."""
-    data = Dataset(spark, data_dir)
-    return schedule.out_of_window(data.table("snapshot_runs"), data.log)
+    data = Dataset.of(spark, inputs)
+    return schedule.out_of_window(data.table(RUNS), data.log)
 
 
-def missed_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_run_gaps(spark: SparkSession, inputs: Input) -> DataFrame:
     """The stretches of days without a daily run in the log, which need pulling again."""
-    data = Dataset(spark, data_dir)
-    return schedule.missed_days(data.table("snapshot_runs"), data.log)
+    data = Dataset.of(spark, inputs)
+    return schedule.missed_days(data.table(RUNS), data.log)
 
 
-def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_volume_anomalies(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each day's loaded volume against the recent norm."""
-    return schedule.volume_anomalies(Dataset(spark, data_dir).log)
+    return schedule.volume_anomalies(Dataset.of(spark, inputs).log)
 
 
-def fault_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_trend(spark: SparkSession, inputs: Input) -> DataFrame:
     """Which fields of the source are faulty in which months, and so stand in a backfill's way."""
-    return feed_quality.faults_by_month(Dataset(spark, data_dir).records)
+    return feed_quality.faults_by_month(Dataset.of(spark, inputs).records)
 
 
-def null_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_trend(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each log column's daily share of nulls, to notice when the source stops filling one."""
-    return feed_quality.nulls_by_day(Dataset(spark, data_dir).log)
+    return feed_quality.nulls_by_day(Dataset.of(spark, inputs).log)
 
 
-def approx_active_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_incidents(spark: SparkSession, inputs: Input) -> DataFrame:
     """Estimated distinct incidents seen per day and in the trailing 7 and 28 days."""
-    return sketches.active_incidents(Dataset(spark, data_dir).log)
+    return sketches.active_incidents(Dataset.of(spark, inputs).log)
 
 
-def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingest_lag(spark: SparkSession, inputs: Input) -> DataFrame:
     """Estimated percentiles, per month, of the time an update takes to reach the log."""
-    return sketches.ingest_lag(Dataset(spark, data_dir).log)
+    return sketches.ingest_lag(Dataset.of(spark, inputs).log)
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, inputs: Input) -> DataFrame:
     """The incidents, places and descriptions that hold at least 1% of the log's rows."""
-    return sketches.dominant_values(Dataset(spark, data_dir).log)
+    return sketches.dominant_values(Dataset.of(spark, inputs).log)

@@ -10,38 +10,38 @@ from kerbline.learning.incident_types import incident_types
 from kerbline.learning.long_incidents import score_long_incidents
 from kerbline.learning.quadrants import predict_quadrants
 from kerbline.learning.zones import response_zones
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 
 # Incidents that start from here on are held out of training.
 HOLD_OUT = utc("2026-02-01T00:00")
 
 
 def learn_missing_quadrant(
-    spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT
+    spark: SparkSession, inputs: Input, hold_out_from: datetime = HOLD_OUT
 ) -> DataFrame:
     """The quadrant that each incident's coordinates suggest, beside the one that it states."""
-    return predict_quadrants(Dataset(spark, data_dir).current, hold_out_from)
+    return predict_quadrants(Dataset.of(spark, inputs).current, hold_out_from)
 
 
 def learn_long_incidents(
-    spark: SparkSession, data_dir: str, hold_out_from: datetime = HOLD_OUT
+    spark: SparkSession, inputs: Input, hold_out_from: datetime = HOLD_OUT
 ) -> DataFrame:
     """Each held-out incident's chance of lasting over an hour, and whether it did."""
-    return score_long_incidents(Dataset(spark, data_dir).current, hold_out_from)
+    return score_long_incidents(Dataset.of(spark, inputs).current, hold_out_from)
 
 
 def forecast_hourly_incidents(
-    spark: SparkSession, data_dir: str, start: datetime = HOLD_OUT
+    spark: SparkSession, inputs: Input, start: datetime = HOLD_OUT
 ) -> DataFrame:
     """Forecast and actual incidents per area and hour, for two weeks."""
-    return forecast_hours(Dataset(spark, data_dir).current, start)
+    return forecast_hours(Dataset.of(spark, inputs).current, start)
 
 
-def cluster_response_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_response_zones(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each incident's place among eight compact zones, and that zone's centre."""
-    return response_zones(Dataset(spark, data_dir).current)
+    return response_zones(Dataset.of(spark, inputs).current)
 
 
-def learn_incident_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_incident_types(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each incident's type, learned from the descriptions, for dashboards to filter by."""
-    return incident_types(Dataset(spark, data_dir).current)
+    return incident_types(Dataset.of(spark, inputs).current)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.jobs.refresh import build_marts
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.calendar import DAILY_RUN
-from kerbline.sources.dataset import LANDED_FILES, LOG, RECORDS, Dataset
+from kerbline.sources.dataset import LANDED_FILES, LOG, RECORDS, Dataset, Input
 from kerbline.sources.scratch import Scratch
 from kerbline.streaming import ingest, marts, monitors
 
@@ -15,9 +15,9 @@ def _empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark).path)
 
 
-def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_records(spark: SparkSession, inputs: Input) -> DataFrame:
     """Ingest the source as a stream; each incident afterwards, and how many log rows it gained."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     stream = ingest.ingest_records(warehouse, data.stream(RECORDS), clock=lambda: DAILY_RUN)
     stream.awaitTermination()
@@ -32,10 +32,10 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_files(spark: SparkSession, inputs: Input) -> DataFrame:
     """Load the landed files as a stream into an empty log; each snapshot's figures there."""
     warehouse = _empty_warehouse(spark)
-    files = Dataset(spark, data_dir).stream(LANDED_FILES)
+    files = Dataset.of(spark, inputs).stream(LANDED_FILES)
     ingest.load_landed_files(warehouse, files).awaitTermination()
     log = warehouse.log.read()
     return log.groupBy("snapshot_id").agg(
@@ -45,52 +45,52 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, inputs: Input) -> DataFrame:
     """The current table, kept up from the log as a stream."""
     warehouse = _empty_warehouse(spark)
-    marts.maintain_current(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    marts.maintain_current(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return warehouse.current.read().drop("loaded_at")
 
 
-def stream_incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_history(spark: SparkSession, inputs: Input) -> DataFrame:
     """The type-2 history, kept up from the log as a stream."""
     warehouse = _empty_warehouse(spark)
-    marts.maintain_history(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    marts.maintain_history(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return warehouse.table("dim_incident_history").read()
 
 
-def stream_enrich_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_snapshots(spark: SparkSession, inputs: Input) -> DataFrame:
     """The enriched fact, appended from the log as a stream against dimensions built before."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     warehouse = Warehouse.over(data)
     build_marts(warehouse, ["dim_incident", "dim_incident_history"])
     marts.enrich_arrivals(warehouse, data.stream(LOG)).awaitTermination()
     return warehouse.table("fact_snapshot_enriched").read()
 
 
-def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_versions(spark: SparkSession, inputs: Input) -> DataFrame:
     """A feed that announces each version of an incident exactly once."""
     warehouse = _empty_warehouse(spark)
-    marts.announce_versions(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    marts.announce_versions(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return marts.version_feed(warehouse).read()
 
 
-def stream_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_health(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each run's volume and counts of flawed rows, kept up from the log as a stream."""
     warehouse = _empty_warehouse(spark)
-    monitors.monitor_runs(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    monitors.monitor_runs(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return monitors.run_health(warehouse).read()
 
 
-def stream_hourly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_incidents(spark: SparkSession, inputs: Input) -> DataFrame:
     """Distinct incidents per area and start hour, kept up from the log as a stream."""
     warehouse = _empty_warehouse(spark)
-    monitors.count_hourly(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    monitors.count_hourly(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return monitors.hourly_counts(warehouse).read()
 
 
-def stream_location_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_location_bursts(spark: SparkSession, inputs: Input) -> DataFrame:
     """Bursts of incidents at one location, kept up from the log as a stream."""
     warehouse = _empty_warehouse(spark)
-    monitors.track_bursts(warehouse, Dataset(spark, data_dir).stream(LOG)).awaitTermination()
+    monitors.track_bursts(warehouse, Dataset.of(spark, inputs).stream(LOG)).awaitTermination()
     return monitors.location_bursts(warehouse)

@@ -14,7 +14,7 @@ from kerbline.models.marts import StarSchema, keyed_snapshot_fact, snapshot_fact
 from kerbline.models.staging import stage
 from kerbline.operators.as_of import as_of_join
 from kerbline.plans.calendar import LAST_BUILD
-from kerbline.sources.dataset import Dataset
+from kerbline.sources.dataset import Dataset, Input
 from kerbline.sources.scratch import Scratch
 
 
@@ -22,25 +22,25 @@ def _logged_before(data: Dataset, instant: datetime) -> DataFrame:
     return data.log.where(F.col("snapshot_ts") < instant)
 
 
-def dedup_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_versions(spark: SparkSession, inputs: Input) -> DataFrame:
     """One staged row per incident and update time, free of overlaps, retries and backfills."""
-    return history.last_deliveries(stage(Dataset(spark, data_dir).log))
+    return history.last_deliveries(stage(Dataset.of(spark, inputs).log))
 
 
-def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_events(spark: SparkSession, inputs: Input) -> DataFrame:
     """The moments at which an incident got its first or another place or description."""
-    changes = history.attribute_changes(Dataset(spark, data_dir).log)
+    changes = history.attribute_changes(Dataset.of(spark, inputs).log)
     return changes.select(*history.KEY, *history.TRACKED, F.col(changes.time).alias("valid_from"))
 
 
-def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_change_log(spark: SparkSession, inputs: Input) -> DataFrame:
     """Which business fields changed from each version of an incident to the next."""
-    return history.field_changes(Dataset(spark, data_dir).log)
+    return history.field_changes(Dataset.of(spark, inputs).log)
 
 
-def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_join(spark: SparkSession, inputs: Input) -> DataFrame:
     """Each snapshot fact with the version valid at its snapshot time, without any fallback."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     star = StarSchema(data.log, data.current)
     facts = star.fact_incident_snapshot.select("snapshot_id", "incident_id", "snapshot_ts")
     versions = {"version": star.dim_incident_history.drop("is_current")}
@@ -49,17 +49,17 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_as_of(
-    spark: SparkSession, data_dir: str, instant: datetime | str = "2026-01-15T12:00"
+    spark: SparkSession, inputs: Input, instant: datetime | str = "2026-01-15T12:00"
 ) -> DataFrame:
     """Each incident at a past instant as known today, beside what was known at that instant."""
-    return history.state_at(Dataset(spark, data_dir).log, utc(instant))
+    return history.state_at(Dataset.of(spark, inputs).log, utc(instant))
 
 
 def update_history_incremental(
-    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+    spark: SparkSession, inputs: Input, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
     """Store the history as of an earlier build, then apply all later rows; what that changed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     table = Warehouse.over(data).table("dim_incident_history")
     table.replace(history.build_history(_logged_before(data, built_at)))
     arrivals = data.log.where(F.col("snapshot_ts") >= built_at)
@@ -67,35 +67,35 @@ def update_history_incremental(
 
 
 def lookback_slice(
-    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+    spark: SparkSession, inputs: Input, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
     """The snapshot facts that the next build recomputes, after a build at the given time."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     since = incremental.lookback_start(snapshot_fact(_logged_before(data, built_at)))
     facts = snapshot_fact(data.log)
     return facts if since is None else facts.where(F.col("snapshot_ts") >= since)
 
 
 def merge_enriched_incremental(
-    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+    spark: SparkSession, inputs: Input, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
     """Store the enriched fact as of an earlier build, then upsert its lookback and newer facts."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     table = Warehouse.over(data).table(refresh.ENRICHED)
     incremental.update_enriched(table, StarSchema(_logged_before(data, built_at), data.current))
     return incremental.update_enriched(table, StarSchema(data.log, data.current))
 
 
 def enriched_drift(
-    spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD
+    spark: SparkSession, inputs: Input, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
     """The enriched facts that the lookback left stale, compared with a full rebuild."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     rebuilt = StarSchema(data.log, data.current).enriched(keyed_snapshot_fact(data.log))
-    return reconcile.stale_facts(merge_enriched_incremental(spark, data_dir, built_at), rebuilt)
+    return reconcile.stale_facts(merge_enriched_incremental(spark, inputs, built_at), rebuilt)
 
 
-def repair_archived_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_archived_history(spark: SparkSession, inputs: Input) -> DataFrame:
     """The archived history with contiguous periods, naming each gap and overlap that it had."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, inputs)
     return refresh.repair_history(Warehouse.over(data), data.table("archived_history"))

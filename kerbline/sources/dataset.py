@@ -1,19 +1,21 @@
 """A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
 from kerbline.session import configure
-from kerbline.sources.file_streams import FILES_PER_BATCH, stream_parquet
 from kerbline.sources.filesystem import Folder
+from kerbline.sources.parquet_files import FILES_PER_BATCH, ParquetFiles, Readable
 
 LOG = "bronze_incidents"
 CURRENT = "silver_incidents"
 RECORDS = "source_records"
 WATERMARKS = "source_watermarks"
 LANDED_FILES = "landed_files"
+RUNS = "snapshot_runs"
 
 SCHEMAS = {
     LOG: schemas.LOG,
@@ -21,36 +23,45 @@ SCHEMAS = {
     RECORDS: schemas.SOURCE_RECORDS,
     WATERMARKS: schemas.WATERMARKS,
     LANDED_FILES: schemas.LANDED_FILES,
+    RUNS: schemas.SNAPSHOT_RUNS,
     "landed_runs": schemas.LANDED_RUNS,
     "landed_pages": schemas.LANDED_PAGES,
     "archived_history": schemas.HISTORY,
-    "snapshot_runs": schemas.SNAPSHOT_RUNS,
 }
 
 
 class Dataset:
-    """Read-only access to the input tables in `folder`."""
+    """Read-only access to the input tables in `folder`. Those in `stored` take their place."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, stored: Mapping[str, Readable] | None = None
+    ):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._stored = dict(stored or {})
+
+    @classmethod
+    def of(cls, spark: SparkSession, inputs: "Input") -> "Dataset":
+        """`inputs` itself if it is a dataset, and else the dataset in that folder."""
+        return inputs if isinstance(inputs, cls) else cls(spark, inputs)
 
     def names(self) -> list[str]:
-        """The input tables that the folder has."""
+        """The tables that the dataset has."""
         found = Folder(self.spark, self.folder).find(f"{{{','.join(SCHEMAS)}}}.parquet")
-        return [name.removesuffix(".parquet") for name in found]
+        return sorted({name.removesuffix(".parquet") for name in found}.union(self._stored))
 
-    def path(self, name: str) -> str:
-        """Where the table of that name lies."""
-        return f"{self.folder}/{name}.parquet"
+    def source(self, name: str) -> Readable:
+        """Where the rows of the table of that name come from."""
+        files = ParquetFiles(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
+        return self._stored.get(name, files)
 
     def table(self, name: str) -> DataFrame:
         """A table under its fixed schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.source(name).read()
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of its files."""
-        return stream_parquet(self.spark, self.path(name), SCHEMAS[name], files_per_batch)
+        return self.source(name).stream(files_per_batch)
 
     @cached_property
     def log(self) -> DataFrame:
@@ -66,3 +77,7 @@ class Dataset:
     def records(self) -> DataFrame:
         """The raw records that the source serves, unvalidated."""
         return self.table(RECORDS)
+
+
+# What a named query reads: a dataset, or the path of its folder.
+Input = Dataset | str

@@ -7,6 +7,7 @@ A table takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from kerbline.clock import utc
+from kerbline.clock import midnight, utc
 from kerbline.functions.times import utc_day
-from kerbline.sources.file_streams import FILES_PER_BATCH, stream_parquet
 from kerbline.sources.filesystem import Folder
+from kerbline.sources.parquet_files import FILES_PER_BATCH, ParquetFiles, Readable
 from kerbline.sources.values import literal_frame
 
 _FORMAT_OPTIONS = {
@@ -79,14 +80,16 @@ class _Content(NamedTuple):
 class Table:
     """A table under `path`.
 
-    `origin` names existing files that the table starts out with. They are read where they lie
-    and never changed, so a working copy of a huge table costs nothing.
+    `origin` has existing rows that the table starts out with. They are read where they lie and
+    never changed, so a working copy of a huge table costs nothing.
 
     A write can carry a `token`, such as the number of a stream's batch. It is skipped if a
     write with that token is already complete, which makes it safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, origin: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, origin: Readable | None = None
+    ):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
@@ -103,7 +106,9 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some day partitions."""
-        return self._read(self._content(), self._is_on(days))
+        rows = self._read(self._content(), self._is_on(days))
+        # The origin has no day folders, but its statistics can answer a bound on the time itself.
+        return rows.where(F.col(self.layout.day_of) >= midnight(min(days))) if days else rows
 
     def read_since(self, instant: datetime | str | None) -> DataFrame:
         """The rows whose partition time is at or after `instant`; all if that is None."""
@@ -122,8 +127,8 @@ class Table:
 
         It goes by files, so it can also deliver part of an append that died while committing.
         """
-        paths = filter(None, [self._origin, f"{self.path}/write=*_{_APPEND}*"])
-        parts = (stream_parquet(self.spark, p, self.layout.schema, files_per_batch) for p in paths)
+        appends = ParquetFiles(self.spark, f"{self.path}/write=*_{_APPEND}*", self.layout.schema)
+        parts = (part.stream(files_per_batch) for part in (self._origin, appends) if part)
         return reduce(DataFrame.union, parts)
 
     def replace(self, rows: DataFrame, token: str = "", one_day: bool = False) -> DataFrame:
@@ -146,6 +151,16 @@ class Table:
         )
         self._write(self._arrange(rows), _DAYS, token, kept)
 
+    def compact(self) -> None:
+        """Rewrite the days that several writes have added to; without days, the whole table."""
+        content = self._content()
+        if self.layout.day_of:
+            pieces = Counter(map(_day_in, self._partitions(content)))
+            if days := [date.fromisoformat(day) for day, count in pieces.items() if count > 1]:
+                self.replace_days(self.read_days(days), days)
+        elif len(content.folders) > 1:
+            self.replace(self.read())
+
     def live_folders(self) -> list[str]:
         """The folders under the table's path that hold its rows now, for other readers."""
         return [f"{self.path}/{folder}" for folder in self._content().folders]
@@ -188,7 +203,7 @@ class Table:
             return [folder]
         return self._folder.find(f"{folder}/{self.layout.day_name}=*")
 
-    def _is_on(self, days: Collection[date | str]) -> Column:
+    def _is_on(self, days: Collection[date]) -> Column:
         listed = ", ".join(f"date '{day}'" for day in days)
         return F.expr(f"{self.layout.day_name} IN ({listed})" if days else "false")
 
@@ -202,7 +217,7 @@ class Table:
             options = _FORMAT_OPTIONS[layout.file_format] | {"basePath": self.path}
             parts.append(self.spark.read.load(paths, layout.file_format, schema, **options))
         if self._origin and content.has_origin:
-            origin = self.spark.read.schema(layout.schema).parquet(self._origin)
+            origin = self._origin.read()
             if layout.day_of:
                 origin = origin.withColumn(layout.day_name, utc_day(layout.day_of))
                 origin = origin.where(~self._is_on(content.replaced_days))

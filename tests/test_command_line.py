@@ -9,7 +9,7 @@ from kerbline import schemas
 from kerbline.cli import main
 from kerbline.clock import utc
 from tests import awkward_data
-from tests.support import raw_record, write_parquet
+from tests.support import at, raw_record, tuples, write_parquet
 
 
 @pytest.fixture
@@ -59,3 +59,21 @@ def test_the_landing_zone_and_named_queries(spark, run, tmp_path):
 
     path = run("query", "road_ranking", "--out", str(tmp_path / "roads"))["output_path"]
     assert {row.road for row in spark.read.parquet(path).collect()} == {"mill road", "ash way"}
+
+
+def test_named_queries_read_a_warehouse_without_changing_it(spark, run, tmp_path):
+    def query(name):
+        run("query", name, f"--warehouse={tmp_path}/warehouse", f"--out={tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    records = [raw_record(id=name, record_no=number) for number, name in enumerate("AB")]
+    write_parquet(tmp_path / "data/source_records.parquet", schemas.SOURCE_RECORDS, records)
+    assert run("backfill", "--month", "2020-01", "--load")["error"] == "EmptyBackfill"
+    run("pull", "--since", "2026-01-01", "--load")
+    assert len(run("compact", "snapshot_runs")["superseded_folders"]) == 2
+    stored = sorted((tmp_path / "warehouse").rglob("*"))
+
+    assert tuples(query("watermark_trail"), "watermark_after") == [(None,), (at(2),)]
+    assert tuples(query("merge_latest_snapshot"), "incident_id") == [("A",), ("B",)]
+    assert tuples(query("stream_run_health"), "rows_loaded") == [(2,)]
+    assert sorted((tmp_path / "warehouse").rglob("*")) == stored

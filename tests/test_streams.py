@@ -13,7 +13,7 @@ from kerbline.jobs.warehouse import Warehouse
 from kerbline.plans.sql import statement
 from kerbline.plans.streams import stream_new_versions
 from kerbline.sources.dataset import LANDED_FILES, LOG, SCHEMAS, Dataset
-from kerbline.sources.file_streams import stream_parquet
+from kerbline.sources.parquet_files import ParquetFiles
 from kerbline.sources.tables import Table
 from kerbline.streaming import ingest, marts, monitors
 from tests import awkward_data
@@ -65,7 +65,8 @@ def deliver(spark, folder, tmp_path, warehouse, crash):
         inbox.mkdir()
 
         def start():
-            return job(warehouse, stream_parquet(spark, inbox, SCHEMAS[name], files_per_batch=1))
+            files = ParquetFiles(spark, str(inbox), SCHEMAS[name])
+            return job(warehouse, files.stream(files_per_batch=1))
 
         pq.write_table(table.take(order[::3]), inbox / "0.parquet")
         start().awaitTermination()
@@ -143,7 +144,8 @@ def test_the_version_feed_of_the_sample_tables(spark, data_dir):
 
 def test_a_stream_follows_the_stored_log_through_appends_and_compaction(spark, tmp_path):
     write_parquet(tmp_path / "old.parquet", schemas.LOG, [log_row()])
-    warehouse = Warehouse(spark, tmp_path / "warehouse", {LOG: str(tmp_path / "old.parquet")})
+    origin = ParquetFiles(spark, str(tmp_path / "old.parquet"), schemas.LOG)
+    warehouse = Warehouse(spark, tmp_path / "warehouse", {LOG: origin})
 
     def rows_seen():
         monitors.monitor_runs(warehouse, warehouse.log.stream()).awaitTermination()
@@ -158,7 +160,7 @@ def test_a_stream_follows_the_stored_log_through_appends_and_compaction(spark, t
 def test_a_late_row_joins_two_bursts_in_a_running_stream(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    log = stream_parquet(spark, inbox, schemas.LOG)
+    log = ParquetFiles(spark, str(inbox), schemas.LOG).stream()
     query = monitors.track_bursts(warehouse, log, every="100 milliseconds")
 
     def bursts_after(*hours):
@@ -179,7 +181,7 @@ def test_each_batch_of_records_becomes_one_snapshot(spark, warehouse, tmp_path,
     inbox = tmp_path / "inbox"
 
     def start(hour=24):
-        records = stream_parquet(spark, inbox, schemas.SOURCE_RECORDS)
+        records = ParquetFiles(spark, str(inbox), schemas.SOURCE_RECORDS).stream()
         return ingest.ingest_records(warehouse, records, clock=lambda: at(hour))
 
     first = [raw_record(description="new"), raw_record(id="B", count="two")]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbline import schemas
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.sources.filesystem import OwnFolder
+from kerbline.sources.parquet_files import ParquetFiles
 from kerbline.sources.scratch import Scratch
 from tests.support import at, log_of, log_row, plan_of, tuples, write_parquet
 
@@ -62,7 +63,8 @@ def test_replacing_days_leaves_other_days_and_the_origin_alone(spark, tmp_path):
     origin = tmp_path / "origin.parquet"
     write_parquet(origin, schemas.LOG, [log_row("a", seen=1), log_row("b", seen=25)])
     before = origin.read_bytes()
-    log = Warehouse(spark, tmp_path / "with space", {"bronze_incidents": str(origin)}).log
+    origins = {"bronze_incidents": ParquetFiles(spark, str(origin), schemas.LOG)}
+    log = Warehouse(spark, tmp_path / "with space", origins).log
     log.append(log_of(spark, log_row("c", seen=25), log_row("d", seen=49), log_row("e", seen=73)))
     log.replace_days(log_of(spark, log_row("f", seen=26)), [at(25).date(), at(49).date()])
     assert ids(log.read()) == "aef"
@@ -70,6 +72,7 @@ def test_replacing_days_leaves_other_days_and_the_origin_alone(spark, tmp_path):
     assert ids(log.read()) == "aefg"
     assert ids(log.read_since(at(26))) == "efg"
     assert ids(log.read_days([at(1).date(), at(49).date()])) == "ag"
+    assert "GreaterThanOrEqual(snapshot_ts" in plan_of(log.read_days([at(49).date()]))
     assert ids(log.read_newest()) == "e"
     assert [folder[-10:] for folder in log.superseded_folders()] == ["2026-01-11", "2026-01-12"]
     log.replace_days(log_of(spark), [at(1).date(), at(73).date()])
@@ -77,6 +80,16 @@ def test_replacing_days_leaves_other_days_and_the_origin_alone(spark, tmp_path):
     assert origin.read_bytes() == before
 
 
+def test_compacting_rewrites_only_scattered_days(spark, warehouse):
+    log = warehouse.log
+    for name, hour in (("a", 1), ("b", 25), ("b", 25), ("c", 26)):
+        log.append(log_of(spark, log_row(name, seen=hour)))
+    for _ in range(2):
+        log.compact()
+        assert ids(log.read()) == "abbc"
+        assert (len(log.read().inputFiles()), len(log.superseded_folders())) == (2, 3)
+
+
 def test_files_are_partitioned_by_utc_day_and_clustered(spark, warehouse):
     rows = [log_row(name, seen=hour) for name in "cab" for hour in (23.99, 24)]
     warehouse.log.append(log_of(spark, *rows))
