@@ -1,4 +1,4 @@
-"""Catching the marts up with the log, at a cost that follows its new rows and not its size.
+"""Catching the marts up with the log, rewriting only the days that its new rows touch.
 
 The table `refreshed_days` says how many rows each day of the log had at the last catch-up, and
 a day that has more now is reworked. That table is written last and every step can be repeated,
@@ -14,7 +14,12 @@ from functools import partial
 from kerbline import schemas
 from kerbline.clock import midnight, utc
 from kerbline.functions.times import utc_day
-from kerbline.jobs.incremental import update_enriched, update_history, update_run_log
+from kerbline.jobs.incremental import (
+    update_enriched,
+    update_history,
+    update_incident_fact,
+    update_run_log,
+)
 from kerbline.jobs.refresh import ENRICHED, CheckResult, build_marts, run_checks
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.marts import StarSchema, snapshot_fact
@@ -24,8 +29,8 @@ from kerbline.sources.values import literal_frame
 
 logger = logging.getLogger(__name__)
 
-# These do not read the log, and are rebuilt from the current table.
-_CURRENT_MARTS = ("dim_incident", "dim_location", "fact_incident")
+# These have no day partitions, and are rebuilt from a few columns of the current table.
+_REBUILT_MARTS = ("dim_incident", "dim_location")
 
 
 def catch_up(warehouse: Warehouse, now: datetime | None = None) -> CheckResult:
@@ -57,17 +62,20 @@ def update_marts(warehouse: Warehouse, built_at: datetime | None = None) -> Star
 
 
 def _rework(warehouse: Warehouse, days: Collection[date], built_at: datetime) -> StarSchema:
-    if not days:
-        return build_marts(warehouse, _CURRENT_MARTS, built_at)
     log, arrivals, table = warehouse.log.read(), warehouse.log.read_days(days), warehouse.table
     with Scratch(warehouse.spark) as scratch:
-        steps = [
-            partial(build_marts, warehouse, _CURRENT_MARTS, built_at),
+        from_log = [
             partial(update_history, table("dim_incident_history"), log, arrivals, scratch),
             partial(table("fact_incident_snapshot").replace_days, snapshot_fact(arrivals), days),
             partial(update_run_log, table("run_log"), log, arrivals, built_at),
         ]
-        side_by_side(warehouse.spark, operator.call, steps)
-    star, first_day = warehouse.star_schema(built_at), midnight(min(days))
-    star.fact_snapshot_enriched = update_enriched(table(ENRICHED), star, back_to=first_day)
+        from_current = [
+            partial(update_incident_fact, table("fact_incident"), warehouse.current),
+            partial(build_marts, warehouse, _REBUILT_MARTS, built_at),
+        ]
+        side_by_side(warehouse.spark, operator.call, (from_log if days else []) + from_current)
+    star = warehouse.star_schema(built_at)
+    if days:
+        back_to = midnight(min(days))
+        star.fact_snapshot_enriched = update_enriched(table(ENRICHED), star, back_to=back_to)
     return star

@@ -69,6 +69,20 @@ def update_enriched(
     return table.read()
 
 
+def update_incident_fact(table: Table, current: Table) -> None:
+    """Rewrite the days on which the stored fact has other rows than the current table.
+
+    A merge gives each row that it writes a new snapshot or load time. So the hashes of the rows
+    that both tables share cancel out, and a day on which something is left has changed.
+    """
+    stamp = "incident_id", "last_snapshot_id", "loaded_at"
+    both = table.read().select(*stamp).union(current.read().select(*stamp))
+    left_over = F.bit_xor(F.xxhash64(*stamp)).alias("left_over")
+    by_day = both.groupBy(utc_day("loaded_at").alias("day")).agg(left_over)
+    if days := [row.day for row in by_day.where(F.col("left_over") != 0).collect()]:
+        table.replace_days(marts.incident_fact(current.read_days(days)), days)
+
+
 def update_run_log(table: Table, log: DataFrame, arrivals: DataFrame, built_at: datetime) -> None:
     """Sum up anew the snapshots that have rows among `arrivals`, and keep the other summaries."""
     fresh = marts.run_summaries(around_snapshots(log, arrivals), built_at)

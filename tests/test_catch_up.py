@@ -4,39 +4,44 @@ import pytest
 
 from kerbline.clock import utc
 from kerbline.jobs import catch_up
-from kerbline.jobs.merge import rebuild
+from kerbline.jobs.merge import merge_candidates, rebuild
 from kerbline.jobs.refresh import ENRICHED
 from kerbline.jobs.warehouse import MARTS
+from kerbline.models.current import newest_rows
 from tests import awkward_data
 from tests.support import assert_same_rows, at, dicts, log_of, log_row, tuples
 
 
+def load(warehouse, rows, hour):
+    appended = warehouse.log.append(log_of(warehouse.spark, *rows))
+    merge_candidates(warehouse, newest_rows(appended), at(hour))
+
+
 def assert_marts_are_as_derived(warehouse, built_at):
     derived = warehouse.star_schema(built_at, derive=MARTS)
     for name in MARTS.keys() - {ENRICHED}:
         assert_same_rows(dicts(warehouse.table(name).read()), dicts(getattr(derived, name)))
 
 
-def test_new_and_late_rows_give_the_marts_of_the_whole_log(spark, warehouse):
+def test_new_and_late_rows_give_the_marts_of_the_whole_log(warehouse):
     rows = awkward_data.log_rows()
     early = [row for row in rows if row["snapshot_ts"] < utc("2026-02-14")]
     late = [row for row in rows if row["snapshot_ts"] >= utc("2026-02-14")]
-    for hour, arrivals in enumerate([early[5:], late + early[:5]]):
-        warehouse.log.append(log_of(spark, *arrivals))
-        rebuild(warehouse, at(hour))
+    for hour, arrivals in {0: early[5:], 24: late + early[:5]}.items():
+        load(warehouse, arrivals, hour)
         star = catch_up.update_marts(warehouse, at(hour))
-    assert_marts_are_as_derived(warehouse, at(1))
+    assert_marts_are_as_derived(warehouse, at(24))
     assert star.run_log.groupBy().sum("rows_loaded").first()[0] == len(rows)
 
 
-def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(
-    spark, warehouse, monkeypatch
-):
-    hours = {"A": 5, "C": 200}
-    warehouse.log.append(log_of(spark, *(log_row(name, h, h) for name, h in hours.items())))
+def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(warehouse, monkeypatch):
+    load(warehouse, [log_row("A", 5, 5)], 5)
+    load(warehouse, [log_row("C", 200, 200)], 200)
     catch_up.update_marts(warehouse, at(201))
-    # This snapshot is loaded long after its time, far behind the enriched fact's lookback.
-    warehouse.log.append(log_of(spark, log_row("B", 50, 50)))
+    # B's snapshot is loaded long after its time, far behind the enriched fact's lookback.
+    warehouse.log.append(log_of(warehouse.spark, log_row("B", 50, 50)))
+    # C's current row is replaced within its day, whose size stays the same.
+    load(warehouse, [log_row("C", 201, 202, count=2)], 202)
 
     def stop(*_, **__):
         raise InterruptedError
@@ -47,8 +52,8 @@ def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(
     star = catch_up.update_marts(warehouse, at(203))
 
     assert_marts_are_as_derived(warehouse, at(203))
-    assert tuples(star.fact_snapshot_enriched, "incident_id") == [("A",), ("B",), ("C",)]
-    for name in ("dim_incident_history", "fact_incident_snapshot", ENRICHED):
+    assert tuples(star.fact_snapshot_enriched, "incident_id") == [("A",), ("B",), ("C",), ("C",)]
+    for name in ("dim_incident_history", "fact_incident", "fact_incident_snapshot", ENRICHED):
         (first_day,) = (f for f in warehouse.table(name).live_folders() if f.endswith("2026-01-10"))
         assert "write=000001" in first_day
 
