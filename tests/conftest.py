@@ -23,8 +23,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The jobs are too short to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC, off the hour and with summer time: no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Thousands of small jobs run in one session; their records would fill the heap.
