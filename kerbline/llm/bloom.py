@@ -1,7 +1,7 @@
 """A two-pass Bloom filter for repeated keys, made of built-in aggregates and bit operations.
 
 The first pass fills a blocked counting filter: a key picks one block, and in each of the block's
-four lanes one of fifteen 4-bit counters. Adding whole lanes adds their counters, so tasks combine
+eight lanes one of seven 8-bit counters. Adding whole lanes adds their counters, so tasks combine
 their parts by a plain `sum`, and the filter stays distributed. A key can be a repeat only if all
 its counters reach two. Just those counters are kept, as bits, and folded into a bitmap of bounded
 size. The second pass probes that bitmap wherever the rows lie.
@@ -16,10 +16,10 @@ from kerbline.sources.scratch import Scratch, materialize
 
 MAX_FILTER_BYTES = 256 << 20
 
-_LANES = range(4)
-_COUNTERS_PER_LANE = 15
-_COUNTER_MAX = 15
-_LOWEST_COUNTER_BITS = int("1" * _COUNTERS_PER_LANE, 16)
+_COUNTER_BITS = 8
+_COUNTERS_PER_LANE = 7
+_LANES = range(_COUNTER_BITS)
+_LOWEST_COUNTER_BITS = int("01" * _COUNTERS_PER_LANE, 16)
 # With at most so many keys to a block, under 1% of the single keys look repeated.
 _KEYS_PER_BLOCK = 4
 _WORDS_PER_PAGE = 64
@@ -54,16 +54,11 @@ def flag_possible_repeats(
 def _counters_at_two(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """The blocks that may hold a repeated key, with a bit for each counter that reached two."""
     counters = [_counter(key, lane) for lane in _LANES]
+    lanes = [_above_one(F.try_sum(counter)) for counter in counters]
     # In a crowded block a counter may have run over, so each one that was touched is kept.
-    lanes = [
-        F.when(F.count("*") > _COUNTER_MAX, F.bit_or(one)).otherwise(_above_one(F.try_sum(one)))
-        for one in counters
-    ]
-    return (
-        rows.groupBy(_block(key, blocks).alias("block"))
-        .agg(F.when(F.least(*lanes) > 0, _combine(lanes)).alias("bits"))
-        .where(F.isnotnull("bits"))
-    )
+    crowded = F.when(F.count("*") >= 2**_COUNTER_BITS, F.bit_or(_combine(counters)))
+    bits = crowded.when(F.least(*lanes) > 0, _combine(lanes)).alias("bits")
+    return rows.groupBy(_block(key, blocks).alias("block")).agg(bits).where(F.isnotnull("bits"))
 
 
 def _fold(repeated: DataFrame, words: int) -> DataFrame:
@@ -88,21 +83,20 @@ def _counter(key: str, lane: int) -> Column:
     """A lane in which the key's counter is one and all others are zero."""
     random_bits = F.xxhash64(key, F.lit(lane)).bitwiseAND(0xFFFF)
     slot = F.shiftright(random_bits * _COUNTERS_PER_LANE, 16).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), slot * 4)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), slot * _COUNTER_BITS)
 
 
 def _above_one(lane: Column) -> Column:
-    high_bits = [F.shiftright(lane, bit) for bit in (1, 2, 3)]
-    return _any_bits(high_bits).bitwiseAND(_LOWEST_COUNTER_BITS)
+    """A lane with ones where `lane` counts two or more: there, half the count plus 127 carries."""
+    low_bits = 0x7F * _LOWEST_COUNTER_BITS
+    carried = F.shiftright(lane, 1).bitwiseAND(low_bits) + low_bits
+    return F.shiftright(carried, _COUNTER_BITS - 1).bitwiseAND(_LOWEST_COUNTER_BITS)
 
 
 def _combine(lanes: list[Column]) -> Column:
     """Interleave lanes whose counters are all zero or one into a single word."""
-    return _any_bits([F.shiftleft(lane, number) for number, lane in enumerate(lanes)])
-
-
-def _any_bits(words: list[Column]) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), words)
+    shifted = (F.shiftleft(lane, number) for number, lane in enumerate(lanes))
+    return reduce(lambda left, right: left.bitwiseOR(right), shifted)
 
 
 def _power_of_two(at_least: float) -> int:
