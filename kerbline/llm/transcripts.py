@@ -10,7 +10,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise, product, repeat
+from itertools import product, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -86,15 +86,10 @@ class TranscriptModel:
             score += sum(self._emissions.get(feature, 0) for feature in line.features.items())
         scores = scores[:, :_START]
         scores[:1] += self._starts
-        roles, starts = [], []
-        for line, state in zip(lines, best_path(scores, repeat(self._moves))):
-            role, opens = _STATES[state]
-            if opens:
-                texts[line.number] = texts[line.number][line.marker_length :]
-                roles.append(role)
-                starts.append(line.number)
-        bodies = ("\n".join(texts[start:end]) for start, end in pairwise([*starts, len(texts)]))
-        return list(zip(roles, (body.rstrip().removesuffix(TURN_END).strip() for body in bodies)))
+        states = (_STATES[state] for state in best_path(scores, repeat(self._moves)))
+        openings = [(line, role) for line, (role, opens) in zip(lines, states) if opens]
+        ends = [*(line.number for line, _ in openings[1:]), len(texts)]
+        return [(role, _body(texts, line, end)) for (line, role), end in zip(openings, ends)]
 
 
 def format_chats(
@@ -158,6 +153,12 @@ def _split(transcript: str | None) -> list[str]:
     return (transcript or "").replace("\r\n", "\n").split("\n")
 
 
+def _body(texts: Sequence[str], opening: _Line, end: int) -> str:
+    turn = "\n".join(texts[opening.number : end]).rstrip()
+    marker, body = turn[: opening.marker_length], turn[opening.marker_length :]
+    return (body.removesuffix(TURN_END) if TURN_START in marker else body).strip()
+
+
 def _read(texts: Sequence[str]) -> list[_Line]:
     """The lines that are not blank. A feature that does not apply to one is left out."""
     markers = [_MARKER.match(text) for text in texts]
