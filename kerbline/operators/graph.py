@@ -13,6 +13,7 @@ from kerbline.sources.scratch import Scratch, materialize
 
 # Arrow batches of edges that a task joins up at once; 10,000 edges each by default.
 BATCHES_IN_MEMORY = 200
+EDGES_IN_LAST_PASS = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the first, in a random order, of all the nodes it was joined with. That contracts the
     graph by a constant factor even if it is one long path (Bögeholz, Brand and Todor, 2020).
     No task needs all edges of a node, and each pass is written out, so lineage stays short.
+    The last pass is a single task, once at most `EDGES_IN_LAST_PASS` edges are left.
     """
     with Scratch(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
-        while not merges or not edges.isEmpty():
-            stars = scratch.keep(_join_up_locally(edges, seed=len(merges)))
+        edges = scratch.keep(edges.select("a", "b"))
+        while edges.count() > EDGES_IN_LAST_PASS:
+            spread = edges.hint("rebalance", "a")
+            stars = scratch.keep(_join_up_locally(spread, len(merges), BATCHES_IN_MEMORY))
             merge = stars.groupBy("node").agg(F.min_by("hub", "hub_rank").alias("into"))
             merges.append(scratch.keep(merge))
             edges = scratch.keep(_contract(stars, merges[-1]))
+        stars = _join_up_locally(edges.coalesce(1), len(merges), batches_at_once=None)
+        merges.append(scratch.keep(stars.select("node", F.col("hub").alias("into"))))
         labels = reduce(lambda later, earlier: _compose(earlier, later), reversed(merges))
         summary = F.min("node").alias("component"), F.count("*").alias("size")
         components = scratch.keep(labels.groupBy("into").agg(*summary))
@@ -83,11 +89,11 @@ def _follow_locally(links: DataFrame) -> DataFrame:
     return links.mapInArrow(follow, f"node {node}, parent {node}, root {node}, depth long")
 
 
-def _join_up_locally(edges: DataFrame, seed: int) -> DataFrame:
+def _join_up_locally(edges: DataFrame, seed: int, batches_at_once: int | None) -> DataFrame:
     """Replace each task's edges by stars: every node, and as its hub the lowest it reaches."""
 
     def stars(batches):
-        while chunk := list(islice(batches, BATCHES_IN_MEMORY)):
+        while chunk := list(islice(batches, batches_at_once)):
             table = pa.Table.from_batches(chunk)
             ends = pa.chunked_array(table["a"].chunks + table["b"].chunks).combine_chunks()
             encoded = pc.dictionary_encode(ends)
@@ -111,12 +117,7 @@ def _join_up_locally(edges: DataFrame, seed: int) -> DataFrame:
 
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
     node = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.select("a", "b")
-        .hint("rebalance", "a")
-        .withColumns(ranks)
-        .mapInArrow(stars, f"node {node}, hub {node}, hub_rank long")
-    )
+    return edges.withColumns(ranks).mapInArrow(stars, f"node {node}, hub {node}, hub_rank long")
 
 
 def _contract(stars: DataFrame, merge: DataFrame) -> DataFrame:
