@@ -12,6 +12,8 @@ from kerbline.operators.timeline import Timeline
 
 # The stretch of time whose instants one task sweeps. It must divide an hour.
 _SWEEP_MICROS = 10 * MICROS_PER_SECOND
+# A quiet stretch is spelled out in steps of so many hours, so that no array holds millennia.
+_HOURS_AT_ONCE = 10_000
 
 
 def hourly_concurrency(
@@ -47,13 +49,15 @@ def hourly_concurrency(
     carried_in = at_start - F.col("just_ended")
     # An hour's row also stands for the quiet hours after it, through which its level lasts.
     last = F.when(at_end > 0, F.col("next_hour") - 1).otherwise(F.col("hour"))
+    step_end = F.least(F.col("step") + (_HOURS_AT_ONCE - 1), last)
     is_quiet = F.col("each_hour") > F.col("hour")
     peak = F.greatest(carried_in, at_start + F.col("rise"))
     return (
         hours.withColumns(
             {"level": F.sum("net").over(along), "next_hour": F.lead("hour").over(along)}
         )
-        .withColumn("each_hour", F.explode(F.sequence("hour", last)))
+        .withColumn("step", F.explode(F.sequence("hour", last, F.lit(_HOURS_AT_ONCE))))
+        .withColumn("each_hour", F.explode(F.sequence("step", step_end)))
         .select(
             *keys,
             hour_start(F.col("each_hour")).alias("hour_start"),

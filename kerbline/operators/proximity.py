@@ -15,13 +15,16 @@ from kerbline.functions.geo import EARTH_RADIUS_M, great_circle_m
 from kerbline.functions.numbers import floor_div
 from kerbline.functions.times import micros_between
 from kerbline.operators.as_of import as_of_join
-from kerbline.operators.hot_keys import HotKeys
+from kerbline.operators.hot_keys import MAX_SLICES, HotKeys
 from kerbline.operators.ranking import first_per_key
 from kerbline.operators.timeline import Timeline
 from kerbline.sources.scratch import materialize
+from kerbline.sources.values import measure
 
 # More events than this in one cell and time slot are a crowd, which is never paired up.
 CROWD_SIZE = 32
+# Where all pairs are asked for, a bucket is split into parts of about so many events.
+PART_SIZE = 200
 
 # Relative allowance for rounding at cell borders.
 _SLACK = 1e-6
@@ -31,9 +34,28 @@ _BUCKET = ["cell", "slot"]
 def nearby_pairs(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataFrame:
     """Each pair of events within both limits, once, as the structs `first` and `second`.
 
-    An equi-join on cell and time slot finds the candidates, about ten for each true pair.
+    An equi-join on cell and time slot finds the candidates, about ten for each true pair. The
+    pairs of a crowd are quadratic, so its work is spread: the earlier events are split into
+    parts, and the later ones are copied to each.
     """
-    return _with_all_later(_in_buckets(events, radius_m, max_gap), events, radius_m, max_gap)
+    firsts, seconds = _sides(_in_buckets(events, radius_m, max_gap), events, radius_m, max_gap)
+    parts = F.ceil(F.count("*") / PART_SIZE).alias("parts")
+    crowds = firsts.groupBy(*_BUCKET).agg(parts).where("parts > 1")
+    if crowds.isEmpty():
+        return _near_pairs(firsts, seconds, _BUCKET, radius_m, max_gap)
+
+    crowds, keys = materialize(crowds), [*_BUCKET, "part"]
+    # The parts are small in bytes, so Spark would coalesce them again if left to choose.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks += min(measure(crowds, parts=F.sum("parts")).parts, MAX_SLICES)
+
+    def in_parts(side: DataFrame, part: Column) -> DataFrame:
+        side = side.join(crowds, _BUCKET, "left").fillna({"parts": 1})
+        return side.withColumn("part", part).drop("parts").repartition(tasks, *keys)
+
+    firsts = in_parts(firsts, F.pmod(F.xxhash64("first.id"), "parts"))
+    seconds = in_parts(seconds, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return _near_pairs(firsts, seconds, keys, radius_m, max_gap)
 
 
 def latest_nearby(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataFrame:
@@ -44,7 +66,8 @@ def latest_nearby(events: DataFrame, radius_m: float, max_gap: timedelta) -> Dat
     """
     firsts = _in_buckets(events, radius_m, max_gap)
     crowds = materialize(firsts.groupBy(*_BUCKET).count().where(F.col("count") > CROWD_SIZE))
-    pairs = _with_all_later(firsts.join(crowds, _BUCKET, "left_anti"), events, radius_m, max_gap)
+    sparse = _sides(firsts.join(crowds, _BUCKET, "left_anti"), events, radius_m, max_gap)
+    pairs = _near_pairs(*sparse, _BUCKET, radius_m, max_gap)
     if not crowds.isEmpty():
         crowded = firsts.join(crowds, _BUCKET, "left_semi")
         pairs = pairs.union(_with_next_per_cell(crowded, events, radius_m, max_gap))
@@ -56,17 +79,23 @@ def _in_buckets(events: DataFrame, radius_m: float, max_gap: timedelta) -> DataF
     return _in_own_cell(events, 2 * radius_m).withColumn("slot", _slot(max_gap))
 
 
-def _with_all_later(
+def _sides(
     bucketed: DataFrame, events: DataFrame, radius_m: float, max_gap: timedelta
-) -> DataFrame:
-    """Pair each event from `_in_buckets` with all later `events` that are near it."""
+) -> tuple[DataFrame, DataFrame]:
+    """Events from `_in_buckets` and all `events`, copied so that near ones share one bucket."""
     slots = F.explode(F.array("slot", F.col("slot") + 1))
     firsts = bucketed.select("cell", slots.alias("slot"), _event().alias("first"))
     seconds = _in_cells_within(events, 2 * radius_m, radius_m).select(
         "cell", _slot(max_gap).alias("slot"), _event().alias("second")
     )
+    return firsts, seconds
+
+
+def _near_pairs(
+    firsts: DataFrame, seconds: DataFrame, keys: list[str], radius_m: float, max_gap: timedelta
+) -> DataFrame:
     # Spark's size estimate ignores the copies, so it must not decide on a broadcast.
-    pairs = firsts.hint("merge").join(seconds, _BUCKET)
+    pairs = firsts.hint("merge").join(seconds, keys)
     return pairs.where(_are_near(radius_m, max_gap)).select("first", "second")
 
 

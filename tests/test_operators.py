@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators import proximity
+from kerbline.operators import graph, proximity
 from kerbline.operators.as_of import as_of_join
 from kerbline.operators.distributions import exact_percentiles, heavy_hitters
 from kerbline.operators.graph import connected_components, trace_roots
@@ -99,7 +99,9 @@ def test_as_of_join_equals_a_range_join(spark, draw, any_slicing):
     assert tuples(actual, "key", "time", "version.value", "fixed.mark") == expected
 
 
-def test_components_of_a_long_path_a_hub_and_random_edges(spark, draw):
+@pytest.mark.parametrize("last_pass", [0, 100, graph.EDGES_IN_LAST_PASS])
+def test_components_of_a_long_path_a_hub_and_random_edges(spark, draw, monkeypatch, last_pass):
+    monkeypatch.setattr(graph, "EDGES_IN_LAST_PASS", last_pass)
     path = draw.sample(range(1000), 1000)
     edges = [
         *itertools.pairwise(path),
@@ -143,6 +145,7 @@ def test_nearby_events_in_crowds_at_poles_and_across_the_date_line(
     spark, draw, any_slicing, monkeypatch, crowd_size
 ):
     monkeypatch.setattr(proximity, "CROWD_SIZE", crowd_size)
+    monkeypatch.setattr(proximity, "PART_SIZE", crowd_size * 4 + 2)
 
     def position():
         north, east = draw.uniform(-0.004, 0.004), draw.uniform(-0.004, 0.004)
@@ -170,6 +173,21 @@ def test_nearby_events_in_crowds_at_poles_and_across_the_date_line(
     assert tuples(latest_nearby(*arguments).selectExpr(*ids), "b", "a") == sorted(latest.items())
 
 
+def test_the_pairs_of_a_crowd_are_spread_over_many_tasks(spark):
+    schema = schema_of(id=LONG, time=INSTANT, latitude=DOUBLE, longitude=DOUBLE)
+    events = literal_frame(spark, [(n, at(0), 46.0, -31.0) for n in range(6000)], schema)
+    pairs = nearby_pairs(events, 250, timedelta(minutes=30))
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == math.comb(6000, 2) and max(by_task) < sum(by_task) / 4
+
+
+def test_an_interval_of_years_has_each_of_its_hours_once(spark):
+    schema = schema_of(key=TEXT, start=INSTANT, end=INSTANT)
+    table = literal_frame(spark, [("a", at(0), at(25_000))], schema)
+    hours = tuples(hourly_concurrency(table, ["key"], "start", "end"), "hour_start")
+    assert hours == [(at(hour),) for hour in range(25_000)]
+
+
 def test_hourly_concurrency_equals_counting_every_quarter_hour(spark, draw):
     starts = [draw.randrange(-200, 200) for _ in range(120)]
     spans = [(draw.choice("ab"), start, start + draw.choice([1, 2, 4, 30])) for start in starts]
