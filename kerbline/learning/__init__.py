@@ -1 +1,4 @@
 """Models fitted on the current table, with Spark ML or plain aggregates."""
+
+# As the `maxIter` of a Spark ML estimator, this leaves it to the tolerance to end the fit.
+UNTIL_SETTLED = 2**31 - 1

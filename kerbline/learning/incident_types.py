@@ -1,20 +1,24 @@
 """Grouping free-text descriptions into incident types, since the source has no category."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import words
+from kerbline.learning import UNTIL_SETTLED
+from kerbline.operators.ranking import top_per_key
 from kerbline.sources.scratch import materialize
 
 MAX_TYPES = 20
-VOCABULARY_SIZE = 2000
 # A word tells what happened if at least this share of its uses is in opening sentences.
 MIN_OPENING_SHARE = 0.9
+# Such a word counts so many times as much as another.
+TELLING_WEIGHT = 30
 LABEL_WORDS = 3
 UNKNOWN_TYPE = "unknown"
 
+_FEATURES = 2**14
 # English function words, which say nothing about what happened.
 _FUNCTION_WORDS = "a an and are as at by for from in is its of off on out the to under with".split()
 
@@ -23,54 +27,51 @@ def incident_types(current: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
     """Each incident's `type_id`, and a `type_label` made of that type's leading words.
 
     A description says what happened, then which lanes are shut and how the work goes. The later
-    parts are alike across types, so only words that are typical of opening sentences count,
-    wherever they stand. Their distinct sets are clustered by k-means, weighted by incidents.
-    A description without such words gets a null id and the label `unknown`.
+    parts are alike across types, so words that are typical of opening sentences weigh far more
+    than the others. Descriptions are clustered by k-means on their hashed words, weighted by
+    incidents. Only one without any word gets a null id and the label `unknown`.
     """
-    texts = materialize(
-        current.groupBy("description")
-        .agg(F.count("*").alias("incidents"))
-        .withColumn("words", words("description"))
-    )
+    texts = current.groupBy("description").agg(F.count("*").alias("incidents"))
+    uses = materialize(_weighted_words(materialize(texts)))
     incidents = current.select("incident_id", "description")
-    if vocabulary := _telling_words(texts):
-        telling = F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "words")
-        texts = texts.withColumn("words", telling).where(F.size("words") > 0)
-        types = texts.join(materialize(_cluster(texts, vocabulary, max_types)), "words")
-        typed = incidents.join(types, "description", "left")
-    else:
+    if uses.isEmpty():
         typed = incidents.withColumns({"type_id": F.lit(None), "type_label": F.lit(None)})
+    else:
+        types = materialize(_cluster(uses, max_types))
+        # There is one label for each of the `max_types`.
+        labels = F.broadcast(_labels(uses.join(types, "description")))
+        typed = incidents.join(types, "description", "left").join(labels, "type_id", "left")
     label = F.coalesce("type_label", F.lit(UNKNOWN_TYPE)).alias("type_label")
     return typed.select("incident_id", F.col("type_id").cast("int"), label)
 
 
-def _telling_words(texts: DataFrame) -> list[str]:
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """A row for each description and distinct `word` in it, with that word's `weight`."""
     opening = words(F.regexp_extract("description", r"\p{L}[^.!?\n]*", 0))
-    uses = texts.select("incidents", opening.alias("opening"), "words")
-    in_opening = F.when(F.array_contains("opening", F.col("word")), F.col("incidents"))
-    commonest = (
-        uses.withColumn("word", F.explode("words"))
-        .where(~F.col("word").isin(_FUNCTION_WORDS))
-        .groupBy("word")
-        .agg(F.sum(in_opening).alias("in_openings"), F.sum("incidents").alias("anywhere"))
-        .where(F.col("in_openings") >= F.col("anywhere") * MIN_OPENING_SHARE)
-        .orderBy(F.desc("in_openings"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    return [row.word for row in commonest.collect()]
+    uses = texts.withColumn("opening", opening).withColumn("word", F.explode(words("description")))
+    in_openings = F.sum(F.when(F.array_contains("opening", F.col("word")), F.col("incidents")))
+    is_typical = in_openings >= F.sum("incidents") * MIN_OPENING_SHARE
+    weight = F.when(is_typical & ~F.col("word").isin(_FUNCTION_WORDS), TELLING_WEIGHT).otherwise(1)
+    weights = materialize(uses.groupBy("word").agg(weight.alias("weight")))
+    return uses.drop("opening").join(weights, "word")
 
 
-def _cluster(texts: DataFrame, vocabulary: list[str], max_types: int) -> DataFrame:
-    """The type of each distinct set of `words`."""
-    word_sets = texts.groupBy("words").agg(F.sum("incidents").alias("incidents"))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-    normalizer = Normalizer(inputCol="present", outputCol="features")
-    vectors = normalizer.transform(counter.transform(word_sets))
-    kmeans = KMeans(k=max_types, weightCol="incidents", maxIter=10, seed=0, solver="row")
+def _cluster(uses: DataFrame, max_types: int) -> DataFrame:
+    """The `type_id` of each description."""
+    terms = F.flatten(F.collect_list(F.array_repeat("word", F.col("weight")))).alias("terms")
+    texts = materialize(uses.groupBy("description", "incidents").agg(terms))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES)
+    normalizer = Normalizer(inputCol="counts", outputCol="features")
+    vectors = normalizer.transform(hashing.transform(texts))
+    kmeans = KMeans(k=max_types, weightCol="incidents", maxIter=UNTIL_SETTLED, seed=0, solver="row")
     model = kmeans.setPredictionCol("type_id").fit(vectors)
-    labels = [
-        " ".join(vocabulary[at] for at in (-centre).argsort()[:LABEL_WORDS] if centre[at] > 0.01)
-        for centre in model.clusterCenters()
-    ]
-    label = F.get(F.lit(labels), F.col("type_id")).alias("type_label")
-    return model.transform(vectors).select("words", "type_id", label)
+    return model.transform(vectors).select("description", "type_id")
+
+
+def _labels(typed_uses: DataFrame) -> DataFrame:
+    totals = typed_uses.groupBy("type_id", "word").agg(
+        F.sum(F.col("incidents") * F.col("weight")).alias("total")
+    )
+    leading = top_per_key(totals, ["type_id"], [F.desc("total"), F.col("word")], LABEL_WORDS, "at")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "word")))["word"]
+    return leading.groupBy("type_id").agg(F.array_join(in_order, " ").alias("type_label"))

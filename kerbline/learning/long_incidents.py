@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import area
 from kerbline.functions.text import words
 from kerbline.functions.times import hour_number, micros_between, utc_day
+from kerbline.learning import UNTIL_SETTLED
 
 LONG_AFTER = timedelta(hours=1)
 
@@ -37,7 +38,9 @@ def score_long_incidents(
     training = past.groupBy("description", "facts", label).count()
     clues = F.concat(words("description"), F.split("facts", " "))
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**13, binary=True)
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.02, maxIter=15)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=0.02, maxIter=UNTIL_SETTLED, tol=1e-4
+    )
     model = Pipeline(stages=[hashing, regression]).fit(training.withColumn("clues", clues))
     chance = vector_to_array(F.col("probability"))[1].alias("long_score")
     predictions = model.transform(scored.withColumn("clues", clues))

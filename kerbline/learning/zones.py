@@ -12,7 +12,6 @@ from kerbline.functions.geo import has_position
 ZONES = 8
 # Centres are settled once moving them to their zones' means would gain less than this share.
 SETTLED_GAIN = 0.005
-MAX_SETTLING_STEPS = 100
 
 Centre = tuple[float, float]
 
@@ -23,6 +22,7 @@ def response_zones(current: DataFrame, zones: int = ZONES) -> DataFrame:
     centres = [(0.0, 0.0)]
     if not rows.isEmpty():
         vectors = rows.select(array_to_vector(F.array("latitude", "longitude")).alias("features"))
+        # These steps only give `_settle` a good start.
         # The block solver fails when there are fewer distinct points than clusters.
         model = KMeans(k=zones, maxIter=12, seed=0, solver="row").fit(vectors)
         centres = _settle(rows, [tuple(map(float, c)) for c in model.clusterCenters()], zones)
@@ -47,8 +47,11 @@ def _settle(rows: DataFrame, centres: list[Centre], zones: int) -> list[Centre]:
     """Take further k-means steps until no zone is empty and the centres are at their means.
 
     Spark ML promises neither. Usually both hold already, and this is a single confirming pass.
+    Each step lowers the cost, so centres come back only once rounding is all that moves them.
     """
-    for _ in range(MAX_SETTLING_STEPS):
+    tried = set()
+    while frozenset(centres) not in tried:
+        tried.add(frozenset(centres))
         found = (
             rows.select("latitude", "longitude", F.inline(F.array(_nearest(centres))))
             .groupBy("centre_latitude", "centre_longitude")

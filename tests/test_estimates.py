@@ -1,5 +1,6 @@
 """Sketches against exact figures, and models against what was held out of their training."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -157,6 +158,14 @@ def test_types_follow_what_happened_rather_than_lanes_or_progress(spark):
     assert all(kind in label.split() for kind, _, label in found)
 
 
+def test_every_description_with_a_word_gets_a_type(spark):
+    texts = ["".join(letters) for letters in itertools.product("bcdfghjklmnpqrs", repeat=3)]
+    texts += ["Ice. Shut.", "Fog. Shut.", "Shut.", "On the"]
+    current = current_of(spark, *(current_row(text, description=text) for text in texts))
+    types = tuples(incident_types(current), "type_id")
+    assert len(types) == len(texts) > 3000 and (None,) not in types
+
+
 def test_types_of_the_sample_tables_keep_equal_openings_together(spark, data_dir):
     current = Dataset(spark, data_dir).current
     typed = predictions.learn_incident_types(spark, data_dir).join(current, "incident_id")
