@@ -1,10 +1,28 @@
 """Strict JSON. `from_json` forgives too much to tell a good document from a damaged one."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.projection import with_computed_once
 
+# From the end of the last match, over whole strings and punctuation, up to the next number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# Begins a string that stands for a number. It is drawn anew, so that no input can hold it.
+_NUMBER_MARK = uuid.uuid4().hex[:16]
+
+
+def shield_numbers(json_text: Column) -> Column:
+    """JSON with every number as a marked string, since `from_json` would turn 12.50 into 12.5."""
+    return F.regexp_replace(json_text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """A value taken as text from shielded JSON, with its numbers spelled as they first were."""
+    marked = f'"{_NUMBER_MARK}([^"]*)"|^{_NUMBER_MARK}'
+    return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, marked, "$1")).otherwise(text)
+
 
 def with_document(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add the column `text` as a variant; null unless it is exactly one JSON value.

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from kerbline import schemas
 from kerbline.functions.numbers import parse_double
 from kerbline.operators.projection import with_computed_once
-from kerbline.sources.json_documents import with_document
+from kerbline.sources.json_documents import restore_numbers, shield_numbers, with_document
 from kerbline.sources.scratch import Scratch
 
 # The members of a record in a page, and the raw record's columns that they stand for.
@@ -72,17 +72,19 @@ class RunPages:
     def records(self) -> DataFrame:
         """The elements with the columns of a raw record added; all null if one is no object."""
         record = F.col("_record")
-        coordinates = F.transform(record["point"]["coordinates"], lambda text: parse_double(text))
+        values = {column: restore_numbers(record[name]) for name, column in MEMBERS.items()}
+        kind, texts = restore_numbers(record["point"]["type"]), record["point"]["coordinates"]
+        coordinates = F.transform(texts, lambda text: parse_double(restore_numbers(text)))
         # A point of the wrong shape is read as null and noted as a misfit; it still is present.
         point = F.when(
             record["point"].isNotNull() | record[_MISFIT].isNotNull(),
-            F.struct(record["point"]["type"].alias("type"), coordinates.alias("coordinates")),
+            F.struct(kind.alias("type"), coordinates.alias("coordinates")),
         )
-        parsed = F.from_json("record_json", _ELEMENT, {"columnNameOfCorruptRecord": _MISFIT})
+        shielded = shield_numbers(F.col("record_json"))
+        parsed = F.from_json(shielded, _ELEMENT, {"columnNameOfCorruptRecord": _MISFIT})
         return (
             with_computed_once(self.elements(), "_record", parsed)
-            .withColumns({column: record[name] for name, column in MEMBERS.items()})
-            .withColumn("point", point)
+            .withColumns(values | {"point": point})
             .drop("_record")
         )
 
@@ -92,12 +94,13 @@ def _with_elements(pages: DataFrame) -> DataFrame:
     is_bare = F.col("body").rlike(r"\A\s*\[")
     member = F.try_variant_get("_document", "$.data", "variant")
     wrapped = F.when(is_bare, F.concat(F.lit('{"data":'), "body", F.lit("}")))
-    texts = F.from_json(F.coalesce(wrapped, "body"), "data array<string>")["data"]
+    texts = F.from_json(shield_numbers(F.coalesce(wrapped, "body")), "data array<string>")["data"]
 
     def as_json(value: Column, text: Column) -> Column:
         # A variant turns 46.0 into 46, while `from_json` drops the quotes of a string element.
         is_object = value.try_cast("struct<>").isNotNull()
-        return F.when(is_object, text).otherwise(F.to_json(value))
+        is_whole = is_object | ~F.schema_of_variant(value).isin("STRING", "VOID")
+        return F.when(is_whole, restore_numbers(text)).otherwise(F.to_json(value))
 
     elements = F.when(F.is_variant_null("_data"), F.array().cast("array<string>")).otherwise(
         F.zip_with(F.col("_data").try_cast("array<variant>"), texts, as_json)
