@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from kerbline.clock import month_span, utc
 from kerbline.errors import KerblineError
 from kerbline.jobs import bulk, catch_up, files, ingest, merge, refresh, scheduled
-from kerbline.jobs.warehouse import LAYOUTS, MARTS, Warehouse
+from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.extracts import PageLimit
 from kerbline.plans import named_queries
 from kerbline.session import build_session
@@ -124,17 +124,15 @@ def _monthly(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -
 
 
 def _expire(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Summary:
-    """Drop old raw files from the table of landed files."""
+    """Drop old files from the table of landed files, and report the old ones that runs landed."""
     retention = files.Retention(keep_for=timedelta(days=options.days))
-    result = files.expire_files(warehouse, retention, dry_run=options.dry_run)
-    return {name: value for name, value in vars(result).items() if name != "actions"}
-
-
-def _compact(warehouse: Warehouse, _: Dataset, options: argparse.Namespace) -> Summary:
-    """Gather a table's small appends into larger files, and list the folders no longer read."""
-    table = warehouse.table(options.table)
-    table.compact()
-    return {"superseded_folders": table.superseded_folders()}
+    in_table = files.expire_files(warehouse, retention, dry_run=options.dry_run)
+    folders = options.folder or warehouse.landing_folders
+    patterns = options.pattern or files.DATA_FILES
+    swept = files.sweep_folders(warehouse.spark, folders, patterns, options.days)
+    if options.report:
+        swept.actions.where("action = 'expired'").write.parquet(options.report)
+    return _totals(in_table) | {"real_files": _totals(swept)}
 
 
 def _stream(warehouse: Warehouse, data: Dataset, options: argparse.Namespace) -> Summary:
@@ -166,6 +164,10 @@ def _tally(rows: DataFrame, label: str) -> dict[str, int]:
     return dict(rows.groupBy(label).count().collect())
 
 
+def _totals(expiry: files.ExpiryResult) -> Summary:
+    return {name: value for name, value in vars(expiry).items() if name != "actions"}
+
+
 def _checked(checks: refresh.CheckResult) -> Summary:
     return {"ok": checks.passed, "failed_checks": checks.failures}
 
@@ -219,11 +221,11 @@ def _parser() -> argparse.ArgumentParser:
         command(name, run).add_argument("--scheduled-at", type=utc, required=True)
 
     sub = command("expire", _expire)
-    sub.add_argument("--days", type=float, default=files.Retention.keep_for.days)
+    sub.add_argument("--days", type=float, default=files.KEEP_DAYS)
     sub.add_argument("--dry-run", action="store_true", help="report, but change nothing")
-
-    sub = command("compact", _compact)
-    sub.add_argument("table", choices=list(LAYOUTS), metavar="TABLE", help="%(choices)s")
+    sub.add_argument("--folder", action="append", help="of real files; by default the runs' own")
+    sub.add_argument("--pattern", action="append", help="of their names, such as *.jsonl")
+    sub.add_argument("--report", help="new Parquet folder for the list of expired real files")
 
     sub = command("stream", _stream)
     sub.add_argument("name", choices=list(_STREAMS))

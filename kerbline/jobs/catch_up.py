@@ -1,28 +1,22 @@
-"""Catching the marts up with the log, rewriting only the days that its new rows touch.
+"""Catching the marts up with the log and the current table, by the writes these have had since.
 
-The table `refreshed_days` says how many rows each day of the log had at the last catch-up, and
-a day that has more now is reworked. That table is written last and every step can be repeated,
-so a catch-up that stops midway is finished by the next one.
+The table `marts_progress` says which write of each the marts have taken in. It is written last and
+every step can be repeated, so a catch-up that stops midway is finished by the next one.
 """
 
 import logging
 import operator
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from kerbline import schemas
-from kerbline.clock import midnight, utc
-from kerbline.functions.times import utc_day
-from kerbline.jobs.incremental import (
-    update_enriched,
-    update_history,
-    update_incident_fact,
-    update_run_log,
-)
+from kerbline.jobs.incremental import reenrich, update_history, update_run_log
 from kerbline.jobs.refresh import ENRICHED, CheckResult, build_marts, run_checks
 from kerbline.jobs.warehouse import MARTS, Warehouse
-from kerbline.models.marts import StarSchema, snapshot_fact
+from kerbline.models.marts import StarSchema, incident_fact, snapshot_fact
 from kerbline.session import side_by_side
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import literal_frame
@@ -30,7 +24,7 @@ from kerbline.sources.values import literal_frame
 logger = logging.getLogger(__name__)
 
 # These have no day partitions, and are rebuilt from a few columns of the current table.
-_REBUILT_MARTS = ("dim_incident", "dim_location")
+_DIMENSIONS = ("dim_incident", "dim_location")
 
 
 def catch_up(warehouse: Warehouse, now: datetime | None = None) -> CheckResult:
@@ -39,43 +33,57 @@ def catch_up(warehouse: Warehouse, now: datetime | None = None) -> CheckResult:
 
 
 def update_marts(warehouse: Warehouse, built_at: datetime | None = None) -> StarSchema:
-    """Rework the marts where the log has grown, and return the star schema as then stored.
+    """Rework the days that new writes touch, and return the star schema as then stored.
 
-    The outcome is that of `build_marts`, except that snapshots loaded too late for the lookback
-    reach the enriched fact as well. The first call, and one after the log has lost rows, builds
-    the marts from the whole log.
+    The outcome is that of `build_marts`, except that a day which gains rows behind the enriched
+    fact's lookback is enriched anew as well. The first call builds all seven marts in full, and
+    so does one after any of the log's rows were replaced.
     """
-    progress, built_at = warehouse.table("refreshed_days"), utc(built_at)
-    # Both have one row per calendar day.
-    known = dict(progress.read().collect())
-    sizes = dict(warehouse.log.read().groupBy(utc_day("snapshot_ts")).count().collect())
-    are_built = progress.exists() and all(warehouse.table(name).exists() for name in MARTS)
-    if are_built and all(sizes.get(day, 0) >= rows for day, rows in known.items()):
-        grown = [day for day, rows in sizes.items() if rows != known.get(day)]
-        logger.info("Reworking the marts for %d of the log's %d days.", len(grown), len(sizes))
-        star = _rework(warehouse, grown, built_at)
-    else:
+    progress, log, current = warehouse.table("marts_progress"), warehouse.log, warehouse.current
+    versions, taken_in = (log.version(), current.version()), progress.read().first()
+    are_built = taken_in and all(warehouse.table(name).exists() for name in MARTS)
+    arrivals = log.appended_since(taken_in.log_version) if are_built else None
+    if arrivals is None:
         logger.info("Building the marts from the whole log.")
-        star = build_marts(warehouse, built_at=built_at)
-    progress.replace(literal_frame(warehouse.spark, sizes.items(), schemas.DAY_SIZES).coalesce(1))
+        star = build_marts(warehouse, built_at=built_at, full_refresh=True)
+    else:
+        days = log.days_changed_since(taken_in.log_version)
+        logger.info("Reworking the marts for %d days of the log.", len(days))
+        with Scratch(warehouse.spark) as scratch:
+            steps = _from_log(warehouse, arrivals, days, built_at, scratch) if days else []
+            steps += _from_current(warehouse, current.days_changed_since(taken_in.current_version))
+            side_by_side(warehouse.spark, operator.call, steps)
+        star = warehouse.star_schema(built_at)
+        if days:
+            star.fact_snapshot_enriched = reenrich(warehouse.table(ENRICHED), star, days)
+    progress.replace(literal_frame(warehouse.spark, [versions], schemas.MARTS_PROGRESS))
     return star
 
 
-def _rework(warehouse: Warehouse, days: Collection[date], built_at: datetime) -> StarSchema:
-    log, arrivals, table = warehouse.log.read(), warehouse.log.read_days(days), warehouse.table
-    with Scratch(warehouse.spark) as scratch:
-        from_log = [
-            partial(update_history, table("dim_incident_history"), log, arrivals, scratch),
-            partial(table("fact_incident_snapshot").replace_days, snapshot_fact(arrivals), days),
-            partial(update_run_log, table("run_log"), log, arrivals, built_at),
-        ]
-        from_current = [
-            partial(update_incident_fact, table("fact_incident"), warehouse.current),
-            partial(build_marts, warehouse, _REBUILT_MARTS, built_at),
-        ]
-        side_by_side(warehouse.spark, operator.call, (from_log if days else []) + from_current)
-    star = warehouse.star_schema(built_at)
-    if days:
-        back_to = midnight(min(days))
-        star.fact_snapshot_enriched = update_enriched(table(ENRICHED), star, back_to=back_to)
-    return star
+def _from_log(
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    days: Collection[date],
+    built_at: datetime | None,
+    scratch: Scratch,
+) -> list[Callable]:
+    log, table = warehouse.log, warehouse.table
+    history, facts = table("dim_incident_history"), table("fact_incident_snapshot")
+    return [
+        partial(update_history, history, log.read_updated_since, arrivals, scratch),
+        partial(facts.replace_days, snapshot_fact(log.read_days(days)), days),
+        partial(update_run_log, table("run_log"), log, arrivals, built_at),
+    ]
+
+
+def _from_current(warehouse: Warehouse, days: Collection[date] | None) -> list[Callable]:
+    """The steps after the current table has changed on `days`, or as a whole if that is None."""
+    if days is None:
+        return [partial(build_marts, warehouse, [*_DIMENSIONS, "fact_incident"])]
+    if not days:
+        return []
+    facts = incident_fact(warehouse.current.read_days(days))
+    return [
+        partial(warehouse.table("fact_incident").replace_days, facts, days),
+        partial(build_marts, warehouse, _DIMENSIONS),
+    ]

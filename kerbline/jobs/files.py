@@ -2,21 +2,30 @@
 
 import logging
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.clock import utc
+from kerbline.functions.times import utc_day
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.sources import dataset, ndjson
+from kerbline.sources.filesystem import Folder
+from kerbline.sources.inbox import Inbox
 from kerbline.sources.scratch import Scratch, materialize
-from kerbline.sources.values import measure
+from kerbline.sources.values import literal_frame, measure
 
 logger = logging.getLogger(__name__)
 
+KEEP_DAYS = 14
+# The names of the files that runs land, and the usual ones of NDJSON files from elsewhere.
+DATA_FILES = ("*.json", "*.jsonl", "*.ndjson")
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -28,7 +37,11 @@ class LoadResult:
 
 
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, scratch: Scratch | None = None, token: str = ""
+    warehouse: Warehouse,
+    lines: DataFrame,
+    scratch: Scratch | None = None,
+    token: str = "",
+    hidden_files: Sequence[str] = (),
 ) -> LoadResult:
     """Append the lines of every sound file to the log, and record the other files as refused.
 
@@ -37,6 +50,9 @@ def load_lines(
     """
     parsed = (scratch or Scratch(warehouse.spark)).keep(ndjson.parse_lines(lines))
     unsound = ndjson.audit(parsed).where(F.col("verdict") != "accepted")
+    if hidden_files:
+        unread = [(path, "hidden", None, None, None) for path in hidden_files]
+        unsound = unsound.union(literal_frame(warehouse.spark, unread, schemas.FILE_AUDIT))
     refused = warehouse.report("refused_files", unsound, token)
     rows = ndjson.accepted_rows(parsed, refused)
     result = LoadResult(rows, warehouse.log.append(rows, token).count(), refused)
@@ -45,15 +61,21 @@ def load_lines(
 
 
 def load_files(warehouse: Warehouse, *paths: str) -> LoadResult:
-    """Load NDJSON files, or folders of them. A path that does not exist is an error."""
-    return load_lines(warehouse, ndjson.lines_of_files(warehouse.spark, paths))
+    """Load NDJSON files, or all files at any depth of folders. A missing path is an error.
+
+    Of several runs that landed in one folder, only the last counts. A file that Spark cannot
+    read, because its name or its folder's begins with `_` or a dot, is refused as `hidden`.
+    """
+    inbox = Inbox.examine(warehouse.spark, paths)
+    lines = ndjson.lines_of_files(warehouse.spark, inbox)
+    return load_lines(warehouse, lines, hidden_files=inbox.hidden)
 
 
 @dataclass(frozen=True)
 class Retention:
     """Which landed files are subject to expiry, and how long they are kept."""
 
-    keep_for: timedelta = timedelta(days=14)
+    keep_for: timedelta = timedelta(days=KEEP_DAYS)
     folders: tuple[str, ...] = ("raw/incremental/", "raw/backfill/")
     endings: tuple[str, ...] = (".jsonl", ".ndjson")
 
@@ -71,13 +93,30 @@ class Retention:
 
 @dataclass(frozen=True)
 class ExpiryResult:
-    """Every file's action and size, and the totals. In a dry run, what would have happened."""
+    """Every file's action and size, and the totals.
+
+    The library deletes no stored file, so `bytes_freed` come free once the storage's own
+    retention has removed what is reported here.
+    """
 
     actions: DataFrame
     files_expired: int
     files_kept: int
     bytes_freed: int
 
+    @classmethod
+    def of(cls, actions: DataFrame) -> "ExpiryResult":
+        """Keep and add up the rows (file_path, action, size_bytes)."""
+        actions, expired = materialize(actions), F.col("action") == "expired"
+        totals = measure(
+            actions,
+            files_expired=F.count_if(expired),
+            files_kept=F.count_if(F.col("action") == "kept"),
+            bytes_freed=F.coalesce(F.sum(F.when(expired, F.col("size_bytes"))), F.lit(0)),
+        )
+        logger.info("Expiry: %s", totals.asDict())
+        return cls(actions, **totals.asDict())
+
 
 def expire_files(
     warehouse: Warehouse,
@@ -85,19 +124,37 @@ def expire_files(
     now: datetime | None = None,
     dry_run: bool = False,
 ) -> ExpiryResult:
-    """Rewrite the table of landed files without those past their time, unless in a dry run."""
+    """Take the files past their time out of the table of landed files, unless in a dry run.
+
+    Only the days on which a file expires are rewritten, with whatever stays on them.
+    """
     table = warehouse.table(dataset.LANDED_FILES)
-    files = table.read().withColumn("action", retention.action(utc(now)))
-    size = F.octet_length("body").cast("long")
-    actions = materialize(files.select("file_path", "action", size.alias("size_bytes")))
-    expired = F.col("action") == "expired"
-    totals = measure(
-        actions,
-        files_expired=F.count_if(expired),
-        files_kept=F.count_if(F.col("action") == "kept"),
-        bytes_freed=F.coalesce(F.sum(F.when(expired, F.col("size_bytes"))), F.lit(0)),
-    )
-    if not dry_run:
-        table.replace(files.where(~expired))
-    logger.info("Expiry%s: %s", " (dry run)" if dry_run else "", totals.asDict())
-    return ExpiryResult(actions, **totals.asDict())
+    files, action = table.read(), retention.action(utc(now))
+    size = F.octet_length("body").cast("long").alias("size_bytes")
+    result = ExpiryResult.of(files.select("file_path", action.alias("action"), size))
+    if result.files_expired and not dry_run:
+        expired = action == "expired"
+        days = measure(files.where(expired), days=F.collect_set(utc_day("modified_at"))).days
+        table.replace_days(table.read_days(days).where(~expired), days)
+    return result
+
+
+def sweep_folders(
+    spark: SparkSession,
+    folders: Sequence[str],
+    patterns: Sequence[str] = DATA_FILES,
+    keep_days: float = KEEP_DAYS,
+    now: datetime | None = None,
+) -> ExpiryResult:
+    """Report which real files were last modified over `keep_days` ago; none is touched.
+
+    It covers the files at any depth of `folders` that hold any bytes and whose name matches one
+    of `patterns`. A missing folder is skipped. Only the listing is read, never the content.
+    """
+    files = literal_frame(spark, [], schemas.FILE_LISTING)
+    if present := [str(folder) for folder in folders if Folder(spark, folder).exists()]:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{','.join(patterns)}}}"}
+        files = spark.read.load(present, "binaryFile", **options).select("_metadata.*")
+    is_old = F.col("file_modification_time") < utc(now) - timedelta(days=keep_days)
+    actions = files.select("file_path", F.when(is_old, "expired").otherwise("kept"), "file_size")
+    return ExpiryResult.of(actions.toDF("file_path", "action", "size_bytes"))

@@ -1,11 +1,13 @@
 """Updating day-partitioned marts instead of rebuilding them. Only touched days are rewritten."""
 
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.clock import midnight, utc
 from kerbline.errors import AmbiguousUpsert
 from kerbline.functions.times import utc_day
 from kerbline.models import history, marts
@@ -14,15 +16,29 @@ from kerbline.models.snapshots import around_snapshots
 from kerbline.operators import changes
 from kerbline.operators.upsert import upsert
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.snapshot_log import Log
 from kerbline.sources.tables import Table
 from kerbline.sources.values import measure
 
+# Gives the rows from an instant on, and maybe some earlier ones.
+RowsSince = Callable[[datetime], DataFrame]
 
-def upsert_by_day(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+
+class Lookback(NamedTuple):
+    """The keyed `facts` that an upsert recomputes, and all `log_rows` of their snapshots."""
+
+    facts: DataFrame
+    log_rows: DataFrame
+
+
+def upsert_by_day(
+    table: Table, rows: DataFrame, keys: Sequence[str], since: datetime | None = None
+) -> None:
     """Replace the stored rows that share a key with one of `rows`, and insert the others.
 
     Raises `AmbiguousUpsert`, changing nothing, if several rows match one stored row. Matches
-    are looked for within the range of the first key, so that should be the most selective.
+    are looked for within the range of the first key, so that should be the most selective, and
+    only from the partition time `since` on.
     """
     with Scratch(table.spark) as scratch:
         rows = scratch.keep(rows)
@@ -30,7 +46,7 @@ def upsert_by_day(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         new = measure(rows, low=F.min(keys[0]), high=F.max(keys[0]), days=days)
         if not new.days:
             return
-        in_range = table.read().where(F.col(keys[0]).between(new.low, new.high))
+        in_range = table.read_since(since).where(F.col(keys[0]).between(new.low, new.high))
         places = in_range.select(*keys, table.layout.day_of).distinct()
         offers = rows.groupBy(*keys).agg(F.count("*").alias("_offers"))
         old = measure(places.join(offers, list(keys)), offers=F.max("_offers"), days=days)
@@ -46,45 +62,59 @@ def lookback_start(enriched: DataFrame, lookback: timedelta = LOOKBACK) -> datet
     return None if newest is None else newest - lookback
 
 
-def update_enriched(
-    table: Table, star: StarSchema, lookback: timedelta = LOOKBACK, back_to: datetime | None = None
-) -> DataFrame:
-    """Upsert the facts from `lookback` before the newest stored one on; return the table.
+def take_lookback(log: Log, since: datetime | None) -> Lookback:
+    """One fact per snapshot and incident from `since` on, or for the whole log if that is None."""
+    if since is None:
+        return Lookback(marts.keyed_snapshot_fact(log.read()), log.read())
+    rows = around_snapshots(log, log.read_since(since))
+    return Lookback(marts.keyed_snapshot_fact(rows).where(F.col("snapshot_ts") >= since), rows)
+
+
+def update_enriched(table: Table, star: StarSchema, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Upsert one fact per snapshot and incident from `lookback` before the newest stored one on.
 
-    An earlier `back_to` reaches further, and an empty table gets all facts. Older rows keep
-    their attributes even if late versions have since changed the history;
-    `analytics.reconcile.stale_facts` finds those.
+    An empty table gets all facts. Older rows keep their attributes even if late versions have
+    since changed the history; `analytics.reconcile.stale_facts` finds those. Returns the table.
     """
-    log = star.bronze_incidents
     since = lookback_start(table.read_newest(), lookback) if table.exists() else None
+    facts, log_rows = take_lookback(star.log, since)
     if since is None:
-        return table.replace(star.enriched(marts.keyed_snapshot_fact(log)))
-    since = min(since, back_to or since)
-    facts = marts.keyed_snapshot_fact(log, since)
-    hot_keys = marts.find_hot_incidents(log.where(F.col("snapshot_ts") >= since))
+        return table.replace(star.enriched(facts))
+    # A stored fact lies at the time of one of its snapshot's rows.
+    earliest = measure(log_rows, time=F.min("snapshot_ts")).time
     with Scratch(table.spark) as scratch:
-        dimensions = star.dim_incident_history, star.dim_incident
-        fresh = marts.enrich_batch(scratch.keep(facts), *dimensions, scratch, hot_keys)
-        upsert_by_day(table, fresh, ["snapshot_id", "incident_id"])
+        fresh = _enrich_few(scratch.keep(facts), log_rows, star, scratch)
+        upsert_by_day(table, fresh, ["snapshot_id", "incident_id"], earliest)
     return table.read()
 
 
-def update_incident_fact(table: Table, current: Table) -> None:
-    """Rewrite the days on which the stored fact has other rows than the current table.
+def reenrich(
+    table: Table, star: StarSchema, days: Collection[date] = (), lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Enrich anew all facts, repeats included, of the lookback and of `days`; return the table.
 
-    A merge gives each row that it writes a new snapshot or load time. So the hashes of the rows
-    that both tables share cancel out, and a day on which something is left has changed.
+    An empty table gets all facts. Other rows stay as stored, and other days are not rewritten.
     """
-    stamp = "incident_id", "last_snapshot_id", "loaded_at"
-    both = table.read().select(*stamp).union(current.read().select(*stamp))
-    left_over = F.bit_xor(F.xxhash64(*stamp)).alias("left_over")
-    by_day = both.groupBy(utc_day("loaded_at").alias("day")).agg(left_over)
-    if days := [row.day for row in by_day.where(F.col("left_over") != 0).collect()]:
-        table.replace_days(marts.incident_fact(current.read_days(days)), days)
+    since = lookback_start(table.read_newest(), lookback)
+    if since is None:
+        return table.replace(star.enriched(marts.snapshot_fact(star.bronze_incidents)))
+    if since.date() in days:
+        since = midnight(since.date())
+    log_rows = star.log.read_since(since)
+    if earlier := [day for day in days if day < since.date()]:
+        log_rows = log_rows.union(star.log.read_days(earlier))
+    stamps = log_rows.select("snapshot_ts").union(table.read_since(since).select("snapshot_ts"))
+    touched = measure(stamps, days=F.collect_set(utc_day("snapshot_ts"))).days
+    cut_day = table.read_days({since.date()}.intersection(touched))
+    with Scratch(table.spark) as scratch:
+        fresh = _enrich_few(marts.snapshot_fact(log_rows), log_rows, star, scratch)
+        table.replace_days(fresh.union(cut_day.where(F.col("snapshot_ts") < since)), touched)
+    return table.read()
 
 
-def update_run_log(table: Table, log: DataFrame, arrivals: DataFrame, built_at: datetime) -> None:
+def update_run_log(table: Table, log: Log, arrivals: DataFrame, built_at: datetime | None) -> None:
     """Sum up anew the snapshots that have rows among `arrivals`, and keep the other summaries."""
+    built_at = utc(built_at)
     fresh = marts.run_summaries(around_snapshots(log, arrivals), built_at)
     stored = table.read().withColumn("loaded_at", F.lit(built_at))
     table.replace(upsert(stored, fresh, ["snapshot_id"]))
@@ -95,11 +125,11 @@ def rework_periods(
     build: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     time: str,
-    rows: DataFrame,
+    rows_since: RowsSince,
     arrivals: DataFrame,
     scratch: Scratch,
 ) -> DataFrame:
-    """Make a table of periods equal `build(rows)` again, after `arrivals` were added to `rows`.
+    """Make a table of periods equal `build` of all rows again, after these gained `arrivals`.
 
     The table is partitioned by its periods' starts. Only keys with arrivals are reworked, each
     from the last period that began before its earliest one. Returns the changes, readable as
@@ -107,8 +137,9 @@ def rework_periods(
     """
     start = table.layout.day_of
     points = changes.rework_points(arrivals, time, table.read(), start, keys, scratch)
-    earliest = measure(points, time=F.min(changes.REWORK_FROM)).time
-    recent = changes.from_rework_points(rows.where(F.col(time) >= earliest), time, points, keys)
+    earliest = measure(points, time=F.min(changes.REWORK_FROM)).time or utc()
+    rows = rows_since(earliest).where(F.col(time) >= earliest)
+    recent = changes.from_rework_points(rows, time, points, keys)
     old = changes.from_rework_points(table.read_since(earliest), start, points, keys)
     delta = scratch.keep(changes.differences(old, build(scratch.keep(recent)), [*keys, start]))
     if days := measure(delta, days=F.collect_set(utc_day(start))).days:
@@ -118,10 +149,24 @@ def rework_periods(
 
 
 def update_history(
-    table: Table, log: DataFrame, arrivals: DataFrame, scratch: Scratch
+    table: Table, log: DataFrame | RowsSince, arrivals: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Apply `arrivals`, the rows that are new in `log`, to a stored history; return the changes."""
-    rows, arrivals = log.select(*history.SOURCE_COLUMNS), history.dated(arrivals)
+    """Apply `arrivals`, the rows that are new in `log`, to a stored history; return the changes.
+
+    For a stored log, pass a function that reads the rows updated since an instant.
+    """
+
+    def rows_since(instant: datetime) -> DataFrame:
+        return (log(instant) if callable(log) else log).select(*history.SOURCE_COLUMNS)
+
+    arrivals = history.dated(arrivals)
     return rework_periods(
-        table, history.build_history, history.KEY, history.UPDATED, rows, arrivals, scratch
+        table, history.build_history, history.KEY, history.UPDATED, rows_since, arrivals, scratch
     )
+
+
+def _enrich_few(
+    facts: DataFrame, log_rows: DataFrame, star: StarSchema, scratch: Scratch
+) -> DataFrame:
+    dimensions = star.dim_incident_history, star.dim_incident
+    return marts.enrich_batch(facts, *dimensions, scratch, marts.find_hot_incidents(log_rows))

@@ -32,10 +32,16 @@ LANDED, APPENDED, MERGED = "landed", "appended", "merged"
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What a run did. `watermark_before` is the lower bound that a pull really used."""
+    """What a run did. `watermark_before` is the lower bound that a pull really used.
+
+    `distinct_incidents` leaves out the empty id. `cut_short` says that a page limit kept the run
+    from taking all its records.
+    """
 
     snapshot_id: str
     rows_written: int = 0
+    distinct_incidents: int = 0
+    cut_short: bool = False
     rows_loaded: int = 0
     merged: bool = False
     output_path: str | None = None
@@ -76,7 +82,7 @@ def pull(
     snapshot = Snapshot.draw(extract.kind, started_at)
     if note_attempt:
         _note_attempt(warehouse, snapshot, since=extract.start)
-    summary = _run(warehouse, extract.take(records, limit), snapshot, out, load, merge, on_step)
+    summary = _run(warehouse, records, extract, limit, snapshot, out, load, merge, on_step)
     if summary.rows_loaded and summary.watermark_after:
         table = warehouse.watermarks
         mark, stored_at = summary.watermark_after, snapshot.snapshot_ts
@@ -109,7 +115,7 @@ def backfill(
     snapshot = Snapshot.draw(extract.kind, started_at)
     if note_attempt:
         _note_attempt(warehouse, snapshot, month=month)
-    summary = _run(warehouse, extract.take(records, limit), snapshot, out, load, merge, on_step)
+    summary = _run(warehouse, records, extract, limit, snapshot, out, load, merge, on_step)
     if not summary.rows_written:
         raise EmptyBackfill(f"No incident began in {month}.")
     summary = replace(summary, watermark_after=None)
@@ -156,7 +162,9 @@ def _note_attempt(
 
 def _run(
     warehouse: Warehouse,
-    taken: DataFrame,
+    records: DataFrame,
+    extract: Extract,
+    limit: PageLimit | None,
     snapshot: Snapshot,
     out: str | None,
     load: bool,
@@ -164,12 +172,14 @@ def _run(
     on_step: Callable[[str], None],
 ) -> RunSummary:
     landing = warehouse.landing(f"{snapshot.query_name}/{snapshot.snapshot_id}", out)
+    taken = extract.take(records, limit)
     # Cached, so that the source is scanned once for both the validation and the landing.
     validated = rules.validate(taken).select(rules.TYPED, rules.FAULTS).persist()
     try:
         batch = measure(
             validated,
             rows=F.count("*"),
+            incidents=F.count_distinct(F.nullif(f"{rules.TYPED}.incident_id", F.lit(""))),
             invalid=F.count_if(~rules.is_valid()),
             example=F.max(rules.FAULTS),
             newest=F.max(f"{rules.TYPED}.source_updated_at"),
@@ -178,6 +188,8 @@ def _run(
             raise InvalidRecords(
                 f"{batch.invalid} of {batch.rows} records are invalid, one in {batch.example}."
             )
+        if not (batch.rows or out):
+            return RunSummary(snapshot.snapshot_id)
         landed = landing.replace(snapshot.stamp(validated))
     finally:
         validated.unpersist()
@@ -185,9 +197,13 @@ def _run(
     summary = RunSummary(
         snapshot.snapshot_id,
         rows_written=batch.rows,
+        distinct_incidents=batch.incidents,
+        cut_short=limit is not None and extract.has_more(records, batch.rows),
         output_path=landing.live_folders()[0],
         watermark_after=batch.newest,
     )
+    if summary.cut_short:
+        logger.warning("The page limit cut the run short after %d records.", batch.rows)
     if not (load and batch.rows):
         return summary
 
@@ -196,4 +212,4 @@ def _run(
     if merge:
         merge_candidates(warehouse, newest_rows(appended), snapshot.snapshot_ts)
         on_step(MERGED)
-    return replace(summary, rows_loaded=appended.count(), merged=merge)
+    return replace(summary, rows_loaded=batch.rows, merged=merge)

@@ -9,7 +9,7 @@ from kerbline.clock import utc
 from kerbline.functions.times import utc_day
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import current
-from kerbline.models.snapshots import around_snapshots, newest_snapshot_id, snapshot_rows
+from kerbline.models.snapshots import around_snapshots, snapshot_rows
 from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import measure
@@ -50,9 +50,7 @@ def merge_one(
 
     Raises `EmptyLog` if there is no newest snapshot.
     """
-    if snapshot_id is None:
-        snapshot_id = newest_snapshot_id(warehouse.log.read_newest())
-    rows = snapshot_rows(warehouse.log.read(), snapshot_id)
+    rows = snapshot_rows(warehouse.log, snapshot_id)
     merge_candidates(warehouse, current.newest_rows(rows), loaded_at)
     return warehouse.current.read()
 
@@ -69,7 +67,7 @@ def merge_pending(warehouse: Warehouse, loaded_at: datetime | None = None) -> Da
         later = later.where(F.col("snapshot_ts") > merged_until)
     with Scratch(warehouse.spark) as scratch:
         pending = scratch.keep(later.groupBy("snapshot_id").agg(F.max("snapshot_ts").alias("due")))
-        rows = around_snapshots(warehouse.log.read(), pending).join(pending, "snapshot_id")
+        rows = around_snapshots(warehouse.log, pending).join(pending, "snapshot_id")
         merge_candidates(warehouse, current.survivors(rows, merged_by="due"), loaded_at)
     return warehouse.current.read()
 

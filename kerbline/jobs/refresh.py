@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.clock import utc
-from kerbline.jobs.incremental import update_enriched
+from kerbline.jobs.incremental import reenrich
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.history import KEY, TRACKED
 from kerbline.models.marts import StarSchema
@@ -44,7 +44,7 @@ def build_marts(
 ) -> StarSchema:
     """Write the chosen marts, and return the star schema as it is then stored.
 
-    Each is replaced, except that an existing enriched fact is only upserted over its lookback,
+    Each is replaced, except that an existing enriched fact is only redone over its lookback,
     unless `full_refresh` is set. A mart that is not chosen is read from its table if it has
     one, and is otherwise derived where it is needed.
     """
@@ -61,7 +61,7 @@ def build_marts(
         if full_refresh or not warehouse.table(ENRICHED).exists():
             replace(ENRICHED)
         else:
-            star.fact_snapshot_enriched = update_enriched(warehouse.table(ENRICHED), star)
+            star.fact_snapshot_enriched = reenrich(warehouse.table(ENRICHED), star)
     return star
 
 

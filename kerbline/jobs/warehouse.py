@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline import schemas
 from kerbline.models.marts import StarSchema
+from kerbline.models.snapshots import BACKFILL, PULL
 from kerbline.session import configure
 from kerbline.sources import dataset
+from kerbline.sources.inbox import LANDING
 from kerbline.sources.parquet_files import Readable
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.snapshot_log import StoredLog
 from kerbline.sources.tables import Layout, Table
 
 logger = logging.getLogger(__name__)
@@ -44,10 +47,10 @@ LAYOUTS = {
         schemas.CURRENT, "loaded_at", "loaded_date", ("incident_id", "quadrant")
     ),
     dataset.WATERMARKS: Layout(schemas.WATERMARKS),
-    dataset.LANDED_FILES: Layout(schemas.LANDED_FILES),
+    dataset.LANDED_FILES: Layout(schemas.LANDED_FILES, "modified_at", "modified_date"),
     dataset.RUNS: Layout(schemas.SNAPSHOT_RUNS),
     **MARTS,
-    "refreshed_days": Layout(schemas.DAY_SIZES),
+    "marts_progress": Layout(schemas.MARTS_PROGRESS),
     "check_report": Layout(schemas.CHECK_REPORT),
     "quarantined_records": Layout(schemas.QUARANTINED_RECORDS),
     "refused_files": Layout(schemas.FILE_AUDIT),
@@ -56,8 +59,6 @@ LAYOUTS = {
     "quarantined_history": Layout(schemas.HISTORY),
 }
 
-LANDING = Layout(schemas.LOG, file_format="json")
-
 
 class Warehouse:
     """The tables under `root`. `origins` has existing rows that some of them start out with."""
@@ -87,15 +88,21 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """One of the tables in `LAYOUTS`, or a further one with a layout of its own."""
-        path = f"{self.root}/{name}"
-        return Table(self.spark, path, layout or LAYOUTS[name], self._origins.get(name))
+        path, kind = f"{self.root}/{name}", StoredLog if name == dataset.LOG else Table
+        return kind(self.spark, path, layout or LAYOUTS[name], self._origins.get(name))
 
     def landing(self, name: str, folder: str | None = None) -> Table:
         """NDJSON files of log rows in `folder`, or else under `name` in the landing zone."""
         return Table(self.spark, folder or f"{self.root}/raw/{name}", LANDING)
 
     @property
-    def log(self) -> Table:
+    def landing_folders(self) -> list[str]:
+        """Where pulls, backfills and landed runs put their files unless told otherwise."""
+        names = PULL.query_name, BACKFILL.query_name, "runs"
+        return [self.landing(name).path for name in names]
+
+    @property
+    def log(self) -> StoredLog:
         """The append-only log: one row each time a run saw a record."""
         return self.table(dataset.LOG)
 
@@ -121,7 +128,7 @@ class Warehouse:
         self, built_at: datetime | None = None, derive: Collection[str] = ()
     ) -> StarSchema:
         """The marts as stored. Those in `derive`, and those without a table, are derived anew."""
-        star = StarSchema(self.log.read(), self.current.read(), built_at)
+        star = StarSchema(self.log, self.current.read(), built_at)
         for name in MARTS:
             if name not in derive and (table := self.table(name)).exists():
                 setattr(star, name, table.read())

@@ -64,6 +64,10 @@ class Extract:
             return taken
         return taken.orderBy(*_PAGE_ORDER).limit(limit.page_size * limit.max_pages)
 
+    def has_more(self, records: DataFrame, taken: int) -> bool:
+        """Whether the extract holds more records than the number `taken`."""
+        return self.take(records).limit(taken + 1).count() > taken
+
     def paginate(self, records: DataFrame, limit: PageLimit) -> DataFrame:
         """The records within `limit`, each with its page and its place in it, counted from 1."""
         # The limit is a distributed top-k, and bounds what this window sees.

@@ -11,12 +11,12 @@ from kerbline.clock import utc
 from kerbline.functions.geo import cell_centre, cell_key, is_located
 from kerbline.models.current import LOCATION, NEWNESS
 from kerbline.models.history import KEY, TRACKED, UPDATED, build_history
-from kerbline.models.snapshots import around_snapshots
 from kerbline.models.staging import located, stage, with_location
 from kerbline.operators.as_of import as_of_join
 from kerbline.operators.hot_keys import HotKeys
 from kerbline.operators.ranking import first_per_key, greatest_first
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.snapshot_log import Log, as_log
 from kerbline.sources.values import measure
 
 # How far behind its newest row the enriched fact is recomputed, to take in late versions.
@@ -49,15 +49,10 @@ def snapshot_fact(log: DataFrame) -> DataFrame:
     return located(log).select(*schemas.FACT_SNAPSHOT.names)
 
 
-def keyed_snapshot_fact(log: DataFrame, since: datetime | None = None) -> DataFrame:
-    """One fact per snapshot and incident, as an upsert needs: its newest row, if that is located.
-
-    With `since`, only the facts with a snapshot time at or after it.
-    """
-    recent = F.lit(True) if since is None else F.col("snapshot_ts") >= since
-    rows = log if since is None else around_snapshots(log, log.where(recent))
-    newest = first_per_key(rows, ["snapshot_id", *KEY], greatest_first(*NEWNESS, *LOCATION))
-    return snapshot_fact(newest.where(recent))
+def keyed_snapshot_fact(log: DataFrame) -> DataFrame:
+    """One fact per snapshot and incident, as an upsert needs: its newest row, if located."""
+    order = greatest_first(*NEWNESS, *LOCATION)
+    return snapshot_fact(first_per_key(log, ["snapshot_id", *KEY], order))
 
 
 def find_hot_incidents(log: DataFrame) -> HotKeys:
@@ -137,10 +132,15 @@ class StarSchema:
     marts and checks downstream read that copy instead.
     """
 
-    def __init__(self, log: DataFrame, current: DataFrame, built_at: datetime | None = None):
-        self.bronze_incidents = log
+    def __init__(self, log: DataFrame | Log, current: DataFrame, built_at: datetime | None = None):
+        self.log = as_log(log)
         self.silver_incidents = current
         self._built_at = utc(built_at)
+        self._derived_enriched = None
+
+    @cached_property
+    def bronze_incidents(self) -> DataFrame:
+        return self.log.read()
 
     @cached_property
     def hot_incidents(self) -> HotKeys:
@@ -168,12 +168,17 @@ class StarSchema:
 
     @cached_property
     def fact_snapshot_enriched(self) -> DataFrame:
-        return self.enriched(self.fact_incident_snapshot)
+        self._derived_enriched = self.enriched(self.fact_incident_snapshot)
+        return self._derived_enriched
 
     @cached_property
     def run_log(self) -> DataFrame:
         return run_summaries(self.bronze_incidents, self._built_at)
 
+    def with_same_keys(self, mart: DataFrame) -> DataFrame:
+        """The cheapest table with the same keys as `mart`. Enriching adds and drops no row."""
+        return self.fact_incident_snapshot if mart is self._derived_enriched else mart
+
     def enriched(self, facts: DataFrame) -> DataFrame:
         """Facts of this log, enriched against these dimensions."""
         return enrich(facts, self.dim_incident_history, self.dim_incident, self.hot_incidents)

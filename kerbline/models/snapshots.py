@@ -13,6 +13,7 @@ from kerbline.clock import utc
 from kerbline.errors import EmptyLog
 from kerbline.models.records import TYPED
 from kerbline.operators.ranking import greatest_first
+from kerbline.sources.snapshot_log import Log, as_log
 from kerbline.sources.values import measure
 
 _SUFFIX_ALPHABET = string.ascii_lowercase + string.digits
@@ -66,20 +67,21 @@ def newest_snapshot_id(log: DataFrame) -> str:
     return newest.snapshot_id
 
 
-def snapshot_rows(log: DataFrame, snapshot_id: str | None = None) -> DataFrame:
+def snapshot_rows(log: DataFrame | Log, snapshot_id: str | None = None) -> DataFrame:
     """The rows of one snapshot, by default the newest."""
-    wanted = newest_snapshot_id(log) if snapshot_id is None else snapshot_id
-    return log.where(F.col("snapshot_id") == wanted)
+    log = as_log(log)
+    wanted = newest_snapshot_id(log.read_newest()) if snapshot_id is None else snapshot_id
+    return log.read_snapshots(wanted, wanted)
 
 
-def around_snapshots(log: DataFrame, named: DataFrame) -> DataFrame:
+def around_snapshots(log: Log, named: DataFrame) -> DataFrame:
     """A part of the log that holds, whole, every snapshot whose id occurs in `named`.
 
-    Ids begin with their run's time, so for recent snapshots this is a narrow range of ids, and
-    Parquet statistics skip the rest of the log.
+    Ids begin with their run's time, so for recent snapshots this is a narrow range of ids on a
+    few days.
     """
     ids = measure(named, low=F.min("snapshot_id"), high=F.max("snapshot_id"))
-    return log.where(F.col("snapshot_id").between(ids.low, ids.high))
+    return log.read_snapshots(ids.low, ids.high)
 
 
 def turn() -> Column:

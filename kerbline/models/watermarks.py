@@ -1,5 +1,6 @@
 """Watermarks: for each source, the update time from which its next pull resumes."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from kerbline import schemas
 from kerbline.operators.upsert import upsert, winning_rows
 from kerbline.sources.values import literal_frame, measure
 
+logger = logging.getLogger(__name__)
+
 ROAD_FEED = "road_feed"
 MARK = "last_source_updated_at"
 
@@ -32,6 +35,14 @@ def advance(
     """
     if mark is None:
         return watermarks
+    if mark > stored_at:
+        logger.warning(
+            "The watermark of %s lies %s in the future. A pull that resumes from it skips the "
+            "updates until %s, so give the next one an explicit lower bound.",
+            source,
+            mark - stored_at,
+            mark,
+        )
     row = literal_frame(watermarks.sparkSession, [(source, mark, stored_at)], schemas.WATERMARKS)
     if not allow_rewind:
         stored = F.col(f"stored.{MARK}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.values import measure
 
 CHANGE_TYPE = "change_type"
 ADDED, CHANGED, REMOVED = "added", "changed", "removed"
@@ -26,8 +27,12 @@ def rework_points(
     key with a long past pays for how late its rows are, not for how much past it has.
     """
     earliest = scratch.keep(arrivals.groupBy(*keys).agg(F.min(time).alias(REWORK_FROM)))
+    span = measure(earliest, low=F.min(keys[0]), high=F.max(keys[0]), last=F.max(REWORK_FROM))
+    # Periods are sorted by key within their files, so statistics skip most of them.
+    may_precede = F.col(keys[0]).between(span.low, span.high) & (F.col(start) < span.last)
     last_starts = (
-        periods.join(earliest, list(keys))
+        periods.where(may_precede)
+        .join(earliest, list(keys))
         .where(F.col(start) < F.col(REWORK_FROM))
         .groupBy(*keys)
         .agg(F.max(start).alias(REWORK_FROM))

@@ -10,6 +10,10 @@ RETENTION_RUN = utc("2026-03-01T01:00")
 CHECK_RUN = utc("2026-03-01T12:00")
 FRESHNESS_RUNS = (CHECK_RUN, utc("2026-03-01T21:30"), utc("2026-03-03T00:00"))
 
+# The monthly run before that day's, and a sweep of the landing zone two weeks after it.
+EARLIER_MONTHLY_RUN = utc("2026-02-01T00:10")
+SWEEP_RUN = utc("2026-03-15T00:10")
+
 # When the incremental tables were last built; what came later is theirs to catch up on.
 LAST_BUILD = utc("2026-02-15T00:00")
 # The month that the monthly run covers.

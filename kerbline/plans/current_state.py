@@ -14,20 +14,21 @@ from kerbline.sources.dataset import Dataset, Input
 
 def latest_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:
     """The id and time of the log's newest snapshot, which a merge takes by default."""
-    return snapshots.newest_snapshot(Dataset.of(spark, inputs).log)
+    return snapshots.newest_snapshot(Dataset.of(spark, inputs).log_source.read_newest())
 
 
 def select_snapshot(
     spark: SparkSession, inputs: Input, snapshot_id: str | None = None
 ) -> DataFrame:
     """All rows of one snapshot, by default the newest, in the shape of the current table."""
-    rows = snapshots.snapshot_rows(Dataset.of(spark, inputs).log, snapshot_id)
+    rows = snapshots.snapshot_rows(Dataset.of(spark, inputs).log_source, snapshot_id)
     return current.as_candidates(rows)
 
 
 def latest_per_key(spark: SparkSession, inputs: Input, snapshot_id: str | None = None) -> DataFrame:
     """What one snapshot, by default the newest, offers to a merge: one row per incident."""
-    return current.newest_rows(snapshots.snapshot_rows(Dataset.of(spark, inputs).log, snapshot_id))
+    rows = snapshots.snapshot_rows(Dataset.of(spark, inputs).log_source, snapshot_id)
+    return current.newest_rows(rows)
 
 
 def latest_per_snapshot(spark: SparkSession, inputs: Input) -> DataFrame:

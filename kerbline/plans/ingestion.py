@@ -4,23 +4,42 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline import schemas
 from kerbline.errors import RunFailed
-from kerbline.jobs import bulk, drill, ingest, scheduled
+from kerbline.jobs import bulk, drill, files, ingest, scheduled
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import watermarks
 from kerbline.models.extracts import Extract, PageLimit
 from kerbline.models.records import is_valid, validate
 from kerbline.models.snapshots import PULL, Snapshot
-from kerbline.plans.calendar import DAILY_RUN, LAST_BUILD, LAST_MONTH, MONTHLY_RUN, RETRY_RUN
+from kerbline.plans.calendar import (
+    DAILY_RUN,
+    EARLIER_MONTHLY_RUN,
+    LAST_BUILD,
+    LAST_MONTH,
+    MONTHLY_RUN,
+    RETRY_RUN,
+    SWEEP_RUN,
+)
 from kerbline.sources.dataset import WATERMARKS, Dataset, Input
-from kerbline.sources.values import measure
+from kerbline.sources.filesystem import Folder
+from kerbline.sources.values import literal_frame, measure
 
 logger = logging.getLogger(__name__)
 
+_SWEPT_RUNS = schemas.schema_of(
+    run_name=schemas.TEXT,
+    rows_written=schemas.LONG,
+    distinct_incidents=schemas.LONG,
+    expired_rows=schemas.LONG,
+    kept_rows=schemas.LONG,
+)
+
 
 @contextmanager
 def _reporting_failure() -> Iterator[None]:
@@ -90,6 +109,35 @@ def pull_to_files(spark: SparkSession, inputs: Input, since: datetime = LAST_BUI
     return files.read()
 
 
+def sweep_pulled_files(spark: SparkSession, inputs: Input, now: datetime = SWEEP_RUN) -> DataFrame:
+    """Land a pull and two backfills, each dated at its start, then see what retention would take.
+
+    Returns each run's rows and incidents, and how many of its rows lie in expired files.
+    """
+    data = Dataset.of(spark, inputs)
+    warehouse = Warehouse.over(data)
+    runs = {"pull": (DAILY_RUN, partial(ingest.pull, since=LAST_BUILD))}
+    for start in (EARLIER_MONTHLY_RUN, MONTHLY_RUN):
+        month = scheduled.previous_month(start)
+        runs[month] = start, partial(ingest.backfill, month=month)
+    landed = {}
+    for name, (start, run) in runs.items():
+        with _reporting_failure():
+            summary = run(warehouse, data.records, started_at=start, load=False, merge=False)
+            if summary.rows_written:
+                Folder(spark, summary.output_path).date_files(start)
+                landed[name] = summary
+
+    actions = files.sweep_folders(spark, warehouse.landing_folders, now=now).actions
+    report = dict.fromkeys(runs, (0, 0, 0, 0))
+    for name, summary in landed.items():
+        lines = spark.read.text(summary.output_path).select("_metadata.file_path")
+        by_action = lines.groupBy("file_path").count().join(actions, "file_path").groupBy("action")
+        rows = {"expired": 0, "kept": 0} | dict(by_action.sum("count").collect())
+        report[name] = summary.rows_written, summary.distinct_incidents, *rows.values()
+    return literal_frame(spark, [(name, *row) for name, row in report.items()], _SWEPT_RUNS)
+
+
 def backfill_month_range(
     spark: SparkSession, inputs: Input, first: str = "2025-08", last: str = LAST_MONTH
 ) -> DataFrame:

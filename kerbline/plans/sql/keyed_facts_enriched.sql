@@ -1,3 +1,2 @@
-WITH newest AS $latest_per_snapshot,
-facts AS (WITH bronze_incidents AS (FROM newest) FROM $fact_incident_snapshot)
+WITH facts AS $keyed_facts
 FROM $enriched

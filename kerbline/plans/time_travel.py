@@ -10,7 +10,7 @@ from kerbline.clock import utc
 from kerbline.jobs import incremental, refresh
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.models import history
-from kerbline.models.marts import StarSchema, keyed_snapshot_fact, snapshot_fact
+from kerbline.models.marts import StarSchema, keyed_snapshot_fact
 from kerbline.models.staging import stage
 from kerbline.operators.as_of import as_of_join
 from kerbline.plans.calendar import LAST_BUILD
@@ -62,18 +62,17 @@ def update_history_incremental(
     data = Dataset.of(spark, inputs)
     table = Warehouse.over(data).table("dim_incident_history")
     table.replace(history.build_history(_logged_before(data, built_at)))
-    arrivals = data.log.where(F.col("snapshot_ts") >= built_at)
-    return incremental.update_history(table, data.log, arrivals, Scratch(spark))
+    log, arrivals = data.log_source, data.log_source.read_since(built_at)
+    return incremental.update_history(table, log.read_updated_since, arrivals, Scratch(spark))
 
 
 def lookback_slice(
     spark: SparkSession, inputs: Input, built_at: datetime = LAST_BUILD
 ) -> DataFrame:
-    """The snapshot facts that the next build recomputes, after a build at the given time."""
+    """The facts that the next upsert of the enriched fact recomputes, after a build then."""
     data = Dataset.of(spark, inputs)
-    since = incremental.lookback_start(snapshot_fact(_logged_before(data, built_at)))
-    facts = snapshot_fact(data.log)
-    return facts if since is None else facts.where(F.col("snapshot_ts") >= since)
+    since = incremental.lookback_start(keyed_snapshot_fact(_logged_before(data, built_at)))
+    return incremental.take_lookback(data.log_source, since).facts
 
 
 def merge_enriched_incremental(
@@ -83,7 +82,7 @@ def merge_enriched_incremental(
     data = Dataset.of(spark, inputs)
     table = Warehouse.over(data).table(refresh.ENRICHED)
     incremental.update_enriched(table, StarSchema(_logged_before(data, built_at), data.current))
-    return incremental.update_enriched(table, StarSchema(data.log, data.current))
+    return incremental.update_enriched(table, StarSchema(data.log_source, data.current))
 
 
 def enriched_drift(

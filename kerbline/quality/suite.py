@@ -58,9 +58,12 @@ def _column_checks(star: StarSchema) -> Iterator[Check]:
             yield Check(model, "not_null", F.count_if(F.isnull(column)), column)
     for model, column in rules.UNIQUE_COLUMNS.items():
         yield Check(model, "unique", each, column, partial(checks.repeated_values, column=column))
+
+    def repeats(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+        return checks.repeated_keys(star.with_same_keys(rows), grain)
+
     for model, grain in rules.GRAINS.items():
-        repeats = partial(checks.repeated_keys, columns=grain)
-        yield Check(model, "unique_combination", each, offenders=repeats)
+        yield Check(model, "unique_combination", each, offenders=partial(repeats, grain=grain))
     strangers = partial(checks.unaccepted_values, column="quadrant", accepted=QUADRANTS)
     yield Check("dim_location", "accepted_values", each, "quadrant", strangers)
 

@@ -97,6 +97,7 @@ LANDED_RUNS = schema_of(
 LANDED_PAGES = schema_of(run_id=TEXT, page_number=INT, body=TEXT)
 BAD_PAGES = schema_of(run_id=TEXT, page_number=INT)
 LANDED_FILES = schema_of(file_path=TEXT, modified_at=INSTANT, body=TEXT)
+FILE_LISTING = schema_of(file_path=TEXT, file_modification_time=INSTANT, file_size=LONG)
 FILE_AUDIT = schema_of(
     file_path=TEXT, verdict=TEXT, line_count=LONG, bad_lines=LONG, first_bad_line=LONG
 )
@@ -158,5 +159,5 @@ RUN_LOG = schema_of(
     max_source_updated_at=INSTANT,
     loaded_at=INSTANT,
 )
-DAY_SIZES = schema_of(day=DATE, row_count=LONG)
+MARTS_PROGRESS = schema_of(log_version=LONG, current_version=LONG)
 CHECK_REPORT = schema_of(model=TEXT, check_name=TEXT, subject=TEXT, violations=LONG, passed=FLAG)

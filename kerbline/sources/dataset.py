@@ -9,6 +9,7 @@ from kerbline import schemas
 from kerbline.session import configure
 from kerbline.sources.filesystem import Folder
 from kerbline.sources.parquet_files import FILES_PER_BATCH, ParquetFiles, Readable
+from kerbline.sources.snapshot_log import Log, PlainLog, StoredLog
 
 LOG = "bronze_incidents"
 CURRENT = "silver_incidents"
@@ -68,6 +69,12 @@ class Dataset:
         """The append-only log: one row each time a run saw a record."""
         return self.table(LOG)
 
+    @cached_property
+    def log_source(self) -> Log:
+        """The log, for reading a part of it."""
+        source = self.source(LOG)
+        return source if isinstance(source, StoredLog) else PlainLog(self.log)
+
     @cached_property
     def current(self) -> DataFrame:
         """The current table: one row per incident."""

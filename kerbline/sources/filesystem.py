@@ -1,7 +1,13 @@
 """The few folder operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import re
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
+# The names that Spark's file sources pass over.
+_HIDDEN_NAME = re.compile(r"(?!_metadata|_common_metadata)(_[^=]*|\..*|.*\._COPYING_)")
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -14,11 +20,42 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        return self._files.exists(self._location)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._files.exists(self._path_of(self._location, name))
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder and sorted."""
-        matches = self._files.globStatus(self._path_of(self._location, pattern)) or []
+        matches = self._matches(pattern)
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def files(self) -> list[str]:
+        """The full paths of all files at any depth, fetched one by one; meant for a few."""
+        listing, paths = self._files.listFiles(self._location, True), []
+        while listing.hasNext():
+            paths.append(listing.next().getPath().toString())
+        return paths
+
+    def hidden_entries(self) -> list[str]:
+        """The full paths of the topmost files and folders that Spark would not list."""
+        if _HIDDEN_NAME.fullmatch(self._location.getName()) and self._files.isFile(self._location):
+            return [self.path]
+        found, depth = [], ""
+        while self._matches(f"{depth}*"):
+            found += self.find(depth + "{_*,.*,*._COPYING_}")
+            depth += "*/"
+        hidden = {each: list(map(_HIDDEN_NAME.fullmatch, each.split("/"))) for each in found}
+        return [f"{self.path}/{each}" for each, (*up, own) in hidden.items() if own and not any(up)]
+
+    def date_files(self, modified_at: datetime) -> None:
+        """Give all files in the folder that modification time."""
+        for path in self.files():
+            self._files.setTimes(self._path_of(path), round(modified_at.timestamp() * 1000), -1)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file. It is an error if it exists."""
         stream = self._files.create(self._path_of(self._location, name), False)
@@ -35,18 +72,29 @@ class Folder:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path_of(self._location, pattern)) or []
+
 
 class OwnFolder(Folder):
     """A folder that this object creates, and so may remove; at the latest when the JVM exits."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._files.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    def rename(self, name: str) -> bool:
+        """Hand the folder over under another name, unless that is taken; say whether it worked."""
+        target = self._path_of(self._location.getParent(), name)
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            return False
+        # If the name was taken in between, Hadoop has moved the folder into that one.
+        return not self._files.exists(self._path_of(target, self._location.getName()))
+
     def remove(self) -> None:
-        """Remove the folder now."""
+        """Remove the folder now, unless it has been renamed."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)

@@ -14,6 +14,7 @@ from kerbline import schemas
 from kerbline.functions.text import is_blank
 from kerbline.functions.times import parse_instant
 from kerbline.operators.projection import with_computed_once
+from kerbline.sources.inbox import Inbox
 from kerbline.sources.json_documents import with_document
 from kerbline.sources.values import literal_frame
 
@@ -42,19 +43,19 @@ def lines_of_bodies(files: DataFrame) -> DataFrame:
     return files.select("file_path", F.lit(0).alias("block"), lines).hint("rebalance")
 
 
-def lines_of_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of real files or folders, as in `lines_of_bodies`. Large files are split."""
-    text = spark.read.text(list(map(str, paths)), lineSep="\n")
-    lines = text.select(
+def lines_of_files(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """The lines of an inbox's live files, as in `lines_of_bodies`. Large files are split."""
+    text = spark.read.text(inbox.paths, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(inbox.is_live(F.col("_metadata.file_path"))).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
     # An empty file yields no line, so each listed file gets a blank one after its end.
-    listed = [(path,) for path in text.inputFiles()]
-    files = literal_frame(spark, listed, schemas.schema_of(file_path=schemas.TEXT))
+    files = literal_frame(spark, zip(text.inputFiles()), schemas.schema_of(file_path=schemas.TEXT))
     spelled_as_scanned = F.regexp_replace("file_path", r"^(\w+):///", "$1:/")
+    files = files.where(inbox.is_live(spelled_as_scanned))
     return lines.union(files.select(spelled_as_scanned, F.lit(sys.maxsize), F.lit(0), F.lit("")))
 
 

@@ -1,18 +1,18 @@
-"""Stored tables on plain files, with writes that happen wholly or not at all.
+"""Stored tables on plain files: replace the whole, append, or rewrite some days.
 
-Every write goes to a new numbered folder under the table's path, and counts once Spark has put
-its `_SUCCESS` marker there. Nothing is overwritten or removed. So a job can read a table while
-it writes the next state of it, and a job that stops midway leaves the earlier state whole.
-A table takes one writer at a time.
+A write goes to a hidden folder, which is renamed to the table's next number when it is complete.
+Nothing stored is overwritten or removed. So a job can read a table while it writes the next state
+of it, no reader or stream sees a write that stopped midway, and of two writers that race for one
+number the slower fails. The file system must rename folders atomically, as HDFS does.
 """
 
 import json
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import dataclass
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from kerbline.clock import midnight, utc
 from kerbline.functions.times import utc_day
-from kerbline.sources.filesystem import Folder
+from kerbline.sources.filesystem import Folder, OwnFolder
 from kerbline.sources.parquet_files import FILES_PER_BATCH, ParquetFiles, Readable
 from kerbline.sources.values import literal_frame
 
+# The file in which a write lists the table's folders, and how an unfinished write's name begins.
+CONTENT_FILE = "_CONTENT"
+UNFINISHED = "_unfinished-"
+REMEMBERED_TOKENS = 100
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     # By default Spark omits null members, cuts times to milliseconds and skips bad lines.
@@ -35,8 +40,10 @@ _FORMAT_OPTIONS = {
     },
 }
 _REPLACE, _APPEND, _DAYS = "replace", "append", "days"
-# The file in which a write of some days names what it keeps of the table before it.
-_KEPT = "_KEPT"
+
+
+class WriteOvertaken(OSError):
+    """Another write to the table finished first. This one changed nothing and can be repeated."""
 
 
 @dataclass(frozen=True)
@@ -54,27 +61,15 @@ class Layout:
     file_format: str = "parquet"
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    token: str
-
-    @classmethod
-    def at(cls, path: str) -> "_Write":
-        number, kind, *token = path.split("/")[0].removeprefix("write=").split("_", 2)
-        return cls(int(number), kind, "".join(token))
+@dataclass
+class _Content:
+    """The `folders` of each day, and the writes that last replaced all or some of the rows."""
 
-    @property
-    def folder(self) -> str:
-        return f"write={self.number:06d}_{self.kind}" + (f"_{self.token}" if self.token else "")
-
-
-class _Content(NamedTuple):
-    """The folders that hold a table's rows, and the days of its origin that no longer count."""
-
-    folders: list[str]
-    has_origin: bool
-    replaced_days: list[str]
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    replaced_by: int = 0
+    days_replaced_by: dict[str, int] = field(default_factory=dict)
+    tokens: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -83,8 +78,8 @@ class Table:
     `origin` has existing rows that the table starts out with. They are read where they lie and
     never changed, so a working copy of a huge table costs nothing.
 
-    A write can carry a `token`, such as the number of a stream's batch. It is skipped if a
-    write with that token is already complete, which makes it safe to repeat.
+    A write can carry a `token`, such as the number of a stream's batch. It is skipped if one of
+    the last `REMEMBERED_TOKENS` writes had that token, which makes it safe to repeat.
     """
 
     def __init__(
@@ -97,138 +92,125 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether the table has an origin or a complete write."""
-        return bool(self._origin or self._complete_writes())
+        """Whether the table has an origin or a write."""
+        return bool(self._origin) or not self._lacks(1)
+
+    def version(self) -> int:
+        """How many writes there have been. Their numbers have no gaps, so bisection finds it."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
-        return self._read(self._content())
+        return self._read(self._content(), None, Table.read)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some day partitions."""
-        rows = self._read(self._content(), self._is_on(days))
-        # The origin has no day folders, but its statistics can answer a bound on the time itself.
-        return rows.where(F.col(self.layout.day_of) >= midnight(min(days))) if days else rows
+        rows = self._read(self._content(), days, lambda origin: origin.read_days(days))
+        # Plain files have no day folders, but their statistics answer a bound on the time itself.
+        rows = rows.where(F.col(self.layout.day_of) >= midnight(min(days, default=date.max)))
+        return self._where_day(rows, self._is_on(days)) if self._origin else rows
 
     def read_since(self, instant: datetime | str | None) -> DataFrame:
         """The rows whose partition time is at or after `instant`; all if that is None."""
         if instant is None:
             return self.read()
-        on_later_days = F.col(self.layout.day_name) >= utc(instant).date()
-        rows = self._read(self._content(), on_later_days)
-        return rows.where(F.col(self.layout.day_of) >= utc(instant))
+        content, instant = self._content(), utc(instant)
+        days = [day for day in content.folders if day >= str(instant.date())]
+        rows = self._read(content, days, lambda origin: origin.read_since(instant))
+        return rows.where(F.col(self.layout.day_of) >= instant)
 
     def read_newest(self) -> DataFrame:
         """The rows from the last day partition on, among which is the newest of all."""
-        return self.read_since(max(map(_day_in, self._partitions(self._content())), default=None))
+        content = self._content()
+        if not content.version and isinstance(self._origin, Table):
+            return self._origin.read_newest()
+        return self.read_since(max(content.folders, default=None))
+
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows added after `version`; None if any have been replaced since."""
+        content = self._content()
+        if max([content.replaced_by, *content.days_replaced_by.values()]) > version:
+            return None
+        return self._load([each for each in _live(content) if _version_of(each) > version])
+
+    def days_changed_since(self, version: int) -> set[date] | None:
+        """The days that were written after `version`; None if the whole table was."""
+        content = self._content()
+        if content.replaced_by > version:
+            return None
+        last_writes = {day: _version_of(folders[-1]) for day, folders in content.folders.items()}
+        last_writes = content.days_replaced_by | last_writes
+        return {date.fromisoformat(day) for day, last in last_writes.items() if last > version}
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The origin's rows and all appended ones, present and future, as a stream.
+        """The origin's rows and all appended ones, present and future, as a stream."""
+        pattern = f"{self.path}/write=*/kind={_APPEND}"
+        sources = self._origin, ParquetFiles(self.spark, pattern, self.layout.schema)
+        return reduce(DataFrame.union, (part.stream(files_per_batch) for part in sources if part))
 
-        It goes by files, so it can also deliver part of an append that died while committing.
-        """
-        appends = ParquetFiles(self.spark, f"{self.path}/write=*_{_APPEND}*", self.layout.schema)
-        parts = (part.stream(files_per_batch) for part in (self._origin, appends) if part)
-        return reduce(DataFrame.union, parts)
+    def live_folders(self) -> list[str]:
+        """The folders under the table's path that hold its rows now, for other readers."""
+        return [f"{self.path}/{folder}" for folder in _live(self._content())]
 
     def replace(self, rows: DataFrame, token: str = "", one_day: bool = False) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
         Saying that they all lie on `one_day` spares the shuffle that gathers each day's rows.
         """
-        return self._read_folder(self._write(self._arrange(rows, one_day), _REPLACE, token))
+        return self._load([self._write(self._arrange(rows, one_day), _REPLACE, token)])
 
     def append(self, rows: DataFrame, token: str = "") -> DataFrame:
         """Add `rows` to the table, and return the added rows as stored."""
-        return self._read_folder(self._write(self._arrange(rows), _APPEND, token))
+        return self._load([self._write(self._arrange(rows), _APPEND, token)])
 
     def replace_days(self, rows: DataFrame, days: Collection[date], token: str = "") -> None:
         """Make `rows` the content of the partitions `days`, in which they must all lie."""
-        content, replaced = self._content(), set(map(str, days))
-        kept = content._replace(
-            folders=[each for each in self._partitions(content) if _day_in(each) not in replaced],
-            replaced_days=sorted(replaced.union(content.replaced_days)),
-        )
-        self._write(self._arrange(rows), _DAYS, token, kept)
-
-    def compact(self) -> None:
-        """Rewrite the days that several writes have added to; without days, the whole table."""
-        content = self._content()
-        if self.layout.day_of:
-            pieces = Counter(map(_day_in, self._partitions(content)))
-            if days := [date.fromisoformat(day) for day, count in pieces.items() if count > 1]:
-                self.replace_days(self.read_days(days), days)
-        elif len(content.folders) > 1:
-            self.replace(self.read())
+        self._write(self._arrange(rows), _DAYS, token, days)
 
-    def live_folders(self) -> list[str]:
-        """The folders under the table's path that hold its rows now, for other readers."""
-        return [f"{self.path}/{folder}" for folder in self._content().folders]
-
-    def superseded_folders(self) -> list[str]:
-        """The replaced days and the replaced or abandoned writes, for a retention to remove."""
-        live = set(self._content().folders)
-        in_use = set(map(_Write.at, live))
-        unused = []
-        for write in self._started_writes():
-            if write.folder in live or not in_use or write > max(in_use):
-                continue
-            parts = self._day_folders(write.folder) if write in in_use else [write.folder]
-            unused += [f"{self.path}/{part}" for part in parts if part not in live]
-        return unused
-
-    def _started_writes(self) -> list[_Write]:
-        return sorted(map(_Write.at, self._folder.find("write=*")))
-
-    def _complete_writes(self) -> list[_Write]:
-        return sorted(map(_Write.at, self._folder.find("write=*/_SUCCESS")))
+    def _lacks(self, version: int) -> bool:
+        return not self._folder.has(write_folder(version))
 
     def _content(self) -> _Content:
-        """What the last write that was no append left or kept, and every append since."""
-        kept, added = _Content([], True, []), []
-        for write in reversed(self._complete_writes()):
-            added.append(write.folder)
-            if write.kind == _REPLACE:
-                return _Content(added, False, [])
-            if write.kind == _DAYS:
-                kept = _Content(**json.loads(self._folder.read_text(f"{write.folder}/{_KEPT}")))
-                break
-        return kept._replace(folders=kept.folders + added)
-
-    def _partitions(self, content: _Content) -> list[str]:
-        return [day for folder in content.folders for day in self._day_folders(folder)]
-
-    def _day_folders(self, folder: str) -> list[str]:
-        if "/" in folder:
-            return [folder]
-        return self._folder.find(f"{folder}/{self.layout.day_name}=*")
-
-    def _is_on(self, days: Collection[date]) -> Column:
-        listed = ", ".join(f"date '{day}'" for day in days)
-        return F.expr(f"{self.layout.day_name} IN ({listed})" if days else "false")
-
-    def _read(self, content: _Content, day_filter: Column | None = None) -> DataFrame:
+        if not (version := self.version()):
+            return _Content()
+        text = self._folder.read_text(f"{write_folder(version)}/{CONTENT_FILE}")
+        return _Content(**json.loads(text))
+
+    def _read(
+        self, content: _Content, days: Collection | None, prune: Callable[["Table"], DataFrame]
+    ) -> DataFrame:
+        """The written rows of `days`, or all, and the origin's, pruned if that is a table."""
+        rows = self._load(_live(content, days), days)
+        if not self._origin or content.replaced_by:
+            return rows
+        origin = prune(self._origin) if isinstance(self._origin, Table) else self._origin.read()
+        if content.days_replaced_by:
+            origin = self._where_day(origin, ~self._is_on(content.days_replaced_by))
+        return rows.union(origin) if content.folders else origin
+
+    def _load(self, folders: list[str], days: Collection | None = None) -> DataFrame:
         layout = self.layout
+        if not folders:
+            return literal_frame(self.spark, [], layout.schema)
         day = [StructField(layout.day_name, DateType())] if layout.day_of else []
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        options = _FORMAT_OPTIONS[layout.file_format] | {"basePath": self.path}
         schema = StructType([*layout.schema, *day])
-        parts = []
-        if content.folders:
-            paths = [f"{self.path}/{folder}" for folder in content.folders]
-            options = _FORMAT_OPTIONS[layout.file_format] | {"basePath": self.path}
-            parts.append(self.spark.read.load(paths, layout.file_format, schema, **options))
-        if self._origin and content.has_origin:
-            origin = self._origin.read()
-            if layout.day_of:
-                origin = origin.withColumn(layout.day_name, utc_day(layout.day_of))
-                origin = origin.where(~self._is_on(content.replaced_days))
-            parts.append(origin)
-        if day_filter is not None:
-            parts = [part.where(day_filter) for part in parts]
-        parts = [part.drop("write", *(column.name for column in day)) for part in parts]
-        return reduce(DataFrame.union, parts or [literal_frame(self.spark, [], layout.schema)])
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self._read(_Content([folder], has_origin=False, replaced_days=[]))
+        rows = self.spark.read.load(paths, layout.file_format, schema, **options)
+        if days is not None:
+            rows = rows.where(self._is_on(days))
+        return rows.drop("write", "kind", *(column.name for column in day))
+
+    def _is_on(self, days: Collection) -> Column:
+        listed = ", ".join(f"date '{day}'" for day in sorted(days))
+        return F.expr(f"{self.layout.day_name} IN ({listed})" if days else "false")
+
+    def _where_day(self, rows: DataFrame, condition: Column) -> DataFrame:
+        day = self.layout.day_name
+        return rows.withColumn(day, utc_day(self.layout.day_of)).where(condition).drop(day)
 
     def _arrange(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
         layout = self.layout
@@ -240,25 +222,55 @@ class Table:
             order = (layout.day_name, *order)
         return rows.sortWithinPartitions(*order) if order else rows
 
-    def _write(self, rows: DataFrame, kind: str, token: str, kept: _Content | None = None) -> str:
+    def _write(self, rows: DataFrame, kind: str, token: str, days: Collection[date] = ()) -> str:
         """Write to a new folder and return its name, or that of the write with the same token."""
-        for write in self._complete_writes() if token else ():
-            if write.token == token:
-                return write.folder
-        number = max((write.number for write in self._started_writes()), default=0) + 1
-        folder = _Write(number, kind, token).folder
-        if kept:
-            self._folder.write_text(f"{folder}/{_KEPT}", json.dumps(kept._asdict()))
-        self._save(rows, f"{self.path}/{folder}", "append" if kept else "errorifexists")
+        content = self._content()
+        if token in content.tokens:
+            return content.tokens[token]
+        content.version += 1
+        folder = f"{write_folder(content.version)}/kind={kind}"
+        if token:
+            content.tokens = dict([*content.tokens.items(), (token, folder)][-REMEMBERED_TOKENS:])
+        if kind == _REPLACE:
+            content.folders, content.days_replaced_by, content.replaced_by = {}, {}, content.version
+        for day in map(str, days):
+            content.folders.pop(day, None)
+            content.days_replaced_by[day] = content.version
+
+        draft = OwnFolder(self.spark, f"{self.path}/{UNFINISHED}{uuid.uuid4().hex}")
+        try:
+            self._save(rows, draft, f"kind={kind}")
+            for day, subfolder in self._partitions_in(draft).items():
+                content.folders.setdefault(day, []).append(folder + subfolder)
+            draft.write_text(CONTENT_FILE, json.dumps(vars(content)))
+            if not draft.rename(write_folder(content.version)):
+                raise WriteOvertaken(f"{self.path} was changed while this write was running.")
+        finally:
+            draft.remove()
         return folder
 
-    def _save(self, rows: DataFrame, path: str, mode: str) -> None:
+    def _save(self, rows: DataFrame, draft: Folder, name: str) -> None:
         layout = self.layout
-        writer = rows.write.options(**_FORMAT_OPTIONS[layout.file_format])
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         partition = layout.day_name if layout.day_of else None
-        writer.save(path, layout.file_format, mode, partitionBy=partition)
+        writer = rows.write.options(**_FORMAT_OPTIONS[layout.file_format])
+        writer.save(f"{draft.path}/{name}", layout.file_format, partitionBy=partition)
+
+    def _partitions_in(self, draft: Folder) -> dict[str, str]:
+        if not self.layout.day_of:
+            return {"": ""}
+        days = [each.rpartition("=")[2] for each in draft.find(f"kind=*/{self.layout.day_name}=*")]
+        return {day: f"/{self.layout.day_name}={day}" for day in days}
+
+
+def write_folder(version: int) -> str:
+    """The name of the folder of a table's write with that number."""
+    return f"write={version:06d}"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("/")[0].removeprefix("write="))
 
 
-def _day_in(partition: str) -> str:
-    return partition.rpartition("=")[2]
+def _live(content: _Content, days: Collection | None = None) -> list[str]:
+    chosen = content.folders if days is None else sorted(set(map(str, days)))
+    return [folder for day in chosen for folder in content.folders.get(day, ())]

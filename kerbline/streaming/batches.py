@@ -1,11 +1,13 @@
 """Running a stream batch by batch, with each batch taking effect exactly once."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.functions.times import utc_day
 from kerbline.jobs.warehouse import Warehouse
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Table
@@ -41,21 +43,23 @@ def for_each_batch(
     )
 
 
-def append_unseen(
-    table: Table, batch: DataFrame, keys: Sequence[str], time: str, token: str
-) -> DataFrame:
+def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], token: str) -> DataFrame:
     """Append one row for each key of `batch` that `table` lacks, and return those rows.
 
-    The table is the memory of what has been seen, so it can outgrow any state store. `time` is
-    one of the keys; only the batch's range of it is looked at.
+    The table is the memory of what has been seen, so it can outgrow any state store. It is
+    partitioned by the day of one of the keys, and only the batch's days are read.
     """
     distinct = batch.dropDuplicates(list(keys))
     if not table.exists():
         return table.append(distinct, token)
     with Scratch(table.spark) as scratch:
         distinct = scratch.keep(distinct)
-        span = measure(distinct, low=F.min(time), high=F.max(time))
-        in_span = table.read().where(F.col(time).between(span.low, span.high))
+        stored = table.read_days(days_in(table, distinct))
         # An anti join cannot broadcast its small left side, but this semi join can.
-        seen = in_span.join(distinct, list(keys), "left_semi")
+        seen = stored.join(distinct, list(keys), "left_semi")
         return table.append(distinct.join(seen, list(keys), "left_anti"), token)
+
+
+def days_in(table: Table, rows: DataFrame) -> list[date]:
+    """The day partitions of `table` to which `rows` belong."""
+    return measure(rows, days=F.collect_set(utc_day(table.layout.day_of))).days

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.clock import utc
-from kerbline.jobs.catch_up import catch_up
+from kerbline.jobs.catch_up import update_marts
 from kerbline.jobs.files import load_lines
 from kerbline.jobs.ingest import quarantine_invalid
 from kerbline.jobs.merge import merge_candidates
@@ -29,6 +29,7 @@ def ingest_records(
 
     A stream cannot wait for someone to fix a record, so invalid ones are quarantined instead of
     failing their batch. A repeated batch keeps the snapshot id under which it was first appended.
+    The data checks read whole tables, so they are left to the `check` command.
     """
 
     def handle(batch: DataFrame, token: str) -> None:
@@ -38,7 +39,7 @@ def ingest_records(
             appended = warehouse.log.append(snapshot.stamp(valid), token)
         if not appended.isEmpty():
             merge_candidates(warehouse, newest_rows(appended), snapshot.snapshot_ts, token=token)
-            catch_up(warehouse, clock())
+            update_marts(warehouse, clock())
 
     return for_each_batch(records, warehouse, "ingest_records", handle, every)
 

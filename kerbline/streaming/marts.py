@@ -15,11 +15,10 @@ from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
 from kerbline.streaming.batches import append_unseen, for_each_batch
 
-_BY_UPDATE = (history.UPDATED,)
-_DELIVERIES = Layout(schemas.part_of(schemas.LOG, *history.SOURCE_COLUMNS), cluster_by=_BY_UPDATE)
+_DELIVERIES = Layout(schemas.part_of(schemas.LOG, *history.SOURCE_COLUMNS), day_of=history.UPDATED)
 _VERSION_FEED = Layout(
     schemas.part_of(schemas.LOG, "incident_id", history.UPDATED, "snapshot_id", "description"),
-    cluster_by=_BY_UPDATE,
+    day_of=history.UPDATED,
 )
 
 
@@ -51,7 +50,7 @@ def maintain_history(
             table.replace(history.build_history(deliveries.read()))
             return
         with Scratch(warehouse.spark) as scratch:
-            update_history(table, deliveries.read(), arrivals, scratch)
+            update_history(table, deliveries.read_since, arrivals, scratch)
 
     rows = stage(history.dated(log)).select(*history.SOURCE_COLUMNS)
     return for_each_batch(rows, warehouse, "maintain_history", handle, every)
@@ -84,8 +83,7 @@ def announce_versions(
     """Append each version of an incident to the feed once, however often the log delivers it."""
 
     def handle(batch: DataFrame, token: str) -> None:
-        version = [*history.KEY, history.UPDATED]
-        append_unseen(version_feed(warehouse), batch, version, history.UPDATED, token)
+        append_unseen(version_feed(warehouse), batch, [*history.KEY, history.UPDATED], token)
 
     rows = history.dated(log).select(*_VERSION_FEED.schema.names)
     return for_each_batch(rows, warehouse, "announce_versions", handle, every)

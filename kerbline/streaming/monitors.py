@@ -16,7 +16,7 @@ from kerbline.operators.upsert import upsert
 from kerbline.schemas import INSTANT, LONG, TEXT, schema_of
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.tables import Layout, Table
-from kerbline.streaming.batches import append_unseen, for_each_batch
+from kerbline.streaming.batches import append_unseen, days_in, for_each_batch
 
 BURST_GAP = timedelta(hours=2)
 MIN_BURST_INCIDENTS = 2
@@ -31,16 +31,17 @@ _RUN_HEALTH = Layout(
         max_source_updated_at=INSTANT,
     )
 )
-_HOURLY_COUNTS = Layout(schema_of(area=TEXT, hour_start=INSTANT, incidents=LONG))
+_HOURLY_COUNTS = Layout(schema_of(area=TEXT, hour_start=INSTANT, incidents=LONG), "hour_start")
 _HOURLY_SIGHTINGS = Layout(
-    schema_of(area=TEXT, hour_start=INSTANT, incident_id=TEXT), cluster_by=("hour_start",)
+    schema_of(area=TEXT, hour_start=INSTANT, incident_id=TEXT), day_of="hour_start"
 )
 _BURSTS = Layout(
     schema_of(location_key=TEXT, first_start=INSTANT, last_start=INSTANT, incidents=LONG),
     day_of="first_start",
+    cluster_by=("location_key",),
 )
 _LOCATED_STARTS = Layout(
-    schema_of(location_key=TEXT, start_ts=INSTANT, incident_id=TEXT), cluster_by=("start_ts",)
+    schema_of(location_key=TEXT, start_ts=INSTANT, incident_id=TEXT), day_of="start_ts"
 )
 
 
@@ -84,10 +85,11 @@ def count_hourly(warehouse: Warehouse, log: DataFrame, every: str | None = None)
     seen, counts = warehouse.table("hourly_sightings", _HOURLY_SIGHTINGS), hourly_counts(warehouse)
 
     def handle(batch: DataFrame, token: str) -> None:
-        fresh = append_unseen(seen, batch, batch.columns, "hour_start", token)
-        tallies = counts.read().union(fresh.select("area", "hour_start", F.lit(1)))
+        fresh = append_unseen(seen, batch, batch.columns, token)
+        days = days_in(counts, fresh)
+        tallies = counts.read_days(days).union(fresh.select("area", "hour_start", F.lit(1)))
         totals = tallies.groupBy("area", "hour_start").agg(F.sum("incidents").alias("incidents"))
-        counts.replace(totals, token)
+        counts.replace_days(totals, days, token)
 
     return for_each_batch(sightings, warehouse, "count_hourly", handle, every)
 
@@ -114,11 +116,11 @@ def track_bursts(
         return bursts(rows, key, "start_ts", "incident_id", max_gap).toDF(*_BURSTS.schema.names)
 
     def handle(batch: DataFrame, token: str) -> None:
-        fresh = append_unseen(seen, batch, batch.columns, "start_ts", token)
+        fresh = append_unseen(seen, batch, batch.columns, token)
         if not table.exists():
             table.replace(find(seen.read()))
             return
         with Scratch(warehouse.spark) as scratch:
-            rework_periods(table, find, key, "start_ts", seen.read(), fresh, scratch)
+            rework_periods(table, find, key, "start_ts", seen.read_since, fresh, scratch)
 
     return for_each_batch(starts, warehouse, "track_bursts", handle, every)

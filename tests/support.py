@@ -121,11 +121,16 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(data_dir, text):
+def days_read(result):
+    """The day partitions whose files a DataFrame would open."""
+    return sorted(set(re.findall(r"=([\d-]{10})/", " ".join(result.inputFiles()))))
+
+
+def run_sql(data_dir, text, tables=tuple(SCHEMAS)):
     """The result of DuckDB SQL over a dataset, as an Arrow table."""
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")

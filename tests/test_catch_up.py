@@ -5,7 +5,7 @@ import pytest
 from kerbline.clock import utc
 from kerbline.jobs import catch_up
 from kerbline.jobs.merge import merge_candidates, rebuild
-from kerbline.jobs.refresh import ENRICHED
+from kerbline.jobs.refresh import ENRICHED, build_marts
 from kerbline.jobs.warehouse import MARTS
 from kerbline.models.current import newest_rows
 from tests import awkward_data
@@ -17,9 +17,9 @@ def load(warehouse, rows, hour):
     merge_candidates(warehouse, newest_rows(appended), at(hour))
 
 
-def assert_marts_are_as_derived(warehouse, built_at):
+def assert_marts_are_as_derived(warehouse, built_at, names=MARTS.keys() - {ENRICHED}):
     derived = warehouse.star_schema(built_at, derive=MARTS)
-    for name in MARTS.keys() - {ENRICHED}:
+    for name in names:
         assert_same_rows(dicts(warehouse.table(name).read()), dicts(getattr(derived, name)))
 
 
@@ -47,7 +47,7 @@ def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(warehouse,
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(catch_up, "update_enriched", stop)
+        patched.setattr(catch_up, "reenrich", stop)
         catch_up.update_marts(warehouse, at(202))
     star = catch_up.update_marts(warehouse, at(203))
 
@@ -58,15 +58,31 @@ def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(warehouse,
         assert "write=000001" in first_day
 
 
-def test_an_unchanged_log_is_not_reworked_and_a_shortened_one_is_rebuilt(spark, warehouse):
+def test_an_unchanged_log_is_not_reworked(spark, warehouse):
     warehouse.log.append(log_of(spark, log_row("A"), log_row("B")))
-    history = warehouse.table("dim_incident_history")
     catch_up.update_marts(warehouse)
-    folders = history.live_folders()
     rebuild(warehouse)
     assert catch_up.update_marts(warehouse).dim_incident.count() == 2
-    assert history.live_folders() == folders
+    assert warehouse.table("dim_incident_history").version() == 1
 
-    warehouse.log.replace(log_of(spark, log_row("B")))
-    catch_up.update_marts(warehouse)
-    assert tuples(history.read(), "incident_id") == [("B",)]
+
+@pytest.mark.parametrize("first_rows", [[], [log_row("X", 5, 5)]], ids=["shorter", "as long"])
+def test_a_replaced_log_gives_all_marts_of_a_full_build(spark, warehouse, first_rows):
+    load(warehouse, [log_row("A", 5, 5), log_row("B", 200, 200)], 200)
+    catch_up.update_marts(warehouse, at(201))
+    warehouse.log.replace(log_of(spark, *first_rows, log_row("B", 200, 200)))
+    catch_up.update_marts(warehouse, at(202))
+    assert_marts_are_as_derived(warehouse, at(202), MARTS)
+
+
+def test_a_late_row_rewrites_its_day_and_the_lookback_and_loses_no_repeat(warehouse):
+    load(warehouse, [log_row("A", 1, 24 * day + 5) for day in range(10)] * 2, 230)
+    catch_up.update_marts(warehouse, at(230))
+    load(warehouse, [log_row("late", 30, 30)], 231)
+    catch_up.update_marts(warehouse, at(231))
+
+    enriched = warehouse.table(ENRICHED)
+    assert enriched.days_changed_since(1) == {at(24 * day).date() for day in (1, 7, 8, 9)}
+    assert_marts_are_as_derived(warehouse, at(231), MARTS)
+    before = dicts(enriched.read())
+    assert_same_rows(dicts(build_marts(warehouse, [ENRICHED]).fact_snapshot_enriched), before)

@@ -70,7 +70,8 @@ def test_named_queries_read_a_warehouse_without_changing_it(spark, run, tmp_path
     write_parquet(tmp_path / "data/source_records.parquet", schemas.SOURCE_RECORDS, records)
     assert run("backfill", "--month", "2020-01", "--load")["error"] == "EmptyBackfill"
     run("pull", "--since", "2026-01-01", "--load")
-    assert len(run("compact", "snapshot_runs")["superseded_folders"]) == 2
+    swept = run("expire", "--days=-1", f"--report={tmp_path}/expired")["real_files"]
+    assert swept["files_expired"] == spark.read.parquet(f"{tmp_path}/expired").count() > 0
     stored = sorted((tmp_path / "warehouse").rglob("*"))
 
     assert tuples(query("watermark_trail"), "watermark_after") == [(None,), (at(2),)]

@@ -11,7 +11,7 @@ from kerbline import errors, schemas
 from kerbline.clock import month_range, utc
 from kerbline.jobs import bulk, ingest, scheduled
 from kerbline.models.extracts import Extract, PageLimit
-from kerbline.models.watermarks import stored_watermark
+from kerbline.models.watermarks import advance, stored_watermark
 from kerbline.sources.values import literal_frame
 from tests.support import at, raw_record, records_of, tuples
 
@@ -88,6 +88,21 @@ def test_landed_files_keep_nulls_letters_and_microseconds(spark, warehouse, tmp_
     assert tuples(read_back, "incident_id", "description", "modified_ts") == [("A", text, None)]
 
 
+def test_a_summary_counts_incidents_and_owns_up_to_a_page_limit(spark, warehouse):
+    records = records_of(spark, updated("A", 1), updated("A", 2), updated("", 3), updated("B", 4))
+    for size, expected in {3: (3, 1, True), 4: (4, 2, False)}.items():
+        options = {"since": at(0), "load": False, "merge": False, "limit": PageLimit(size, 1)}
+        summary = ingest.pull(warehouse, records, **options)
+        assert (summary.rows_written, summary.distinct_incidents, summary.cut_short) == expected
+
+
+def test_a_watermark_in_the_future_is_warned_of(spark, warehouse, caplog):
+    advance(warehouse.watermarks.read(), mark=at(1), stored_at=at(1))
+    assert not caplog.records
+    advance(warehouse.watermarks.read(), mark=at(3), stored_at=at(1))
+    assert "2:00:00 in the future" in caplog.text
+
+
 def test_a_backfill_takes_a_utc_month_and_leaves_the_watermark(spark, warehouse):
     store_watermark(warehouse, 1)
     starts = {

@@ -1,19 +1,20 @@
 """Response pages and NDJSON files. All damaged text in here is made up for the tests."""
 
 import json
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from kerbline import schemas
-from kerbline.jobs import bulk, files
+from kerbline.jobs import bulk, files, ingest
 from kerbline.models.records import validate
 from kerbline.sources import ndjson
 from kerbline.sources.pages import RunPages
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import literal_frame
-from tests.support import at, frame, raw_record, settings, tuples
+from tests.support import at, frame, raw_record, records_of, settings, tuples
 
 REQUIRED = (
     '"snapshot_id":"s","snapshot_ts":"2026-01-10","run_type":"r","query_name":"q","incident_id":""'
@@ -81,6 +82,16 @@ def test_elements_keep_their_json_and_only_objects_are_records(spark):
     assert all(row[2] is None and row[3].startswith("id,") for row in rows[3:])
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["12.50", "12.5", "1e2", "1E+999", "-0", "12345678901234567890.5"]
+    tricky = json.dumps('1.50, "2.0" \\' * 20_000)
+    elements = [f'{{"description":{tricky},"id":{number}}}' for number in numbers]
+    elements += ['{"id":[1.0]}', "[1.50]", "2.50", '"3.0"', "true"]
+    read = RunPages.read(*landed(spark, {"run": [f"[{', '.join(elements)}]"]}), Scratch(spark))
+    _, texts, ids = zip(*tuples(read.records(), "element_no", "record_json", "id"))
+    assert list(texts) == elements and list(ids) == [*numbers, "[1.0]", None, None, None, None]
+
+
 def test_each_landed_run_goes_as_far_as_it_may(spark, warehouse):
     def page(name, **fields):
         return [element(**{"id": name, "description": name} | fields)]
@@ -167,6 +178,37 @@ def test_real_files_load_wholly_or_not_at_all_even_when_split(spark, warehouse,
         files.load_files(warehouse, inbox / "missing.jsonl")
 
 
+def test_every_file_of_a_nested_inbox_is_loaded_or_reported(warehouse, tmp_path):
+    inbox, loaded = tmp_path / "inbox", ["a.jsonl", "day=1/c", "incremental/deep/b.jsonl"]
+    hidden = [".e.jsonl", "_c.jsonl", "incremental/_old/d.jsonl"]
+    for name in [*loaded, *hidden, "_SUCCESS", "_temporary/0/part.json"]:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(line())
+    result = files.load_files(warehouse, inbox)
+    assert tuples(result.rows, "file_path") == [(f"file:{inbox}/{name}",) for name in loaded]
+    refused = tuples(result.refused, "file_path", "verdict")
+    assert refused == [(f"file:{inbox}/{name}", "hidden") for name in hidden]
+
+
+def test_of_two_pulls_into_one_folder_only_the_second_loads(spark, warehouse, tmp_path):
+    options = {"since": at(0), "out": str(tmp_path / "out + more"), "load": False, "merge": False}
+    for name in ("first", "second"):
+        ingest.pull(warehouse, records_of(spark, raw_record(id=name)), **options)
+    assert files.load_files(warehouse, options["out"]).refused.isEmpty()
+    assert tuples(warehouse.log.read(), "incident_id") == [("second",)]
+
+
+def test_a_sweep_judges_each_real_file_by_its_own_age(spark, tmp_path):
+    ages = {"deep/er/old.json": 14.001, "edge.jsonl": 14, "new.ndjson": 1, "old.txt": 99}
+    for name, days in ages.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("abc")
+        os.utime(tmp_path / name, (0, at(-24 * days).timestamp()))
+    result = files.sweep_folders(spark, [tmp_path, tmp_path / "missing"], now=at(0))
+    assert (result.files_expired, result.files_kept, result.bytes_freed) == (1, 2, 3)
+    assert all((tmp_path / name).exists() for name in ages)
+
+
 def test_expiry_reports_the_same_with_and_without_a_dry_run(spark, warehouse):
     limit = at(0) - timedelta(days=14)
     too_old = limit - timedelta(microseconds=1)
@@ -181,3 +223,5 @@ def test_expiry_reports_the_same_with_and_without_a_dry_run(spark, warehouse):
         result = files.expire_files(warehouse, now=at(0), dry_run=dry_run)
         assert (result.files_expired, result.files_kept, result.bytes_freed) == (1, 1, 3)
         assert tuples(table.read()) == left
+    assert table.days_changed_since(1) == {too_old.date()}
+    assert files.expire_files(warehouse, now=at(0)).files_expired == 0 and table.version() == 2

@@ -6,6 +6,9 @@ from dataclasses import replace
 
 import pytest
 
+from kerbline.jobs.incremental import take_lookback
+from kerbline.jobs.merge import merge_one
+from kerbline.jobs.warehouse import Warehouse
 from kerbline.models.current import KEY, is_update, newest_rows
 from kerbline.models.extracts import Extract
 from kerbline.models.history import build_history
@@ -13,9 +16,19 @@ from kerbline.models.marts import StarSchema, location_dimension
 from kerbline.models.snapshots import snapshot_rows
 from kerbline.operators.hot_keys import MAX_SLICES
 from kerbline.operators.upsert import upsert, winning_rows
-from kerbline.plans import cleansing, dashboards, landing
+from kerbline.plans import cleansing, current_state, dashboards, landing
 from kerbline.sources.dataset import Dataset
-from tests.support import current_of, current_row, plan_of, settings
+from tests.support import (
+    at,
+    current_of,
+    current_row,
+    days_read,
+    log_of,
+    log_row,
+    plan_of,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -70,6 +83,25 @@ def test_filters_and_projections_reach_the_scan(data):
     assert columns in plan_of(location_dimension(data.current))
 
 
+def test_parts_of_a_stored_log_are_read_from_their_own_days(spark, warehouse, tmp_path):
+    spanning = [log_row("A", 50, 50, snapshot_id="z"), log_row("B", 220, 220, snapshot_id="z")]
+    daily = [log_row("C", 24 * day, 24 * day) for day in range(10)]
+    warehouse.log.append(log_of(spark, *daily, *spanning))
+    stored = warehouse.as_dataset(Dataset(spark, tmp_path))
+    for log in (warehouse.log, Warehouse.over(stored).log):
+        parts = {
+            (2, 9): snapshot_rows(log),
+            (2, 8, 9): take_lookback(log, at(24 * 8)).facts,
+            (7, 8, 9): log.read_updated_since(at(24 * 7)),
+        }
+        for days, rows in parts.items():
+            assert days_read(rows) == [str(at(24 * day).date()) for day in days]
+            assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", plan_of(rows))
+        assert [rows.count() for rows in parts.values()] == [2, 3, 4]
+    assert len(days_read(current_state.latest_per_key(spark, stored))) == 2
+    assert tuples(merge_one(warehouse), "incident_id") == [("A",), ("B",)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -20,6 +20,7 @@ from tests import awkward_data
 from tests.support import (
     assert_same_table,
     at,
+    days_read,
     log_of,
     log_row,
     raw_record,
@@ -142,7 +143,7 @@ def test_the_version_feed_of_the_sample_tables(spark, data_dir):
     assert_each_version_once(stream_new_versions(spark, data_dir), Dataset(spark, data_dir).log)
 
 
-def test_a_stream_follows_the_stored_log_through_appends_and_compaction(spark, tmp_path):
+def test_a_stream_follows_the_stored_log_through_appends_and_rewrites(spark, tmp_path):
     write_parquet(tmp_path / "old.parquet", schemas.LOG, [log_row()])
     origin = ParquetFiles(spark, str(tmp_path / "old.parquet"), schemas.LOG)
     warehouse = Warehouse(spark, tmp_path / "warehouse", {LOG: origin})
@@ -157,6 +158,28 @@ def test_a_stream_follows_the_stored_log_through_appends_and_compaction(spark, t
     assert rows_seen() == [(3,)]
 
 
+def test_a_small_batch_touches_only_its_own_days_of_the_state(spark, warehouse, monkeypatch):
+    def stream(*days):
+        rows = [log_row(f"{days} {day}", updated=24 * day, start_ts=at(24 * day)) for day in days]
+        warehouse.log.append(log_of(spark, *rows))
+        for job in (monitors.count_hourly, marts.announce_versions):
+            job(warehouse, warehouse.log.stream()).awaitTermination()
+
+    stream(*range(20))
+    opened, load = set(), Table._load
+
+    def load_and_note(*arguments):
+        rows = load(*arguments)
+        opened.update(days_read(rows))
+        return rows
+
+    monkeypatch.setattr(Table, "_load", load_and_note)
+    stream(1, 18)
+    assert opened == {"2026-01-11", "2026-01-28"}
+    for table in (monitors.hourly_counts(warehouse), marts.version_feed(warehouse)):
+        assert set(map(str, table.days_changed_since(1))) == opened
+
+
 def test_a_late_row_joins_two_bursts_in_a_running_stream(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from kerbline import schemas
 from kerbline.jobs.warehouse import Warehouse
-from kerbline.sources.filesystem import OwnFolder
+from kerbline.sources.filesystem import Folder, OwnFolder
 from kerbline.sources.parquet_files import ParquetFiles
 from kerbline.sources.scratch import Scratch
-from tests.support import at, log_of, log_row, plan_of, tuples, write_parquet
+from kerbline.sources.tables import WriteOvertaken, write_folder
+from kerbline.streaming import monitors
+from tests.support import at, days_read, log_of, log_row, plan_of, tuples, write_parquet
 
 
 def ids(rows):
@@ -35,7 +37,7 @@ def test_appends_add_up_until_a_replace(spark, warehouse):
     log.replace(earlier.where("incident_id = 'b'"))
     log.append(log_of(spark, log_row("c")))
     assert (ids(earlier), ids(log.read())) == ("ab", "bc")
-    assert len(log.superseded_folders()) == len(log.live_folders()) == 2
+    assert (log.version(), len(log.live_folders())) == (4, 2)
 
 
 def test_a_write_that_fails_midway_leaves_the_table_whole(spark, warehouse):
@@ -43,13 +45,39 @@ def test_a_write_that_fails_midway_leaves_the_table_whole(spark, warehouse):
     log.replace(log_of(spark, log_row("a")))
     with pytest.raises(PySparkException):
         log.replace(log.read().withColumn("description", F.raise_error("lost").cast("string")))
-    # A job that dies cannot even clean up: its files are there, but its marker is not.
-    orphan = Path(urlparse(log.path).path) / "write=000007_replace/snapshot_date=2026-01-10"
+    # A job that dies cannot even clean up: its files stay in its hidden folder.
+    orphan = Path(urlparse(log.path).path) / "_unfinished-7/kind=append/snapshot_date=2026-01-10"
     write_parquet(orphan / "part-0.parquet", schemas.LOG, [log_row("x")])
     assert ids(log.read()) == "a"
     log.append(log_of(spark, log_row("b")))
     assert ids(log.read()) == "ab"
-    assert log.superseded_folders()[-1].endswith("write=000007_replace")
+    monitors.monitor_runs(warehouse, log.stream()).awaitTermination()
+    assert tuples(monitors.run_health(warehouse).read(), "rows_loaded") == [(1,)]
+
+
+def test_an_overtaken_write_fails_and_can_be_repeated(spark, warehouse, monkeypatch):
+    slow, rows = warehouse.log, log_of(spark, log_row("a"))
+    save = slow._save
+
+    def save_slowly(*arguments):
+        save(*arguments)
+        warehouse.log.replace(log_of(spark, log_row("b")))
+
+    monkeypatch.setattr(slow, "_save", save_slowly)
+    with pytest.raises(WriteOvertaken):
+        slow.append(rows)
+    assert [path.name for path in Path(urlparse(slow.path).path).iterdir()] == ["write=000001"]
+    warehouse.log.append(rows)
+    assert ids(warehouse.log.read()) == "ab"
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3, 4096, 5000])
+def test_the_last_write_is_found_without_walking_the_others(warehouse, monkeypatch, writes):
+    log, asked, has = warehouse.log, [], Folder.has
+    for version in range(1, writes + 1):
+        Path(urlparse(log.path).path, write_folder(version)).mkdir(parents=True)
+    monkeypatch.setattr(Folder, "has", lambda self, name: asked.append(name) or has(self, name))
+    assert log.version() == writes and len(asked) < 30
 
 
 def test_a_write_with_a_known_token_is_skipped(spark, warehouse):
@@ -74,22 +102,13 @@ def test_replacing_days_leaves_other_days_and_the_origin_alone(spark, tmp_path):
     assert ids(log.read_days([at(1).date(), at(49).date()])) == "ag"
     assert "GreaterThanOrEqual(snapshot_ts" in plan_of(log.read_days([at(49).date()]))
     assert ids(log.read_newest()) == "e"
-    assert [folder[-10:] for folder in log.superseded_folders()] == ["2026-01-11", "2026-01-12"]
+    assert log.days_changed_since(1) == {at(25).date(), at(49).date()}
+    assert log.appended_since(1) is None and ids(log.appended_since(2)) == "g"
     log.replace_days(log_of(spark), [at(1).date(), at(73).date()])
     assert ids(log.read()) == "fg"
     assert origin.read_bytes() == before
 
 
-def test_compacting_rewrites_only_scattered_days(spark, warehouse):
-    log = warehouse.log
-    for name, hour in (("a", 1), ("b", 25), ("b", 25), ("c", 26)):
-        log.append(log_of(spark, log_row(name, seen=hour)))
-    for _ in range(2):
-        log.compact()
-        assert ids(log.read()) == "abbc"
-        assert (len(log.read().inputFiles()), len(log.superseded_folders())) == (2, 3)
-
-
 def test_files_are_partitioned_by_utc_day_and_clustered(spark, warehouse):
     rows = [log_row(name, seen=hour) for name in "cab" for hour in (23.99, 24)]
     warehouse.log.append(log_of(spark, *rows))
@@ -100,7 +119,7 @@ def test_files_are_partitioned_by_utc_day_and_clustered(spark, warehouse):
     ]
     for file in files:
         assert pq.ParquetFile(file).read()["incident_id"].to_pylist() == ["a", "b", "c"]
-    assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(warehouse.log.read_since(at(24)))
+    assert days_read(warehouse.log.read_since(at(24))) == ["2026-01-11"]
 
 
 @pytest.mark.parametrize("one_day", [False, True])
