@@ -154,8 +154,11 @@ class Grammar:
         return pa.array(found, MATCHES)
 
     def _clauses(self, text: str) -> Iterator[tuple[int, int, str, float]]:
-        """A clause weighs the sum of its matches, times the arc that closes it."""
-        state, start, kind, total = 0, None, None, 0.0
+        """A clause weighs the sum of its matches, times the arc that closes it.
+
+        One that is repeated word for word counts once, or a stray match would grow with it.
+        """
+        state, start, kind, total, seen = 0, None, None, 0.0, set()
         for token in _TOKEN.finditer(text.replace("’", "'")):
             symbol, strength = token.lastgroup, 1.0
             if symbol == "word":
@@ -167,7 +170,8 @@ class Grammar:
                 kind = "threat" if kind == "threat" else output
                 total += strength * weight
             elif output in _CLAUSE_ENDS:
-                if kind:
+                if kind and (clause := text[start : token.start()]) not in seen:
+                    seen.add(clause)
                     yield start, token.start(), kind, total * weight
                 start, kind, total = None, None, 0.0
 

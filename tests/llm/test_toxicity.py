@@ -28,6 +28,7 @@ LABELS = "doc_id long, toxic int"
         ("I'll hurt you", [("I'll hurt you", "threat", 3)]),
         ("I will never hurt you", [("I will never hurt you", "threat", 0.3)]),
         ("İİ 😀. Du Zorgling", [("Du Zorgling", "insult", 1)]),
+        ("Trash day. " * 9, [("Trash day", "insult", 1)]),
         ("The foolproof gazorg", []),
     ],
 )
