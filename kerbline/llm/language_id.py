@@ -52,12 +52,16 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """The hashed n-grams' inverse document frequencies, and their weights for each language."""
+    """The hashed n-grams' inverse document frequencies, and their weights for each language.
+
+    `offsets` give the common languages back the share that the sample took from them.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    offsets: np.ndarray | float = 0.0
 
     def logits(self, text: str) -> np.ndarray:
         """Each language's score before calibration."""
@@ -68,7 +72,7 @@ class LanguageModel:
         """The likeliest language and its probability."""
         if not (self.languages and text and any(map(str.isalpha, text))):
             return UNDETERMINED, 0.0
-        probabilities = _softmax(self.logits(text) / self.temperature)
+        probabilities = _softmax(self.logits(text) / self.temperature + self.offsets)
         return self.languages[probabilities.argmax()], float(probabilities.max())
 
 
@@ -116,7 +120,8 @@ def fit_language_model(
         sample = scratch.keep(_sample(labelled, sizes, training))
         for epoch in range(training.epochs):
             state = _run_epoch(sample.where("not calibrates"), state, idf, training, epoch)
-        model = LanguageModel(languages, idf, _weights(state, training))
+        thinning = [max(sizes[language] / training.texts_per_language, 1) for language in languages]
+        model = LanguageModel(languages, idf, _weights(state, training), offsets=np.log(thinning))
         return replace(model, temperature=_temperature(sample.where("calibrates"), model))
 
 
