@@ -160,7 +160,7 @@ def test_a_stream_follows_the_stored_log_through_appends_and_rewrites(spark, tmp
 
 def test_a_small_batch_touches_only_its_own_days_of_the_state(spark, warehouse, monkeypatch):
     def stream(*days):
-        rows = [log_row(f"{days} {day}", updated=24 * day, start_ts=at(24 * day)) for day in days]
+        rows = [log_row(f"{days} {n}", 24 * n, 24 * n, start_ts=at(24 * n)) for n in days]
         warehouse.log.append(log_of(spark, *rows))
         for job in (monitors.count_hourly, marts.announce_versions):
             job(warehouse, warehouse.log.stream()).awaitTermination()
