@@ -37,11 +37,21 @@ def flag_possible_repeats(
     with Scratch(rows.sparkSession) as scratch:
         blocks = _power_of_two(rows.count() / _KEYS_PER_BLOCK)
         repeated = scratch.keep(_counters_at_two(rows, key, blocks))
-        most_words = _power_of_two((max_filter_bytes // 8 + 1) / 2)
-        words = min(blocks, most_words, _power_of_two(repeated.count() / _KEYS_PER_BLOCK))
-        bitmap = materialize(_fold(repeated, words))
+        return _probe(rows, key, flag, repeated, min(8 * blocks, max_filter_bytes))
 
-    word, mask = _block(key, words), _combine([_counter(key, lane) for lane in _LANES])
+
+def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the stored table `wanted` and a few others, without a shuffle."""
+    entries = wanted.select(F.xxhash64(key).alias("block"), _mask(key).alias("bits"))
+    return _probe(rows, key, "_wanted", entries, MAX_FILTER_BYTES).where("_wanted").drop("_wanted")
+
+
+def _probe(rows: DataFrame, key: str, flag: str, entries: DataFrame, max_bytes: int) -> DataFrame:
+    """Add `flag`: whether all bits of the row's key are set in the bitmap of `entries`."""
+    most_words = _power_of_two((max_bytes // 8 + 1) / 2)
+    words = min(most_words, _power_of_two(entries.count() / _KEYS_PER_BLOCK))
+    bitmap = materialize(_fold(entries, words))
+    word, mask = _block(key, words), _mask(key)
     bits = F.get("_bits", word.bitwiseAND(_WORDS_PER_PAGE - 1).cast("int"))
     return (
         rows.withColumn("_page", word.bitwiseAND(-_WORDS_PER_PAGE))
@@ -53,10 +63,9 @@ def flag_possible_repeats(
 
 def _counters_at_two(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """The blocks that may hold a repeated key, with a bit for each counter that reached two."""
-    counters = [_counter(key, lane) for lane in _LANES]
-    lanes = [_above_one(F.try_sum(counter)) for counter in counters]
+    lanes = [_above_one(F.try_sum(_counter(key, lane))) for lane in _LANES]
     # In a crowded block a counter may have run over, so each one that was touched is kept.
-    crowded = F.when(F.count("*") >= 2**_COUNTER_BITS, F.bit_or(_combine(counters)))
+    crowded = F.when(F.count("*") >= 2**_COUNTER_BITS, F.bit_or(_mask(key)))
     bits = crowded.when(F.least(*lanes) > 0, _combine(lanes)).alias("bits")
     return rows.groupBy(_block(key, blocks).alias("block")).agg(bits).where(F.isnotnull("bits"))
 
@@ -79,6 +88,10 @@ def _block(key: str, blocks: int) -> Column:
     return F.xxhash64(key).bitwiseAND(blocks - 1)
 
 
+def _mask(key: str) -> Column:
+    return _combine([_counter(key, lane) for lane in _LANES])
+
+
 def _counter(key: str, lane: int) -> Column:
     """A lane in which the key's counter is one and all others are zero."""
     random_bits = F.xxhash64(key, F.lit(lane)).bitwiseAND(0xFFFF)

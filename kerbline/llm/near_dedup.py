@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import as_matrix, map_groups
+from kerbline.llm.bloom import possible_matches
 from kerbline.llm.frames import aliased, broadcast_if_small, named, pair_blocks, unwrap, wrap
 from kerbline.llm.minhash import MinHash
 from kerbline.operators.graph import connected_components
@@ -130,15 +131,20 @@ class _Search:
         return components if further.isEmpty() else _components(further.union(components))
 
     def _bucket_members(self) -> DataFrame:
-        """A row for each sketch and band whose bucket it shares, with that bucket's `blocks`."""
+        """A row for each sketch and band whose bucket it shares, with that bucket's `blocks`.
+
+        Of the buckets that hold just the same two sketches, only the first is needed.
+        """
         load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("load")
         rows = self.sketches.select("id", load, F.posexplode("buckets").alias("band", "bucket"))
-        shared = self.scratch.keep(
-            rows.groupBy("bucket")
-            .agg(F.count("*").alias("rows"), self._blocks_for(F.sum("load")).alias("blocks"))
-            .where(F.col("rows") > 1)
+        size, blocks = F.count("*"), self._blocks_for(F.sum("load"))
+        content = F.struct(F.min("id"), F.max("id"), F.when(size > 2, F.col("bucket")))
+        buckets = rows.groupBy("band", "bucket").agg(
+            *aliased(size=size, content=content, blocks=blocks)
         )
-        return rows.join(shared.drop("rows"), "bucket")
+        shared = first_per_key(buckets.where("size > 1"), ["content"], [F.col("band")])
+        shared = self.scratch.keep(shared.select("band", "bucket", "blocks"))
+        return possible_matches(rows, "bucket", shared).join(shared, ["band", "bucket"])
 
     def _tiles_within_blocks(self, members: DataFrame) -> DataFrame:
         home, away, lot = (F.xxhash64("id", "bucket", F.lit(draw)) for draw in range(3))
@@ -183,8 +189,7 @@ class _Search:
         )
         screen = partial(_rows_with_candidates, self.minhash)
         promising = self.scratch.keep(map_groups(rows, "tile", screen, rows.schema))
-        wanted = self.scratch.keep(promising.select("id").distinct())
-        texts = self.texts.join(broadcast_if_small(wanted), "id", "left_semi").distinct()
+        texts = possible_matches(self.texts, "id", promising).distinct()
         confirm = partial(_confirmed_forest, self.minhash)
         forest = map_groups(promising.join(texts, "id"), "tile", confirm, "a long, b long")
         return self.scratch.keep(forest)
