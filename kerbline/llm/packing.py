@@ -26,7 +26,7 @@ from kerbline.sources.values import literal_frame
 
 CAPACITY = 2048
 
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _PIECES = pa.schema(
     {
         "id": pa.int64(),

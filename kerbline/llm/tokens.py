@@ -1,9 +1,10 @@
 """Token ids for batches of texts, by a file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 MAX_REMEMBERED_WORDS = 1_000_000
 
 _IDS = pa.list_(pa.uint32())
+_WORDS_AT_ONCE = 1024
 _PROBE = " One two,\tthree  it's\r\n45 \x0b\x0c(six)! "
 
 
@@ -36,14 +38,21 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         texts = texts.fill_null("").cast(pa.string())
-        return self._by_word(texts) if self._drops_white_space else self._whole(texts)
+        ids = self._by_word(texts) if self._drops_white_space else self._whole(texts)
+        # Arrow would otherwise hold on to several times what is in use.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        portions = (strings[start : start + 1024] for start in range(0, len(strings), 1024))
-        ids = [each.ids for part in portions for each in encode(part, add_special_tokens=False)]
-        return pa.array(ids, _IDS)
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(each.ids, np.uint32) for each in encoded], _IDS)
+
+    def _each(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            portion = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            found = self._tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
+            starts = np.searchsorted(found.word_ids, np.arange(len(portion) + 1))
+            yield pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32()))
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
@@ -56,13 +65,15 @@ class Encoder:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             half = MAX_REMEMBERED_WORDS // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        places = pc.index_in(words, self._words)
-        is_new = places.is_null()
-        new_places = pc.cumulative_sum(is_new.cast(pa.int32()), start=len(self._words) - 1)
-        new = words.filter(is_new)
+        # The remembered words are looked up among the few given, which keeps the hash table small.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._whole(new)])
-        return self._ids.take(pc.coalesce(places, new_places))
+        self._ids = pa.concat_arrays([self._ids, *self._each(new)])
+        return self._ids.take(places)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
