@@ -23,6 +23,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping spares every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A batch of long texts is held several times over, off the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 SINGLE_MACHINE_DEFAULTS = {
