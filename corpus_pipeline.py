@@ -14,6 +14,7 @@ from kerbline.llm.mixing import apply_mix, cycling_weights
 from kerbline.llm.near_dedup import drop_near_duplicates
 from kerbline.llm.packing import pack_documents
 from kerbline.llm.toxicity import drop_toxic
+from kerbline.session import configure
 from kerbline.sources.scratch import Scratch, materialize
 
 
@@ -24,21 +25,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the greatest id, of each text. Null counts as the empty text."""
+    configure(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its shingles. Wordless texts stay."""
+    configure(spark)
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold_percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat rows so that the sources, null among them, weigh 5, 2, 1 in turn."""
+    configure(spark)
     return apply_mix(docs, cycling_weights(docs, queries.SOURCE_WEIGHT_CYCLE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of each row, repeats and null texts too, with its sequence."""
+    configure(spark)
     return queries.with_checksums(pack_documents(docs, queries.tokenizer_file()))
 
 
