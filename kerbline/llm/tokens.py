@@ -1,7 +1,8 @@
 """Token ids for batches of texts, by a file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,18 @@ MAX_REMEMBERED_WORDS = 1_000_000
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_AT_ONCE = 1024
-_PROBE = " One two,\tthree  it's\r\n45 \x0b\x0c(six)! "
+_PUNCTUATION = ".,!?;:"
+# Latin-1 letters, which no normal form turns into anything but letters, and at most one mark.
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]?$"
+_PROBE = " One two,\tThree.  it's\r\n45 \x0b\x0c(six)! Été, "
 
 
 class Encoder:
     """Encodes texts without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Then each
-    distinct word is encoded once and remembered, which is several times faster.
+    If the tokenizer ignores case and white space and marks the ends of words, a text's ids are
+    those of its words in turn. Then each distinct word is encoded once and remembered, which is
+    several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,34 +36,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._words, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
         probe = pa.array([_PROBE])
-        self._drops_white_space = self._by_word(probe) == self._whole(probe)
+        self._goes_by_word = bool(suffix) and self._by_word(probe) == self._whole(probe)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for null."""
         texts = texts.fill_null("").cast(pa.string())
-        ids = self._by_word(texts) if self._drops_white_space else self._whole(texts)
+        ids = self._by_word(texts) if self._goes_by_word else self._whole(texts)
         # Arrow would otherwise hold on to several times what is in use.
         pa.default_memory_pool().release_unused()
         return ids
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
-        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (encode([text.as_py()])[0] for text in texts)
         return pa.array([np.array(each.ids, np.uint32) for each in encoded], _IDS)
 
-    def _each(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            portion = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(portion, is_pretokenized=True, add_special_tokens=False)
-            starts = np.searchsorted(found.word_ids, np.arange(len(portion) + 1))
-            yield pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32()))
-
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _word_by_word(texts, lambda words: _word_by_word(_plainly(words), self._recall))
+
+    def _each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words. Those of letters alone are encoded in long runs and cut apart."""
+        is_plain = pc.utf8_is_alpha(words)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        runs = pa.ListArray.from_arrays([*range(0, len(plain), _WORDS_AT_ONCE), len(plain)], plain)
+        ids = self._whole(pc.binary_join(runs, " ")).values
+        ends = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
+        # Normalizing can break a word in two, which would shift all cuts after it.
+        are_sound = len(ends) == len(plain) + 1
+        cut = pa.ListArray.from_arrays(ends, ids) if are_sound else self._whole(plain)
+        places = np.argsort(pc.array_sort_indices(is_plain, order="descending"))
+        return pa.concat_arrays([cut, self._whole(others)]).take(places)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which the new ones are encoded and remembered."""
@@ -72,10 +84,27 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._each(new)])
+        self._ids = pa.concat_arrays([self._ids, self._each(new)])
         return self._ids.take(places)
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts, from those that `encode` gives for their distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _plainly(words: pa.Array) -> pa.Array:
+    """Spell "Word." as "word .", which leaves far fewer distinct words. Others stay as they are."""
+    stems, marks = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    spaced = pc.binary_join_element_wise(stems, marks, " ")
+    respelled = pc.if_else(pc.is_in(marks, pa.array(list(_PUNCTUATION))), spaced, words)
+    return pc.if_else(is_plain, pc.ascii_lower(respelled), words)
+
+
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
     """A function for tasks, which gives all tasks of a worker process the same encoder.
 

@@ -60,10 +60,10 @@ def test_two_pieces_replace_the_shortest_where_greed_would_need_a_third_sequence
 def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     path, draw = Path(os.environ["TOKENIZER_DIR"], name), random.Random(0)
-    parts = [*"aZ9.'ΣİéⅣ請😀 \t\n\x0b\x1c\x85\xa0́ \0", "'s", "the", " <|endoftext|>"]
+    parts = [*"aJ9.,'ΣİÉéⅣ請😀    \t\n\x0b\x1c\x85\xa0\u030c\u0958\u2000\0", "'s", "<|endoftext|>"]
     encoder, tokenizer = tokens.Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
     for _ in range(10):
-        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(100)]
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(500)]
         expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert encoder.encode(pa.array(["cut", *texts, None])[1:]).to_pylist() == [*expected, []]
 
