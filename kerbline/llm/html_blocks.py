@@ -40,8 +40,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A name such as "has-sidebar" describes a wrapper's layout, not the wrapper.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with)[-_]\S*")
+# Names such as "has-sidebar" and "tag-social" describe a layout or a topic, not the element.
+_SIDE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -133,6 +133,8 @@ class _BlockReader(HTMLParser):
         hinted = HINTED if words & CONTENT_WORDS else 0
         landmark = {"article": ARTICLE, "main": MAIN}.get(attributes.get("role") or tag, hinted)
         is_furniture = parent.is_furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+        is_headline = tag == "h1" and parent.block == "header" and parent.landmark == ARTICLE
+        is_furniture &= landmark != MAIN and not is_headline
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         place = parent.block, parent.ancestors, parent.number, parent.container
         if tag in BLOCK_TAGS:
@@ -141,8 +143,8 @@ class _BlockReader(HTMLParser):
         return Element(
             tag,
             *place,
-            landmark=max(parent.landmark, landmark),
-            is_furniture=is_furniture and landmark != MAIN,
+            landmark=parent.landmark if is_furniture else max(parent.landmark, landmark),
+            is_furniture=is_furniture,
             is_link=parent.is_link or tag == "a",
             is_shown=parent.is_shown and tag not in UNSHOWN_TAGS and not is_hidden,
         )
@@ -150,4 +152,4 @@ class _BlockReader(HTMLParser):
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    return set(map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub("", names)))) if names else set()
+    return set(map(str.lower, _NAME_WORD.findall(_SIDE_NAME.sub("", names)))) if names else set()

@@ -74,6 +74,7 @@ def test_layouts_that_training_never_showed(spark, model):
         f"<aside><p>{OTHER}</aside><p>{OTHER}</main>": STORY_TEXT,
         f"<body class=has-sidebar>{MENU}<div id=mainContent>{STORY}</div>{comments}": STORY_TEXT,
         f"<div>{MENU}</div><div>{STORY}</div><div>© Somebody</div>": STORY_TEXT,
+        "<article class=tag-ads><header><h1>Top</h1><p>By me</header><p>Text.": "Top\nText.",
         "<article><ul><li>Salt<li>Oil</ul><div>Stir</div></article>": "Salt\nOil\nStir",
         f"<article>{STORY * 2000}</article>": "\n".join([STORY_TEXT] * 2000),
     }
