@@ -150,7 +150,7 @@ def _ngrams(codes: np.ndarray) -> np.ndarray:
 def _tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, counts = ngram_counts(text)
     values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
-    return features, values / np.sqrt(values @ values)
+    return features, values / (np.sqrt(values @ values) or 1)
 
 
 def _inverse_frequencies(labelled: DataFrame, texts: int) -> np.ndarray:
@@ -163,9 +163,10 @@ def _inverse_frequencies(labelled: DataFrame, texts: int) -> np.ndarray:
 
     counts = labelled.select("text").mapInArrow(count_texts, "feature long, texts long")
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()
-    frequencies = np.zeros(_FEATURES)
-    frequencies[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
+    # An n-gram that no labelled text has says nothing, and must not dilute those that do.
+    idf = np.zeros(_FEATURES, np.float32)
+    idf[totals["feature"].to_numpy()] = 1 + np.log((1 + texts) / (1 + totals["texts"].to_numpy()))
+    return idf
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:

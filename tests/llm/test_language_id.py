@@ -27,7 +27,7 @@ def test_the_model_is_sparse_calibrated_and_takes_odd_texts(spark):
     rows += [(None, "aa"), ("123", "digits"), ("ptk", None), *rows[:1] * 50]
     training = Training(texts_per_language=50, texts_per_shard=60, l1=0.05)
     model = fit_language_model(table(spark, COLUMNS, rows), training)
-    seen = model.idf < model.idf.max()
+    seen = model.idf > 0
     assert model.languages == tuple(LETTERS) and model.temperature != 1
     assert 0 < np.count_nonzero(model.weights[seen]) < 0.5 * model.weights[seen].size
 
