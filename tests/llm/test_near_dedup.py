@@ -49,8 +49,8 @@ def test_corrected_estimates_are_unbiased(spark, bits):
     sketches = minhash.sketch(table(spark, "id long, text binary", enumerate(texts)).coalesce(1))
     signatures = as_matrix(sketches.toArrow()["signature"].combine_chunks(), np.uint64)
     assert signatures.shape == (200, 4 * bits)
-    assert minhash.estimate(signatures[::2], signatures[1::2]).mean() == pytest.approx(0.5, abs=0.02)
-    assert minhash.estimate(signatures[2:], signatures[:-2]).mean() == pytest.approx(0, abs=0.02)
+    assert abs(minhash.estimate(signatures[::2], signatures[1::2]).mean() - 0.5) < 0.02
+    assert abs(minhash.estimate(signatures[2:], signatures[:-2]).mean()) < 0.02
 
 
 def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(spark):

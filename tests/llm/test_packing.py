@@ -35,7 +35,7 @@ def piece_by_piece(lengths, capacity):
                 content.append(length)
                 left.remove(length)
         room = capacity - sum(content[:-1])
-        pairs = [pair for pair in itertools.combinations(left, 2) if content[-1] < sum(pair) <= room]
+        pairs = [two for two in itertools.combinations(left, 2) if content[-1] < sum(two) <= room]
         if pairs:
             left.append(content.pop())
             for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):

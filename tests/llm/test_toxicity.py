@@ -24,7 +24,7 @@ LABELS = "doc_id long, toxic int"
         ("You aren’t an idiot.", [("You aren’t an idiot", "insult", 0.2)]),
         ("No, you idiot", [("you idiot", "insult", 2)]),
         ("Sam said you are a fool.", [("Sam said you are a fool", "insult", 0.5)]),
-        ('"Fool" is rude; you fool', [('"Fool" is rude', "insult", 0.25), ("you fool", "insult", 2)]),
+        ('"Fool" hurts; you fool', [('"Fool" hurts', "insult", 0.25), ("you fool", "insult", 2)]),
         ("I'll hurt you", [("I'll hurt you", "threat", 3)]),
         ("I will never hurt you", [("I will never hurt you", "threat", 0.3)]),
         ("İİ 😀. Du Zorgling", [("Du Zorgling", "insult", 1)]),
@@ -53,7 +53,8 @@ def test_labels_teach_new_insults_but_not_the_other_words_of_a_much_copied_text(
     copied = invented_words(1, 60)
 
     def text(insults):
-        return " ".join(draw.choices(plain, k=40) + [f"zorg{e}" for e in draw.sample("xyzwkh", insults)])
+        abuse = [f"zorg{ending}" for ending in draw.sample("xyzwkh", insults)]
+        return " ".join(draw.choices(plain, k=40) + abuse)
 
     texts = [text(0) for _ in range(300)] + [text(2) for _ in range(40)]
     texts += [" ".join([*copied, "zorgx", "zorgy"])] * 30

@@ -23,7 +23,7 @@ GREETING = [("user", "Hello?"), ("assistant", "Hi.")]
         ("Robin Lee: Hello?\nKim: Hi.\nRobin Lee: Hello?\nKim: Hi.", GREETING * 2),
         ("Hello?\n\nHi.", GREETING),
         ("[system] Be kind.\n[bot] Hi.", [("system", "Be kind."), ("assistant", "Hi.")]),
-        ("User: a\nUser:\nAI: b\nNote: c", [("user", "a"), ("user", ""), ("assistant", "b\nNote: c")]),
+        ("Q: a\nQ:\nAI: b\nNote: c", [("user", "a"), ("user", ""), ("assistant", "b\nNote: c")]),
         (
             "<user> Hello?\n<model> Try\n```\nuser: root\n\n  port: 1\n```",
             [("user", "Hello?"), ("assistant", "Try\n```\nuser: root\n\n  port: 1\n```")],

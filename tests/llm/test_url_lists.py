@@ -7,7 +7,9 @@ from kerbline.llm.url_lists import drop_blocked, judge_captures, validity_interv
 from tests.llm.support import table
 from tests.support import at, plan_of, tuples
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "id int, url string, fetched_at timestamp"
 
 
@@ -71,7 +73,8 @@ def test_sloppy_urls_do_not_slip_through_and_odd_captures_stay(spark):
     blocked += ["http://" + "a." * 5000 + "bad.example" + "/b" * 5000]
     passed = [None, "", "://", "http://bad.example@ok.example/bad.example", "http://[::1]/", ""]
     rows = [(n, url, at(1), "mine") for n, url in enumerate(passed + blocked)]
-    captures = table(spark, f"{CAPTURES}, blocked string", [*rows, (None, blocked[0], None, "mine")])
+    rows.append((None, blocked[0], None, "mine"))
+    captures = table(spark, f"{CAPTURES}, blocked string", rows)
     entries = table(spark, ENTRIES, [("a", "bad.example", "block", at(1), None)]).drop("expires_at")
     kept = tuples(drop_blocked(captures, entries), "id", "blocked")
     assert kept == [(n, "mine") for n in [None, *range(len(passed))]]
