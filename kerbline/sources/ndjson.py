@@ -5,7 +5,6 @@ pass even in FAILFAST mode, so every line is first checked as a variant.
 """
 
 import sys
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

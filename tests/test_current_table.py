@@ -66,11 +66,11 @@ def test_a_merge_rewrites_only_the_days_that_gain_or_lose_a_row(spark, warehouse
     stored = [current_row(name, updated=2, loaded_at=at(h)) for name, h in written_at.items()]
     offered = log_of(spark, log_row("not replaced", updated=1), log_row("replaced", updated=3))
     files = merged(warehouse, stored, newest_rows(offered)).inputFiles()
-    assert sorted(file.split("/")[-3:-1] for file in files) == [
-        ["write=000001_replace", "loaded_date=2026-01-10"],
-        ["write=000001_replace", "loaded_date=2026-01-11"],
-        ["write=000002_days", "loaded_date=2026-01-12"],
-        ["write=000002_days", "loaded_date=2026-01-14"],
+    assert sorted(file.split("/")[-4:-1] for file in files) == [
+        ["write=000001", "kind=replace", "loaded_date=2026-01-10"],
+        ["write=000001", "kind=replace", "loaded_date=2026-01-11"],
+        ["write=000002", "kind=days", "loaded_date=2026-01-12"],
+        ["write=000002", "kind=days", "loaded_date=2026-01-14"],
     ]
 
 
