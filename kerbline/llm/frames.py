@@ -18,6 +18,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def as_text(name: str) -> Column:
+    """A column as text that Python can decode: broken UTF-8 becomes replacement characters."""
+    return F.make_valid_utf8(named(name).cast("string"))
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put a caller's columns into the struct `row`, where no `working` name clashes with them."""
     return rows.select(F.struct("*").alias(ROW), *aliased(**working))

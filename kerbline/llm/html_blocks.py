@@ -39,6 +39,8 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# No character has such a number, and the parser would raise on one of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as "has-sidebar" and "tag-social" describe a layout or a topic, not the element.
 _SIDE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
@@ -70,7 +72,7 @@ class Block(NamedTuple):
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space tidied."""
     reader = _BlockReader()
-    reader.feed(html or "")
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html or ""))
     # A page that is cut short may end inside a tag or a comment, which is no text.
     if not reader.rawdata.startswith("<"):
         reader.close()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.llm.crf import Chain, Crf
-from kerbline.llm.frames import aliased, named, uniform, unwrap, wrap
+from kerbline.llm.frames import aliased, as_text, uniform, unwrap, wrap
 from kerbline.llm.html_blocks import FURNITURE_TAGS, HINTED, Block, leaf_blocks
 
 MAX_TRAINING_CHAINS = 2000
@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, model: Crf, html_column: str = "html") -
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py()) for html in htmls], pa.string())
 
-    return unwrap(wrap(pages, text=main_texts(named(html_column).cast("string"))), "text")
+    return unwrap(wrap(pages, text=main_texts(as_text(html_column))), "text")
 
 
 def fit_extractor(
@@ -88,8 +88,8 @@ def fit_extractor(
     with its semantic markup hidden, so that the field learns to judge pages that have none.
     Pages without labels are ignored; if there are no others, the result is `UNTRAINED`.
     """
-    known = named(main_text_column) if main_text_column else F.lit(None)
-    pages = pages.select(*aliased(html=named(html_column), known=known.cast("string")))
+    known = as_text(main_text_column) if main_text_column else F.lit(None)
+    pages = pages.select(*aliased(html=as_text(html_column), known=known.cast("string")))
     pages = pages.dropna(subset=["known"]) if main_text_column else pages
 
     def label_pages(batches):

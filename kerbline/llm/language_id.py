@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import aliased, named, uniform, unwrap, wrap
+from kerbline.llm.frames import aliased, as_text, named, uniform, unwrap, wrap
 from kerbline.llm.optimize import minimize
 from kerbline.sources.scratch import Scratch
 
@@ -90,7 +90,7 @@ def identify_languages(
     def guess_language(texts: pa.Array) -> pa.Array:
         return pa.array([model.guess(text.as_py()) for text in texts], _GUESS)
 
-    rows = wrap(documents, guess=guess_language(named(text_column).cast("string")))
+    rows = wrap(documents, guess=guess_language(as_text(text_column)))
     return unwrap(rows, lang_pred=F.col("guess.language"), score=F.col("guess.score"))
 
 
@@ -106,7 +106,7 @@ def fit_language_model(
     `MAX_LANGUAGES` labels are an error, as the model holds a megabyte for each.
     """
     labelled = documents.select(
-        *aliased(text=named(text_column), language=named(language_column).cast("string"))
+        *aliased(text=as_text(text_column), language=named(language_column).cast("string"))
     ).where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
     sizes = dict(labelled.groupBy("language").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

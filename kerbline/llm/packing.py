@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbline.llm.batches import by_text_size
-from kerbline.llm.frames import aliased, broadcast_if_small, named
+from kerbline.llm.frames import aliased, as_text, broadcast_if_small, named
 from kerbline.llm.tokens import shared_encoder
 from kerbline.sources.scratch import materialize
 from kerbline.sources.values import literal_frame
@@ -64,7 +64,7 @@ def pack_documents(
     A null or empty text is one piece of `end_id` alone. Every row is packed, also one whose id is
     null or repeats. Other columns are ignored, and an empty table gives an empty one.
     """
-    texts = documents.select(*aliased(id=named(id_column).cast("long"), text=named(text_column)))
+    texts = documents.select(*aliased(id=named(id_column).cast("long"), text=as_text(text_column)))
     pieces = materialize(_cut_into_pieces(texts, tokenizer_file, capacity, end_id))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     tallies = pieces.groupBy("length", "shard").count()

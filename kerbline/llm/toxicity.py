@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from kerbline.llm.frames import aliased, named, unwrap, wrap
+from kerbline.llm.frames import aliased, as_text, named, unwrap, wrap
 from kerbline.llm.optimize import minimize
 from kerbline.llm.toxicity_grammar import (
     INSULTS,
@@ -104,7 +104,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_labelled)
     )
-    texts = documents.select(key, named(text_column).alias("text")).dropna()
+    texts = documents.select(key, as_text(text_column).alias("text")).dropna()
     labelled = texts.join(F.broadcast(chosen), "id")
     with Scratch(documents.sparkSession) as scratch:
         sample = scratch.keep(first_per_key(labelled, ["id"], [F.col("text")]))
@@ -113,7 +113,7 @@ def fit_toxicity(
 
 
 def _score(documents: DataFrame, model: ToxicityModel, text_column: str) -> DataFrame:
-    text = named(text_column)
+    text = as_text(text_column)
     rows = wrap(documents, clauses=_clauses(text, model.cues, model.rules), length=F.length(text))
     features = _features(F.col("clauses"), F.col("length"))
     logit = sum(feature * factor for feature, factor in zip(features, model.coefficients))
@@ -127,7 +127,7 @@ def _clauses(text: Column, cues: Mapping[str, float], rules: RuleWeights) -> Col
     def match_clauses(texts: pa.Array) -> pa.Array:
         return grammar.match(texts)
 
-    return match_clauses(text.cast("string"))
+    return match_clauses(text)
 
 
 def _features(clauses: Column, length: Column) -> list[Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from kerbline.llm.frames import aliased, named, unwrap, wrap
+from kerbline.llm.frames import aliased, as_text, named, unwrap, wrap
 from kerbline.llm.viterbi import best_path
 from kerbline.operators.ranking import top_per_key
 
@@ -107,7 +107,7 @@ def format_chats(
     def parse_turns(texts: pa.Array) -> pa.Array:
         return pa.array([model.turns(text.as_py()) for text in texts], _TURNS)
 
-    rows = wrap(transcripts, turns=parse_turns(named(text_column).cast("string")))
+    rows = wrap(transcripts, turns=parse_turns(as_text(text_column)))
     return unwrap(rows, "turns", chat=render_turns(F.col("turns")))
 
 
@@ -139,7 +139,7 @@ def fit_transcript_model(
             yield pa.record_batch([*zip(*tallies), list(tallies.values())], _TALLIES)
 
     totals = (
-        labelled.select(*aliased(text=named(text_column), openings=named(openings_column)))
+        labelled.select(*aliased(text=as_text(text_column), openings=named(openings_column)))
         .mapInArrow(count_batches, from_arrow_schema(_TALLIES))
         .groupBy("feature", "state", "value")
         .agg(F.sum("count").alias("count"))

@@ -35,6 +35,7 @@ def model(spark, data_dir):
         ("<p hidden>no</p><p style='display: none'>no<p>yes<![odd]>", ["yes"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>cut <a href='", ["a", "b", "c", "cut"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless number"),
     ],
 )
 def test_pages_are_cut_into_blocks(page, texts):
