@@ -9,13 +9,19 @@ from kerbline.operators.projection import with_computed_once
 
 # From the end of the last match, over whole strings and punctuation, up to the next number.
 _UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# A member or element that may be a number other than a short, plain one, which survives parsing.
+_ODD_NUMBER = (
+    r"[:,\[]\s*+(?=[\d-])(?!(?:0|-?[1-9]\d{0,6}(?:\.0|\.\d{0,6}[1-9])?)[\s,\]}])"
+    r"[\d.eE+-]++[\s,\]}]"
+)
 # Begins a string that stands for a number. It is drawn anew, so that no input can hold it.
 _NUMBER_MARK = uuid.uuid4().hex[:16]
 
 
 def shield_numbers(json_text: Column) -> Column:
-    """JSON with every number as a marked string, since `from_json` would turn 12.50 into 12.5."""
-    return F.regexp_replace(json_text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    """JSON with its numbers as marked strings if `from_json` would respell one, such as 12.50."""
+    shielded = F.regexp_replace(json_text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(json_text.rlike(_ODD_NUMBER), shielded).otherwise(json_text)
 
 
 def restore_numbers(text: Column) -> Column:

@@ -28,7 +28,7 @@ _ELEMENT = schemas.schema_of(
 class RunPages:
     """The outcome of reading each run's pages in order.
 
-    `filled` has the non-empty pages that were read, with their `elements` as JSON text.
+    `filled` has the non-empty pages that were read, with their `elements` as shielded JSON.
     `bad` has the page at which a run met a body that is no page; such a run has no filled ones.
     """
 
@@ -65,9 +65,7 @@ class RunPages:
 
     def elements(self) -> DataFrame:
         """One row per element read, as `record_json`, numbered from 1 within its page."""
-        each = F.posexplode("elements").alias("element_no", "record_json")
-        exploded = self.filled.select("run_id", "page_number", each)
-        return exploded.withColumn("element_no", F.col("element_no") + 1)
+        return self._shielded_elements().drop("_shielded")
 
     def records(self) -> DataFrame:
         """The elements with the columns of a raw record added; all null if one is no object."""
@@ -80,12 +78,19 @@ class RunPages:
             record["point"].isNotNull() | record[_MISFIT].isNotNull(),
             F.struct(kind.alias("type"), coordinates.alias("coordinates")),
         )
-        shielded = shield_numbers(F.col("record_json"))
-        parsed = F.from_json(shielded, _ELEMENT, {"columnNameOfCorruptRecord": _MISFIT})
+        parsed = F.from_json("_shielded", _ELEMENT, {"columnNameOfCorruptRecord": _MISFIT})
         return (
-            with_computed_once(self.elements(), "_record", parsed)
+            with_computed_once(self._shielded_elements(), "_record", parsed)
             .withColumns(values | {"point": point})
-            .drop("_record")
+            .drop("_shielded", "_record")
+        )
+
+    def _shielded_elements(self) -> DataFrame:
+        each = F.posexplode("elements").alias("element_no", "_shielded")
+        return (
+            self.filled.select("run_id", "page_number", each)
+            .withColumn("element_no", F.col("element_no") + 1)
+            .withColumn("record_json", restore_numbers(F.col("_shielded")))
         )
 
 
@@ -100,7 +105,7 @@ def _with_elements(pages: DataFrame) -> DataFrame:
         # A variant turns 46.0 into 46, while `from_json` drops the quotes of a string element.
         is_object = value.try_cast("struct<>").isNotNull()
         is_whole = is_object | ~F.schema_of_variant(value).isin("STRING", "VOID")
-        return F.when(is_whole, restore_numbers(text)).otherwise(F.to_json(value))
+        return F.when(is_whole, text).otherwise(F.to_json(value))
 
     elements = F.when(F.is_variant_null("_data"), F.array().cast("array<string>")).otherwise(
         F.zip_with(F.col("_data").try_cast("array<variant>"), texts, as_json)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import timedelta
 
 import pytest
@@ -92,6 +93,15 @@ def test_numbers_keep_their_spelling(spark):
     assert list(texts) == elements and list(ids) == [*numbers, "[1.0]", None, None, None, None]
 
 
+def test_a_lone_number_keeps_its_spelling_whether_or_not_its_page_needs_shielding(spark):
+    draw = random.Random(0)
+    numbers = ["0", "-0", "0.0", "-0.0", "0.0001", "7.0", "7.00", "10000000.5", "2E1"]
+    numbers += [f"{draw.uniform(-1, 1) * 10 ** (n % 9):.{n % 10}f}" for n in range(20_000)]
+    bodies = {f"{place:05}": [f'[{{"id": {number}}}]'] for place, number in enumerate(numbers)}
+    read = RunPages.read(*landed(spark, bodies), Scratch(spark))
+    assert [found for _, found in tuples(read.records(), "run_id", "id")] == numbers
+
+
 def test_each_landed_run_goes_as_far_as_it_may(spark, warehouse):
     def page(name, **fields):
         return [element(**{"id": name, "description": name} | fields)]
