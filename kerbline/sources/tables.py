@@ -183,7 +183,7 @@ class Table:
         self, content: _Content, days: Collection | None, prune: Callable[["Table"], DataFrame]
     ) -> DataFrame:
         """The written rows of `days`, or all, and the origin's, pruned if that is a table."""
-        rows = self._load(_live(content, days), days)
+        rows = self._load(_whole_writes(content) if days is None else _live(content, days), days)
         if not self._origin or content.replaced_by:
             return rows
         origin = prune(self._origin) if isinstance(self._origin, Table) else self._origin.read()
@@ -274,3 +274,13 @@ def _version_of(folder: str) -> int:
 def _live(content: _Content, days: Collection | None = None) -> list[str]:
     chosen = content.folders if days is None else sorted(set(map(str, days)))
     return [folder for day in chosen for folder in content.folders.get(day, ())]
+
+
+def _whole_writes(content: _Content) -> list[str]:
+    """As `_live`, but with one path for each write that cannot have lost a day since."""
+    intact_from = max(content.days_replaced_by.values(), default=0)
+    paths = (
+        "/".join(folder.split("/")[:2]) if _version_of(folder) >= intact_from else folder
+        for folder in _live(content)
+    )
+    return list(dict.fromkeys(paths))
