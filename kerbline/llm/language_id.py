@@ -149,7 +149,8 @@ def _ngrams(codes: np.ndarray) -> np.ndarray:
 
 def _tf_idf(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     features, counts = ngram_counts(text)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
+    # Unlike a logarithm, the root damps counts alike in short texts and in very long ones.
+    values = np.sqrt(counts, dtype=np.float32) * idf.take(features)
     return features, values / (np.sqrt(values @ values) or 1)
 
 
