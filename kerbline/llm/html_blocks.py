@@ -1,6 +1,7 @@
 """Cutting a web page into the leaf blocks of its DOM, as forgivingly as a browser."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,9 +28,20 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# The headings of sections that accompany an article: its comments, further reading and adverts.
+SIDE_HEADING = re.compile(
+    r"""(\d+\ )?(readers?'?\ )?(comments?|replies|kommentare|commentaires|comentarios)(\ \(\d+\))?
+    |\d+\ responses|(add|leave|post)\ a\ (comment|reply)|advertisement|most\ (read|popular)
+    |(more|popular|recent|related)\ (articles|posts|stories)|you\ (may|might)\ also\ like""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 # How surely an element marks the main text: by a word of its attributes, as <main>, as <article>.
 HINTED, MAIN, ARTICLE = 1, 2, 3
 
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+# With less prose than this, a headline is more likely a site's name above its motto.
+_LEAST_ARTICLE_CHARS = 200
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -48,15 +60,22 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits. `block` is its own tag or its nearest block's."""
+    """An open element, with what it inherits. `block` is its own tag or its nearest block's.
+
+    Elements are numbered from 1. `furniture` and `article` are the nearest such elements, or 0.
+    `headline_furniture` passes over an article's own header, from which its headline is kept.
+    """
 
     tag: str = ""
     block: str = "body"
     ancestors: frozenset[str] = frozenset()
     number: int = 0
     container: int = 0
+    furniture: int = 0
+    headline_furniture: int = 0
     landmark: int = 0
-    is_furniture: bool = False
+    article: int = 0
+    is_side_section: bool = False
     is_link: bool = False
     is_shown: bool = True
 
@@ -68,6 +87,11 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """How many of its characters lie outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space tidied."""
@@ -77,7 +101,35 @@ def leaf_blocks(html: str | None) -> list[Block]:
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
-    return reader.blocks
+    wrapper = _wrapper(reader.blocks)
+    return [
+        block._replace(element=block.element._replace(furniture=0))
+        if block.element.furniture == wrapper
+        else block
+        for block in reader.blocks
+    ]
+
+
+def _wrapper(blocks: list[Block]) -> int | None:
+    """The element, if any, that looks like furniture but holds the page's headline and prose.
+
+    Some sites put a form around the whole page, or name a wrapper after the sidebar in it.
+    """
+    prose, headlines, surest = Counter(), {}, 0
+    for block in blocks:
+        element = block.element
+        if FURNITURE_TAGS & {*element.ancestors, element.block} <= {"form"}:
+            prose[element.furniture] += block.prose
+        if element.block == "h1":
+            headlines.setdefault(element.furniture, element)
+        if not element.furniture:
+            surest = max(surest, element.landmark)
+    if not headlines or 0 in headlines:
+        return None
+    fullest = max(headlines, key=lambda furniture: prose[furniture])
+    has_the_prose = prose[fullest] >= max(prose[0], _LEAST_ARTICLE_CHARS)
+    is_surest = not surest or headlines[fullest].landmark > surest
+    return fullest if has_the_prose and is_surest else None
 
 
 class _BlockReader(HTMLParser):
@@ -87,7 +139,7 @@ class _BlockReader(HTMLParser):
         self._open = [Element()]
         self._open_tags = Counter()
         self._runs: list[tuple[str, Element]] = []
-        self._blocks_begun = 0
+        self._elements_begun = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -121,8 +173,18 @@ class _BlockReader(HTMLParser):
             sizes = [(len(data.strip()), element) for data, element in runs]
             linked = sum(size for size, element in sizes if element.is_link)
             _, holder = max(sizes, key=lambda sized: sized[0])
+            if holder.block in _SUBHEADINGS and SIDE_HEADING.fullmatch(text.rstrip(":")):
+                holder = self._open_side_section(holder)
             self.blocks.append(Block(text, holder, linked / sum(size for size, _ in sizes)))
 
+    def _open_side_section(self, heading: Element) -> Element:
+        """Mark a heading and the rest of its container, unless that has earlier text."""
+        if not self.blocks or self.blocks[-1].element.number >= heading.container:
+            return heading
+        start = bisect_left(self._open, heading.container, key=lambda element: element.number)
+        self._open[start:] = [each._replace(is_side_section=True) for each in self._open[start:]]
+        return heading._replace(is_side_section=True)
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -134,24 +196,34 @@ class _BlockReader(HTMLParser):
         words = _name_words(attributes) if tag not in ("html", "body") else set()
         hinted = HINTED if words & CONTENT_WORDS else 0
         landmark = {"article": ARTICLE, "main": MAIN}.get(attributes.get("role") or tag, hinted)
-        is_furniture = parent.is_furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-        is_headline = tag == "h1" and parent.block == "header" and parent.landmark == ARTICLE
-        is_furniture &= landmark != MAIN and not is_headline
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        self._elements_begun = number = self._elements_begun + 1
         place = parent.block, parent.ancestors, parent.number, parent.container
         if tag in BLOCK_TAGS:
-            self._blocks_begun += 1
-            place = tag, parent.ancestors | {parent.block}, self._blocks_begun, parent.number
+            place = tag, parent.ancestors | {parent.block}, number, parent.number
+        around = (0, 0) if landmark == MAIN else _furniture(parent, tag, words, number)
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         return Element(
             tag,
             *place,
-            landmark=parent.landmark if is_furniture else max(parent.landmark, landmark),
-            is_furniture=is_furniture,
+            *around,
+            landmark=max(parent.landmark, landmark),
+            article=number if landmark == ARTICLE else parent.article,
+            is_side_section=parent.is_side_section,
             is_link=parent.is_link or tag == "a",
             is_shown=parent.is_shown and tag not in UNSHOWN_TAGS and not is_hidden,
         )
 
 
+def _furniture(parent: Element, tag: str, words: set[str], number: int) -> tuple[int, int]:
+    """The `furniture` and `headline_furniture` of a new element."""
+    signs = FURNITURE_TAGS & {tag} | FURNITURE_WORDS & words
+    if not signs:
+        inherited = parent.headline_furniture if tag == "h1" else parent.furniture
+        return inherited, parent.headline_furniture
+    of_article = parent.landmark >= MAIN or words & (CONTENT_WORDS - {"main"})
+    return number, parent.headline_furniture if signs == {"header"} and of_article else number
+
+
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
     return set(map(str.lower, _NAME_WORD.findall(_SIDE_NAME.sub("", names)))) if names else set()

@@ -5,6 +5,7 @@ and by its text (length, links, ending, its container's share of the page). The
 against the labels of neighbouring blocks, and Viterbi decodes each page as a whole.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import compress, pairwise
@@ -40,11 +41,15 @@ UNTRAINED = Crf(
         "container=0": -2.0,
         "container=2": 1.0,
         "container=3": 2.0,
-        "copyright": -3.0,
+        "notice": -6.0,
+        "side_section": -30.0,
     },
     np.array([np.eye(2) * 0.25, np.eye(2) * 1.5]),
 )
 
+# Stock phrases of legal and consent notices, which count in blocks of up to so many characters.
+_NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|our newsletter")
+_LONGEST_NOTICE = 300
 _SEMANTIC_TAGS = FURNITURE_TAGS | {"article", "main", "section"}
 _CHAINS = pa.schema(
     {
@@ -100,6 +105,7 @@ def fit_extractor(
 
     runs = (
         pages.where(uniform("html") * pages.count() < max_chains)
+        .distinct()
         .mapInArrow(label_pages, from_arrow_schema(_CHAINS))
         .distinct()
         .orderBy(F.xxhash64("features", "edges", "labels"))
@@ -127,7 +133,7 @@ def _chain(blocks: Sequence[Block], hide_markup: bool = False) -> Chain:
     containers = [block.element.container for block in blocks]
     prose = Counter()
     for block, container in zip(blocks, containers):
-        prose[container] += len(block.text) * (1 - block.link_share)
+        prose[container] += block.prose
     most_prose = max([1, *prose.values()])
     hidden = dict.fromkeys(_SEMANTIC_TAGS, "div") if hide_markup else {}
     features = []
@@ -141,17 +147,24 @@ def _chain(blocks: Sequence[Block], hide_markup: bool = False) -> Chain:
                 f"links={round(3 * link_share)}",
                 f"container={round(3 * prose[element.container] / most_prose)}",
                 "sentence" if text[-1] in ".!?…。" else "fragment",
-                *["copyright"] * ("©" in text),
+                *["notice"] * bool(len(text) <= _LONGEST_NOTICE and _NOTICE.search(text.lower())),
+                *["side_section"] * element.is_side_section,
             ]
         )
     return Chain(features, [int(one == other) for one, other in pairwise([None, *containers])])
 
 
 def _zones(blocks: Sequence[Block]) -> Iterator[str]:
-    """Where each block lies in relation to the surest landmark of its page."""
+    """Where each block lies in relation to the surest landmark of its page.
+
+    Beside an article with a headline, those without one are teasers or replies.
+    """
     elements = [block.element for block in blocks]
-    surest = max((each.landmark for each in elements if not each.is_furniture), default=0)
+    free = [each for each in elements if not each.furniture]
+    surest = max((each.landmark for each in free), default=0)
+    headed = {each.article for each in free if each.article and each.block == "h1"}
     inside = {0: "unmarked", HINTED: "hinted"}.get(surest, "article")
     for element in elements:
-        zone = inside if element.landmark == surest else "outside"
-        yield "furniture" if element.is_furniture else zone
+        is_inside = element.article in headed if headed else element.landmark == surest
+        zone = inside if is_inside else "outside"
+        yield "furniture" if element.furniture else zone

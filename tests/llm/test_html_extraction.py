@@ -17,6 +17,22 @@ ONE, TWO, OTHER = (" ".join(invented_words(seed, 40)) + "." for seed in range(3)
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul>"
 STORY = f"<h1>A title</h1><p>{ONE}<p>Short.<p>{TWO}"
 STORY_TEXT = f"A title\n{ONE}\nShort.\n{TWO}"
+BODY = STORY.removeprefix("<h1>A title</h1>")
+MISLEADING_LAYOUTS = {
+    "a form around the page": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{OTHER}</form>",
+    "a wrapper named for its sidebar": f"<div class=content-sidebar-wrap><article>{STORY}</article>"
+    f"<div class=sidebar><p>{OTHER}</div></div>",
+    "an article named for its state": f"<article class=comments-open><header><h1>A title</h1>"
+    f"</header>{BODY}<div class=comment><p>{OTHER}</div></article>",
+    "a headline in a named header": "<div class=main-header><h1>A site</h1></div><div class=post>"
+    f"<div class=entry-header><div><h1>A title</h1></div><p>By me</div>{BODY}</div>",
+    "teasers and nested replies": f"<article>{STORY}<article><p>{OTHER}</article></article>"
+    f"<article><h3>Next up</h3><p>{OTHER}</article>",
+    "comments known by their heading": f"<main><div>{STORY}</div><div><h3>2 Comments</h3>"
+    f"<div><p>{OTHER}<p>{OTHER}<p>{OTHER}</div></div></main>",
+    "no names at all": f"<div><p>We use cookies, and by reading on you agree to that.</div>{MENU}"
+    f"<div>{STORY}</div><div><h2>Leave a reply</h2><p>{OTHER}</div><p>All rights reserved.",
+}
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +100,24 @@ def test_layouts_that_training_never_showed(spark, model):
     assert tuples(extracted, "id", "text")[::2] == list(enumerate(pages.values()))
 
 
+@pytest.mark.parametrize("page", MISLEADING_LAYOUTS.values(), ids=MISLEADING_LAYOUTS)
+def test_markup_that_misleads_or_says_nothing(spark, model, page):
+    pages = table(spark, "html string", [(page,)])
+    assert extract_main_text(pages, model).first().text == STORY_TEXT
+
+
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article(spark, model):
+    masthead = f"<div class=header><h1>A site</h1><p>{OTHER}</div>"
+    pages = {
+        f"{masthead}<article><p>Brief.</article>": "Brief.",
+        f"<div class=header><h1>A site</h1><p>Its motto</div><div id=comments><p>{OTHER}</div>": "",
+        f"<header><h1>A site</h1><p>{OTHER}</header>": "",
+        f"<article>{STORY}<h2>Comments</h2><p>{OTHER}": f"{STORY_TEXT}\nComments\n{OTHER}",
+    }
+    extracted = extract_main_text(table(spark, "id int, html string", enumerate(pages)), model)
+    assert tuples(extracted, "id", "text") == list(enumerate(pages.values()))
+
+
 def test_labelled_pages_teach_what_their_markup_does_not_say(spark):
     def page(seed):
         kept, dropped = (" ".join(invented_words(seed + n, 3 + seed)) for n in (0, 100))
