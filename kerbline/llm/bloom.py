@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.frames import fits_broadcast
 from kerbline.sources.scratch import Scratch, materialize
 
 MAX_FILTER_BYTES = 256 << 20
@@ -42,8 +43,26 @@ def flag_possible_repeats(
 
 def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose `key` is in the stored table `wanted` and a few others, without a shuffle."""
+    return _flag_wanted(rows, key, wanted).where("_wanted").drop("_wanted")
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A `left` or `left_anti` join of wide rows with a stored table that matches only some.
+
+    A small table is broadcast. With a larger one only the rows that may have a match are shuffled,
+    and `rows` are read a second time for the others. The keys have the same types on both sides.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    key = F.xxhash64(*keys).alias("_key")
+    flagged = _flag_wanted(rows.select("*", key), "_key", table.select(key)).drop("_key")
+    joined, passed = flagged.where("_wanted").join(table, keys, how), flagged.where("not _wanted")
+    return joined.unionByName(passed, allowMissingColumns=True).drop("_wanted")
+
+
+def _flag_wanted(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     entries = wanted.select(F.xxhash64(key).alias("block"), _mask(key).alias("bits"))
-    return _probe(rows, key, "_wanted", entries, MAX_FILTER_BYTES).where("_wanted").drop("_wanted")
+    return _probe(rows, key, "_wanted", entries, MAX_FILTER_BYTES)
 
 
 def _probe(rows: DataFrame, key: str, flag: str, entries: DataFrame, max_bytes: int) -> DataFrame:

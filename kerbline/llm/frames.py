@@ -46,14 +46,19 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a stored table if its measured size allows; else joins shuffle it.
+    """Ask for a broadcast of a stored table if its measured size allows; else joins shuffle it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the measured size of a stored table is within the limit for broadcasts.
 
     The table holds strings, values of fixed width and structs of these.
     """
     limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES))
     row = sum(_bytes(named(field.name), field.dataType) for field in table.schema)
     size = measure(table, total=F.sum(row + _ROW_OVERHEAD_BYTES)).total or 0
-    return F.broadcast(table) if size <= int(limit) else table
+    return size <= int(limit)
 
 
 def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:

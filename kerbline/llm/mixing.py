@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import sparse_join
 from kerbline.llm.frames import broadcast_if_small, named, numbered, unwrap, wrap
 from kerbline.llm.rounding import round_pivotally
 from kerbline.sources.scratch import Scratch, materialize
@@ -83,8 +84,8 @@ def _plan(documents: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         )
         extra = round_pivotally(undecided, mix.seed).withColumn("extra", F.lit(1))
     return (
-        rows.join(targets, "group", "left")
-        .join(broadcast_if_small(extra), ["group", "unit"], "left")
+        sparse_join(rows, extra, ["group", "unit"], "left")
+        .join(targets, "group", "left")
         .withColumn("copies", (whole_copies + F.coalesce("extra", F.lit(0))).cast("int"))
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import as_matrix, map_groups
-from kerbline.llm.bloom import possible_matches
+from kerbline.llm.bloom import possible_matches, sparse_join
 from kerbline.llm.frames import aliased, broadcast_if_small, named, pair_blocks, unwrap, wrap
 from kerbline.llm.minhash import MinHash
 from kerbline.operators.graph import connected_components
@@ -87,10 +87,10 @@ def drop_near_duplicates(
         .where(~F.col("kept") | (F.col("rows") > 1))
     )
     rows = wrap(documents, id=named(id_column).cast("long"), text=named(text_column))
-    kept = rows.join(broadcast_if_small(exceptions.select("id")), "id", "left_anti")
+    kept = sparse_join(rows, exceptions.select("id"), ["id"], "left_anti")
     repeated_ids = exceptions.where("kept").select("id")
     if not repeated_ids.isEmpty():
-        repeated = rows.join(broadcast_if_small(repeated_ids), "id", "left_semi")
+        repeated = possible_matches(rows, "id", repeated_ids).join(repeated_ids, "id", "left_semi")
         kept = kept.unionByName(first_per_key(repeated, ["id"], [F.asc_nulls_last("text")]))
     return unwrap(kept)
 
@@ -105,7 +105,7 @@ def _set_copies_aside(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame,
     )
     copies = linkable.join(repeated, "set_digest").where(F.col("no") != F.col("original.no"))
     copies = scratch.keep(copies.select("no", *aliased(a=F.col("id"), b=F.col("original.id"))))
-    originals = linkable.join(broadcast_if_small(copies.select("no")), "no", "left_anti")
+    originals = sparse_join(linkable, copies.select("no"), ["no"], "left_anti")
     return originals, copies.select("a", "b")
 
 

@@ -12,6 +12,7 @@ Lists are given as dated entries with the columns:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.llm.bloom import sparse_join
 from kerbline.llm.frames import aliased, broadcast_if_small, named, unwrap, wrap
 from kerbline.operators.hot_keys import SLICE, HotKeys
 from kerbline.operators.timeline import Timeline
@@ -100,7 +101,7 @@ def _judge(captures: DataFrame, entries: DataFrame, url_column: str, time_column
         )
         in_force = _as_of(probes, intervals).groupBy("url", "time")
         verdicts = materialize(in_force.agg(F.max(precedence).alias("entry")))
-    judged = rows.join(broadcast_if_small(verdicts), ["url", "time"], "left")
+    judged = sparse_join(rows, verdicts, ["url", "time"], "left")
     return judged.withColumn("blocked", F.col("entry.action").eqNullSafe(BLOCK))
 
 

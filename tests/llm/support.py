@@ -4,8 +4,12 @@ import random
 
 from pyspark.sql.types import StructType
 
+from kerbline.llm.frames import MAX_BROADCAST_BYTES_SETTING
 from kerbline.sources.values import literal_frame
 
+# Under these settings, small tables get the plans that large ones would.
+NO_BROADCASTS = {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def table(spark, columns, rows):
     return literal_frame(spark, rows, StructType.fromDDL(columns))

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from kerbline.sources.scratch import materialize
-from tests.llm.support import invented_words, table
-from tests.support import tuples
+from tests.llm.support import NO_BROADCASTS, invented_words, table
+from tests.support import settings, tuples
 
 COLUMNS = "doc_id long, text string, source string, score string, kept string, size string"
 
@@ -17,7 +19,8 @@ def write_corpus(spark, folder, rows):
     return docs
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["as it is", "without broadcasts"])
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, limits):
     texts = [" ".join(invented_words(seed, 2000)) for seed in range(3)]
     rows = [
         (1, texts[0], "a"),
@@ -31,7 +34,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     docs, kept = write_corpus(spark, tmp_path, rows), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == [column.split()[0] for column in COLUMNS.split(", ")]
-        docs = materialize(stage(spark, docs, str(tmp_path)))
+        with settings(spark, limits):
+            docs = materialize(stage(spark, docs, str(tmp_path)))
         firsts = docs.where("piece = 0") if name == "packing" else docs
         kept[name] = Counter(min(doc_id, 10) for (doc_id,) in tuples(firsts, "doc_id"))
 
