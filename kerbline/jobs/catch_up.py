@@ -16,16 +16,13 @@ from kerbline import schemas
 from kerbline.jobs.incremental import reenrich, update_history, update_run_log
 from kerbline.jobs.refresh import ENRICHED, CheckResult, build_marts, run_checks
 from kerbline.jobs.warehouse import MARTS, Warehouse
-from kerbline.models.marts import StarSchema, incident_fact, snapshot_fact
+from kerbline.models.marts import StarSchema, incident_dimension, incident_fact, snapshot_fact
 from kerbline.session import side_by_side
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import literal_frame
 
 logger = logging.getLogger(__name__)
 
-# These have no day partitions, and are rebuilt from a few columns of the current table.
-_DIMENSIONS = ("dim_incident", "dim_location")
-
 
 def catch_up(warehouse: Warehouse, now: datetime | None = None) -> CheckResult:
     """Bring all marts up to date with `update_marts`, then check them."""
@@ -79,11 +76,13 @@ def _from_log(
 def _from_current(warehouse: Warehouse, days: Collection[date] | None) -> list[Callable]:
     """The steps after the current table has changed on `days`, or as a whole if that is None."""
     if days is None:
-        return [partial(build_marts, warehouse, [*_DIMENSIONS, "fact_incident"])]
+        return [partial(build_marts, warehouse, ["dim_incident", "dim_location", "fact_incident"])]
     if not days:
         return []
-    facts = incident_fact(warehouse.current.read_days(days))
+    rows, table = warehouse.current.read_days(days), warehouse.table
     return [
-        partial(warehouse.table("fact_incident").replace_days, facts, days),
-        partial(build_marts, warehouse, _DIMENSIONS),
+        partial(table("dim_incident").replace_days, incident_dimension(rows, "loaded_at"), days),
+        partial(table("fact_incident").replace_days, incident_fact(rows), days),
+        # A cell belongs to no one day. The few there are come from three narrow columns.
+        partial(build_marts, warehouse, ["dim_location"]),
     ]

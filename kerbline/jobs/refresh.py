@@ -12,7 +12,7 @@ from kerbline.clock import utc
 from kerbline.jobs.incremental import reenrich
 from kerbline.jobs.warehouse import MARTS, Warehouse
 from kerbline.models.history import KEY, TRACKED
-from kerbline.models.marts import StarSchema
+from kerbline.models.marts import StarSchema, incident_dimension
 from kerbline.operators.scd2 import repair_periods
 from kerbline.quality.rules import MAX_AGE
 from kerbline.quality.suite import check_report
@@ -51,6 +51,9 @@ def build_marts(
     if unknown := set(marts) - set(MARTS):
         raise ValueError(f"Unknown marts {sorted(unknown)}; choose from {list(MARTS)}.")
     star = warehouse.star_schema(built_at, derive=marts)
+    if "dim_incident" in marts:
+        # It is stored by the days of the current table, so that a catch-up can rewrite just some.
+        star.dim_incident = incident_dimension(star.silver_incidents, "loaded_at")
 
     def replace(name: str) -> None:
         setattr(star, name, warehouse.table(name).replace(getattr(star, name)))

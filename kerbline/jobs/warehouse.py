@@ -24,7 +24,7 @@ _BY_INCIDENT = ("incident_id",)
 _BY_INCIDENT_AND_CELL = ("incident_id", "location_key")
 
 MARTS = {
-    "dim_incident": Layout(schemas.DIM_INCIDENT),
+    "dim_incident": Layout(schemas.DIM_INCIDENT, "loaded_at", "loaded_date", _BY_INCIDENT),
     "dim_incident_history": Layout(schemas.HISTORY, "valid_from", "valid_from_date", _BY_INCIDENT),
     "dim_location": Layout(schemas.DIM_LOCATION),
     "fact_incident": Layout(

@@ -23,9 +23,9 @@ from kerbline.sources.values import measure
 LOOKBACK = timedelta(days=2)
 
 
-def incident_dimension(current: DataFrame) -> DataFrame:
-    """Each incident's place and description as they are now."""
-    return stage(current).select(*schemas.DIM_INCIDENT.names)
+def incident_dimension(current: DataFrame, *carried: str) -> DataFrame:
+    """Each incident's place and description as they are now, and any `carried` columns."""
+    return stage(current).select(*schemas.DIM_INCIDENT.names, *carried)
 
 
 def location_dimension(current: DataFrame) -> DataFrame:

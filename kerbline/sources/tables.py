@@ -52,6 +52,7 @@ class Layout:
 
     With `day_of`, a timestamp column that is never null, rows are partitioned by its UTC day in
     folders named after `day_name`. Each file is sorted by `cluster_by`, so scans can skip rows.
+    If `schema` lacks `day_of`, written rows must bring it along, and the table is only read whole.
     """
 
     schema: StructType
@@ -214,9 +215,9 @@ class Table:
 
     def _arrange(self, rows: DataFrame, one_day: bool = False) -> DataFrame:
         layout = self.layout
-        rows, order = rows.select(*layout.schema.names), layout.cluster_by
+        day = [utc_day(layout.day_of).alias(layout.day_name)] if layout.day_of else []
+        rows, order = rows.select(*layout.schema.names, *day), layout.cluster_by
         if layout.day_of:
-            rows = rows.withColumn(layout.day_name, utc_day(layout.day_of))
             # Rebalancing gathers each day into few files, yet splits a day too large for a task.
             rows = rows if one_day else rows.hint("rebalance", layout.day_name)
             order = (layout.day_name, *order)

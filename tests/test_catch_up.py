@@ -53,11 +53,22 @@ def test_old_days_stay_and_a_stopped_catch_up_is_finished_by_the_next(warehouse,
 
     assert_marts_are_as_derived(warehouse, at(203))
     assert tuples(star.fact_snapshot_enriched, "incident_id") == [("A",), ("B",), ("C",), ("C",)]
-    for name in ("dim_incident_history", "fact_incident", "fact_incident_snapshot", ENRICHED):
+    for name in MARTS.keys() - {"dim_location", "run_log"}:
         (first_day,) = (f for f in warehouse.table(name).live_folders() if f.endswith("2026-01-10"))
         assert "write=000001" in first_day
 
 
+def test_an_edited_incident_moves_to_its_new_day_of_the_dimension(warehouse):
+    load(warehouse, [log_row("A", 5, 5, description="Old")], 5)
+    load(warehouse, [log_row("B", 50, 50, description="Stays")], 50)
+    catch_up.update_marts(warehouse, at(51))
+    load(warehouse, [log_row("A", 200, 200, description="New")], 200)
+    incidents = catch_up.update_marts(warehouse, at(201)).dim_incident
+
+    assert tuples(incidents, "incident_id", "description") == [("A", "New"), ("B", "Stays")]
+    assert warehouse.table("dim_incident").days_changed_since(1) == {at(5).date(), at(200).date()}
+
+
 def test_an_unchanged_log_is_not_reworked(spark, warehouse):
     warehouse.log.append(log_of(spark, log_row("A"), log_row("B")))
     catch_up.update_marts(warehouse)
