@@ -23,9 +23,8 @@ def _build(spark: SparkSession, inputs: Input, mart: str) -> DataFrame:
 
 
 def _inventory(warehouse: Warehouse, mart: str) -> DataFrame:
-    day_of = MARTS[mart].day_of
-    days = F.count_distinct(utc_day(day_of)) if day_of else F.lit(None)
-    rows = warehouse.table(mart).read()
+    rows, day_of = warehouse.table(mart).read(), MARTS[mart].day_of
+    days = F.count_distinct(utc_day(day_of)) if day_of in rows.columns else F.lit(None)
     return rows.select(
         F.lit(mart).alias("mart"),
         F.count("*").alias("row_count"),
