@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 # An estimate may fall so many standard deviations short of the threshold and still be confirmed.
@@ -16,7 +17,6 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 256
 _SKETCHES = pa.schema(
     {
-        "id": pa.int64(),
         "n_shingles": pa.int64(),
         "set_digest": pa.binary(),
         "signature": pa.binary(),
@@ -70,20 +70,23 @@ class MinHash:
         return shared > 0 and 100 * shared >= self.threshold_percent * (len(both) - shared)
 
     def sketch(self, texts: DataFrame) -> DataFrame:
-        """For each (id, binary text): its set's size and digest, `signature` and band `buckets`.
+        """Replace a binary `text` by its set's size and digest, `signature` and band `buckets`.
 
-        `bucket_marks` has 32 bits of each bucket. All but id and size are null for an empty set.
+        `bucket_marks` has 32 bits of each bucket. All but the size are null for an empty set.
         """
         draws = np.random.default_rng(self.seed).integers(0, 2**32, self.permutations, np.uint32)
         multipliers = draws | np.uint32(1)
+        schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_SKETCHES)])
 
         def sketch_batches(batches):
             for batch in filter(len, batches):
                 sets = (self.shingles(text.as_py()) for text in batch["text"])
                 columns = zip(*(self._sketch_of(shingles, multipliers) for shingles in sets))
-                yield pa.record_batch([batch["id"], *columns], _SKETCHES)
+                carried = batch.drop_columns("text").columns
+                sketches = map(pa.array, columns, _SKETCHES.types)
+                yield pa.record_batch([*carried, *sketches], schema.names)
 
-        return texts.mapInArrow(sketch_batches, from_arrow_schema(_SKETCHES))
+        return texts.mapInArrow(sketch_batches, schema)
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarities of signatures, row by row, less what agrees by mere chance."""

@@ -33,6 +33,8 @@ BLOCK_DOCUMENTS = 1000
 _SHINGLES_PER_DOCUMENT = 2000
 # One text in so many joins a second block of a crowded bucket, which ties the blocks together.
 _BRIDGE_EVERY = 16
+# An id can have many texts. Joining by the id alone would pair each of them with all the others.
+_TEXT_KEY = ["id", "text_hash"]
 
 
 def mark_near_duplicates(
@@ -54,7 +56,7 @@ def mark_near_duplicates(
     """
     texts = documents.select(
         *aliased(id=named(id_column).cast("long"), text=named(text_column).cast("binary"))
-    )
+    ).withColumn("text_hash", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
         numbered = minhash.sketch(texts).withColumn("no", F.monotonically_increasing_id())
         sketches = scratch.keep(numbered)
@@ -136,9 +138,10 @@ class _Search:
         Of the buckets that hold just the same two sketches, only the first is needed.
         """
         load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("load")
-        rows = self.sketches.select("id", load, F.posexplode("buckets").alias("band", "bucket"))
+        bands = F.posexplode("buckets").alias("band", "bucket")
+        rows = self.sketches.select("no", "id", load, bands)
         size, blocks = F.count("*"), self._blocks_for(F.sum("load"))
-        content = F.struct(F.min("id"), F.max("id"), F.when(size > 2, F.col("bucket")))
+        content = F.struct(F.min("no"), F.max("no"), F.when(size > 2, F.col("bucket")))
         buckets = rows.groupBy("band", "bucket").agg(
             *aliased(size=size, content=content, blocks=blocks)
         )
@@ -147,7 +150,7 @@ class _Search:
         return possible_matches(rows, "bucket", shared).join(shared, ["band", "bucket"])
 
     def _tiles_within_blocks(self, members: DataFrame) -> DataFrame:
-        home, away, lot = (F.xxhash64("id", "bucket", F.lit(draw)) for draw in range(3))
+        home, away, lot = (F.xxhash64("no", "bucket", F.lit(draw)) for draw in range(3))
         second = F.when(lot % _BRIDGE_EVERY == 0, away).otherwise(home)
         blocks = F.array_distinct(F.array(F.pmod(home, "blocks"), F.pmod(second, "blocks")))
         return members.withColumn("block", F.explode(blocks)).withColumns(
@@ -175,7 +178,7 @@ class _Search:
                 self._blocks_for(F.sum("load") - F.max("load")).alias("outer"),
             )
         )
-        inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("id")
+        inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("no")
         in_core = F.col("component") == F.col("core")
         block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         unsettled = members.join(broadcast_if_small(layouts.where(outer > 0)), "bucket")
@@ -183,15 +186,14 @@ class _Search:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Confirmed links (a, b) that connect whatever the tiles' candidate pairs connect."""
-        sketches = self.sketches.select("id", "signature", "bucket_marks")
-        rows = tiles.select("tile", "block", "partner", "band", "id", "component").join(
-            sketches, "id"
-        )
+        sketches = self.sketches.select("no", *_TEXT_KEY, "signature", "bucket_marks")
+        places = tiles.select("tile", "block", "partner", "band", "no", "component")
+        rows = places.join(sketches, "no").drop("no")
         screen = partial(_rows_with_candidates, self.minhash)
         promising = self.scratch.keep(map_groups(rows, "tile", screen, rows.schema))
-        texts = possible_matches(self.texts, "id", promising).distinct()
+        texts = possible_matches(self.texts, "id", promising).dropDuplicates(_TEXT_KEY)
         confirm = partial(_confirmed_forest, self.minhash)
-        forest = map_groups(promising.join(texts, "id"), "tile", confirm, "a long, b long")
+        forest = map_groups(promising.join(texts, _TEXT_KEY), "tile", confirm, "a long, b long")
         return self.scratch.keep(forest)
 
     def _blocks_for(self, load: Column) -> Column:

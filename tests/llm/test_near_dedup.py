@@ -71,6 +71,23 @@ def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(spark):
     assert tuples(marked) == brute_force(rows, width=5)
 
 
+def test_ids_with_several_texts_are_linked_by_any_pair_of_them(spark):
+    rows = []
+    for doc_id in range(0, 120, 2):
+        alike, unlike = invented_words(doc_id, 104), invented_words(doc_id + 1, 104)
+        rows += [(doc_id, alike), (doc_id + 1, alike[:86])]
+        rows += [(doc_id, unlike), (doc_id + 1, unlike[:80])]
+    marked = mark_near_duplicates(documents(spark, [(n, " ".join(words)) for n, words in rows]))
+    assert tuples(marked, "doc_id", "component_id") == sorted((n, n - n % 2) for n, _ in rows)
+
+
+def test_one_id_may_hold_half_of_all_texts(spark):
+    texts = [" ".join(invented_words(seed, 40)) for seed in range(3000)]
+    rows = [(0, text) for text in texts] + [(n, f"{text} end") for n, text in enumerate(texts, 1)]
+    marked = mark_near_duplicates(documents(spark, rows))
+    assert tuples(marked, "doc_id", "component_id") == sorted((n, 0) for n, _ in rows)
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     expected = run_sql(data_dir, sql.NEAR_DUPLICATES, ["documents"])
     assert_same_table(queries.near_duplicates(spark, data_dir).toArrow(), expected)
