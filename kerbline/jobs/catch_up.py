@@ -13,16 +13,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from kerbline import schemas
+from kerbline.functions.times import day_start, utc_day
 from kerbline.jobs.incremental import reenrich, update_history, update_run_log
 from kerbline.jobs.refresh import ENRICHED, CheckResult, build_marts, run_checks
 from kerbline.jobs.warehouse import MARTS, Warehouse
-from kerbline.models.marts import StarSchema, incident_dimension, incident_fact, snapshot_fact
+from kerbline.models.marts import (
+    StarSchema,
+    incident_dimension,
+    incident_fact,
+    location_dimension,
+    snapshot_fact,
+)
 from kerbline.session import side_by_side
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import literal_frame
 
 logger = logging.getLogger(__name__)
 
+# The cells of each day of the current table. A cell leaves the dimension with its last day.
+_DAILY_LOCATIONS = "daily_locations"
+
 
 def catch_up(warehouse: Warehouse, now: datetime | None = None) -> CheckResult:
     """Bring all marts up to date with `update_marts`, then check them."""
@@ -43,6 +53,7 @@ def update_marts(warehouse: Warehouse, built_at: datetime | None = None) -> Star
     if arrivals is None:
         logger.info("Building the marts from the whole log.")
         star = build_marts(warehouse, built_at=built_at, full_refresh=True)
+        warehouse.table(_DAILY_LOCATIONS).replace(_cells_by_day(current.read()))
     else:
         days = log.days_changed_since(taken_in.log_version)
         logger.info("Reworking the marts for %d days of the log.", len(days))
@@ -75,14 +86,28 @@ def _from_log(
 
 def _from_current(warehouse: Warehouse, days: Collection[date] | None) -> list[Callable]:
     """The steps after the current table has changed on `days`, or as a whole if that is None."""
+    locations = partial(_update_locations, warehouse, days)
     if days is None:
-        return [partial(build_marts, warehouse, ["dim_incident", "dim_location", "fact_incident"])]
+        return [partial(build_marts, warehouse, ["dim_incident", "fact_incident"]), locations]
     if not days:
         return []
     rows, table = warehouse.current.read_days(days), warehouse.table
     return [
         partial(table("dim_incident").replace_days, incident_dimension(rows, "loaded_at"), days),
         partial(table("fact_incident").replace_days, incident_fact(rows), days),
-        # A cell belongs to no one day. The few there are come from three narrow columns.
-        partial(build_marts, warehouse, ["dim_location"]),
+        locations,
     ]
+
+
+def _update_locations(warehouse: Warehouse, days: Collection[date] | None) -> None:
+    """Find the cells of `days` anew, and take those of all other days as stored."""
+    daily, current = warehouse.table(_DAILY_LOCATIONS), warehouse.current
+    if days is None or not daily.exists():
+        daily.replace(_cells_by_day(current.read()))
+    else:
+        daily.replace_days(_cells_by_day(current.read_days(days)), days)
+    warehouse.table("dim_location").replace(daily.read().distinct())
+
+
+def _cells_by_day(current: DataFrame) -> DataFrame:
+    return location_dimension(current, day_start(utc_day("loaded_at")).alias("loaded_at"))

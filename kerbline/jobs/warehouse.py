@@ -51,6 +51,7 @@ LAYOUTS = {
     dataset.RUNS: Layout(schemas.SNAPSHOT_RUNS),
     **MARTS,
     "marts_progress": Layout(schemas.MARTS_PROGRESS),
+    "daily_locations": Layout(schemas.DIM_LOCATION, "loaded_at", "loaded_date"),
     "check_report": Layout(schemas.CHECK_REPORT),
     "quarantined_records": Layout(schemas.QUARANTINED_RECORDS),
     "refused_files": Layout(schemas.FILE_AUDIT),

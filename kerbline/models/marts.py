@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline import schemas
@@ -28,12 +28,13 @@ def incident_dimension(current: DataFrame, *carried: str) -> DataFrame:
     return stage(current).select(*schemas.DIM_INCIDENT.names, *carried)
 
 
-def location_dimension(current: DataFrame) -> DataFrame:
-    """The distinct cells in which incidents now lie."""
+def location_dimension(current: DataFrame, *within: Column) -> DataFrame:
+    """The distinct cells in which incidents now lie, in all or for each value of `within`."""
     cells = current.where(is_located()).select(
         F.upper("quadrant").alias("quadrant"),
         cell_centre("latitude").alias("latitude"),
         cell_centre("longitude").alias("longitude"),
+        *within,
     )
     key = cell_key(F.col("quadrant"), F.col("latitude"), F.col("longitude"))
     return cells.distinct().select(key.alias("location_key"), "*")

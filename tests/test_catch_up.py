@@ -69,6 +69,21 @@ def test_an_edited_incident_moves_to_its_new_day_of_the_dimension(warehouse):
     assert warehouse.table("dim_incident").days_changed_since(1) == {at(5).date(), at(200).date()}
 
 
+def test_a_cell_goes_with_its_last_incident_and_other_days_are_not_looked_at(warehouse):
+    def seen(incident, hour, latitude):
+        return log_row(incident, hour, hour, latitude=latitude)
+
+    load(warehouse, [seen("stays", 5, 51.1)], 5)
+    load(warehouse, [seen("A", 50, 51.1), seen("B", 50, 51.2)], 50)
+    catch_up.update_marts(warehouse, at(51))
+    load(warehouse, [seen("A", 200, 51.3), seen("B", 200, 51.3)], 200)
+    cells = catch_up.update_marts(warehouse, at(201)).dim_location
+
+    assert tuples(cells, "latitude") == [(51.1,), (51.3,)]
+    reworked = warehouse.table("daily_locations").days_changed_since(1)
+    assert reworked == {at(50).date(), at(200).date()}
+
+
 def test_an_unchanged_log_is_not_reworked(spark, warehouse):
     warehouse.log.append(log_of(spark, log_row("A"), log_row("B")))
     catch_up.update_marts(warehouse)
