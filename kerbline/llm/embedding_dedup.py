@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import map_groups, runs
 from kerbline.llm.frames import aliased, named, pair_blocks
 from kerbline.llm.nn_descent import Descent, NeighbourGraph, find_links, unit_rows
-from kerbline.operators.graph import connected_components
 from kerbline.operators.ranking import first_per_key
 from kerbline.sources.scratch import Scratch, materialize
 
@@ -52,12 +51,11 @@ def mark_similar_vectors(
         nodes = scratch.keep(members.groupBy("scope", "vector").agg(*identical))
 
         graph = find_links(nodes, descent, scratch)
-        components = connected_components(graph.links.union(graph.ties).toDF("a", "b"))
-        counts = _count_links(graph, components, nodes, descent, block_vectors, scratch)
+        counts = _count_links(graph, nodes, descent, block_vectors, scratch)
         verdicts = (
             members.join(nodes, ["scope", "vector"])
             .select("id", "node", "copies")
-            .join(components, "node", "left")
+            .join(graph.components, "node", "left")
             .join(scratch.keep(counts), "node", "left")
         )
         component = F.coalesce("component", "node", "id")
@@ -78,7 +76,6 @@ def _has_direction(vector: Column) -> Column:
 
 def _count_links(
     graph: NeighbourGraph,
-    components: DataFrame,
     nodes: DataFrame,
     descent: Descent,
     block_vectors: int,
@@ -91,10 +88,8 @@ def _count_links(
         .join(nodes.select(F.col("node").alias("other"), "copies"), "other")
         .select("node", F.col("copies").alias("linked"))
     )
-    if not graph.saturated.isEmpty():
-        crowds = graph.saturated.join(components, "node").select("component").distinct()
-        crowded = components.join(scratch.keep(crowds), "component")
-        crowded = scratch.keep(crowded.join(nodes, "node"))
+    if not graph.crowds.isEmpty():
+        crowded = scratch.keep(graph.crowds.toDF("node", "component").join(nodes, "node"))
         counted = _count_in_crowds(crowded, descent.threshold, block_vectors, scratch)
         listed = listed.join(crowded, "node", "left_anti").union(counted)
     return listed.groupBy("node").agg(F.sum("linked").alias("linked"))

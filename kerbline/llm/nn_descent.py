@@ -6,6 +6,10 @@ met. A list that fills up with links, which are neighbours at or above the thres
 When the links stop growing, an audit measures their recall against brute force, and the search
 starts again from new trees until that is high enough.
 
+A component in which some list overflowed is a crowd, whose links the caller counts exactly. A
+crowded leaf is first searched in parts, which finds its crowds cheaply. Then its members outside
+the largest crowd meet all others, so every pair in a leaf is either compared or in one crowd.
+
 The vectors come as nodes (node, scope, vector). Only nodes of the same scope are compared.
 """
 
@@ -23,7 +27,8 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import KerblineError
 from kerbline.llm.batches import map_groups, runs
-from kerbline.llm.frames import aliased
+from kerbline.llm.frames import aliased, pair_blocks
+from kerbline.operators.graph import connected_components
 from kerbline.operators.ranking import top_per_key
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.values import measure
@@ -36,6 +41,8 @@ _MOST_TREES = 32
 _DEEPEST_TREE = 48
 # The descent has settled once a step adds no more than this share of links.
 _SETTLED_GROWTH = 0.001
+_LEAVES_PER_BLOCK = 4
+_OFFERS = "node long, other long, cosine double"
 
 
 class RecallNotReached(KerblineError):
@@ -63,14 +70,15 @@ class Descent:
 
 
 class NeighbourGraph(NamedTuple):
-    """The `links` (node, other) of all lists, and the `saturated` nodes, whose lists overflowed.
+    """The `links` (node, other) of all lists, and the `components` (node, component) they form.
 
-    `ties` (node, other) connect whatever was connected by the links that found no room.
+    Links that found no room in a list connect components too. `crowds` (node, crowd) has the
+    members of those components in which a list overflowed.
     """
 
     links: DataFrame
-    saturated: DataFrame
-    ties: DataFrame
+    components: DataFrame
+    crowds: DataFrame
     recall: float
 
 
@@ -78,16 +86,21 @@ def find_links(nodes: DataFrame, descent: Descent, scratch: Scratch) -> Neighbou
     """Search stored `nodes` until the audit is content, or raise `RecallNotReached`."""
     lists = None
     for forest in range(descent.max_forests):
-        leaves = _leaves(nodes, descent, forest, scratch)
+        leaves, crowded = _leaves(nodes, descent, forest, scratch)
         lists = scratch.keep(_merge(lists, _compare(leaves, descent), descent))
         lists = _descend(lists, nodes, descent, scratch)
+        components, crowds = _components(lists, descent, scratch)
+        tiles = scratch.keep(_tiles_for_outsiders(crowded, crowds, descent, scratch))
+        if not tiles.isEmpty():
+            tiles = tiles.join(nodes.select("node", "vector"), "node")
+            offers = map_groups(tiles, "tile", partial(_links_within_tiles, descent), _OFFERS)
+            lists = scratch.keep(_merge(lists, offers, descent))
+            components, crowds = _components(lists, descent, scratch)
         links = lists.where(_is_link(descent))
         recall = _audit(links, nodes, descent, forest)
         logger.info("The audit finds a recall of %.4f after %d forests.", recall, forest + 1)
         if recall >= descent.target_recall:
-            saturated = links.where(F.col("place") == descent.max_neighbours).select("node")
-            ties = lists.where(F.isnull("cosine")).select("node", "other")
-            return NeighbourGraph(links.select("node", "other"), saturated, ties, recall)
+            return NeighbourGraph(links.select("node", "other"), components, crowds, recall)
     raise RecallNotReached(f"The recall is {recall:.3f} after {descent.max_forests} forests.")
 
 
@@ -117,8 +130,25 @@ def _circles(lists: DataFrame, descent: Descent, draw: int) -> DataFrame:
     return sample.select("group", "node")
 
 
-def _leaves(nodes: DataFrame, descent: Descent, forest: int, scratch: Scratch) -> DataFrame:
-    """Each node with its leaf, as a `group`, in every tree. A crowded leaf is cut at random."""
+def _components(
+    lists: DataFrame, descent: Descent, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The components of all links and ties, and the members (node, crowd) of the crowds."""
+    edges = lists.where(_is_link(descent) | F.isnull("cosine")).select("node", "other")
+    components = connected_components(edges.toDF("a", "b")).select("node", "component")
+    saturated = lists.where(_is_link(descent) & (F.col("place") == descent.max_neighbours))
+    overflowed = scratch.keep(saturated.join(components, "node").select("component").distinct())
+    crowds = components.join(overflowed, "component").select("node", "component")
+    return components, scratch.keep(crowds.toDF("node", "crowd"))
+
+
+def _leaves(
+    nodes: DataFrame, descent: Descent, forest: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each node with its leaf, as a `group`, in every tree; and the members of crowded leaves.
+
+    A crowded leaf is dealt into several groups, which `_tiles_for_outsiders` brings together.
+    """
     depth = F.greatest(F.ceil(F.log2(F.col("count") / descent.leaf_size)), F.lit(0)).cast("int")
     together = F.pow(1 - math.acos(descent.threshold) / math.pi, depth)
     needed = F.ceil(F.try_divide(F.lit(math.log(_PARTED_IN_ALL_TREES)), F.log1p(-together)))
@@ -140,11 +170,38 @@ def _leaves(nodes: DataFrame, descent: Descent, forest: int, scratch: Scratch) -
     parts = F.ceil(F.count("*") / (2 * descent.leaf_size)).alias("parts")
     crowded = scratch.keep(placed.groupBy("leaf").agg(parts).where("parts > 1"))
     part = F.pmod(F.xxhash64("node", "leaf"), "parts")
-    return (
+    groups = (
         placed.join(crowded, "leaf", "left")
         .select(F.xxhash64("leaf", part).alias("group"), "node")
         .join(nodes.select("node", "vector"), "node")
     )
+    return groups, placed.join(crowded, "leaf", "left_semi")
+
+
+def _tiles_for_outsiders(
+    crowded: DataFrame, crowds: DataFrame, descent: Descent, scratch: Scratch
+) -> DataFrame:
+    """Tiles in which a leaf's members outside its largest crowd, if it has one, meet all others."""
+    members = scratch.keep(crowded.join(crowds, "node", "left"))
+    in_crowd = F.when(F.isnotnull("crowd"), F.col("count")).otherwise(0)
+    block_size = _LEAVES_PER_BLOCK * descent.leaf_size
+    layouts = scratch.keep(
+        members.groupBy("leaf", "crowd")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.max_by("crowd", in_crowd).alias("core"),
+            F.ceil(F.max(in_crowd) / block_size).alias("inner"),
+            F.ceil((F.sum("count") - F.max(in_crowd)) / block_size).alias("outer"),
+        )
+    )
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    in_core = F.col("crowd") == F.col("core")
+    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    unsettled = members.join(layouts.where(outer > 0), "leaf").withColumn("block", block)
+    tiles = pair_blocks(unsettled, "leaf", outer + inner, outer)
+    crowd = F.coalesce("crowd", "node").alias("crowd")
+    return tiles.select("tile", "block", "partner", "node", crowd)
 
 
 def _sides_of_hyperplanes(vectors: pa.ListArray, seed: list[int]) -> pa.ListArray:
@@ -181,9 +238,40 @@ def _nearest_within_groups(descent: Descent, batch: pa.RecordBatch) -> pa.Record
         rows, ranks = np.nonzero(np.arange(nearest.shape[1]) < offers[:, None])
         others = nearest[rows, ranks]
         found.append((members[rows], members[others], cosines[rows, others]))
-        if len(overflowing := np.flatnonzero(links)) and links.max() > descent.neighbours:
-            roots = members[_least_reachable(linked)[overflowing]]
-            found.append((members[overflowing], roots, np.full(len(roots), np.nan)))
+        found.append(_ties(members, linked))
+    return _as_offers(found)
+
+
+def _links_within_tiles(descent: Descent, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each member's links into its partner block, but for those within its crowd; and ties."""
+    names = "node", "crowd", "block", "partner"
+    columns = [batch[name].to_numpy() for name in names]
+    found = []
+    for start, end in runs(batch["tile"].to_numpy()):
+        members, crowd, block, partner = (column[start:end] for column in columns)
+        matrix = unit_rows(batch["vector"][start:end])
+        cosines = matrix @ matrix.T
+        linked = cosines >= descent.threshold
+        linked &= (block[:, None] == partner) & (crowd[:, None] != crowd)
+        rows, others = np.nonzero(linked)
+        others = others[np.lexsort((-cosines[rows, others], rows))]
+        # More links than a list holds make a crowd, which the ties keep whole.
+        fits = np.arange(len(rows)) - np.searchsorted(rows, rows) < descent.max_neighbours
+        rows, others = rows[fits], others[fits]
+        found += [(members[rows], members[others], cosines[rows, others]), _ties(crowd, linked)]
+    return _as_offers(found)
+
+
+def _ties(members: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """At most one tie for each member, which together connect all that `linked` connects."""
+    ends = np.flatnonzero(linked.any(axis=1))
+    ends = ends[np.argsort(members[ends])]
+    roots = ends[_least_reachable(linked[np.ix_(ends, ends)])] if len(ends) else ends
+    apart = members[ends] != members[roots]
+    return members[ends[apart]], members[roots[apart]], np.full(apart.sum(), np.nan)
+
+
+def _as_offers(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     node, other, cosine = map(np.concatenate, zip(*found))
     columns = {"node": node, "other": other, "cosine": pa.array(cosine, mask=np.isnan(cosine))}
     return pa.record_batch(columns)
@@ -197,17 +285,18 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def _merge(lists: DataFrame | None, offers: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's nearest, in a list doubled until its links leave room; and, apart, its ties."""
+    """Each node's nearest, in a list doubled until its links leave room; and all of its ties."""
     met = offers if lists is None else offers.union(lists.select(offers.columns))
-    met = met.groupBy("node", "other", F.isnull("cosine").alias("is_tie"))
-    keys, nearest_first = ["node", "is_tie"], [F.desc("cosine"), F.col("other")]
+    # Each tie is ranked by itself, so none is ever pushed out.
+    met = met.groupBy("node", "other", F.when(F.isnull("cosine"), F.col("other")).alias("tie"))
+    keys, nearest_first = ["node", "tie"], [F.desc("cosine"), F.col("other")]
     met = met.agg(F.max("cosine").alias("cosine"))
     ranked = top_per_key(met, keys, nearest_first, descent.max_neighbours, "place")
     links = F.count_if(_is_link(descent)).over(Window.partitionBy(*keys))
     doublings = F.greatest(F.ceil(F.log2((links + 1) / descent.neighbours)), F.lit(0))
     return (
         ranked.withColumn("room", descent.neighbours * F.pow(2, doublings))
-        .where(F.col("is_tie") | (F.col("place") <= F.col("room")))
+        .where(F.isnotnull("tie") | (F.col("place") <= F.col("room")))
         .select("node", "other", "cosine", "place")
     )
 

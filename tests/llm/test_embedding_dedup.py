@@ -49,6 +49,30 @@ def test_links_are_exact_in_pairs_groups_crowds_and_copies(spark):
     assert marked.first().recall >= 0.99
 
 
+def test_single_links_join_outsiders_and_a_second_crowd_to_a_crowd(spark):
+    def turned(angle, axis):
+        return math.cos(angle) * np.eye(24)[0] + math.sin(angle) * np.eye(24)[axis]
+
+    # The threshold is an angle of 0.376, so only the member turned towards it reaches an outsider.
+    draw = np.random.default_rng(2)
+    crowds = [turned(angle, 1) + 0.001 * draw.standard_normal((500, 24)) for angle in (0, 0.45)]
+    bridge = [turned(0.04, 1), turned(0.41, 1)]
+    spokes = [turned(angle, axis) for axis in range(2, 24) for angle in (0.04, 0.41)]
+    vectors = draw.permutation(np.vstack([*crowds, bridge, spokes]))
+    rows = table(spark, COLUMNS, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    descent = replace(DESCENT, neighbours=4, max_neighbours=8, leaf_size=8)
+    expected = brute_force(vectors, np.zeros(len(vectors)))
+    assert sum(kept for *_, kept in expected) == 1
+    assert tuples(mark_similar_vectors(rows, descent), *RESULT) == expected
+
+
+def test_a_full_list_loses_no_ties(spark):
+    ties = [(0, other, None) for other in range(1, 20)]
+    offers = table(spark, "node long, other long, cosine double", ties)
+    merged = nn_descent._merge(None, offers, replace(DESCENT, max_neighbours=8))
+    assert tuples(merged, "node", "other", "cosine") == ties
+
+
 def test_the_descent_turns_a_ring_into_whole_enlarged_lists(spark):
     nodes = as_nodes(spark, cluster(np.random.default_rng(1), 20, 0.01))
     ring = [(node, (node + 1) % 20, 0.95, 1) for node in range(20)]
