@@ -42,6 +42,9 @@ _DEEPEST_TREE = 48
 # The descent has settled once a step adds no more than this share of links.
 _SETTLED_GROWTH = 0.001
 _LEAVES_PER_BLOCK = 4
+# Further draws of an audit double in size, up to so many times the first.
+_LARGEST_DRAW = 8
+_AUDITED_PAIRS_AT_ONCE = 4_000_000
 _OFFERS = "node long, other long, cosine double"
 
 
@@ -55,7 +58,8 @@ class Descent:
 
     Lists begin with room for `neighbours` and are doubled up to `max_neighbours`. In one step a
     vector introduces at most `introductions` from either direction. The audit compares
-    `audit_vectors` vectors, picked by a hash, with all others.
+    `audit_vectors` vectors from crowds and as many from outside, picked by a hash, with all others.
+    It draws more of either kind until a tenth of that number have links, or none are left.
     """
 
     threshold: float
@@ -97,7 +101,7 @@ def find_links(nodes: DataFrame, descent: Descent, scratch: Scratch) -> Neighbou
             lists = scratch.keep(_merge(lists, offers, descent))
             components, crowds = _components(lists, descent, scratch)
         links = lists.where(_is_link(descent))
-        recall = _audit(links, nodes, descent, forest)
+        recall = _audit(links, nodes, descent, forest, crowds)
         logger.info("The audit finds a recall of %.4f after %d forests.", recall, forest + 1)
         if recall >= descent.target_recall:
             return NeighbourGraph(links.select("node", "other"), components, crowds, recall)
@@ -301,39 +305,77 @@ def _merge(lists: DataFrame | None, offers: DataFrame, descent: Descent) -> Data
     )
 
 
-def _audit(links: DataFrame, nodes: DataFrame, descent: Descent, draw: int) -> float:
-    """The mean share of its true links that an audited vector's list has, as far as they fit."""
+def _audit(
+    links: DataFrame, nodes: DataFrame, descent: Descent, draw: int, crowds: DataFrame | None = None
+) -> float:
+    """The recall in crowds or that outside them, whichever is lower; 1 if no true link exists."""
+    if crowds is None:
+        nodes = nodes.withColumn("crowd", F.lit(None).cast("long"))
+    else:
+        nodes = nodes.join(crowds, "node", "left")
     lot = F.xxhash64("node", F.lit(descent.seed), F.lit(draw))
-    probes = nodes.orderBy(lot).limit(descent.audit_vectors).toArrow().sort_by("scope")
-    scopes, vectors = probes["scope"].to_numpy(), probes["vector"].combine_chunks()
-    by_scope = {
-        int(scopes[start]): (probes["node"][start:end].to_numpy(), unit_rows(vectors[start:end]))
-        for start, end in runs(scopes)
-    }
+    marks = aliased(in_crowd=F.isnotnull("crowd"), crowd=F.coalesce("crowd", "node"), lot=lot)
+    nodes = nodes.select("node", "scope", "vector", *marks)
+    recall = 1.0
+    for stratum in nodes.where("in_crowd"), nodes.where("not in_crowd"):
+        undrawn, size, linked, found = stratum, descent.audit_vectors, 0, 0.0
+        while len(probes := undrawn.orderBy("lot").limit(size).toArrow()):
+            shares = _shares_found(probes, links, nodes, descent)
+            totals = measure(shares, linked=F.count("share"), found=F.sum("share"))
+            linked, found = linked + totals.linked, found + (totals.found or 0.0)
+            if linked >= descent.audit_vectors / 10 or len(probes) < size:
+                break
+            undrawn = stratum.where(F.col("lot") > pc.max(probes["lot"]).as_py())
+            size = min(2 * size, _LARGEST_DRAW * descent.audit_vectors)
+        if linked:
+            recall = min(recall, found / linked)
+    return recall
+
+
+def _shares_found(
+    probes: pa.Table, links: DataFrame, nodes: DataFrame, descent: Descent
+) -> DataFrame:
+    """For each probe with true links: the `share` of them that it lists.
+
+    In a crowd, the share is 1 if all of the probe's true partners are in that crowd, and else 0.
+    """
+    probes, by_scope = probes.sort_by("scope").combine_chunks().to_batches()[0], {}
+    for start, end in runs(probes["scope"].to_numpy()):
+        part = probes[start:end]
+        ids = part["node"].to_numpy(), part["crowd"].to_numpy()
+        by_scope[part["scope"][0].as_py()] = *ids, unit_rows(part["vector"])
     # Rounding may put a pair right at the threshold on either side of it.
     surely_linked = descent.threshold + 1e-12
 
     def count_true_links(batches):
         for batch in batches:
             for scope in by_scope.keys() & set(batch["scope"].unique().to_pylist()):
-                audited, matrix = by_scope[scope]
-                others = batch.filter(pc.equal(batch["scope"], scope))
-                linked = matrix @ unit_rows(others["vector"]).T >= surely_linked
-                linked &= audited[:, None] != others["node"].to_numpy()
-                yield pa.record_batch({"node": audited, "actual": linked.sum(axis=1)})
-
-    actual = nodes.mapInArrow(count_true_links, "node long, actual long").where("actual > 0")
-    expected = F.least(F.sum("actual"), F.lit(descent.max_neighbours))
-    audited = nodes.sparkSession.createDataFrame(probes.select(["node"]))
+                audited, crowd, matrix = by_scope[scope]
+                in_scope = batch.filter(pc.equal(batch["scope"], scope))
+                actual, apart = np.zeros((2, len(audited)), np.int64)
+                step = math.ceil(_AUDITED_PAIRS_AT_ONCE / len(audited))
+                for start in range(0, len(in_scope), step):
+                    others = in_scope.slice(start, step)
+                    linked = matrix @ unit_rows(others["vector"]).T >= surely_linked
+                    linked &= audited[:, None] != others["node"].to_numpy()
+                    actual += linked.sum(axis=1)
+                    apart += (linked & (crowd[:, None] != others["crowd"].to_numpy())).sum(axis=1)
+                yield pa.record_batch({"node": audited, "actual": actual, "apart": apart})
+
+    counts = nodes.mapInArrow(count_true_links, "node long, actual long, apart long")
+    audited = nodes.sparkSession.createDataFrame(pa.table(probes.select(["node", "in_crowd"])))
     listed = links.join(F.broadcast(audited), "node").select("node", "other")
-    shares = (
-        actual.unionByName(listed, allowMissingColumns=True)
+    is_whole = (F.col("apart") == 0).cast("double")
+    in_list = F.least(F.col("listed") / F.col("actual"), F.lit(1.0))
+    return (
+        counts.where("actual > 0")
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.when(F.sum("actual") > 0, F.least(F.count("other") / expected, F.lit(1.0))))
-        .toDF("node", "share")
+        .agg(*aliased(actual=F.sum("actual"), apart=F.sum("apart"), listed=F.count("other")))
+        .where("actual > 0")
+        .join(F.broadcast(audited), "node")
+        .select(F.when(F.col("in_crowd"), is_whole).otherwise(in_list).alias("share"))
     )
-    recall = measure(shares, recall=F.avg("share")).recall
-    return 1.0 if recall is None else recall
 
 
 def _is_link(descent: Descent) -> Column:

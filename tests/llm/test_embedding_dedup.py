@@ -82,6 +82,32 @@ def test_the_descent_turns_a_ring_into_whole_enlarged_lists(spark):
         assert nn_descent._descend(ring, nodes, DESCENT, scratch).dropna().count() == 20 * 19
 
 
+def test_the_audit_draws_until_it_meets_rare_links(spark):
+    draw = np.random.default_rng(3)
+    nodes = as_nodes(spark, np.vstack([cluster(draw, 2, 0.01), draw.standard_normal((150, 24))]))
+    one_way = table(spark, "node long, other long", [(0, 1)])
+    assert nn_descent._audit(one_way, nodes, replace(DESCENT, audit_vectors=20), 0) == 0.5
+
+
+def test_full_lists_alone_do_not_satisfy_the_audit(spark):
+    nodes = as_nodes(spark, cluster(np.random.default_rng(4), 21, 0.01))
+    links = [(node, (node + step) % 21) for node in range(21) for step in (3, 6)]
+    links = table(spark, "node long, other long", links)
+    descent = replace(DESCENT, neighbours=2, max_neighbours=2)
+    assert nn_descent._audit(links, nodes, descent, 0) == pytest.approx(2 / 20)
+    for parts, recall in (1, 1.0), (3, 0.0):
+        crowds = table(spark, "node long, crowd long", [(n, n % parts) for n in range(21)])
+        assert nn_descent._audit(links, nodes, descent, 0, crowds) == recall
+
+
+def test_a_crowd_does_not_hide_links_missed_outside_it(spark):
+    draw = np.random.default_rng(5)
+    nodes = as_nodes(spark, np.vstack([cluster(draw, 300, 0.01), cluster(draw, 2, 0.01)]))
+    crowds = table(spark, "node long, crowd long", [(node, 0) for node in range(300)])
+    one_way = table(spark, "node long, other long", [(300, 301)])
+    assert nn_descent._audit(one_way, nodes, DESCENT, 0, crowds) == 0.5
+
+
 def test_a_search_that_fails_its_audit_says_so(spark):
     nodes = as_nodes(spark, np.eye(3))
     with Scratch(spark) as scratch, pytest.raises(RecallNotReached):
