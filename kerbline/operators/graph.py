@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the first, in a random order, of all the nodes it was joined with. That contracts the
     graph by a constant factor even if it is one long path (Bögeholz, Brand and Todor, 2020).
     No task needs all edges of a node, and each pass is written out, so lineage stays short.
-    The last pass is a single task, once at most `EDGES_IN_LAST_PASS` edges are left.
+    Every graph takes at least one such pass. A single task finishes what is then left, once that
+    is at most `EDGES_IN_LAST_PASS` edges.
     """
     with Scratch(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
         edges = scratch.keep(edges.select("a", "b"))
-        while edges.count() > EDGES_IN_LAST_PASS:
+        while not merges or edges.count() > EDGES_IN_LAST_PASS:
             spread = edges.hint("rebalance", "a")
             stars = scratch.keep(_join_up_locally(spread, len(merges), BATCHES_IN_MEMORY))
             merge = stars.groupBy("node").agg(F.min_by("hub", "hub_rank").alias("into"))

@@ -118,6 +118,21 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, draw, monkeypat
     assert tuples(actual) == sorted((n, min(group), len(group)) for n, group in groups.items())
 
 
+def test_a_small_graph_is_contracted_before_one_task_finishes_it(spark, monkeypatch):
+    join_up, edges_by_pass = graph._join_up_locally, []
+
+    def counting(edges, seed, batches_at_once):
+        edges_by_pass.append(edges.count())
+        return join_up(edges, seed, batches_at_once)
+
+    monkeypatch.setattr(graph, "_join_up_locally", counting)
+    edges = list(itertools.combinations(range(30), 2))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        actual = connected_components(literal_frame(spark, edges, schema_of(a=LONG, b=LONG)))
+    assert tuples(actual) == [(node, 0, 30) for node in range(30)]
+    assert edges_by_pass[-1] < edges_by_pass[0] == len(edges)
+
+
 @pytest.mark.parametrize("order", ["node", "scattered"])
 def test_roots_of_deep_and_bushy_trees(spark, draw, order):
     parents = {node: node - 1 for node in range(1, 70)}
