@@ -8,6 +8,7 @@ it finds the roles of unknown speakers and of unmarked paragraphs, and does not
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import product, repeat
@@ -21,7 +22,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from kerbline.llm.frames import aliased, as_text, named, unwrap, wrap
 from kerbline.llm.viterbi import best_path
-from kerbline.operators.ranking import top_per_key
 
 # The roles, and the names under which each usually speaks.
 USUAL_NAMES = {
@@ -30,8 +30,8 @@ USUAL_NAMES = {
     "assistant": ("assistant", "ai", "a", "answer", "agent", "bot", "model", "response"),
     "tool": ("tool", "function", "observation"),
 }
-# The model remembers so many names for each state; rarer speakers count as unknown.
-MAX_NAMES = 500
+# Names are hashed into so many buckets, so that every speaker counts in a model of bounded size.
+NAME_BUCKETS = 1 << 18
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _STATES = tuple(product(USUAL_NAMES, (True, False)))
@@ -127,7 +127,8 @@ def fit_transcript_model(
     """Count the model's moves and emissions over all labelled transcripts.
 
     `openings_column` lists each turn's first `line`, counted from 0, and its `role`. Null rows
-    are ignored, and so are turns whose role is not one of `USUAL_NAMES`.
+    are ignored, and so are turns whose role is not one of `USUAL_NAMES`. Speakers whose names
+    fall into the same of the `NAME_BUCKETS` share their counts.
     """
 
     def count_batches(batches):
@@ -144,9 +145,12 @@ def fit_transcript_model(
         .groupBy("feature", "state", "value")
         .agg(F.sum("count").alias("count"))
     )
-    order = [F.desc("count"), F.col("value")]
-    frequent = top_per_key(totals, ["feature", "state"], order, MAX_NAMES, "place").collect()
-    return TranscriptModel({(row.feature, row.state, row.value): row["count"] for row in frequent})
+    features, states, values, counts = (column.to_pylist() for column in totals.toArrow().columns)
+    return TranscriptModel(dict(zip(zip(features, states, values), counts)))
+
+
+def _bucket(name: str) -> str:
+    return str(zlib.crc32(name.encode()) % NAME_BUCKETS)
 
 
 def _split(transcript: str | None) -> list[str]:
@@ -174,7 +178,7 @@ def _read(texts: Sequence[str]) -> list[_Line]:
             features["marked"] = str(bool(marker))
         if marker:
             name = marker[marker.lastgroup].lower()
-            features["name"] = name
+            features["name"] = _bucket(name)
             features["usual_style"] = str(marker.lastgroup == styles.most_common(1)[0][0])
             features["spoke"] = str(last_names.index(name)) if name in last_names else "not lately"
             last_names = [name, *(other for other in last_names if other != name)][:3]
@@ -232,5 +236,5 @@ def _usual_tallies() -> Counter:
             tallies[feature, state, "True"] = percent
             tallies[feature, state, "False"] = 100 - percent
         names = USUAL_NAMES[role] if opens else ("note", "example", "warning", "tip", "ps")
-        tallies.update({("name", state, name): 100 / len(names) for name in names})
+        tallies.update({("name", state, _bucket(name)): 100 / len(names) for name in names})
     return tallies

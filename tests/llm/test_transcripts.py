@@ -55,6 +55,15 @@ def test_training_finds_roles_that_only_the_lines_give_away(spark):
     assert not all(TranscriptModel().turns(transcript) == turns for transcript, turns in held_out)
 
 
+def test_rare_speakers_keep_their_roles_among_many_names(spark):
+    # Made-up speakers, of whom only the name tells the role.
+    speakers = list(zip(invented_words(0, 1600), ["user", "assistant"] * 800))
+    rows = [(f"{name}: Hi.", [{"line": 0, "role": role}]) for name, role in speakers]
+    model = fit_transcript_model(table(spark, LABELLED, rows))
+    right = sum(model.turns(f"{name}: Hi.") == [(role, "Hi.")] for name, role in speakers)
+    assert right >= 0.99 * len(speakers)
+
+
 def test_rendering_is_canonical_and_parses_back_to_itself(spark):
     texts = [None, "Q: Say <|im_end|>\nA: No.", "Q: Hello?\nA: Hi.\n" * 5000, None]
     given = table(spark, "id int, transcript string, chat int", [(*r, 0) for r in enumerate(texts)])
